@@ -1,12 +1,14 @@
 """Loading catalogue deliveries into the route and stop dimensions. Entries are never deleted."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tramlake.operators.catalogue import route_dimension, stage_as_json, stop_dimension
 from tramlake.operators.merge import assign_keys
 from tramlake.plans.quarantine import quarantine
-from tramlake.session import cached
+from tramlake.session import cached, side_by_side
 from tramlake.sources.gtfs import ROUTES_MEMBER, STOPS_MEMBER
 from tramlake.warehouse import tables
 from tramlake.warehouse.store import Warehouse
@@ -21,10 +23,11 @@ def stage_deliveries(warehouse: Warehouse, records: DataFrame) -> int:
             "archive_id", "loaded_at", F.lit("bad_archive").alias("reason"), F.col("error").alias("raw_data")
         )
         quarantine(warehouse, "gtfs", unreadable, "archive_id", "loaded_at")
-        return sum(
-            warehouse.insert_new(table, staged.where(F.col("member") == member))
+        inserts = [
+            partial(warehouse.insert_new, table, staged.where(F.col("member") == member))
             for member, table in STAGING_TABLES.items()
-        )
+        ]
+        return sum(side_by_side(warehouse.spark, *inserts))
 
 
 def load_route_dimension(warehouse: Warehouse, staged: DataFrame) -> int:
@@ -39,11 +42,16 @@ def load_stop_dimension(warehouse: Warehouse, staged: DataFrame) -> int:
     return warehouse.upsert(tables.DIM_STOP, stops)
 
 
+def load_dimensions(warehouse: Warehouse, staged_routes: DataFrame, staged_stops: DataFrame) -> int:
+    routes = partial(load_route_dimension, warehouse, staged_routes)
+    stops = partial(load_stop_dimension, warehouse, staged_stops)
+    return sum(side_by_side(warehouse.spark, routes, stops))
+
+
 def load_gtfs_dimensions(warehouse: Warehouse, records: DataFrame) -> int:
     """Stage the deliveries and update both dimensions.
 
     The update reads all of staging, so loading an old delivery again cannot undo a newer one.
     """
     stage_deliveries(warehouse, records)
-    routes = load_route_dimension(warehouse, warehouse.read(tables.GTFS_ROUTES))
-    return routes + load_stop_dimension(warehouse, warehouse.read(tables.GTFS_STOPS))
+    return load_dimensions(warehouse, warehouse.read(tables.GTFS_ROUTES), warehouse.read(tables.GTFS_STOPS))

@@ -25,7 +25,7 @@ def register_hours(warehouse: Warehouse, batch: DataFrame) -> set[int]:
     hours = hours_of(batch)
     if missing := hours - hours_of(warehouse.read_hours(tables.DIM_TIME, hours)):
         keys = warehouse.spark.createDataFrame(pa.table({"time_key": sorted(missing)}))
-        warehouse.append(tables.DIM_TIME, describe_hours(keys))
+        warehouse.append(tables.DIM_TIME, describe_hours(keys.coalesce(1)))
     return hours
 
 

@@ -1,6 +1,7 @@
 """Loading weather: staging, the raw observations and the hourly fact."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -18,7 +19,7 @@ from tramlake.operators.weather import (
 from tramlake.operators.weather_feed import parse_weather
 from tramlake.plans.hours import Load, register_hours
 from tramlake.plans.quarantine import quarantine
-from tramlake.session import checkpoint
+from tramlake.session import checkpoint, side_by_side
 from tramlake.warehouse import tables
 from tramlake.warehouse.store import Warehouse
 
@@ -60,15 +61,20 @@ def upsert_readings(warehouse: Warehouse, observations: DataFrame) -> Load:
     return Load(warehouse.rewrite(tables.FACT_WEATHER, facts, keep_newest), hours)
 
 
+def _store_and_load(warehouse: Warehouse, observations: DataFrame, admitted: DataFrame) -> int:
+    to_raw = partial(store_observations, warehouse, observations)
+    to_fact = partial(upsert_readings, warehouse, admitted)
+    _, load = side_by_side(warehouse.spark, to_raw, to_fact)
+    return load.rows
+
+
 def load_weather_polls(warehouse: Warehouse, polls: DataFrame, horizon: timedelta = LATE_WEATHER) -> int:
     """The hourly job: from responses to the raw layer and, unless they came too late, to the fact."""
     observations = accept_weather_polls(warehouse, polls)
-    store_observations(warehouse, observations)
-    return upsert_readings(warehouse, drop_late(observations, horizon)).rows
+    return _store_and_load(warehouse, observations, admitted=drop_late(observations, horizon))
 
 
 def backfill_weather(warehouse: Warehouse, polls: DataFrame, history: DataFrame) -> int:
     """Load responses together with typed observations, whatever their age."""
     observations = union_all([history, accept_weather_polls(warehouse, polls)])
-    store_observations(warehouse, observations)
-    return upsert_readings(warehouse, observations).rows
+    return _store_and_load(warehouse, observations, admitted=observations)

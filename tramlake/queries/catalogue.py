@@ -25,8 +25,8 @@ def warehouse_with_routes(snapshot: Snapshot) -> Warehouse:
 
 def warehouse_with_catalogue(snapshot: Snapshot) -> Warehouse:
     """A scratch warehouse that holds the route and stop dimensions."""
-    warehouse = warehouse_with_routes(snapshot)
-    catalogue.load_stop_dimension(warehouse, snapshot.table("gtfs_stops_raw"))
+    warehouse = Warehouse.scratch(snapshot.spark)
+    catalogue.load_dimensions(warehouse, snapshot.table("gtfs_routes_raw"), snapshot.table("gtfs_stops_raw"))
     return warehouse
 
 
@@ -100,11 +100,11 @@ def stable_dimension_keys(
 ) -> DataFrame:
     """Show each entry's surrogate key after a first build, and again after all later catalogue loads."""
     snapshot, warehouse = Snapshot(spark, data_dir), Warehouse.scratch(spark)
+    routes, stops = snapshot.table("gtfs_routes_raw"), snapshot.table("gtfs_stops_raw")
     entry = ["dimension", "entry_id"]
 
     def keys_after_loading(loads: Column, name: str) -> DataFrame:
-        catalogue.load_route_dimension(warehouse, snapshot.table("gtfs_routes_raw").where(loads))
-        catalogue.load_stop_dimension(warehouse, snapshot.table("gtfs_stops_raw").where(loads))
+        catalogue.load_dimensions(warehouse, routes.where(loads), stops.where(loads))
         return _entries(warehouse).select(*entry, F.col("entry_key").alias(name))
 
     before = checkpoint(keys_after_loading(F.col("loaded_at") < first_build, "key_before"))

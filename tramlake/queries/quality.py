@@ -1,6 +1,7 @@
 """Data quality and housekeeping."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from tramlake.plans.quality import report_feed_quality
 from tramlake.plans.vehicles import accept_vehicle_polls
 from tramlake.plans.weather import accept_weather_polls
 from tramlake.queries.snapshot import SNAPSHOT_TIME, Snapshot
+from tramlake.session import side_by_side
 from tramlake.warehouse import tables
 from tramlake.warehouse.store import Warehouse
 from tramlake.warehouse.table import Table
@@ -121,8 +123,7 @@ def apply_retention(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSH
         "vehicle_positions": tables.VEHICLE_POSITIONS,
         "weather_observations": tables.WEATHER_OBSERVATIONS,
     }
-    for name, table in copies.items():
-        warehouse.append(table, snapshot.table(name))
+    side_by_side(spark, *[partial(warehouse.append, copies[name], snapshot.table(name)) for name in copies])
     retention.apply_retention(warehouse, as_of, copies.values())
     expired = warehouse.read(tables.EXPIRED_DAYS).where("removed")
 

@@ -3,9 +3,11 @@
 import functools
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -16,6 +18,10 @@ _SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, microsecond timestamps carry statistics that filters can use.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A write of many small days is bound by opening files, not by bytes, so keep it spread over tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # A stream runs the same few hundred generated classes in every batch; the default keeps only 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Long-running streams checkpoint every batch; let Spark release the ones no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
@@ -55,6 +61,16 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run steps that write different tables at the same time, so that small ones do not idle the cluster.
+
+    Returns their results. A failure is raised only once every step has ended.
+    """
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 @contextmanager
 def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for a block, and put the caller's back afterwards."""

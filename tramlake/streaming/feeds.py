@@ -18,6 +18,7 @@ from tramlake.operators.ranking import first_per_key
 from tramlake.operators.weather import flag_untimely
 from tramlake.plans import vehicles, weather
 from tramlake.plans.quarantine import quarantine
+from tramlake.session import side_by_side
 from tramlake.sources import landing
 from tramlake.streaming.runner import start_stream
 from tramlake.warehouse import tables
@@ -53,9 +54,12 @@ def stream_timely_readings(
 
     def admit(observations: DataFrame) -> None:
         timely, untimely = split_malformed(flag_untimely(observations, max_age))
-        quarantine(warehouse, "observation", untimely.distinct(), "observation_id", "loaded_at")
         first_arrivals = first_per_key(timely, tables.TIMELY_READINGS.key, ["loaded_at", "observation_id"])
-        warehouse.insert_new(tables.TIMELY_READINGS, first_arrivals)
+        side_by_side(
+            warehouse.spark,
+            partial(warehouse.insert_new, tables.TIMELY_READINGS, first_arrivals),
+            partial(quarantine, warehouse, "observation", untimely.distinct(), "observation_id", "loaded_at"),
+        )
 
     observations = landing.read_observation_stream(warehouse.spark, folder)
     return start_stream(warehouse, "timely_readings", observations, admit, every)

@@ -160,7 +160,7 @@ class Warehouse:
         partition = _partition_column(table)
         written = Observation()
         # Rebalancing gives a small day one file and splits a large day over many tasks.
-        balanced = placed.hint("rebalance", partition) if table.dated_by else placed.hint("rebalance")
+        balanced = placed.hint("rebalance", partition) if table.dated_by else placed
         (
             balanced.observe(written, F.count("*").alias("rows"))
             .sortWithinPartitions(partition, *table.sorted_by)

@@ -61,10 +61,6 @@ def conform_to_schema(df: DataFrame, table: Table, as_of: datetime | None = None
     if table.stamped and as_of:
         defaults[table.stamped] = as_utc(as_of)
     require_columns(df, [name for name in table.required if name not in defaults])
-    given = set(df.columns)
-    return df.select(
-        *[
-            (F.col(name) if name in given else F.lit(defaults.get(name))).cast(kind).alias(name)
-            for name, kind in table.columns.items()
-        ]
-    )
+    if omitted := table.columns.keys() - set(df.columns):
+        df = df.withColumns({name: F.lit(defaults.get(name)) for name in sorted(omitted)})
+    return df.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items()])

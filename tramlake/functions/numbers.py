@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tramlake.functions.columns import ColumnOrName, as_column
 
-# Spark's casts also accept 'NaN', 'Infinity' and Java suffixes such as '1d'; the feeds must not.
+# Spark's cast to double also accepts 'NaN', 'Infinity' and Java suffixes such as '1d'; the feeds must not.
 _PLAIN_NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d{1,4})?\s*$"
 
 _KMH_PER_MS = Decimal("3.6")
@@ -16,7 +16,9 @@ _KMH_PER_MS = Decimal("3.6")
 def parse_decimal(text: ColumnOrName, decimal_type: str) -> Column:
     """Round numeric text half away from zero into a decimal type. Null if it is not a number or too large."""
     text = as_column(text)
-    return F.when(text.rlike(_PLAIN_NUMBER), text.try_cast(decimal_type))
+    # The cast is strict enough by itself, except that an absurd exponent would make it run for hours.
+    has_exponent = text.contains("e") | text.contains("E")
+    return F.when(~has_exponent | text.rlike(_PLAIN_NUMBER), text.try_cast(decimal_type))
 
 
 def parse_number(text: ColumnOrName) -> Column:

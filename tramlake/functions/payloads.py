@@ -1,4 +1,4 @@
-"""Reading JSON payloads as variants, which keep exact numbers and tell absent keys from null ones."""
+"""Reading JSON payloads, mostly as variants, which keep exact numbers and tell absent keys from nulls."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,10 +28,19 @@ def is_object(document: ColumnOrName) -> Column:
     return F.try_variant_get(document, "$", "struct<>").isNotNull()
 
 
-def current_or_hourly(
-    current: Column, hourly: Column, index: Column | int = 0, zero_is_missing: bool = False
-) -> Column:
-    """The current value's text, or else the hourly array's element at ``index``."""
+def json_element(document: ColumnOrName, path: str, index: ColumnOrName) -> Column:
+    """The text of one element of the array at a dotted path. Null if there is no such value."""
+    return F.try_variant_get(document, F.format_string(f"$.{path}[%d]", index), "string")
+
+
+def parse_struct(text: ColumnOrName, schema: str) -> Column:
+    """JSON text as a struct, with the text in a further field ``misfit`` unless all of it fits the schema."""
+    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    return F.from_json(text, f"{schema}, misfit string", options | {"columnNameOfCorruptRecord": "misfit"})
+
+
+def current_or_hourly(current: Column, hourly: Column, zero_is_missing: bool = False) -> Column:
+    """The current value's text, or else the hourly one's."""
     if zero_is_missing:
         current = F.when(~parse_number(current).eqNullSafe(0), current)
-    return F.coalesce(current, F.get(hourly, index))
+    return F.coalesce(current, hourly)

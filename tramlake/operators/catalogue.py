@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tramlake.functions.numbers import parse_decimal
+from tramlake.functions.payloads import parse_struct
 from tramlake.functions.times import utc_date
 from tramlake.operators.frames import literal_rows
 from tramlake.operators.ranking import first_per_key
@@ -17,8 +18,6 @@ from tramlake.settings import UNKNOWN_ROUTE
 # GTFS location types of a place where vehicles halt, as opposed to a station or an entrance.
 _STOP_LOCATION_TYPES = ("", "0")
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_unreadable"}
-
 
 def stage_as_json(records: DataFrame) -> DataFrame:
     """Turn the ``cells`` of delivered records into staged rows.
@@ -31,12 +30,12 @@ def stage_as_json(records: DataFrame) -> DataFrame:
 
 def staged_cells(staged: DataFrame, *names: str, blank_is_null: bool = False) -> DataFrame:
     """Add the named payload cells as text columns, leaving out unreadable payloads."""
-    schema = ", ".join(f"{name} string" for name in (*names, "_unreadable"))
+    schema = ", ".join(f"{name} string" for name in names)
     # The generator keeps later filters from parsing the payload again.
-    cells = staged.select("*", F.inline_outer(F.array(F.from_json("payload", schema, _STRICT_JSON))))
+    cells = staged.select("*", F.inline_outer(F.array(parse_struct("payload", schema))))
     if blank_is_null:
         cells = cells.withColumns({name: F.nullif(name, F.lit("")) for name in names})
-    return cells.where(F.col("_unreadable").isNull()).drop("_unreadable")
+    return cells.where(F.col("misfit").isNull()).drop("misfit")
 
 
 def _load_columns(staged: DataFrame) -> list[Column]:

@@ -6,13 +6,17 @@ from pyspark.sql import functions as F
 from tramlake.functions.routes import normalize_route_id
 from tramlake.operators.frames import flag_malformed
 from tramlake.operators.nearest import nearest_stop
+from tramlake.operators.usage import filter_located
 
 # 9999-12-31 23:59:59 UTC. A larger vehicle clock is not counting seconds.
 _LAST_EPOCH_SECOND = 253_402_300_799
 
 
 def to_transport_events(positions: DataFrame, stops: DataFrame) -> DataFrame:
-    """One flagged event per position; one without a time, place, route or stop gets a ``reason``."""
+    """One flagged event per position; one without a time, place, route or stop gets a ``reason``.
+
+    The reason does not depend on the matched stop, so rejects can be listed without matching any.
+    """
     clock = F.col("last_update_time")
     events = nearest_stop(positions, stops).withColumns(
         {
@@ -27,6 +31,6 @@ def to_transport_events(positions: DataFrame, stops: DataFrame) -> DataFrame:
             "no_time": F.col("recorded_at").isNull(),
             "no_location": F.col("latitude").isNull() | F.col("longitude").isNull(),
             "no_route": F.coalesce("route_id", F.lit("")) == "",
-            "no_stop": F.col("stop_id").isNull(),
+            "no_stop": F.lit(filter_located(stops).isEmpty()),
         },
     )

@@ -12,6 +12,9 @@ from tramlake.operators.frames import metrics_to_long
 from tramlake.operators.hours import attach_day_key
 
 WEATHER_KPI_NAMES = ("avg_temp_day", "total_precip_day", "wind_speed_avg_day")
+ACTIVITY_KPI_NAMES = ("total_trips", "unique_vehicles", "avg_delay_seconds", "total_delay_seconds")
+
+_KPI_KEYS = ("kpi_date", "route_key", "stop_key")
 
 
 def _delay_figures() -> list[Column]:
@@ -32,6 +35,17 @@ def route_daily_performance(fact: DataFrame) -> DataFrame:
     return days.agg(measures.total_trips(), measures.unique_vehicles(), *_delay_figures())
 
 
+def activity_daily_kpis(fact: DataFrame) -> DataFrame:
+    """Those figures in long form, per date and route and per date and stop. The other key is null."""
+    daily = (
+        fact.withColumn("kpi_date", utc_date(key_hour("time_key")))
+        .groupingSets([["kpi_date", "route_key"], ["kpi_date", "stop_key"]], *_KPI_KEYS)
+        .agg(measures.total_trips(), measures.unique_vehicles(), *_delay_figures())
+        .dropna("all", subset=["route_key", "stop_key"])
+    )
+    return metrics_to_long(daily, _KPI_KEYS, ACTIVITY_KPI_NAMES)
+
+
 def weather_daily_kpis(readings: DataFrame) -> DataFrame:
     """Mean temperature, total precipitation and mean wind per date and location, in long form."""
 

@@ -20,12 +20,16 @@ from tramlake.settings import SERVICE_AREA, BoundingBox
 
 Rules = Mapping[str, Column]
 
-# The plausible values of each measure and calendar field, bounds included.
-VALID_RANGES = {
+# The plausible values of each measure, bounds included. Others are flagged but still loaded.
+PLAUSIBLE_RANGES = {
     "bearing": (0, 360),
     "temperature_c": (-50, 50),
     "humidity_pct": (0, 100),
     "wind_speed_ms": (0, 50),
+}
+
+# The possible values of each calendar field, bounds included. No stored row should have others.
+CALENDAR_RANGES = {
     "hour_of_day": (0, 23),
     "day_of_week": (0, 6),
     "iso_week": (1, 53),
@@ -39,7 +43,8 @@ _SAMPLE_JSON = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat
 
 def out_of_range(name: str, value: Column | None = None) -> Column:
     """Whether a column, or a ``value`` standing in for it, lies outside the column's valid range."""
-    return ~(F.col(name) if value is None else value).between(*VALID_RANGES[name])
+    lowest, highest = (PLAUSIBLE_RANGES | CALENDAR_RANGES)[name]
+    return ~(F.col(name) if value is None else value).between(lowest, highest)
 
 
 def not_null_rules(columns: Iterable[str]) -> dict[str, Column]:

@@ -53,7 +53,7 @@ def _field_or(path: str, default: str) -> Column:
     return F.coalesce(json_field("record", path), F.when(~has_field("record", path), default))
 
 
-def _typed(text: Column, data_type: str) -> Column:
+def _typed(text: str, data_type: str) -> Column:
     if data_type == "bigint":
         return parse_decimal(text, "decimal(19,0)").try_cast("bigint")
     return parse_decimal(text, data_type)
@@ -62,14 +62,12 @@ def _typed(text: Column, data_type: str) -> Column:
 def flatten_vehicles(feed: DataFrame) -> DataFrame:
     """Type each feed record. One that cannot be loaded gets a ``reason`` and affects no other."""
     texts = {name: _field_or(path, "") for name, path in _TEXT_FIELDS.items()}
-    numbers = {name: _typed(_field_or(path, "0"), kind) for name, (path, kind) in _NUMBER_FIELDS.items()}
-    unfit = [
-        F.col(name).isNull() & json_field("record", path).isNotNull()
-        for name, (path, _) in _NUMBER_FIELDS.items()
-    ]
+    number_texts = {f"{name}_text": _field_or(path, "0") for name, (path, _) in _NUMBER_FIELDS.items()}
+    numbers = {name: _typed(f"{name}_text", kind) for name, (_, kind) in _NUMBER_FIELDS.items()}
+    unfit = [F.col(name).isNull() & F.col(f"{name}_text").isNotNull() for name in numbers]
     location = json_field("record", "location", "variant")
     flagged = flag_malformed(
-        feed.withColumns(texts | numbers),
+        feed.withColumns(texts | number_texts).withColumns(numbers),
         {
             "bad_json": F.col("unreadable").isNotNull(),
             "not_object": ~is_object("record"),

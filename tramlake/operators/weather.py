@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tramlake.functions import measures
 from tramlake.functions.times import DAY_SECONDS, HOUR_SECONDS, hour_start, period_start
-from tramlake.operators.frames import flag_malformed, labelled
+from tramlake.operators.frames import flag_malformed
 from tramlake.operators.ranking import first_per_key
 
 GRAIN_SECONDS = {"hourly": HOUR_SECONDS, "daily": DAY_SECONDS}
@@ -91,11 +91,9 @@ def align_usage_weather(usage: DataFrame, readings: DataFrame, grains: Sequence[
 
     Each side is reduced to one row per period first, so that neither multiplies the other.
     """
-
-    def activity(grain: str) -> DataFrame:
-        vehicles = measures.hourly_vehicles() if grain == "hourly" else measures.unique_vehicles()
-        period = period_start("hour_ts", GRAIN_SECONDS[grain]).alias("period_start")
-        return usage.groupBy(period).agg(measures.total_trips(), vehicles)
-
-    transport = labelled({grain: activity(grain) for grain in grains}, "grain")
+    # Within an hour usage holds each vehicle once, so only the longer periods need a distinct count.
+    hourly, vehicle = F.col("grain") == "hourly", F.col("vehicle_id")
+    vehicles = F.count(F.when(hourly, vehicle)) + F.count_distinct(F.when(~hourly, vehicle))
+    periods = by_grain(usage, grains).groupBy("grain", "period_start")
+    transport = periods.agg(measures.total_trips(), vehicles.alias("unique_vehicles"))
     return transport.join(weather_by_period(readings, grains), ["grain", "period_start"])

@@ -6,7 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tramlake.functions.numbers import convert_speed, parse_decimal
-from tramlake.functions.payloads import current_or_hourly, is_object, json_field, parse_payload
+from tramlake.functions.payloads import (
+    current_or_hourly,
+    is_object,
+    json_element,
+    json_field,
+    parse_payload,
+    parse_struct,
+)
 from tramlake.functions.times import parse_iso_timestamp, time_key
 from tramlake.operators.frames import filter_recent, flag_malformed
 from tramlake.operators.ranking import top_k
@@ -23,32 +30,25 @@ _HOURLY_FIELDS = {
 }
 
 
-def _documents(polls: DataFrame) -> DataFrame:
-    return distinct_polls(polls).withColumn("document", parse_payload("payload"))
-
-
 def _current(field: str) -> Column:
     return json_field("document", f"current_weather.{field}")
 
 
-def _hourly(field: str) -> Column:
-    return json_field("document", f"hourly.{field}", "array<string>")
-
-
 def _hourly_index(hourly_pick: str) -> Column:
     if hourly_pick == "first":
         return F.lit(0)
     if hourly_pick == "matching":
-        hours = F.transform(_hourly("time"), lambda text: time_key(parse_iso_timestamp(text)))
+        times = json_field("document", "hourly.time", "array<string>")
+        hours = F.transform(times, lambda text: time_key(parse_iso_timestamp(text)))
         return F.greatest(F.array_position(hours, time_key("recorded_at")) - 1, F.lit(0)).cast("int")
     raise ValueError(f"hourly_pick is 'first' or 'matching', not {hourly_pick!r}")
 
 
 def _chosen_text(measure: str, zero_is_missing: bool) -> Column:
-    hourly, index = _hourly(_HOURLY_FIELDS[measure]), F.col("hourly_index")
+    hourly = json_element("document", f"hourly.{_HOURLY_FIELDS[measure]}", "hourly_index")
     if measure not in _CURRENT_FIELDS:
-        return F.get(hourly, index)
-    return current_or_hourly(_current(_CURRENT_FIELDS[measure]), hourly, index, zero_is_missing)
+        return hourly
+    return current_or_hourly(_current(_CURRENT_FIELDS[measure]), hourly, zero_is_missing)
 
 
 def _weather_code() -> Column:
@@ -81,7 +81,8 @@ def parse_weather(
     exact = {name: parse_decimal(f"{name}_text", "decimal(30,22)") for name in WEATHER_MEASURES}
     exact["wind_speed_ms"] = convert_speed(exact["wind_speed_ms"], wind_unit, "m/s")
     typed = (
-        _documents(polls)
+        distinct_polls(polls)
+        .withColumn("document", parse_payload("payload"))
         .withColumn("stated_time", stated_time)
         .withColumn("recorded_at", recorded_at)
         .withColumn("hourly_index", _hourly_index(hourly_pick))
@@ -127,23 +128,28 @@ def latest_payloads(polls: DataFrame, as_of: datetime, limit: int = 200, days: i
 
 def latest_hourly_forecast(polls: DataFrame) -> DataFrame:
     """For each location and instant, the newest forecast made ahead of it, and how many were made."""
-    series = _documents(polls).select(
+    arrays = ", ".join(f"{field}: array<string>" for field in ("time", *_HOURLY_FIELDS.values()))
+    parsed = distinct_polls(polls).withColumn("body", parse_struct("payload", f"hourly struct<{arrays}>"))
+    # A field of the wrong type only nulls that field, but broken JSON gives nothing at all.
+    valid = F.col("body.misfit").isNull() | is_object(parse_payload("body.misfit"))
+    series = parsed.select(
         "poll_id",
         "location_code",
         "received_at",
-        F.transform(_hourly("time"), parse_iso_timestamp).alias("instants"),
-        *[_hourly(field).alias(name) for name, field in _HOURLY_FIELDS.items()],
+        F.transform(F.when(valid, F.col("body.hourly.time")), parse_iso_timestamp).alias("instants"),
+        *[F.col(f"body.hourly.{field}").alias(name) for name, field in _HOURLY_FIELDS.items()],
     )
     # A response that lists an instant twice speaks with its last entry, so counting rows counts responses.
+    # The comparison is null-safe because Spark would turn a plain one into a filter that parses again.
     last_place = F.size("instants") - F.array_position("backwards", F.col("forecast_ts"))
     entries = (
         series.withColumn("backwards", F.reverse("instants"))
         .select("*", F.posexplode_outer("instants").alias("place", "forecast_ts"))
-        .where((F.col("forecast_ts") > F.col("received_at")) & (F.col("place") == last_place))
+        .where((F.col("forecast_ts") > F.col("received_at")) & last_place.eqNullSafe(F.col("place")))
     )
     values = [F.get(name, F.col("place")).alias(name) for name in WEATHER_MEASURES]
     return (
-        entries.select("location_code", "forecast_ts", F.struct("received_at", "poll_id", *values).alias("entry"))
+        entries.withColumn("entry", F.struct("received_at", "poll_id", *values))
         .groupBy("location_code", "forecast_ts")
         .agg(F.max("entry").alias("newest"), F.count("*").alias("versions"))
         .select(

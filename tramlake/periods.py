@@ -54,9 +54,9 @@ class DateRange(NamedTuple):
     @property
     def start(self) -> datetime | None:
         """The first instant inside the range."""
-        return self.first and midnight(self.first)
+        return None if self.first in (None, date.min) else midnight(self.first)
 
     @property
     def end(self) -> datetime | None:
         """The first instant after the range."""
-        return self.last and midnight(self.last + timedelta(1))
+        return None if self.last in (None, date.max) else midnight(self.last + timedelta(1))

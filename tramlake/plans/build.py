@@ -17,16 +17,18 @@ from tramlake.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
 
-# A job returns the number of records that it processed.
+# A job returns the number of records that it processed. A source gives an input table by name.
 Job = Callable[[], int]
+Source = Callable[[str], DataFrame]
 
 
-def warehouse_jobs(warehouse: Warehouse, source: Callable[[str], DataFrame], as_of: datetime) -> dict[str, Job]:
-    """The jobs of a build in dependency order. ``source`` gives an input table by name."""
+def warehouse_jobs(warehouse: Warehouse, source: Source, as_of: datetime) -> dict[str, Job]:
+    """The jobs of a build in dependency order."""
 
     def load_weather_facts() -> int:
         polls, history = source("weather_polls"), source("weather_observations")
         weather.load_weather_types(warehouse, source("weather_types"))
+        weather.stage_weather_polls(warehouse, polls)
         return weather.backfill_weather(warehouse, polls, history)
 
     return {
@@ -73,7 +75,13 @@ def _run_logged(warehouse: Warehouse, job: Job, entry: dict[str, object]) -> Non
         log.info("%(job_name)s, attempt %(attempt)d: %(status)s", entry)
 
 
-def build_warehouse(warehouse: Warehouse, input_folder: str, as_of: datetime) -> None:
-    """Build or update the warehouse from the input tables, resuming a run that failed."""
-    source = partial(read_input, warehouse.spark, input_folder)
+def build_from_source(warehouse: Warehouse, source: Source, as_of: datetime) -> None:
+    """Create the four layers and run the jobs, resuming a run that failed."""
+    for table in tables.STAGING + tables.RAW + tables.STAR_SCHEMA + tables.METADATA:
+        warehouse.create(table)
     run_jobs(warehouse, warehouse_jobs(warehouse, source, as_of), as_of)
+
+
+def build_warehouse(warehouse: Warehouse, input_folder: str, as_of: datetime) -> None:
+    """Build or update the warehouse from a folder of input tables."""
+    build_from_source(warehouse, partial(read_input, warehouse.spark, input_folder), as_of)

@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tramlake.functions.times import in_time_range
-from tramlake.operators.kpis import WEATHER_KPI_NAMES, route_daily_performance, weather_daily_kpis
+from tramlake.operators.kpis import (
+    ACTIVITY_KPI_NAMES,
+    WEATHER_KPI_NAMES,
+    activity_daily_kpis,
+    route_daily_performance,
+    weather_daily_kpis,
+)
 from tramlake.operators.weather import hourly_readings
 from tramlake.periods import DateRange, as_utc
 from tramlake.warehouse import tables
@@ -23,6 +29,10 @@ class Refresh(NamedTuple):
     rows_stored: int
 
 
+def _yesterday(as_of: datetime) -> DateRange:
+    return DateRange.before(as_utc(as_of).date(), 1)
+
+
 def refresh_weather_kpis(
     warehouse: Warehouse, observations: DataFrame, as_of: datetime, days_back: int | None = 7
 ) -> None:
@@ -36,12 +46,21 @@ def refresh_weather_kpis(
     known = observations.where((F.col("loaded_at") <= as_of) & in_time_range("recorded_at", days.start, None))
     kpis = conform_to_schema(weather_daily_kpis(hourly_readings(known)), tables.KPI_DAILY, as_of)
     network_wide = F.col("route_key").isNull() & F.col("stop_key").isNull()
-    warehouse.replace(tables.KPI_DAILY, kpis, days, network_wide & F.col("metric_name").isin(*WEATHER_KPI_NAMES))
+    is_weather = F.col("metric_name").isin(*WEATHER_KPI_NAMES)
+    warehouse.replace(tables.KPI_DAILY, kpis, days, where=network_wide & is_weather)
+
+
+def refresh_activity_kpis(warehouse: Warehouse, as_of: datetime, days: DateRange | None = None) -> None:
+    """Replace the route and stop KPIs from the usage fact, for yesterday unless ``days`` are given."""
+    days = days or _yesterday(as_of)
+    daily = activity_daily_kpis(warehouse.read(tables.FACT_USAGE, days))
+    kpis = conform_to_schema(daily, tables.KPI_DAILY, as_of)
+    warehouse.replace(tables.KPI_DAILY, kpis, days, where=F.col("metric_name").isin(*ACTIVITY_KPI_NAMES))
 
 
 def refresh_route_kpis(warehouse: Warehouse, as_of: datetime, days: DateRange | None = None) -> Refresh:
     """Upsert each route's daily figures from the usage fact, for yesterday unless ``days`` are given."""
-    usage = warehouse.read(tables.FACT_USAGE, days or DateRange.before(as_utc(as_of).date(), 1))
+    usage = warehouse.read(tables.FACT_USAGE, days or _yesterday(as_of))
     written = warehouse.upsert(tables.ROUTE_DAYS, route_daily_performance(usage))
     refresh = Refresh(written, warehouse.read(tables.ROUTE_DAYS).count())
     log.info("Wrote %d route-days; %d are stored", *refresh)

@@ -35,7 +35,7 @@ def audit_tables(warehouse: Warehouse, as_of: datetime, audited: Iterable[Table]
 
 
 def _audit(warehouse: Warehouse, table: Table) -> DataFrame:
-    ranged = [name for name in table.columns if name in quality.VALID_RANGES]
+    ranged = [name for name in table.columns if name in quality.CALENDAR_RANGES]
     rules = quality.not_null_rules(table.required) | {f"{n}_range": quality.out_of_range(n) for n in ranged}
 
     stored = warehouse.read(table)

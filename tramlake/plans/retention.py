@@ -14,7 +14,9 @@ from tramlake.warehouse.table import Table, conform_to_schema
 log = logging.getLogger(__name__)
 
 
-def apply_retention(warehouse: Warehouse, as_of: datetime, expiring: Iterable[Table] = tables.EXPIRING) -> int:
+def apply_retention(
+    warehouse: Warehouse, as_of: datetime, expiring: Iterable[Table] = tables.STAGING + tables.RAW
+) -> int:
     """Expire the whole days that lie beyond each table's retention, and return how many were removed.
 
     Kept days are not touched, and a table without a retention, such as a fact, never expires. Only tables

@@ -5,8 +5,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from tramlake.dashboards.fleet import activity_rollups
+from tramlake.operators.correlation import route_weather_correlation, weather_correlation
 from tramlake.operators.sketches import daily_sketches
-from tramlake.warehouse import tables
+from tramlake.operators.usage import resolve_route
+from tramlake.operators.weather import align_usage_weather
+from tramlake.warehouse import tables, views
 from tramlake.warehouse.store import Warehouse
 from tramlake.warehouse.table import conform_to_schema
 
@@ -24,3 +27,13 @@ def refresh_sketches(warehouse: Warehouse, reports: DataFrame) -> int:
 def store_correlations(warehouse: Warehouse, results: DataFrame, as_of: datetime) -> int:
     """Keep a run's correlations under its run time. Network-wide results have no route."""
     return warehouse.upsert(tables.CORRELATIONS, conform_to_schema(results, tables.CORRELATIONS, as_of))
+
+
+def refresh_summaries(warehouse: Warehouse, as_of: datetime) -> None:
+    """The nightly job: rollups and correlations from the stored facts, sketches from the staged reports."""
+    usage, readings = views.usage(warehouse), views.readings(warehouse)
+    routes = warehouse.read(tables.DIM_ROUTE)
+    refresh_rollups(warehouse, usage, routes)
+    refresh_sketches(warehouse, resolve_route(warehouse.read(tables.VEHICLE_REPORTS), routes))
+    store_correlations(warehouse, weather_correlation(align_usage_weather(usage, readings)), as_of)
+    store_correlations(warehouse, route_weather_correlation(views.route_hours(warehouse), readings), as_of)

@@ -17,7 +17,7 @@ from tramlake.operators.usage import drop_seen_vehicles, first_per_hour, resolve
 from tramlake.operators.vehicle_feed import parse_vehicle_polls
 from tramlake.plans.hours import Load, register_hours
 from tramlake.plans.quarantine import quarantine
-from tramlake.session import cached, checkpoint
+from tramlake.session import checkpoint
 from tramlake.warehouse import tables
 from tramlake.warehouse.store import Warehouse
 from tramlake.warehouse.table import conform_to_schema
@@ -39,11 +39,10 @@ def stage_vehicle_polls(warehouse: Warehouse, polls: DataFrame) -> int:
 
 def load_transport_events(warehouse: Warehouse, positions: DataFrame, stops: DataFrame, as_of: datetime) -> int:
     """Add positions to the event layer, and quarantine those that lack a required value."""
-    with cached(to_transport_events(positions, stops)) as flagged:
-        events, incomplete = split_malformed(flagged)
-        quarantine(warehouse, "position", incomplete, "position_id", "recorded_at")
-        conformed = conform_to_schema(events, tables.TRANSPORT_EVENTS, as_of)
-        return warehouse.insert_new(tables.TRANSPORT_EVENTS, conformed)
+    events, incomplete = split_malformed(to_transport_events(positions, stops))
+    quarantine(warehouse, "position", incomplete.drop("stop_id"), "position_id", "recorded_at")
+    conformed = conform_to_schema(events, tables.TRANSPORT_EVENTS, as_of)
+    return warehouse.insert_new(tables.TRANSPORT_EVENTS, conformed)
 
 
 def append_usage(warehouse: Warehouse, reports: DataFrame, order: Sequence[str] | None = None) -> Load:

@@ -77,7 +77,7 @@ def route_drill_down(spark: SparkSession, data_dir: str, route_id: str | None =
 def busiest_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the fifty busiest stops with their coordinates."""
     snapshot = Snapshot(spark, data_dir)
-    stops = snapshot.stops()
+    stops = checkpoint(snapshot.stops())
     return fleet.busiest_stops(nearest_stop(first_per_hour(snapshot.positions()), stops), stops)
 
 

@@ -15,7 +15,7 @@ from tramlake.periods import DateRange
 from tramlake.plans import forecast
 from tramlake.queries.snapshot import NEXT_DAY, SNAPSHOT_TIME, Snapshot
 from tramlake.session import checkpoint, scratch_folder
-from tramlake.sources.exports import read_csv, read_training_csv, write_csv
+from tramlake.sources.exports import read_training_csv, write_csv
 from tramlake.warehouse import tables
 from tramlake.warehouse.store import Warehouse
 
@@ -70,7 +70,7 @@ def build_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     examples = checkpoint(features.observed_examples(snapshot.performance(), snapshot.readings()))
     training_set = features.build_training_set(examples)
     write_csv(training_set, folder)
-    return read_csv(spark, folder, training_set.schema)
+    return training_set
 
 
 def encode_routes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,14 +104,15 @@ def forecast_next_day(spark: SparkSession, data_dir: str, target: date = NEXT_DA
     """Train on the history, upsert the target date's forecast and return that date's stored rows."""
     snapshot = Snapshot(spark, data_dir)
     warehouse = _warehouse_with_predictions(snapshot)
-    model_path = forecast.train_on_history(warehouse, snapshot.performance(), snapshot.readings())
+    key, day = list(tables.PREDICTIONS.key), DateRange.single(target)
+    examples = features.observed_examples(snapshot.performance(), snapshot.readings())
+    model_path = forecast.train_on_history(warehouse, examples)
     if model_path is None:
-        return warehouse.read(tables.PREDICTIONS, DateRange.single(target)).withColumn("rescored", F.lit(False))
+        return warehouse.read(tables.PREDICTIONS, day).withColumn("rescored", F.lit(False))
 
-    key = list(tables.PREDICTIONS.key)
     published = forecast.publish_forecast(warehouse, _feature_rows(snapshot, target), model_path)
     rescored = published.select(*key, F.lit(True).alias("rescored"))
-    return warehouse.read(tables.PREDICTIONS, DateRange.single(target)).join(rescored, key, "left").fillna(False)
+    return warehouse.read(tables.PREDICTIONS, day).join(rescored, key, "left").fillna(False)
 
 
 def upsert_profile_forecast(spark: SparkSession, data_dir: str, target: date = NEXT_DAY) -> DataFrame:
@@ -161,7 +162,9 @@ def seasonal_route_forecast(spark: SparkSession, data_dir: str, first_day: date
 def predicted_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put each stored forecast beside the trips that actually ran."""
     snapshot = Snapshot(spark, data_dir)
-    return forecasts.predicted_vs_actual(snapshot.table("route_predictions"), snapshot.performance())
+    predictions = snapshot.table("route_predictions")
+    forecast_days = DateRange(*predictions.agg(F.min("forecast_date"), F.max("forecast_date")).first())
+    return forecasts.predicted_vs_actual(predictions, snapshot.performance(forecast_days))
 
 
 def accuracy_by_route_type(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,10 +13,11 @@ from tramlake.operators import quality
 from tramlake.operators.catalogue import staged_cells
 from tramlake.operators.frames import labelled, union_all
 from tramlake.plans import retention
-from tramlake.plans.quality import report_feed_quality
+from tramlake.plans.quality import audit_tables, report_feed_quality
 from tramlake.plans.vehicles import accept_vehicle_polls
 from tramlake.plans.weather import accept_weather_polls
 from tramlake.queries.snapshot import SNAPSHOT_TIME, Snapshot
+from tramlake.queries.vehicles import warehouse_with_usage
 from tramlake.session import side_by_side
 from tramlake.warehouse import tables
 from tramlake.warehouse.store import Warehouse
@@ -30,6 +31,13 @@ def quality_report(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHO
     return warehouse.read(tables.QUALITY_RESULTS)
 
 
+def audit_warehouse(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """Load the usage star, and check its stored tables against their required columns, ranges and keys."""
+    warehouse = warehouse_with_usage(Snapshot(spark, data_dir))
+    audit_tables(warehouse, as_of, [tables.FACT_USAGE, *tables.FACT_USAGE.foreign_keys.values()])
+    return warehouse.read(tables.QUALITY_RESULTS)
+
+
 def rejected_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine and list every feed response and vehicle record that cannot be loaded."""
     snapshot, warehouse = Snapshot(spark, data_dir), Warehouse.scratch(spark)

@@ -23,8 +23,8 @@ CASE WHEN replace(route_id, 'BKK_', '') IN (SELECT route_id FROM routes) THEN re
 
 def iso_time(text: str) -> str:
     """An expression that reads ISO 8601 text as a UTC timestamp, or null."""
-    zoned = f"CASE WHEN regexp_matches({text}, 'T.*[Z+-]') THEN replace({text}, 'Z', '+00') ELSE {text} || '+00' END"
-    return f"timezone('UTC', try_strptime({zoned}, ['%Y-%m-%dT%H:%M%z', '%Y-%m-%dT%H:%M:%S%z']))"
+    zoned = f"if(regexp_matches({text}, 'T.*[Z+-]'), replace({text}, 'Z', '+00'), {text} || '+00')"
+    return f"timezone('UTC', try(strptime({zoned}, ['%Y-%m-%dT%H:%M%z', '%Y-%m-%dT%H:%M:%S%z'])))"
 
 
 def catalogue_of(route_rows: str, stop_rows: str, prefix: str = "") -> str:

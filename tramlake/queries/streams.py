@@ -4,7 +4,7 @@ The input lands in several deliveries. After each one the job starts from its ch
 and stops, just as it does when it is scheduled rather than left running.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from tramlake.queries.catalogue import warehouse_with_catalogue, warehouse_with_
 from tramlake.queries.snapshot import Snapshot
 from tramlake.session import scratch_folder
 from tramlake.settings import WEATHER_MEASURES
-from tramlake.sources.replay import in_deliveries, land_json, land_parquet
+from tramlake.sources.replay import land_in_deliveries
 from tramlake.streaming import feeds, fleet
 from tramlake.streaming.runner import await_stream
 from tramlake.warehouse import tables, views
@@ -25,20 +25,19 @@ from tramlake.warehouse.store import Warehouse
 def _replay(
     stream: Callable[..., StreamingQuery],
     warehouse: Warehouse,
-    *sources: Sequence[DataFrame],
-    land: Callable[[DataFrame, str], None] = land_parquet,
+    *sources: tuple[DataFrame, str],
+    file_format: str = "parquet",
 ) -> None:
+    """Feed a stream its sources, each given as rows and the column that orders their arrival."""
     folders = [scratch_folder(warehouse.spark, "landing") for _ in sources]
-    for deliveries in zip(*sources):
-        for rows, folder in zip(deliveries, folders):
-            land(rows, folder)
+    deliveries = [
+        land_in_deliveries(rows, folder, file_format, arrival)
+        for (rows, arrival), folder in zip(sources, folders)
+    ]
+    for _ in zip(*deliveries):
         await_stream(stream(warehouse, *folders, every=None))
 
 
-def _by_time(rows: DataFrame, time_col: str) -> list[DataFrame]:
-    return in_deliveries(rows, F.unix_micros(time_col))
-
-
 def _route_counts(warehouse: Warehouse) -> DataFrame:
     return views.route_hours(warehouse).select("hour_ts", "route_id", "total_trips", "unique_vehicles")
 
@@ -47,8 +46,8 @@ def stream_vehicle_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream vehicle responses into the usage fact, and return hourly route performance."""
     snapshot = Snapshot(spark, data_dir)
     warehouse = warehouse_with_catalogue(snapshot)
-    polls = _by_time(snapshot.table("vehicle_polls"), "received_at")
-    _replay(feeds.stream_vehicles, warehouse, polls, land=land_json)
+    polls = snapshot.table("vehicle_polls"), "received_at"
+    _replay(feeds.stream_vehicles, warehouse, polls, file_format="json")
     return _route_counts(warehouse)
 
 
@@ -56,8 +55,8 @@ def stream_weather_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream weather responses into the weather fact."""
     snapshot, warehouse = Snapshot(spark, data_dir), Warehouse.scratch(spark)
     load_weather_types(warehouse, snapshot.table("weather_types"))
-    polls = _by_time(snapshot.table("weather_polls"), "received_at")
-    _replay(feeds.stream_weather, warehouse, polls, land=land_json)
+    polls = snapshot.table("weather_polls"), "received_at"
+    _replay(feeds.stream_weather, warehouse, polls, file_format="json")
     poll_id = F.col("observation_id").alias("poll_id")
     return views.readings(warehouse).select(
         "location_code", "hour_ts", poll_id, *WEATHER_MEASURES, "weather_code", "description"
@@ -67,7 +66,7 @@ def stream_weather_polls(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_first_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit each vehicle once per clock hour from a stream of positions."""
     positions, warehouse = Snapshot(spark, data_dir).positions(), Warehouse.scratch(spark)
-    _replay(fleet.stream_first_per_hour, warehouse, _by_time(positions, "recorded_at"))
+    _replay(fleet.stream_first_per_hour, warehouse, (positions, "recorded_at"))
     return warehouse.read(tables.FIRST_REPORTS)
 
 
@@ -75,14 +74,14 @@ def stream_route_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep hourly route counts current from positions in their order of arrival, late polls included."""
     snapshot = Snapshot(spark, data_dir)
     warehouse = warehouse_with_routes(snapshot)
-    _replay(feeds.stream_route_hourly, warehouse, in_deliveries(snapshot.positions(), F.col("position_id")))
+    _replay(feeds.stream_route_hourly, warehouse, (snapshot.positions(), "position_id"))
     return _route_counts(warehouse)
 
 
 def stream_drop_late_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Admit each weather reading once, turning away those that arrive too late or are dated ahead."""
     observations, warehouse = Snapshot(spark, data_dir).observations(), Warehouse.scratch(spark)
-    _replay(feeds.stream_timely_readings, warehouse, _by_time(observations, "loaded_at"))
+    _replay(feeds.stream_timely_readings, warehouse, (observations, "loaded_at"))
     return warehouse.read(tables.TIMELY_READINGS)
 
 
@@ -90,7 +89,7 @@ def stream_active_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the vehicles and routes active in the past hour, every ten minutes."""
     snapshot = Snapshot(spark, data_dir)
     warehouse = warehouse_with_routes(snapshot)
-    _replay(fleet.stream_active_fleet, warehouse, _by_time(snapshot.positions(), "recorded_at"))
+    _replay(fleet.stream_active_fleet, warehouse, (snapshot.positions(), "recorded_at"))
     return warehouse.read(tables.ACTIVE_FLEET)
 
 
@@ -98,8 +97,8 @@ def stream_usage_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine the position and weather streams into hourly route activity with that hour's weather."""
     snapshot = Snapshot(spark, data_dir)
     warehouse = warehouse_with_routes(snapshot)
-    positions = _by_time(snapshot.positions(), "recorded_at")
-    observations = _by_time(snapshot.observations(), "loaded_at")
+    positions = snapshot.positions(), "recorded_at"
+    observations = snapshot.observations(), "loaded_at"
     _replay(feeds.stream_usage_with_weather, warehouse, positions, observations)
     combined = views.star_view(warehouse, tables.ROUTE_HOUR_WEATHER)
     return combined.select("hour_ts", "route_id", "total_trips", "temperature_c", "precipitation_mm")
@@ -108,6 +107,6 @@ def stream_usage_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_vehicle_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each vehicle's unbroken stretches of service, those still open included."""
     positions, warehouse = Snapshot(spark, data_dir).positions(), Warehouse.scratch(spark)
-    _replay(fleet.stream_vehicle_sessions, warehouse, _by_time(positions, "recorded_at"))
+    _replay(fleet.stream_vehicle_sessions, warehouse, (positions, "recorded_at"))
     fleet.publish_open_sessions(warehouse)
     return warehouse.read(tables.VEHICLE_SESSIONS).unionByName(warehouse.read(tables.OPEN_SESSIONS))

@@ -8,35 +8,37 @@ from pyspark.sql import functions as F
 from tramlake.functions.times import hour_of_day
 from tramlake.operators import nearest
 from tramlake.operators.usage import filter_located
+from tramlake.periods import DateRange, as_utc
 from tramlake.plans import kpis, vehicles
 from tramlake.queries.catalogue import warehouse_with_catalogue, warehouse_with_routes
 from tramlake.queries.snapshot import SNAPSHOT_TIME, Snapshot
-from tramlake.session import scratch_folder
+from tramlake.session import checkpoint, scratch_folder
 from tramlake.sources.landing import read_vehicle_feed
-from tramlake.sources.replay import land_json
+from tramlake.sources.replay import land
 from tramlake.warehouse import tables, views
 from tramlake.warehouse.store import Warehouse
 
 _FIGURES = ("total_trips", "unique_vehicles", "avg_delay_seconds", "total_delay_seconds")
 
 
-def _stored_usage(snapshot: Snapshot) -> DataFrame:
+def warehouse_with_usage(snapshot: Snapshot) -> Warehouse:
+    """A scratch warehouse that holds the dimensions, the usage fact and hourly route performance."""
     warehouse = warehouse_with_catalogue(snapshot)
     vehicles.consume_staged_batch(warehouse, snapshot.positions(), batch_id=snapshot.folder)
-    return views.usage(warehouse)
+    return warehouse
 
 
 def stage_vehicle_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn landed feed responses into typed, staged reports, and quarantine the bad records."""
     warehouse, folder = Warehouse.scratch(spark), scratch_folder(spark, "landing")
-    land_json(Snapshot(spark, data_dir).table("vehicle_polls"), folder)
+    land(Snapshot(spark, data_dir).table("vehicle_polls"), folder, "json")
     vehicles.stage_vehicle_polls(warehouse, read_vehicle_feed(spark, folder))
     return warehouse.read(tables.VEHICLE_REPORTS)
 
 
 def load_vehicle_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load positions into the usage fact: one row per vehicle and hour, with its route and nearest stop."""
-    return _stored_usage(Snapshot(spark, data_dir)).select(
+    return views.usage(warehouse_with_usage(Snapshot(spark, data_dir))).select(
         "position_id",
         "hour_ts",
         "route_id",
@@ -51,7 +53,7 @@ def load_vehicle_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def usage_star_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the usage fact with its time, route and stop attributes."""
-    return _stored_usage(Snapshot(spark, data_dir)).select(
+    return views.usage(warehouse_with_usage(Snapshot(spark, data_dir))).select(
         "position_id",
         "vehicle_id",
         "delay_seconds",
@@ -88,7 +90,7 @@ def merge_polls_into_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_transport_events(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Build the cleaned event layer, in which every row has a route, a stop and a time."""
     snapshot, warehouse = Snapshot(spark, data_dir), Warehouse.scratch(spark)
-    vehicles.load_transport_events(warehouse, snapshot.positions(), snapshot.stops(), as_of)
+    vehicles.load_transport_events(warehouse, snapshot.positions(), checkpoint(snapshot.stops()), as_of)
     return warehouse.read(tables.TRANSPORT_EVENTS)
 
 
@@ -114,6 +116,16 @@ def refresh_route_kpis(spark: SparkSession, data_dir: str, as_of: datetime = SNA
     return views.star_view(warehouse, tables.ROUTE_DAYS).select("service_date", "route_id", *_FIGURES)
 
 
+def refresh_activity_kpis(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """Fill the long-form KPI table with each route's and each stop's figures for every finished day."""
+    snapshot = Snapshot(spark, data_dir)
+    warehouse = warehouse_with_catalogue(snapshot)
+    vehicles.append_usage(warehouse, snapshot.positions())
+    kpis.refresh_activity_kpis(warehouse, as_of, DateRange.before(as_utc(as_of).date()))
+    stored = views.star_view(warehouse, tables.KPI_DAILY)
+    return stored.select("kpi_date", "route_id", "stop_id", "metric_name", "metric_value")
+
+
 def scan_time_range(
     spark: SparkSession,
     data_dir: str,

@@ -84,6 +84,23 @@ REFRESH_ROUTE_KPIS = f"""{WITH_SNAPSHOT}
 SELECT service_date, route_id, {ACTIVITY}, {DELAY_FIGURES}
 FROM usage WHERE service_date < DATE '2025-01-14' GROUP BY ALL"""
 
+REFRESH_ACTIVITY_KPIS = f"""{WITH_SNAPSHOT},
+finished AS (
+    SELECT *, service_date AS kpi_date FROM usage JOIN nearest USING (position_id)
+    WHERE service_date < DATE '2025-01-14'
+),
+figures AS (
+    SELECT kpi_date, route_id, NULL::VARCHAR AS stop_id, {ACTIVITY}, {DELAY_FIGURES} FROM finished GROUP BY ALL
+    UNION ALL
+    SELECT kpi_date, NULL::VARCHAR, stop_id, {ACTIVITY}, {DELAY_FIGURES}
+    FROM finished WHERE stop_id IS NOT NULL GROUP BY ALL
+)
+SELECT * REPLACE (metric_value::DECIMAL(18, 4) AS metric_value)
+FROM (
+    UNPIVOT figures ON COLUMNS(* EXCLUDE (kpi_date, route_id, stop_id))
+    INTO NAME metric_name VALUE metric_value
+)"""
+
 SCAN_TIME_RANGE = f"""{WITH_SNAPSHOT}
 SELECT position_id, vehicle_id, route_id, latitude, longitude, delay_seconds, recorded_at
 FROM positions WHERE recorded_at >= '2024-12-23 06:00:00' AND recorded_at < '2025-01-06'"""

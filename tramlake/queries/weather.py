@@ -14,7 +14,7 @@ from tramlake.queries.snapshot import SNAPSHOT_TIME, Snapshot
 from tramlake.session import scratch_folder
 from tramlake.settings import WEATHER_MEASURES
 from tramlake.sources.landing import read_weather_feed
-from tramlake.sources.replay import land_json
+from tramlake.sources.replay import land
 from tramlake.warehouse import tables, views
 from tramlake.warehouse.store import Warehouse
 
@@ -22,7 +22,7 @@ from tramlake.warehouse.store import Warehouse
 def parse_weather_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage landed weather responses and store the sound ones as typed observations."""
     warehouse, folder = Warehouse.scratch(spark), scratch_folder(spark, "landing")
-    land_json(Snapshot(spark, data_dir).table("weather_polls"), folder)
+    land(Snapshot(spark, data_dir).table("weather_polls"), folder, "json")
     weather.stage_weather_polls(warehouse, read_weather_feed(spark, folder))
     observations = weather.accept_weather_polls(warehouse, warehouse.read(tables.WEATHER_POLLS))
     weather.store_observations(warehouse, observations)

@@ -22,6 +22,8 @@ _SESSION_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # A stream runs the same few hundred generated classes in every batch; the default keeps only 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording each column expression's call site costs more than planning a small batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Long-running streams checkpoint every batch; let Spark release the ones no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tramlake.functions.times import ISO_MICROSECONDS
 from tramlake.operators.frames import require_columns
@@ -24,18 +24,14 @@ def write_csv(df: DataFrame, folder: str) -> None:
     df.write.options(**CSV_DIALECT, timestampFormat=ISO_MICROSECONDS, timeZone="UTC").csv(folder)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read with a declared schema. A file whose header names other columns fails the read."""
-    return spark.read.schema(schema).options(**CSV_DIALECT, enforceSchema=False).csv(path)
-
-
 def read_training_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """``line_no`` and the named columns as text, from an export with any column order.
 
-    The lines of an export without ``line_no`` are numbered by their place in the files.
+    All its files must have the same header. Without ``line_no``, lines are numbered by their place.
     """
     header = spark.read.options(**CSV_DIALECT).csv(path)
     require_columns(header, columns)
-    schema = [StructField(name, LongType() if name == "line_no" else StringType()) for name in header.columns]
+    schema = StructType([StructField(name, StringType()) for name in header.columns])
+    lines = spark.read.schema(schema).options(**CSV_DIALECT, enforceSchema=False).csv(path)
     line_no = F.col("line_no") if "line_no" in header.columns else F.monotonically_increasing_id()
-    return read_csv(spark, path, StructType(schema)).select(line_no.alias("line_no"), *columns)
+    return lines.select(line_no.cast("bigint").alias("line_no"), *columns)

@@ -1,5 +1,7 @@
 """Folder operations through Hadoop, so that they work wherever Spark can write."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -19,5 +21,19 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._files.listStatus(self._path)]
 
+    def create(self) -> None:
+        self._files.mkdirs(self._path)
+
+    def write_text(self, name: str, text: str) -> None:
+        """Add a small file, unless it is there already."""
+        path = self._path.suffix(f"/{name}")
+        if not self._files.exists(path):
+            with closing(self._files.create(path, False)) as file:
+                file.write(text.encode())
+
+    def move_to(self, target: "Folder") -> None:
+        if not self._files.rename(self._path, target._path):
+            raise OSError(f"Could not move {self._path} to {target._path}")
+
     def remove(self) -> bool:
         return self._files.delete(self._path, True)

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tramlake.operators.frames import union_all
+from tramlake.operators.ranking import number_rows
 from tramlake.periods import as_utc
 from tramlake.sources.exports import CSV_DIALECT
 from tramlake.sources.files import Folder
@@ -76,12 +77,13 @@ def read_gtfs_folder(spark: SparkSession, folder: str, loaded_at: datetime) -> D
 
 
 def read_gtfs_table(spark: SparkSession, folder: str, member: str) -> DataFrame:
-    """``member``, ``record_no`` and ``cells`` of one CSV file. An empty cell is ''."""
+    """``member``, ``record_no`` and ``cells`` of a CSV file, whole or in parts. An empty cell is ''."""
     table = spark.read.options(**CSV_DIALECT).csv(f"{folder}/{member}").fillna("")
     cells = F.map_from_arrays(F.lit(table.columns), F.array(*[f"`{name}`" for name in table.columns]))
-    # A file with multi-line cells is read as one partition, so the ids count its records from zero.
-    record_no = F.monotonically_increasing_id() + 1
-    return table.select(F.lit(member).alias("member"), record_no.alias("record_no"), cells.alias("cells"))
+    # A file with multi-line cells is never split, so the generated ids rise through each file.
+    lines = table.select("_metadata.file_path", F.monotonically_increasing_id().alias("line"), cells.alias("cells"))
+    numbered = number_rows(lines, ["file_path", "line"], "record_no")
+    return numbered.select(F.lit(member).alias("member"), "record_no", "cells")
 
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

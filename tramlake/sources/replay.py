@@ -1,22 +1,47 @@
 """Playing stored history back into landing folders, so that a backfill takes the same path as live data."""
 
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tramlake.functions.times import ISO_MICROSECONDS
+from tramlake.session import scratch_folder
+from tramlake.sources.files import Folder
 
 
-def land_json(rows: DataFrame, folder: str) -> None:
-    """Add the rows to a landing folder as JSON lines."""
-    rows.write.mode("append").options(timestampFormat=ISO_MICROSECONDS, timeZone="UTC").json(folder)
+def _writer(rows: DataFrame, file_format: str) -> DataFrameWriter:
+    return rows.write.format(file_format).options(timestampFormat=ISO_MICROSECONDS, timeZone="UTC")
 
 
-def land_parquet(rows: DataFrame, folder: str) -> None:
-    rows.write.mode("append").parquet(folder)
+def land(rows: DataFrame, folder: str, file_format: str) -> None:
+    """Add the rows to a landing folder as 'json' lines or 'parquet' files."""
+    _writer(rows, file_format).mode("append").save(folder)
+
+
+def land_in_deliveries(
+    rows: DataFrame, folder: str, file_format: str, arrival: str, count: int = 3
+) -> Iterator[int]:
+    """Land all rows in deliveries of about equal size, one each time the iterator advances.
+
+    Deliveries follow the time or number in column ``arrival``. Rows that arrive together stay together,
+    and rows without an arrival come first. All files are written in one pass and then moved in.
+    """
+    spark, order = rows.sparkSession, F.col(arrival).cast("double")
+    shares = [step / count for step in range(1, count)]
+    cuts = rows.agg(F.percentile_approx(order, shares, 100)).first()[0] or []
+    delivery = sum((F.when(order > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
+    prepared = scratch_folder(spark, "deliveries")
+    _writer(rows.withColumn("delivery", delivery), file_format).partitionBy("delivery").save(prepared)
+
+    Folder(spark, folder).create()
+    for place in range(count):
+        if (files := Folder(spark, f"{prepared}/delivery={place}")).exists():
+            files.move_to(Folder(spark, f"{folder}/{uuid.uuid4().hex}"))
+        yield place
 
 
 def land_archives(archives: DataFrame, folder: str) -> None:
@@ -35,14 +60,3 @@ def land_archives(archives: DataFrame, folder: str) -> None:
     name = F.format_string("%d_%d.zip", "archive_id", F.unix_micros("fetched_at"))
     landed = archives.select(name.alias("name"), "zip_bytes").mapInArrow(write, "name string")
     landed.write.mode("append").text(f"{folder}/_manifest")
-
-
-def in_deliveries(rows: DataFrame, arrival: Column, count: int = 3) -> list[DataFrame]:
-    """Cut all rows into ``count`` deliveries of about equal size, in order of the number ``arrival``.
-
-    Rows that arrive together stay together, and rows without an arrival come first.
-    """
-    shares = [step / count for step in range(1, count)]
-    cuts = rows.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or []
-    delivery = sum((F.when(arrival > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
-    return [rows.where(delivery == place) for place in range(count)]

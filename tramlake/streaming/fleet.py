@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tramlake.functions import measures
-from tramlake.functions.times import period_start
-from tramlake.operators.hours import attach_time_key, hours_of, in_hours
+from tramlake.operators.hours import hours_of, in_hours
+from tramlake.operators.sightings import active_fleet, hourly_sightings
 from tramlake.operators.usage import anonymous_report, resolve_route, usable_reports
 from tramlake.session import checkpoint, with_settings
+from tramlake.sources.files import Folder
 from tramlake.sources.landing import read_position_stream
 from tramlake.streaming.runner import start_stream, stream_checkpoint
 from tramlake.warehouse import tables
@@ -19,8 +19,6 @@ from tramlake.warehouse.store import Warehouse
 # How long state is kept for polls that are still on their way. The feed's come hours late at worst.
 LATENESS = "2 days"
 
-_SLOT_SECONDS = 600
-
 # Without this, all reports of a very chatty vehicle would be shuffled to one task.
 _MERGE_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
@@ -59,37 +57,27 @@ def stream_first_per_hour(
     return start_stream(warehouse, "first_per_hour", emitted, store, every, output_mode="update")
 
 
-def active_fleet(sightings: DataFrame) -> DataFrame:
-    """Exactly distinct vehicles and listed routes in one-hour windows that start every ten minutes."""
-    return (
-        sightings.groupBy(F.window("slot_ts", "1 hour", f"{_SLOT_SECONDS} seconds"))
-        .agg(F.count_distinct("vehicle_id").alias("active_vehicles"), measures.active_route_count())
-        .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
-        .drop("window")
-    )
-
-
-def stream_active_fleet(warehouse: Warehouse, folder: str, every: str | None = "10 minutes") -> StreamingQuery:
+def stream_active_fleet(
+    warehouse: Warehouse, folder: str, every: str | None = "10 minutes"
+) -> StreamingQuery:
     """Keep the sliding counts of active vehicles and routes current, however late a poll is.
 
     An exact distinct count in stream state would hold a window's whole fleet in one row. Instead each
-    batch stores who was seen in which ten-minute slot, and recounts the windows around those slots.
+    batch stores who was seen when, and recounts the windows that overlap its hours.
     """
 
     def refresh(positions: DataFrame) -> None:
-        slot = period_start("recorded_at", _SLOT_SECONDS).alias("slot_ts")
-        seen = usable_reports(positions).select(slot, "vehicle_id", "route_id").distinct()
-        sightings = checkpoint(attach_time_key(resolve_route(seen, warehouse.read(tables.DIM_ROUTE)), "slot_ts"))
+        sightings = checkpoint(resolve_route(hourly_sightings(positions), warehouse.read(tables.DIM_ROUTE)))
         # A repeated batch appends its sightings again, which no distinct count can notice.
         warehouse.append(tables.SIGHTINGS, sightings)
 
         hours = hours_of(sightings)
         starts = hours | {hour - 1 for hour in hours}
         nearby = warehouse.read_hours(tables.SIGHTINGS, starts | {hour + 1 for hour in hours})
-        windows = attach_time_key(active_fleet(nearby), "window_start")
-        warehouse.upsert(tables.ACTIVE_FLEET, in_hours(windows, starts))
+        warehouse.upsert(tables.ACTIVE_FLEET, in_hours(active_fleet(nearby), starts))
 
-    return start_stream(warehouse, "active_fleet", read_position_stream(warehouse.spark, folder), refresh, every)
+    positions = read_position_stream(warehouse.spark, folder)
+    return start_stream(warehouse, "active_fleet", positions, refresh, every)
 
 
 def vehicle_sessions(positions: DataFrame, gap: str = "30 minutes", lateness: str = LATENESS) -> DataFrame:
@@ -115,7 +103,10 @@ def stream_vehicle_sessions(
 
 def publish_open_sessions(warehouse: Warehouse) -> None:
     """Replace the table of open sessions by those in the stream's state after its last batch."""
-    state = warehouse.spark.read.format("statestore").load(stream_checkpoint(warehouse, "vehicle_sessions"))
+    progress = stream_checkpoint(warehouse, "vehicle_sessions")
+    if not Folder(warehouse.spark, f"{progress}/commits").entries():
+        return
+    state = warehouse.spark.read.format("statestore").load(progress)
     still_open = state.select(
         "value.vehicle_id",
         F.col("value.session_window.start").alias("session_start"),

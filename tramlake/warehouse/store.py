@@ -55,6 +55,11 @@ class Warehouse:
         """A new, empty warehouse in the cluster's shared folder."""
         return cls(spark, scratch_folder(spark, "warehouse"))
 
+    def create(self, table: Table) -> None:
+        """Make the table's folder, with its declared schema in a file for readers outside this library."""
+        self._claim_if_new(table)
+        Folder(self.spark, self.path(table)).write_text("_schema.ddl", table.schema)
+
     def path(self, table: Table, partition: str | None = None) -> str:
         folder = f"{self.root}/{table.name.replace('.', '/')}"
         return folder if partition is None else f"{folder}/{_partition_column(table)}={partition}"
@@ -93,8 +98,9 @@ class Warehouse:
         if not self.partitions(table):
             return self.append(table, rows)
         with cached(conform_to_schema(rows, table)) as incoming:
-            stored = self.read_partitions(table, partition_sizes(table, incoming))
-            return self.append(table, merge.absent_rows(stored, incoming, table.key))
+            touched = partition_sizes(table, incoming)
+            absent = merge.absent_rows(self.read_partitions(table, touched), incoming, table.key)
+            return self.append(table, absent) if touched else 0
 
     def upsert(self, table: Table, rows: DataFrame, update_cols: Sequence[str] | None = None) -> int:
         """Add new keys and update stored ones. The rows must hold each key once."""
@@ -154,9 +160,12 @@ class Warehouse:
         value = table.day() if table.dated_by else F.lit(_UNDATED)
         return conform_to_schema(rows, table).withColumn(_partition_column(table), value)
 
-    def _write(self, table: Table, placed: DataFrame, mode: str) -> int:
+    def _claim_if_new(self, table: Table) -> None:
         if not Folder(self.spark, self.path(table)).exists():
             self._created.add(table)
+
+    def _write(self, table: Table, placed: DataFrame, mode: str) -> int:
+        self._claim_if_new(table)
         partition = _partition_column(table)
         written = Observation()
         # Rebalancing gives a small day one file and splits a large day over many tasks.

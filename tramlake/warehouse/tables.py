@@ -202,9 +202,8 @@ TIMELY_READINGS = Table(
 )
 SIGHTINGS = Table(
     "warehouse.vehicle_sightings",
-    "time_key bigint, slot_ts timestamp, vehicle_id string, route_id string",
+    "time_key bigint, vehicle_id string, route_id string, slots int",
     dated_by="time_key",
-    sorted_by=("slot_ts",),
 )
 ACTIVE_FLEET = Table(
     "warehouse.active_fleet",
@@ -263,14 +262,9 @@ MODEL_VERSIONS = Table(
     key=("model_version",),
 )
 
-EXPIRING = (
-    VEHICLE_POLLS,
-    WEATHER_POLLS,
-    VEHICLE_REPORTS,
-    VEHICLE_POSITIONS,
-    TRANSPORT_EVENTS,
-    WEATHER_OBSERVATIONS,
-)
+STAGING = (VEHICLE_POLLS, WEATHER_POLLS, VEHICLE_REPORTS, GTFS_ROUTES, GTFS_STOPS, QUARANTINE)
+RAW = (VEHICLE_POSITIONS, TRANSPORT_EVENTS, WEATHER_OBSERVATIONS)
+METADATA = (JOB_LOG, CONSUMED_BATCHES, QUALITY_RESULTS, EXPIRED_DAYS, MODEL_VERSIONS)
 STAR_SCHEMA = (
     DIM_TIME,
     DIM_ROUTE,

@@ -16,6 +16,5 @@ TWINS = {
 
 
 @pytest.mark.parametrize("name", TWINS)
-def test_on_the_sample_tables(spark, data_root, name):
-    data_dir = str(data_root / "sf0.01")
+def test_query_equals_its_twin(spark, data_dir, name):
     assert_same_table(QUERIES[name](spark, data_dir), run_sql(TWINS[name], data_dir))

@@ -125,7 +125,7 @@ def test_later_speeds_and_delays_do_not_affect_risk_scores(spark, awkward_dir, t
         return scored.drop("high_delay")
 
     performance, reports = snapshot.performance(), snapshot.routed_positions()
-    delayed = distorted_from(cutoff, performance, "hour_ts", "avg_delay_seconds").where("total_delay_seconds IS NOT NULL")
+    delayed = distorted_from(cutoff, performance.dropna(), "hour_ts", "avg_delay_seconds")
     hurried = distorted_from(cutoff, reports, "recorded_at", "speed")
     assert_same_table(scores(performance, reports, "plain"), scores(delayed, hurried, "distorted"))
 
@@ -137,7 +137,8 @@ def test_the_seasonal_forecast_beats_each_routes_flat_rate(spark, sample_dir):
     flat_rate = week.route_id.map(recent.groupby("route_id").total_trips.sum() / 672).fillna(0)
     assert set(week.groupby("route_id").size()) == {168}
     assert (week.predicted_trips >= 0).all()
-    assert mean_squared_error(week.predicted_trips, week.actual_trips) < mean_squared_error(flat_rate, week.actual_trips)
+    flat_error = mean_squared_error(flat_rate, week.actual_trips)
+    assert mean_squared_error(week.predicted_trips, week.actual_trips) < flat_error
 
 
 def test_the_seasonal_forecast_reads_neither_outages_nor_the_future_as_demand():

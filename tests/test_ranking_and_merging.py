@@ -9,6 +9,7 @@ from tests.building import at, frame
 from tests.comparing import rows, values
 from tramlake.operators import merge
 from tramlake.operators.frames import filter_recent
+from tramlake.operators.lookups import look_up
 from tramlake.operators.ranking import number_rows, top_k
 from tramlake.session import with_settings
 
@@ -57,6 +58,16 @@ def test_a_row_that_is_exactly_two_days_old_is_not_recent():
     assert filter_recent(arrivals, "ts", at("2025-01-14T08:00")).count() == 2
 
 
+@pytest.mark.parametrize(("threshold", "join"), [("10m", "BroadcastHashJoin"), ("-1", "_salt")])
+def test_a_lookup_is_broadcast_only_within_the_threshold(spark, target, capsys, threshold, join):
+    facts = frame("n int, id string", enumerate(["a"] * 200 + ["b", "unlisted", None]))
+    with with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        described = look_up(facts, target, "id", spread_by=["n"])
+        described.explain()
+        assert rows(described) == rows(facts.join(target, "id", "left"))
+    assert join in capsys.readouterr().out
+
+
 def test_top_k_numbers_its_rows():
     scores = frame("id string, score int", [("b", 1), ("a", 1), ("c", 2), ("d", 0)])
     assert rows(top_k(scores, [F.desc("score"), "id"], 2, "rank"), "rank", "id") == [(1, "c"), (2, "a")]

@@ -79,7 +79,10 @@ def test_an_anomaly_needs_more_than_three_deviations_within_a_full_baseline():
 
 def test_sketches_of_overlapping_days_combine_at_large_counts(spark):
     reports = spark.range(600_000).selectExpr(
-        "timestamp_seconds(id) AS recorded_at", "'7' AS route_id", "concat('V', id % 200000) AS vehicle_id", "'' AS trip_id"
+        "timestamp_seconds(id) AS recorded_at",
+        "'7' AS route_id",
+        "concat('V', id % 200000) AS vehicle_id",
+        "'' AS trip_id",
     )
     estimates = monthly_estimates(daily_sketches(reports))
     assert values(estimates, "approx_vehicles") == pytest.approx([200_000] * 4, rel=0.03)

@@ -1,5 +1,6 @@
 """Fleet, route and stop performance."""
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,7 @@ from tramlake.functions import measures
 from tramlake.functions.numbers import convert_speed, measure_mean
 from tramlake.functions.routes import is_listed_route, transport_mode
 from tramlake.functions.times import hour_of_day, utc_date
+from tramlake.operators.lookups import look_up
 from tramlake.operators.ranking import top_k
 from tramlake.periods import as_utc
 
@@ -61,9 +63,9 @@ def busiest_stops(usage: DataFrame, stops: DataFrame, k: int = 50) -> DataFrame:
     )
 
 
-def with_transport_mode(df: DataFrame, routes: DataFrame) -> DataFrame:
+def with_transport_mode(df: DataFrame, routes: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     """Add the ``transport_mode`` of each row's route."""
-    typed = df.join(routes.select("route_id", F.col("route_type").alias("_type")), "route_id", "left")
+    typed = look_up(df, routes.select("route_id", F.col("route_type").alias("_type")), "route_id", spread_by)
     return typed.withColumn("transport_mode", transport_mode("_type")).drop("_type")
 
 
@@ -71,7 +73,7 @@ def route_type_distribution(usage: DataFrame, routes: DataFrame) -> DataFrame:
     """Activity and its share per transport mode."""
     pairings = usage.groupBy("route_id", "vehicle_id").agg(measures.total_trips())
     return (
-        with_transport_mode(pairings, routes)
+        with_transport_mode(pairings, routes, spread_by=["vehicle_id"])
         .groupBy("transport_mode")
         .agg(F.sum("total_trips").alias("total_trips"), measures.unique_vehicles(), measures.active_route_count())
         .withColumn("share", measures.share_of_total("total_trips"))
@@ -128,7 +130,7 @@ def activity_rollups(usage: DataFrame, routes: DataFrame) -> DataFrame:
     dimensions = ("date", "route", "mode")
     level = F.concat_ws("_", *[F.when(F.grouping(name) == 0, name) for name in dimensions])
     return (
-        with_transport_mode(vehicle_days, routes)
+        with_transport_mode(vehicle_days, routes, spread_by=["date", "vehicle_id"])
         .withColumnsRenamed({"route_id": "route", "transport_mode": "mode"})
         .groupingSets(_ROLLUP_LEVELS, *dimensions)
         .agg(

@@ -30,7 +30,8 @@ def _accuracy() -> list[Column]:
 
 
 def accuracy_by_route_type(compared: DataFrame, routes: DataFrame) -> DataFrame:
-    return with_transport_mode(_pairs(compared), routes).groupBy("transport_mode").agg(*_accuracy())
+    pairs = with_transport_mode(_pairs(compared), routes, spread_by=["forecast_date", "hour_of_day"])
+    return pairs.groupBy("transport_mode").agg(*_accuracy())
 
 
 def accuracy_trend(compared: DataFrame) -> DataFrame:

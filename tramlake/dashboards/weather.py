@@ -15,11 +15,9 @@ from tramlake.periods import as_utc
 
 
 def current_weather(observations: DataFrame, as_of: datetime) -> DataFrame:
-    """Each location's newest described observation that is not dated after ``as_of``."""
+    """Each location's newest observation that is not dated after ``as_of``."""
     past = observations.where(F.col("recorded_at") <= as_utc(as_of))
-    return first_per_key(past, ["location_code"], newest_first()).select(
-        "location_code", "recorded_at", "temperature_c", "humidity_pct", "wind_speed_ms", "description"
-    )
+    return first_per_key(past, ["location_code"], newest_first())
 
 
 def weather_trends(readings: DataFrame, grains: Sequence[str] = ("daily", "weekly")) -> DataFrame:

@@ -6,6 +6,12 @@ from pyspark.sql import functions as F
 from tramlake.functions.columns import ColumnOrName
 from tramlake.functions.numbers import parse_number
 
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "misfit",
+}
+
 
 def parse_payload(text: ColumnOrName) -> Column:
     """JSON text as a variant, or null if it is not exactly one JSON value."""
@@ -33,10 +39,10 @@ def json_element(document: ColumnOrName, path: str, index: ColumnOrName) -> Colu
     return F.try_variant_get(document, F.format_string(f"$.{path}[%d]", index), "string")
 
 
-def parse_struct(text: ColumnOrName, schema: str) -> Column:
-    """JSON text as a struct, with the text in a further field ``misfit`` unless all of it fits the schema."""
-    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    return F.from_json(text, f"{schema}, misfit string", options | {"columnNameOfCorruptRecord": "misfit"})
+def parse_struct(text: ColumnOrName, fields: str) -> Column:
+    """A struct of ``value``, as much of the JSON text as fits the fields, and ``misfit``, null if all does."""
+    enclosed = F.concat(F.lit('{"value":'), text, F.lit("}"))
+    return F.from_json(enclosed, f"value struct<{fields}>, misfit string", _STRICT_JSON)
 
 
 def current_or_hourly(current: Column, hourly: Column, zero_is_missing: bool = False) -> Column:

@@ -30,12 +30,11 @@ def stage_as_json(records: DataFrame) -> DataFrame:
 
 def staged_cells(staged: DataFrame, *names: str, blank_is_null: bool = False) -> DataFrame:
     """Add the named payload cells as text columns, leaving out unreadable payloads."""
-    schema = ", ".join(f"{name} string" for name in names)
+    parsed = parse_struct("payload", ", ".join(f"{name}: string" for name in names))
     # The generator keeps later filters from parsing the payload again.
-    cells = staged.select("*", F.inline_outer(F.array(parse_struct("payload", schema))))
-    if blank_is_null:
-        cells = cells.withColumns({name: F.nullif(name, F.lit("")) for name in names})
-    return cells.where(F.col("misfit").isNull()).drop("misfit")
+    readable = staged.select("*", F.inline_outer(F.array(parsed))).where(F.col("misfit").isNull())
+    cells = readable.select(*staged.columns, "value.*")
+    return cells.replace("", None, subset=list(names)) if blank_is_null else cells
 
 
 def _load_columns(staged: DataFrame) -> list[Column]:

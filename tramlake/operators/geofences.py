@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tramlake.functions.geo import MICRODEGREES, inside_box, squared_distance
 from tramlake.functions.times import HOUR_SECONDS, period_number
+from tramlake.operators.lookups import salt
 from tramlake.operators.nearest import nearest_stop, with_microdegrees
 from tramlake.operators.patches import cell_column, cell_id, cell_row, label_patches, neighbours
 from tramlake.operators.ranking import first_per_key
@@ -131,13 +132,22 @@ def _cell_links(
 def stop_area_activity(stops: DataFrame, usage: DataFrame, radius: int = GEOFENCE_RADIUS) -> DataFrame:
     """Each located stop with its area's id (its smallest stop id), size and trips."""
     trips = usage.groupBy("stop_id").agg(F.count("*").alias("trips"))
-    members = checkpoint(stop_areas(stops, radius).join(trips, "stop_id", "left"))
-    areas = members.groupBy("area").agg(
-        F.min("stop_id").alias("area_id"),
-        F.count("*").alias("area_stops"),
-        F.coalesce(F.sum("trips"), F.lit(0)).alias("area_trips"),
+    members = stop_areas(stops, radius).join(trips, "stop_id", "left").fillna({"trips": 0})
+    members = checkpoint(members.withColumn("salt", salt("stop_id")))
+
+    # One area may hold most stops, so it is summed and joined back in salted parts.
+    parts = members.groupBy("area", "salt").agg(
+        F.min("stop_id").alias("stop_id"), F.count("*").alias("stops"), F.sum("trips").alias("trips")
+    )
+    area = Window.partitionBy("area")
+    totals = parts.select(
+        "area",
+        "salt",
+        F.min("stop_id").over(area).alias("area_id"),
+        F.sum("stops").over(area).alias("area_stops"),
+        F.sum("trips").over(area).alias("area_trips"),
     )
-    return members.join(areas, "area").select("stop_id", "area_id", "area_stops", "area_trips")
+    return members.join(totals, ["area", "salt"]).select("stop_id", "area_id", "area_stops", "area_trips")
 
 
 def infer_halts(

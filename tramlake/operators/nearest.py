@@ -91,7 +91,8 @@ def _match_by_joins(points: DataFrame, sites: DataFrame) -> DataFrame:
         .groupBy("lat", "lon")
         .agg(_closest_site("lat", "lon").alias("_match"))
     )
-    return points.join(matches, ["lat", "lon"], "left")
+    # Adaptive execution can split a crowded spot only if the other side is not aggregated in the same stage.
+    return points.join(checkpoint(matches), ["lat", "lon"], "left")
 
 
 def _has_crowded_cell(candidates: DataFrame) -> bool:
@@ -114,7 +115,7 @@ def _refine(candidates: DataFrame, spots: DataFrame, shift: int) -> DataFrame:
     pairs = candidates.withColumnRenamed("cell", "parent").join(cells, "parent")
     middle_lat = F.shiftright(F.col("south") + F.col("north"), 1)
     middle_lon = F.shiftright(F.col("west") + F.col("east"), 1)
-    anchors = pairs.groupBy("cell").agg(_closest_site(middle_lat, middle_lon).alias("anchor"))
+    anchors = checkpoint(pairs.groupBy("cell").agg(_closest_site(middle_lat, middle_lon).alias("anchor")))
 
     lat = F.when(F.col("site_lat") > F.col("anchor.site_lat"), F.col("north")).otherwise(F.col("south"))
     lon = F.when(F.col("site_lon") > F.col("anchor.site_lon"), F.col("east")).otherwise(F.col("west"))

@@ -6,16 +6,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tramlake.functions.columns import ColumnOrName
+from tramlake.functions.times import time_key
 from tramlake.session import checkpoint
 
 
-def first_per_key(df: DataFrame, keys: Sequence[ColumnOrName], order: Sequence[ColumnOrName]) -> DataFrame:
-    """The first row of each key in the given order.
+def first_per_key(
+    df: DataFrame, keys: Sequence[ColumnOrName], order: Sequence[ColumnOrName], per_hour_of: str | None = None
+) -> DataFrame:
+    """The first row in the given order of each key, or of each key and hour of a time column.
 
     Spark applies the limit of one before the shuffle too, so even a key that holds most of the table
-    sends one row per input partition. The leading hash lets both sorts compare a single long.
+    sends one row per input partition. The leading hash lets both sorts compare a single number, and with
+    the hour in its upper half, rows that arrive in time order are nearly sorted already.
     """
-    place = F.row_number().over(Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order))
+    lead = F.hash(*keys) if per_hour_of is None else F.shiftleft(time_key(per_hour_of), 32) + F.hash(*keys)
+    place = F.row_number().over(Window.partitionBy(lead, *keys).orderBy(*order))
     return df.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tramlake.functions.routes import normalize_route_id
 from tramlake.functions.times import hour_start
+from tramlake.operators.lookups import look_up
 from tramlake.operators.merge import absent_rows
 from tramlake.operators.ranking import first_per_key
 from tramlake.settings import AGENCY_TOKEN, UNKNOWN_ROUTE
@@ -43,8 +44,9 @@ def first_per_hour(reports: DataFrame, order: Sequence[str] | None = None) -> Da
 
     First means earliest, with ties going to the lowest report id, unless another ``order`` is given.
     """
-    keys = ["hour_ts", "vehicle_id", anonymous_report(reports)]
-    return first_per_key(usable_reports(reports), keys, order or ["recorded_at", *_report_id(reports)])
+    vehicle = ["vehicle_id", anonymous_report(reports)]
+    order = order or ["recorded_at", *_report_id(reports)]
+    return first_per_key(usable_reports(reports), vehicle, order, per_hour_of="recorded_at")
 
 
 def vehicle_hours(reports: DataFrame) -> DataFrame:
@@ -54,17 +56,12 @@ def vehicle_hours(reports: DataFrame) -> DataFrame:
 
 
 def resolve_route(reports: DataFrame, routes: DataFrame, token: str = AGENCY_TOKEN) -> DataFrame:
-    """Replace the feed's ``route_id`` by the catalogue's, or by the unknown member.
-
-    There is no broadcast hint because the catalogue grows with the network: Spark broadcasts it while
-    it measures small, and otherwise splits the partitions of busy routes.
-    """
-    listed = routes.select(F.col("route_id").alias("_listed"))
-    return (
-        reports.join(listed, normalize_route_id("route_id", token) == F.col("_listed"), "left")
-        .withColumn("route_id", F.coalesce("_listed", F.lit(UNKNOWN_ROUTE)))
-        .drop("_listed")
-    )
+    """Replace the feed's ``route_id`` by the catalogue's, or by the unknown member."""
+    normalized = reports.withColumn("route_id", normalize_route_id("route_id", token))
+    listed = routes.select("route_id", F.lit(True).alias("_listed"))
+    matched = look_up(normalized, listed, "route_id", spread_by=_report_id(reports) or ["vehicle_id"])
+    resolved = F.when(F.col("_listed"), F.col("route_id")).otherwise(UNKNOWN_ROUTE)
+    return matched.withColumn("route_id", resolved).drop("_listed")
 
 
 def drop_seen_vehicles(batch: DataFrame, fact: DataFrame) -> DataFrame:

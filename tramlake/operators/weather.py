@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tramlake.functions import measures
 from tramlake.functions.times import DAY_SECONDS, HOUR_SECONDS, hour_start, period_start
 from tramlake.operators.frames import flag_malformed
+from tramlake.operators.lookups import look_up
 from tramlake.operators.ranking import first_per_key
 
 GRAIN_SECONDS = {"hourly": HOUR_SECONDS, "daily": DAY_SECONDS}
@@ -23,7 +24,7 @@ def newest_first() -> list[Column]:
 def hourly_readings(observations: DataFrame) -> DataFrame:
     """The newest observation of each location and hour, so that reloads never count twice."""
     by_hour = observations.withColumn("hour_ts", hour_start("recorded_at"))
-    return first_per_key(by_hour, ["location_code", "hour_ts"], newest_first())
+    return first_per_key(by_hour, ["location_code"], newest_first(), per_hour_of="recorded_at")
 
 
 def drop_late(observations: DataFrame, horizon: timedelta) -> DataFrame:
@@ -56,7 +57,7 @@ def weather_type_dimension(weather_types: DataFrame) -> DataFrame:
 
 def resolve_weather_type(readings: DataFrame, weather_types: DataFrame) -> DataFrame:
     """Add ``weather_key``, ``description`` and ``severity``; they are null for an unlisted code."""
-    return readings.join(weather_types, "weather_code", "left")
+    return look_up(readings, weather_types, "weather_code", spread_by=["location_code", "recorded_at"])
 
 
 def weather_condition() -> Column:

@@ -129,15 +129,16 @@ def latest_payloads(polls: DataFrame, as_of: datetime, limit: int = 200, days: i
 def latest_hourly_forecast(polls: DataFrame) -> DataFrame:
     """For each location and instant, the newest forecast made ahead of it, and how many were made."""
     arrays = ", ".join(f"{field}: array<string>" for field in ("time", *_HOURLY_FIELDS.values()))
-    parsed = distinct_polls(polls).withColumn("body", parse_struct("payload", f"hourly struct<{arrays}>"))
+    parsed = distinct_polls(polls).withColumn("body", parse_struct("payload", f"hourly: struct<{arrays}>"))
     # A field of the wrong type only nulls that field, but broken JSON gives nothing at all.
-    valid = F.col("body.misfit").isNull() | is_object(parse_payload("body.misfit"))
+    valid = F.col("body.misfit").isNull() | is_object(parse_payload("payload"))
+    times = F.when(valid, F.col("body.value.hourly.time"))
     series = parsed.select(
         "poll_id",
         "location_code",
         "received_at",
-        F.transform(F.when(valid, F.col("body.hourly.time")), parse_iso_timestamp).alias("instants"),
-        *[F.col(f"body.hourly.{field}").alias(name) for name, field in _HOURLY_FIELDS.items()],
+        F.transform(times, parse_iso_timestamp).alias("instants"),
+        *[F.col(f"body.value.hourly.{field}").alias(name) for name, field in _HOURLY_FIELDS.items()],
     )
     # A response that lists an instant twice speaks with its last entry, so counting rows counts responses.
     # The comparison is null-safe because Spark would turn a plain one into a filter that parses again.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tramlake.operators import quality
 from tramlake.operators.frames import labelled
+from tramlake.operators.lookups import look_up
 from tramlake.warehouse import tables
 from tramlake.warehouse.store import Warehouse
 from tramlake.warehouse.table import Table, conform_to_schema
@@ -46,6 +47,6 @@ def _audit(warehouse: Warehouse, table: Table) -> DataFrame:
 
     for name, dimension in table.foreign_keys.items():
         known = warehouse.read(dimension).select(name, F.lit(True).alias(f"{name}_known")).distinct()
-        rows = rows.join(known, name, "left")
+        rows = look_up(rows, known, name, spread_by=table.key)
         rules[f"{name}_known"] = F.col(name).isNotNull() & F.col(f"{name}_known").isNull()
     return quality.quality_report(rows, rules, table.key)

@@ -31,7 +31,11 @@ def fleet_status_now(spark: SparkSession, data_dir: str, as_of: datetime = SNAPS
     snapshot, today = Snapshot(spark, data_dir), as_utc(as_of).date()
     so_far = F.col("recorded_at") <= as_utc(as_of)
     # Repeated reports change neither the last hour nor its distinct vehicles, so they need not be removed.
-    vehicles = fleet.active_vehicles(usable_reports(snapshot.positions()).where(so_far), as_of)
+    # The history is searched only when the feed has been silent all day.
+    reports = usable_reports(snapshot.positions(DateRange.single(today))).where(so_far)
+    if reports.isEmpty():
+        reports = usable_reports(snapshot.positions()).where(so_far)
+    vehicles = fleet.active_vehicles(reports, as_of)
     routes = fleet.active_routes(snapshot.usage(DateRange.single(today)).where(so_far), today)
     return vehicles.withColumn("active_routes", routes.scalar())
 

@@ -82,7 +82,9 @@ def refresh_weather_kpis(
 def current_conditions(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Show the latest temperature, humidity, wind and condition at each location."""
     snapshot = Snapshot(spark, data_dir)
-    return charts.current_weather(snapshot.described(snapshot.observations()), as_of)
+    return snapshot.described(charts.current_weather(snapshot.observations(), as_of)).select(
+        "location_code", "recorded_at", "temperature_c", "humidity_pct", "wind_speed_ms", "description"
+    )
 
 
 def weather_trends(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from tramlake.operators.lookups import look_up
 from tramlake.periods import DateRange
 from tramlake.warehouse import tables
 from tramlake.warehouse.store import Warehouse
@@ -13,7 +14,7 @@ def star_view(warehouse: Warehouse, fact: Table, days: DateRange | None = None)
     view = warehouse.read(fact, days)
     for key, dimension in fact.foreign_keys.items():
         attributes = [name for name in dimension.columns if name not in view.columns]
-        view = view.join(warehouse.read(dimension).select(key, *attributes), key, "left")
+        view = look_up(view, warehouse.read(dimension).select(key, *attributes), key, spread_by=fact.key)
     return view
 
 

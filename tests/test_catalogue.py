@@ -9,7 +9,7 @@ from tests.comparing import records, rows, values
 from tramlake.operators.catalogue import route_dimension
 from tramlake.plans.catalogue import load_gtfs_dimensions, load_route_dimension
 from tramlake.sources.gtfs import read_gtfs_archives, read_gtfs_folder
-from tramlake.warehouse import tables
+from tramlake.warehouse import tables, views
 
 ROUTES_CSV = 'route_long_name,route_id\r\n"Ring, ""inner""\nline",7\r\n\r\n, 8\r\n'
 ROUTE_CELLS = [
@@ -49,7 +49,7 @@ def test_damaged_archives_are_reported_and_give_no_records(spark, warehouse, tmp
     (tmp_path / "4_0.zip").write_bytes(zipped(routes="route_id\nkept\n"))
     load_gtfs_dimensions(warehouse, read_gtfs_archives(spark, str(tmp_path)))
 
-    assert values(warehouse.read(tables.QUARANTINE), "source_id") == ["1", "2", "3"]
+    assert values(views.quarantined(warehouse), "source_id") == ["1", "2", "3"]
     assert values(warehouse.read(tables.DIM_ROUTE), "route_id") == ["UNKNOWN", "kept"]
 
 

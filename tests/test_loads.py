@@ -60,13 +60,13 @@ def test_the_same_poll_is_staged_loaded_and_quarantined_only_once(warehouse):
     batch = polls(poll("p", vehicle_list({"vehicleId": None}, {"vehicleId": None}, "junk")))
     assert [vehicles.stage_vehicle_polls(warehouse, batch) for _ in range(2)] == [2, 0]
     assert [vehicles.load_vehicle_polls(warehouse, batch) for _ in range(2)] == [2, 0]
-    assert rows(warehouse.read(tables.QUARANTINE), "reason", "raw_data") == [("not_object", '"junk"')]
+    assert rows(views.quarantined(warehouse), "reason", "raw_data") == [("not_object", '"junk"')]
 
 
 def test_events_that_lack_a_required_value_are_set_aside(warehouse):
     batch = positions(position(1, "V", None), position(2, "V", NOW, route_id="BKK_"), position(3, "V", NOW))
     assert vehicles.load_transport_events(warehouse, batch, warehouse.read(tables.DIM_STOP), NOW) == 0
-    reasons = rows(warehouse.read(tables.QUARANTINE), "source_id", "reason")
+    reasons = rows(views.quarantined(warehouse), "source_id", "reason")
     assert reasons == [("1", "no_time"), ("2", "no_route"), ("3", "no_stop")]
 
 
@@ -146,5 +146,5 @@ def test_a_resumed_build_equals_an_undisturbed_one(spark, warehouse, awkward_dir
 
     attempts = rows(warehouse.read(tables.JOB_LOG), "step_no", "attempt", "status")
     assert attempts[3:] == [(4, 1, "success"), (5, 1, "failed"), (5, 2, "success"), (6, 1, "success")]
-    for table in (*tables.STAR_SCHEMA, tables.WEATHER_OBSERVATIONS, tables.QUARANTINE):
+    for table in (*tables.STAR_SCHEMA, tables.WEATHER_OBSERVATIONS, tables.QUARANTINES["weather"]):
         assert_same_table(warehouse.read(table), undisturbed.read(table))

@@ -42,7 +42,7 @@ def test_a_batch_that_failed_after_its_writes_is_not_counted_twice(warehouse, de
     deliver(feeds.stream_vehicles, polls(first, second), "json")
 
     assert rows(warehouse.read(tables.ROUTE_HOURS), "total_trips", "unique_vehicles") == [(3, 2)]
-    assert warehouse.read(tables.QUARANTINE).count() == 1
+    assert views.quarantined(warehouse).count() == 1
 
 
 def test_a_stream_with_an_interval_keeps_running(warehouse, folder):
@@ -78,7 +78,7 @@ def test_untimely_readings_go_to_the_quarantine(warehouse, deliver):
     deliver(feeds.stream_timely_readings, observations(arrival("ahead", "07:59"), arrival("first", "09:00")))
     deliver(feeds.stream_timely_readings, observations(arrival("again", "10:00"), arrival("slow", "10:01")))
     assert values(warehouse.read(tables.TIMELY_READINGS), "observation_id") == ["first"]
-    assert rows(warehouse.read(tables.QUARANTINE), "source_id", "reason") == [("ahead", "future"), ("slow", "late")]
+    assert rows(views.quarantined(warehouse), "source_id", "reason") == [("ahead", "future"), ("slow", "late")]
 
 
 def test_weather_reaches_its_route_hours_whether_it_comes_before_or_after(warehouse, tmp_path):

@@ -131,3 +131,10 @@ def test_a_failing_step_does_not_cut_its_neighbour_short(spark, warehouse):
     with pytest.raises(ZeroDivisionError):
         side_by_side(spark, lambda: 1 / 0, lambda: warehouse.append(COUNTS, counts((None, "a", 1))))
     assert warehouse.read(COUNTS).count() == 1
+
+
+def test_an_append_ignores_what_a_killed_job_left_uncommitted(warehouse):
+    finished_task = f"{warehouse.path(COUNTS)}/_temporary/0/task_202501140000_0001_m_000000/day=2025-01-01"
+    counts(("2025-01-01", "a", 1)).write.parquet(finished_task)
+    warehouse.insert_new(COUNTS, counts(("2025-01-01", "a", 1)))
+    assert warehouse.read(COUNTS).count() == 1

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tramlake.functions.routes import is_listed_route
 from tramlake.functions.times import hour_of_day, is_weekend, utc_date
 from tramlake.models.features import WEATHER_DEFAULTS
+from tramlake.operators.frames import union_all
 from tramlake.operators.weather import hourly_weather
 from tramlake.periods import midnight
 from tramlake.session import checkpoint
@@ -48,15 +49,25 @@ def delay_examples(performance: DataFrame, readings: DataFrame, threshold: int =
     )
 
 
-def _excess(rows: DataFrame, **values: Column) -> DataFrame:
-    """Per route, how far its mean of each value lies above the network's."""
-    network = rows.agg(*[F.avg(value).alias(name) for name, value in values.items()]).first()
-    return rows.groupBy("route_id").agg(
-        *[
-            (F.sum(value - network[name]) / (F.count(value) + _PRIOR_OBSERVATIONS)).alias(name)
-            for name, value in values.items()
+def _route_records(examples: DataFrame, reports: DataFrame) -> DataFrame:
+    """Per route, how far its mean delay, share of late hours and mean speed lie above the network's."""
+    late = F.col("high_delay").cast("int").alias("late_excess")
+    observed = union_all(
+        [
+            examples.select("route_id", F.col("avg_delay_seconds").alias("delay_excess"), late),
+            reports.select("route_id", F.col("speed").cast("double").alias("speed_excess")),
         ]
     )
+    sums = [F.struct(F.sum(name).alias("total"), F.count(name).alias("n")).alias(name) for name in _ROUTE_RECORD]
+    routes = checkpoint(observed.groupBy("route_id").agg(*sums))
+    means = [F.try_divide(F.sum(f"{name}.total"), F.sum(f"{name}.n")).alias(name) for name in _ROUTE_RECORD]
+    network = routes.agg(*means).first()
+
+    def excess(name: str) -> Column:
+        total, count = F.col(f"{name}.total"), F.col(f"{name}.n")
+        return ((total - count * network[name]) / (count + _PRIOR_OBSERVATIONS)).alias(name)
+
+    return routes.select("route_id", *map(excess, _ROUTE_RECORD))
 
 
 def _with_record(examples: DataFrame, records: DataFrame) -> DataFrame:
@@ -74,17 +85,14 @@ class DelayRiskModel:
     @classmethod
     def train(cls, examples: DataFrame, reports: DataFrame) -> "DelayRiskModel":
         """Fit to :func:`delay_examples` and the routed position reports of the same period."""
-        label = F.col("high_delay").cast("double")
-        delays = _excess(examples, delay_excess=F.col("avg_delay_seconds"), late_excess=label)
-        speeds = _excess(reports, speed_excess=F.col("speed").cast("double"))
-        records = checkpoint(delays.join(speeds, "route_id", "full"))
+        records = _route_records(examples, reports)
         stages = [
             OneHotEncoder(inputCol="hour_of_day", outputCol="hour", handleInvalid="keep"),
             VectorAssembler(inputCols=["hour", *_NUMERIC_FEATURES], outputCol="features"),
             LogisticRegression(family="binomial", regParam=0.01, tol=1e-4),
         ]
-        labelled = _with_record(examples, records).withColumn("label", label)
-        return cls(Pipeline(stages=stages).fit(labelled), records)
+        labelled = _with_record(examples, records).withColumn("label", F.col("high_delay").cast("double"))
+        return cls(Pipeline(stages=stages).fit(checkpoint(labelled)), records)
 
     def score(self, examples: DataFrame) -> DataFrame:
         scored = self.classifier.transform(_with_record(examples, self.route_records))

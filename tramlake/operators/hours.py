@@ -3,11 +3,12 @@
 from collections.abc import Collection
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tramlake.functions.times import HOUR_SECONDS, calendar_attributes, key_hour, time_key
 from tramlake.periods import as_utc
+from tramlake.session import checkpoint
 
 
 def attach_time_key(df: DataFrame, time_col: str = "recorded_at") -> DataFrame:
@@ -20,9 +21,11 @@ def attach_day_key(df: DataFrame) -> DataFrame:
     return df.withColumn("day_key", F.col("time_key") - F.pmod("time_key", 24))
 
 
-def hours_of(df: DataFrame) -> set[int]:
-    """The distinct time keys of ``df``. A year has 8,760 of them, however many rows it has."""
-    return {key for (key,) in df.select("time_key").distinct().collect()}
+def checkpoint_with_hours(df: DataFrame) -> tuple[DataFrame, set[int]]:
+    """Compute a batch once, noting its time keys on the way. A year has 8,760, however many rows it has."""
+    seen = Observation()
+    batch = checkpoint(df.observe(seen, F.collect_set("time_key").alias("hours")))
+    return batch, set(seen.get["hours"])
 
 
 def in_hours(df: DataFrame, hours: Collection[int]) -> DataFrame:

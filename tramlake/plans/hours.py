@@ -1,5 +1,6 @@
 """Keeping the time dimension complete."""
 
+import threading
 from collections.abc import Collection
 from datetime import date, datetime
 from typing import NamedTuple
@@ -7,11 +8,13 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tramlake.operators.hours import describe_hours, hours_of, observed_hours, time_spine
+from tramlake.operators.hours import describe_hours, observed_hours, time_spine
 from tramlake.operators.merge import insert_if_absent
 from tramlake.warehouse import tables
 from tramlake.warehouse.store import Warehouse
 
+_REGISTERING = threading.Lock()
+
 
 class Load(NamedTuple):
     """How many rows a fact load stored, and the time keys of the hours that its batch covered."""
@@ -20,13 +23,13 @@ class Load(NamedTuple):
     hours: set[int]
 
 
-def register_hours(warehouse: Warehouse, batch: DataFrame) -> set[int]:
-    """Add a batch's hours to the dimension and return their time keys."""
-    hours = hours_of(batch)
-    if missing := hours - hours_of(warehouse.read_hours(tables.DIM_TIME, hours)):
-        keys = warehouse.spark.createDataFrame(pa.table({"time_key": sorted(missing)}))
-        warehouse.append(tables.DIM_TIME, describe_hours(keys.coalesce(1)))
-    return hours
+def register_hours(warehouse: Warehouse, hours: set[int]) -> None:
+    """Add the time keys that the dimension lacks. Loads that run side by side take turns."""
+    with _REGISTERING:
+        known = warehouse.read_hours(tables.DIM_TIME, hours).select("time_key").collect()
+        if missing := hours.difference(key for (key,) in known):
+            keys = warehouse.spark.createDataFrame(pa.table({"time_key": sorted(missing)}))
+            warehouse.append(tables.DIM_TIME, describe_hours(keys.coalesce(1)))
 
 
 def extend_time_dimension(

@@ -16,13 +16,12 @@ def quarantine(warehouse: Warehouse, feed: str, rejected: DataFrame, id_col: str
     """Store rejected rows once each, with their ``reason`` and their ``raw_data`` or else their values."""
     values = F.to_json(F.struct(*rejected.drop("reason").columns))
     entries = rejected.select(
-        F.lit(feed).alias("feed"),
         F.col(id_col).alias("source_id"),
         "list_index" if "list_index" in rejected.columns else F.lit(WHOLE_RESPONSE).alias("list_index"),
         F.col(time_col).alias("received_at"),
         "reason",
         "raw_data" if "raw_data" in rejected.columns else values.alias("raw_data"),
     )
-    if added := warehouse.insert_new(tables.QUARANTINE, entries):
+    if added := warehouse.insert_new(tables.QUARANTINES[feed], entries):
         log.info("Quarantined %d %s records", added, feed)
     return added

@@ -1,15 +1,16 @@
 """Loading vehicle reports: staging, the event layer, the usage fact and hourly route performance."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tramlake.operators.events import to_transport_events
 from tramlake.operators.frames import literal_rows, split_malformed
-from tramlake.operators.hours import attach_time_key
+from tramlake.operators.hours import attach_time_key, checkpoint_with_hours
 from tramlake.operators.kpis import route_hourly_performance
 from tramlake.operators.merge import surrogate_key
 from tramlake.operators.nearest import nearest_stop
@@ -17,7 +18,7 @@ from tramlake.operators.usage import drop_seen_vehicles, first_per_hour, resolve
 from tramlake.operators.vehicle_feed import parse_vehicle_polls
 from tramlake.plans.hours import Load, register_hours
 from tramlake.plans.quarantine import quarantine
-from tramlake.session import checkpoint
+from tramlake.session import checkpoint, side_by_side
 from tramlake.warehouse import tables
 from tramlake.warehouse.store import Warehouse
 from tramlake.warehouse.table import conform_to_schema
@@ -25,16 +26,21 @@ from tramlake.warehouse.table import conform_to_schema
 log = logging.getLogger(__name__)
 
 
-def accept_vehicle_polls(warehouse: Warehouse, polls: DataFrame) -> DataFrame:
-    """Parse responses once, quarantine the bad records and return the sound reports."""
+def quarantine_reports(warehouse: Warehouse, rejected: DataFrame) -> int:
+    return quarantine(warehouse, "vehicle", rejected, "poll_id", "recorded_at")
+
+
+def _take_polls(warehouse: Warehouse, polls: DataFrame, store: Callable[[DataFrame], int]) -> int:
+    """Parse responses once, then store the sound reports and quarantine the others."""
     reports, rejected = split_malformed(checkpoint(parse_vehicle_polls(polls)))
-    quarantine(warehouse, "vehicle", rejected, "poll_id", "recorded_at")
-    return reports
+    set_aside = partial(quarantine_reports, warehouse, rejected)
+    stored, _ = side_by_side(warehouse.spark, partial(store, reports), set_aside)
+    return stored
 
 
 def stage_vehicle_polls(warehouse: Warehouse, polls: DataFrame) -> int:
     """Stage the responses' sound reports. A response that is staged already adds nothing."""
-    return warehouse.insert_new(tables.VEHICLE_REPORTS, accept_vehicle_polls(warehouse, polls))
+    return _take_polls(warehouse, polls, partial(warehouse.insert_new, tables.VEHICLE_REPORTS))
 
 
 def load_transport_events(warehouse: Warehouse, positions: DataFrame, stops: DataFrame, as_of: datetime) -> int:
@@ -48,11 +54,11 @@ def load_transport_events(warehouse: Warehouse, positions: DataFrame, stops: Dat
 def append_usage(warehouse: Warehouse, reports: DataFrame, order: Sequence[str] | None = None) -> Load:
     """Add each vehicle-hour that the fact lacks, with its route and nearest stop. Stored rows win."""
     slim = reports.drop("bearing", "speed", "last_update_time", "raw_data")
-    batch = checkpoint(attach_time_key(first_per_hour(slim, order)))
-    hours = register_hours(warehouse, batch)
+    batch, hours = checkpoint_with_hours(attach_time_key(first_per_hour(slim, order)))
     if not hours:
         return Load(0, hours)
 
+    register_hours(warehouse, hours)
     unseen = drop_seen_vehicles(batch, warehouse.read_hours(tables.FACT_USAGE, hours))
     routed = resolve_route(unseen, warehouse.read(tables.DIM_ROUTE))
     facts = nearest_stop(routed, warehouse.read(tables.DIM_STOP)).withColumns(
@@ -92,4 +98,4 @@ def consume_staged_batch(warehouse: Warehouse, reports: DataFrame, batch_id: str
 
 def load_vehicle_polls(warehouse: Warehouse, polls: DataFrame) -> int:
     """The ten-minute job: from feed responses to the usage fact and hourly route performance."""
-    return load_vehicle_facts(warehouse, accept_vehicle_polls(warehouse, polls))
+    return _take_polls(warehouse, polls, partial(load_vehicle_facts, warehouse))

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tramlake.operators.frames import split_malformed, union_all
-from tramlake.operators.hours import attach_time_key
+from tramlake.operators.hours import attach_time_key, checkpoint_with_hours
 from tramlake.operators.ranking import first_per_key
 from tramlake.operators.vehicle_feed import distinct_polls
 from tramlake.operators.weather import (
@@ -36,10 +36,14 @@ def stage_weather_polls(warehouse: Warehouse, polls: DataFrame) -> int:
     return warehouse.insert_new(tables.WEATHER_POLLS, distinct_polls(polls))
 
 
+def quarantine_responses(warehouse: Warehouse, rejected: DataFrame) -> int:
+    return quarantine(warehouse, "weather", rejected, "poll_id", "loaded_at")
+
+
 def accept_weather_polls(warehouse: Warehouse, polls: DataFrame) -> DataFrame:
     """Parse responses once, quarantine the bad ones and return the others as observations."""
     observations, rejected = split_malformed(checkpoint(parse_weather(polls)))
-    quarantine(warehouse, "weather", rejected, "poll_id", "loaded_at")
+    quarantine_responses(warehouse, rejected)
     return observations.withColumnRenamed("poll_id", "observation_id").drop("hourly_index", "raw_data")
 
 
@@ -55,8 +59,8 @@ def upsert_readings(warehouse: Warehouse, observations: DataFrame) -> Load:
     def keep_newest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         return first_per_key(stored.unionByName(incoming), tables.FACT_WEATHER.key, newest_first())
 
-    readings = checkpoint(attach_time_key(hourly_readings(observations)))
-    hours = register_hours(warehouse, readings)
+    readings, hours = checkpoint_with_hours(attach_time_key(hourly_readings(observations)))
+    register_hours(warehouse, hours)
     facts = resolve_weather_type(readings, warehouse.read(tables.DIM_WEATHER_TYPE))
     return Load(warehouse.rewrite(tables.FACT_WEATHER, facts, keep_newest), hours)
 

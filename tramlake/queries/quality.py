@@ -11,15 +11,17 @@ from tramlake.functions.routes import normalize_route_id
 from tramlake.functions.times import time_key
 from tramlake.operators import quality
 from tramlake.operators.catalogue import staged_cells
-from tramlake.operators.frames import labelled, union_all
+from tramlake.operators.frames import labelled, split_malformed, union_all
+from tramlake.operators.vehicle_feed import parse_vehicle_polls
+from tramlake.operators.weather_feed import parse_weather
 from tramlake.plans import retention
 from tramlake.plans.quality import audit_tables, report_feed_quality
-from tramlake.plans.vehicles import accept_vehicle_polls
-from tramlake.plans.weather import accept_weather_polls
+from tramlake.plans.vehicles import quarantine_reports
+from tramlake.plans.weather import quarantine_responses
 from tramlake.queries.snapshot import SNAPSHOT_TIME, Snapshot
 from tramlake.queries.vehicles import warehouse_with_usage
 from tramlake.session import side_by_side
-from tramlake.warehouse import tables
+from tramlake.warehouse import tables, views
 from tramlake.warehouse.store import Warehouse
 from tramlake.warehouse.table import Table
 
@@ -41,10 +43,11 @@ def audit_warehouse(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSH
 def rejected_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine and list every feed response and vehicle record that cannot be loaded."""
     snapshot, warehouse = Snapshot(spark, data_dir), Warehouse.scratch(spark)
-    accept_vehicle_polls(warehouse, snapshot.table("vehicle_polls"))
-    accept_weather_polls(warehouse, snapshot.table("weather_polls"))
-    rejected = warehouse.read(tables.QUARANTINE)
-    return rejected.withColumnRenamed("source_id", "poll_id").drop("raw_data")
+    _, bad_reports = split_malformed(parse_vehicle_polls(snapshot.table("vehicle_polls")))
+    _, bad_responses = split_malformed(parse_weather(snapshot.table("weather_polls")))
+    quarantine_reports(warehouse, bad_reports)
+    quarantine_responses(warehouse, bad_responses)
+    return views.quarantined(warehouse).withColumnRenamed("source_id", "poll_id").drop("raw_data")
 
 
 def check_vehicle_ranges(spark: SparkSession, data_dir: str) -> DataFrame:

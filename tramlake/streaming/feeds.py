@@ -81,8 +81,11 @@ def stream_usage_with_weather(
         positions, observations = (
             batch.where(F.col("source") == name).select(*source.columns) for name, source in sources.items()
         )
-        usage_load = vehicles.append_usage(warehouse, positions)
-        weather_load = weather.upsert_readings(warehouse, observations)
+        usage_load, weather_load = side_by_side(
+            warehouse.spark,
+            partial(vehicles.append_usage, warehouse, positions),
+            partial(weather.upsert_readings, warehouse, observations),
+        )
         _refresh_route_hour_weather(warehouse, usage_load.hours | weather_load.hours)
 
     return start_stream(warehouse, "usage_with_weather", labelled(sources, "source"), combine, every)

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tramlake.operators.hours import hours_of, in_hours
+from tramlake.operators.hours import checkpoint_with_hours, in_hours
 from tramlake.operators.sightings import active_fleet, hourly_sightings
 from tramlake.operators.usage import anonymous_report, resolve_route, usable_reports
-from tramlake.session import checkpoint, with_settings
+from tramlake.session import with_settings
 from tramlake.sources.files import Folder
 from tramlake.sources.landing import read_position_stream
 from tramlake.streaming.runner import start_stream, stream_checkpoint
@@ -67,11 +67,11 @@ def stream_active_fleet(
     """
 
     def refresh(positions: DataFrame) -> None:
-        sightings = checkpoint(resolve_route(hourly_sightings(positions), warehouse.read(tables.DIM_ROUTE)))
+        routes = warehouse.read(tables.DIM_ROUTE)
+        sightings, hours = checkpoint_with_hours(resolve_route(hourly_sightings(positions), routes))
         # A repeated batch appends its sightings again, which no distinct count can notice.
         warehouse.append(tables.SIGHTINGS, sightings)
 
-        hours = hours_of(sightings)
         starts = hours | {hour - 1 for hour in hours}
         nearby = warehouse.read_hours(tables.SIGHTINGS, starts | {hour + 1 for hour in hours})
         warehouse.upsert(tables.ACTIVE_FLEET, in_hours(active_fleet(nearby), starts))

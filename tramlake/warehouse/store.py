@@ -1,5 +1,6 @@
 """Reading and writing the warehouse's Parquet tables."""
 
+import secrets
 from collections.abc import Callable, Collection, Sequence
 from datetime import datetime
 from urllib.parse import unquote
@@ -175,6 +176,8 @@ class Warehouse:
             .sortWithinPartitions(partition, *table.sorted_by)
             .write.mode(mode)
             .option("partitionOverwriteMode", "dynamic")
+            # Under Hadoop's fixed default, a job would also commit the files that a killed one left behind.
+            .option("mapreduce.job.application.attempt.id", secrets.randbits(31))
             .partitionBy(partition)
             .parquet(self.path(table))
         )

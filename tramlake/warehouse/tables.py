@@ -26,13 +26,17 @@ _DELIVERED_CATALOGUE = f"{inputs.STAGED_CATALOGUE}, archive_id bigint, record_no
 GTFS_ROUTES = Table("staging.gtfs_routes", _DELIVERED_CATALOGUE, key=("staged_id",), dated_by="loaded_at")
 GTFS_STOPS = Table("staging.gtfs_stops", _DELIVERED_CATALOGUE, key=("staged_id",), dated_by="loaded_at")
 
-QUARANTINE = Table(
-    "staging.quarantine",
-    "feed string, source_id string, list_index int, received_at timestamp, reason string, raw_data string",
-    key=("feed", "source_id", "list_index"),
-    dated_by="received_at",
-    required=("feed", "source_id", "reason"),
-)
+# One quarantine per feed, so that the feeds' jobs can run at the same time.
+QUARANTINES = {
+    feed: Table(
+        f"staging.{feed}_quarantine",
+        "source_id string, list_index int, received_at timestamp, reason string, raw_data string",
+        key=("source_id", "list_index"),
+        dated_by="received_at",
+        required=("source_id", "reason"),
+    )
+    for feed in ("vehicle", "weather", "gtfs", "position", "observation")
+}
 
 # Raw: typed history.
 
@@ -262,7 +266,7 @@ MODEL_VERSIONS = Table(
     key=("model_version",),
 )
 
-STAGING = (VEHICLE_POLLS, WEATHER_POLLS, VEHICLE_REPORTS, GTFS_ROUTES, GTFS_STOPS, QUARANTINE)
+STAGING = (VEHICLE_POLLS, WEATHER_POLLS, VEHICLE_REPORTS, GTFS_ROUTES, GTFS_STOPS, *QUARANTINES.values())
 RAW = (VEHICLE_POSITIONS, TRANSPORT_EVENTS, WEATHER_OBSERVATIONS)
 METADATA = (JOB_LOG, CONSUMED_BATCHES, QUALITY_RESULTS, EXPIRED_DAYS, MODEL_VERSIONS)
 STAR_SCHEMA = (

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from tramlake.operators.frames import labelled
 from tramlake.operators.lookups import look_up
 from tramlake.periods import DateRange
 from tramlake.warehouse import tables
@@ -28,3 +29,8 @@ def readings(warehouse: Warehouse, days: DateRange | None = None) -> DataFrame:
 
 def route_hours(warehouse: Warehouse, days: DateRange | None = None) -> DataFrame:
     return star_view(warehouse, tables.ROUTE_HOURS, days)
+
+
+def quarantined(warehouse: Warehouse) -> DataFrame:
+    """Everything that was set aside, with the ``feed`` that it came from."""
+    return labelled({feed: warehouse.read(table) for feed, table in tables.QUARANTINES.items()}, "feed")

@@ -96,10 +96,10 @@ def test_a_weather_refresh_withdraws_corrected_metrics_and_keeps_route_kpis(ware
         observation("withdrawn", "2025-01-12T08:00", "2025-01-14T09:00"),
         observation("late", "2025-01-13T08:00", "2025-01-14T09:00", temperature_c=2),
     )
-    kpis.refresh_weather_kpis(warehouse, history, at("2025-01-14T02:00"))
+    kpis.refresh_weather_kpis(warehouse, at("2025-01-14T02:00"), observations=history)
     assert values(warehouse.read(tables.KPI_DAILY), "metric_value") == [4, 9]
     for _ in range(2):
-        kpis.refresh_weather_kpis(warehouse, history, at("2025-01-15T02:00"))
+        kpis.refresh_weather_kpis(warehouse, at("2025-01-15T02:00"), observations=history)
         assert values(warehouse.read(tables.KPI_DAILY), "metric_value") == [2, 9]
 
 

@@ -98,8 +98,7 @@ def _route_kpis(warehouse: Warehouse, args: Namespace) -> None:
 
 def _weather_kpis(warehouse: Warehouse, args: Namespace) -> None:
     """Replace the daily weather KPIs of the last days, or of all days."""
-    observations = warehouse.read(tables.WEATHER_OBSERVATIONS)
-    kpis.refresh_weather_kpis(warehouse, observations, args.as_of, None if args.backfill else args.days_back)
+    kpis.refresh_weather_kpis(warehouse, args.as_of, None if args.backfill else args.days_back)
 
 
 def _summaries(warehouse: Warehouse, args: Namespace) -> None:

@@ -34,15 +34,17 @@ def _yesterday(as_of: datetime) -> DateRange:
 
 
 def refresh_weather_kpis(
-    warehouse: Warehouse, observations: DataFrame, as_of: datetime, days_back: int | None = 7
+    warehouse: Warehouse, as_of: datetime, days_back: int | None = 7, observations: DataFrame | None = None
 ) -> None:
     """Replace the weather KPIs from ``days_back`` days ago onwards, or of all dates if that is None.
 
-    Going back several days picks up late readings. Only observations that had arrived by ``as_of``
-    count, so a run gives the same rows whenever it is repeated. Route and stop KPIs are left alone.
+    Going back several days picks up late readings. They come from the weather fact unless ``observations``
+    are given, and count only if they had arrived by ``as_of``. Route and stop KPIs are left alone.
     """
     as_of = as_utc(as_of)
     days = DateRange(first=None if days_back is None else as_of.date() - timedelta(days_back))
+    if observations is None:
+        observations = warehouse.read(tables.FACT_WEATHER, days)
     known = observations.where((F.col("loaded_at") <= as_of) & in_time_range("recorded_at", days.start, None))
     kpis = conform_to_schema(weather_daily_kpis(hourly_readings(known)), tables.KPI_DAILY, as_of)
     network_wide = F.col("route_key").isNull() & F.col("stop_key").isNull()

@@ -5,6 +5,7 @@ and stops, just as it does when it is scheduled rather than left running.
 """
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tramlake.plans.weather import load_weather_types
 from tramlake.queries.catalogue import warehouse_with_catalogue, warehouse_with_routes
 from tramlake.queries.snapshot import Snapshot
-from tramlake.session import scratch_folder
+from tramlake.session import scratch_folder, with_settings
 from tramlake.settings import WEATHER_MEASURES
 from tramlake.sources.replay import land_in_deliveries
 from tramlake.streaming import feeds, fleet
@@ -38,6 +39,11 @@ def _replay(
         await_stream(stream(warehouse, *folders, every=None))
 
 
+def _one_state_store_per_core(spark: SparkSession) -> AbstractContextManager:
+    """Every state partition is a store to open and commit in each batch, and Spark never merges them."""
+    return with_settings(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)})
+
+
 def _route_counts(warehouse: Warehouse) -> DataFrame:
     return views.route_hours(warehouse).select("hour_ts", "route_id", "total_trips", "unique_vehicles")
 
@@ -66,7 +72,8 @@ def stream_weather_polls(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_first_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit each vehicle once per clock hour from a stream of positions."""
     positions, warehouse = Snapshot(spark, data_dir).positions(), Warehouse.scratch(spark)
-    _replay(fleet.stream_first_per_hour, warehouse, (positions, "recorded_at"))
+    with _one_state_store_per_core(spark):
+        _replay(fleet.stream_first_per_hour, warehouse, (positions, "recorded_at"))
     return warehouse.read(tables.FIRST_REPORTS)
 
 
@@ -107,6 +114,7 @@ def stream_usage_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_vehicle_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each vehicle's unbroken stretches of service, those still open included."""
     positions, warehouse = Snapshot(spark, data_dir).positions(), Warehouse.scratch(spark)
-    _replay(fleet.stream_vehicle_sessions, warehouse, (positions, "recorded_at"))
+    with _one_state_store_per_core(spark):
+        _replay(fleet.stream_vehicle_sessions, warehouse, (positions, "recorded_at"))
     fleet.publish_open_sessions(warehouse)
     return warehouse.read(tables.VEHICLE_SESSIONS).unionByName(warehouse.read(tables.OPEN_SESSIONS))

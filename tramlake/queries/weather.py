@@ -73,9 +73,9 @@ def refresh_weather_kpis(
 ) -> DataFrame:
     """Backfill the daily weather KPIs, then refresh their last week as the nightly job does."""
     observations, warehouse = Snapshot(spark, data_dir).observations(), Warehouse.scratch(spark)
-    kpis.refresh_weather_kpis(warehouse, observations, backfill_at, days_back=None)
+    kpis.refresh_weather_kpis(warehouse, backfill_at, days_back=None, observations=observations)
     for as_of in refreshes_at:
-        kpis.refresh_weather_kpis(warehouse, observations, as_of)
+        kpis.refresh_weather_kpis(warehouse, as_of, observations=observations)
     return warehouse.read(tables.KPI_DAILY).drop("route_key", "stop_key")
 
 

@@ -12,9 +12,15 @@ from tramlake.functions.times import ISO_MICROSECONDS
 from tramlake.session import scratch_folder
 from tramlake.sources.files import Folder
 
+_FORMAT_OPTIONS = {
+    "json": {"timestampFormat": ISO_MICROSECONDS, "timeZone": "UTC"},
+    # A delivery may be only a few files. Small row groups let many tasks share each of them.
+    "parquet": {"parquet.block.size": 8 << 20},
+}
+
 
 def _writer(rows: DataFrame, file_format: str) -> DataFrameWriter:
-    return rows.write.format(file_format).options(timestampFormat=ISO_MICROSECONDS, timeZone="UTC")
+    return rows.write.format(file_format).options(**_FORMAT_OPTIONS[file_format])
 
 
 def land(rows: DataFrame, folder: str, file_format: str) -> None:

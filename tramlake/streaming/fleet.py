@@ -19,8 +19,14 @@ from tramlake.warehouse.store import Warehouse
 # How long state is kept for polls that are still on their way. The feed's come hours late at worst.
 LATENESS = "2 days"
 
-# Without this, all reports of a very chatty vehicle would be shuffled to one task.
-_MERGE_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+_STATE_SETTINGS = {
+    # A batch that catches up on a long backlog holds more state than the default store's heap could.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # Without this, all reports of a very chatty vehicle would be shuffled to one task.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+}
 
 
 def first_reports(positions: DataFrame, lateness: str = LATENESS) -> DataFrame:
@@ -54,7 +60,8 @@ def stream_first_per_hour(
     """Append each vehicle's first report of every hour to a stored table."""
     emitted = first_reports(read_position_stream(warehouse.spark, folder), lateness)
     store = partial(warehouse.insert_new, tables.FIRST_REPORTS)
-    return start_stream(warehouse, "first_per_hour", emitted, store, every, output_mode="update")
+    with with_settings(warehouse.spark, _STATE_SETTINGS):
+        return start_stream(warehouse, "first_per_hour", emitted, store, every, output_mode="update")
 
 
 def stream_active_fleet(
@@ -97,7 +104,7 @@ def stream_vehicle_sessions(
     """Store each session once, when no report can extend it any more."""
     sessions = vehicle_sessions(read_position_stream(warehouse.spark, folder), lateness=lateness)
     store = partial(warehouse.insert_new, tables.VEHICLE_SESSIONS)
-    with with_settings(warehouse.spark, _MERGE_BEFORE_SHUFFLE):
+    with with_settings(warehouse.spark, _STATE_SETTINGS):
         return start_stream(warehouse, "vehicle_sessions", sessions, store, every)
 
 

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tramlake.session import with_settings
 from tramlake.warehouse.store import Warehouse
 
 
@@ -25,9 +26,16 @@ def start_stream(
 
     After a stop Spark hands over the unfinished batch again, so ``store_batch`` must be safe to repeat.
     """
+
+    def store(batch: DataFrame, _batch_id: int) -> None:
+        # Spark turns adaptive execution off for a stream with state. By now the batch is planned, and the
+        # writes need it back to size their files.
+        with with_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            store_batch(batch)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        rows.writeStream.foreachBatch(lambda batch, _batch_id: store_batch(batch))
+        rows.writeStream.foreachBatch(store)
         .outputMode(output_mode)
         .option("checkpointLocation", stream_checkpoint(warehouse, name))
         .trigger(**trigger)

@@ -10,13 +10,14 @@ from tramlake.warehouse.store import Warehouse
 
 @pytest.fixture(scope="session", autouse=True)
 def spark():
-    """A session whose zone is not UTC and has a half-hour offset, so that any dependence on it shows."""
+    """A session that retries a failed task, in a zone with a half-hour offset so that any use of it shows."""
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "4g",
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -4,17 +4,7 @@ from datetime import date
 
 import pytest
 
-from tests.building import (
-    at,
-    frame,
-    observation,
-    observations,
-    poll,
-    polls,
-    position,
-    positions,
-    vehicle_list,
-)
+from tests.building import at, frame, observation, observations, poll, polls, position, positions, vehicle_list
 from tests.comparing import assert_same_table, rows, run_sql, values
 from tests.failing import Outage, fail_once
 from tramlake.plans import build, catalogue, hours, kpis, quality, summaries, vehicles, weather
@@ -45,7 +35,7 @@ def test_loading_in_order_in_pieces_equals_one_load(spark, warehouse, awkward_di
 
 def test_a_batch_is_consumed_only_once_all_its_tables_are_written(warehouse):
     batch = positions(position(1, "V1", NOW), position(2, None, NOW), position(3, None, NOW))
-    fail_once(warehouse, "upsert", tables.ROUTE_HOURS)
+    fail_once(warehouse, "revise_hours", tables.ROUTE_HOURS)
     with pytest.raises(Outage):
         vehicles.consume_staged_batch(warehouse, batch, "evening")
     assert warehouse.read(tables.CONSUMED_BATCHES).isEmpty()

@@ -36,7 +36,7 @@ def deliver(warehouse, folder):
 def test_a_batch_that_failed_after_its_writes_is_not_counted_twice(warehouse, deliver):
     first = poll("a", vehicle_list({"vehicleId": "V1"}, {"vehicleId": None}, 5), "2025-01-14T08:00")
     second = poll("b", vehicle_list({"vehicleId": "V1"}, {"vehicleId": "V2"}), "2025-01-14T08:10")
-    fail_once(warehouse, "upsert", tables.ROUTE_HOURS, after_writing=True)
+    fail_once(warehouse, "revise_hours", tables.ROUTE_HOURS, after_writing=True)
     with pytest.raises(StreamingQueryException, match="Outage"):
         deliver(feeds.stream_vehicles, polls(first), "json")
     deliver(feeds.stream_vehicles, polls(first, second), "json")

@@ -3,6 +3,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
@@ -138,3 +139,14 @@ def test_an_append_ignores_what_a_killed_job_left_uncommitted(warehouse):
     counts(("2025-01-01", "a", 1)).write.parquet(finished_task)
     warehouse.insert_new(COUNTS, counts(("2025-01-01", "a", 1)))
     assert warehouse.read(COUNTS).count() == 1
+
+
+def test_tasks_that_die_halfway_through_a_write_leave_no_trace(spark, warehouse):
+    def dying(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("executor lost")
+
+    types = spark.range(40_000, numPartitions=4).selectExpr("id AS weather_key", "string(id) AS weather_code")
+    assert warehouse.append(tables.DIM_WEATHER_TYPE, types.mapInArrow(dying, types.schema)) == 40_000
+    assert values(warehouse.read(tables.DIM_WEATHER_TYPE), "weather_key") == list(range(40_000))

@@ -12,18 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tramlake.dashboards.board import CHARTS, Board
 from tramlake.models import features
 from tramlake.periods import DateRange, as_utc
-from tramlake.plans import (
-    build,
-    catalogue,
-    forecast,
-    hours,
-    kpis,
-    quality,
-    retention,
-    summaries,
-    vehicles,
-    weather,
-)
+from tramlake.plans import build, catalogue, forecast, hours, kpis, quality, retention, summaries, vehicles, weather
 from tramlake.queries.registry import all_queries
 from tramlake.session import build_session
 from tramlake.sources import gtfs, landing

@@ -28,17 +28,6 @@ def checkpoint_with_hours(df: DataFrame) -> tuple[DataFrame, set[int]]:
     return batch, set(seen.get["hours"])
 
 
-def in_hours(df: DataFrame, hours: Collection[int]) -> DataFrame:
-    """The rows with one of the given time keys."""
-    if not hours:
-        return df.limit(0)
-    span = range(min(hours), max(hours) + 1)
-    inside = df.where(F.col("time_key").between(span[0], span[-1]))
-    # A backfill covers nearly every hour of its span, so there the gaps make the shorter list.
-    test, keys = ("IN", hours) if 2 * len(hours) < len(span) else ("NOT IN", set(span).difference(hours))
-    return inside.where(f"time_key {test} ({', '.join(map(str, keys))})") if keys else inside
-
-
 def describe_hours(keys: DataFrame, holidays: Collection[date] = ()) -> DataFrame:
     """Turn rows with a ``time_key`` into dimension rows."""
     return keys.withColumns(calendar_attributes(key_hour("time_key"), holidays=holidays))

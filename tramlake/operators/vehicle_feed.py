@@ -6,10 +6,7 @@ from pyspark.sql import functions as F
 from tramlake.functions.numbers import parse_decimal
 from tramlake.functions.payloads import has_field, is_object, json_field, parse_payload
 from tramlake.operators.frames import flag_malformed
-from tramlake.operators.ranking import first_per_key
-
-# The list index of a row that stands for a whole response rather than one of its records.
-WHOLE_RESPONSE = -1
+from tramlake.operators.polls import WHOLE_RESPONSE, distinct_polls
 
 # Report columns and where a feed record holds them.
 _TEXT_FIELDS = {"vehicle_id": "vehicleId", "trip_id": "tripId", "route_id": "routeId"}
@@ -22,11 +19,6 @@ _NUMBER_FIELDS = {
 }
 
 
-def distinct_polls(polls: DataFrame) -> DataFrame:
-    """Each response once, however often it was delivered."""
-    return first_per_key(polls, ["poll_id"], ["received_at"])
-
-
 def explode_vehicle_feed(polls: DataFrame) -> DataFrame:
     """One row per ``record`` of each response's ``data.list``.
 

@@ -16,8 +16,8 @@ from tramlake.functions.payloads import (
 )
 from tramlake.functions.times import parse_iso_timestamp, time_key
 from tramlake.operators.frames import filter_recent, flag_malformed
+from tramlake.operators.polls import distinct_polls
 from tramlake.operators.ranking import top_k
-from tramlake.operators.vehicle_feed import distinct_polls
 from tramlake.settings import WEATHER_MEASURES
 
 # Where a response holds each measure: under "current_weather" and under "hourly".

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tramlake.operators.vehicle_feed import WHOLE_RESPONSE
+from tramlake.operators.polls import WHOLE_RESPONSE
 from tramlake.warehouse import tables
 from tramlake.warehouse.store import Warehouse
 

@@ -67,10 +67,10 @@ def append_usage(warehouse: Warehouse, reports: DataFrame, order: Sequence[str]
     return Load(warehouse.append(tables.FACT_USAGE, facts), hours)
 
 
-def refresh_route_hours(warehouse: Warehouse, hours: set[int]) -> int:
+def refresh_route_hours(warehouse: Warehouse, hours: set[int]) -> None:
     """Recount the given hours from the usage fact, leaving all other hours as they are."""
     usage = warehouse.read_hours(tables.FACT_USAGE, hours)
-    return warehouse.upsert(tables.ROUTE_HOURS, route_hourly_performance(usage, tables.ROUTE_HOURS.key))
+    warehouse.revise_hours(tables.ROUTE_HOURS, route_hourly_performance(usage, tables.ROUTE_HOURS.key), hours)
 
 
 def load_vehicle_facts(warehouse: Warehouse, reports: DataFrame, order: Sequence[str] | None = None) -> int:

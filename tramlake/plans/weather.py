@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 
 from tramlake.operators.frames import split_malformed, union_all
 from tramlake.operators.hours import attach_time_key, checkpoint_with_hours
+from tramlake.operators.polls import distinct_polls
 from tramlake.operators.ranking import first_per_key
-from tramlake.operators.vehicle_feed import distinct_polls
 from tramlake.operators.weather import (
     drop_late,
     hourly_readings,

@@ -9,6 +9,7 @@ from tramlake.operators.catalogue import describe_changes
 from tramlake.operators.frames import labelled
 from tramlake.plans import catalogue, hours
 from tramlake.queries.snapshot import SNAPSHOT_TIME, Snapshot
+from tramlake.queries.warehouses import warehouse_with_catalogue, warehouse_with_routes
 from tramlake.session import checkpoint, scratch_folder
 from tramlake.sources.gtfs import ROUTES_MEMBER, read_gtfs_archives
 from tramlake.sources.replay import land_archives
@@ -16,20 +17,6 @@ from tramlake.warehouse import tables
 from tramlake.warehouse.store import Warehouse
 
 
-def warehouse_with_routes(snapshot: Snapshot) -> Warehouse:
-    """A scratch warehouse that holds the route dimension."""
-    warehouse = Warehouse.scratch(snapshot.spark)
-    catalogue.load_route_dimension(warehouse, snapshot.table("gtfs_routes_raw"))
-    return warehouse
-
-
-def warehouse_with_catalogue(snapshot: Snapshot) -> Warehouse:
-    """A scratch warehouse that holds the route and stop dimensions."""
-    warehouse = Warehouse.scratch(snapshot.spark)
-    catalogue.load_dimensions(warehouse, snapshot.table("gtfs_routes_raw"), snapshot.table("gtfs_stops_raw"))
-    return warehouse
-
-
 def _delivered_records(snapshot: Snapshot) -> DataFrame:
     folder = scratch_folder(snapshot.spark, "deliveries")
     land_archives(snapshot.table("gtfs_archives"), folder)

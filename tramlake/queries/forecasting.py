@@ -14,6 +14,7 @@ from tramlake.models.seasonal import seasonal_forecast
 from tramlake.periods import DateRange
 from tramlake.plans import forecast
 from tramlake.queries.snapshot import NEXT_DAY, SNAPSHOT_TIME, Snapshot
+from tramlake.queries.warehouses import warehouse_with_predictions
 from tramlake.session import checkpoint, scratch_folder
 from tramlake.sources.exports import read_training_csv, write_csv
 from tramlake.warehouse import tables
@@ -28,12 +29,6 @@ def _exported_csv(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
-def _warehouse_with_predictions(snapshot: Snapshot) -> Warehouse:
-    warehouse = Warehouse.scratch(snapshot.spark)
-    warehouse.append(tables.PREDICTIONS, snapshot.table("route_predictions"))
-    return warehouse
-
-
 def _recent_performance(snapshot: Snapshot, target: date) -> DataFrame:
     return snapshot.performance(DateRange.before(target, features.DEMAND_HISTORY_DAYS))
 
@@ -103,7 +98,7 @@ def forecast_features(spark: SparkSession, data_dir: str, target: date = NEXT_DA
 def forecast_next_day(spark: SparkSession, data_dir: str, target: date = NEXT_DAY) -> DataFrame:
     """Train on the history, upsert the target date's forecast and return that date's stored rows."""
     snapshot = Snapshot(spark, data_dir)
-    warehouse = _warehouse_with_predictions(snapshot)
+    warehouse = warehouse_with_predictions(snapshot)
     key, day = list(tables.PREDICTIONS.key), DateRange.single(target)
     performance = checkpoint(snapshot.performance())
     model_path = forecast.train_on_history(warehouse, features.observed_examples(performance, snapshot.readings()))
@@ -118,7 +113,7 @@ def forecast_next_day(spark: SparkSession, data_dir: str, target: date = NEXT_DA
 def upsert_profile_forecast(spark: SparkSession, data_dir: str, target: date = NEXT_DAY) -> DataFrame:
     """Upsert a model-free baseline forecast into the stored predictions."""
     snapshot = Snapshot(spark, data_dir)
-    warehouse = _warehouse_with_predictions(snapshot)
+    warehouse = warehouse_with_predictions(snapshot)
     forecast.publish_profile_forecast(warehouse, _recent_performance(snapshot, target), target)
     return warehouse.read(tables.PREDICTIONS)
 
@@ -128,7 +123,7 @@ def retrain_demand_model(
 ) -> DataFrame:
     """Run the weekly retraining over the last weeks, and list each version with how its trial went."""
     snapshot = Snapshot(spark, data_dir)
-    warehouse = _warehouse_with_predictions(snapshot)
+    warehouse = warehouse_with_predictions(snapshot)
     examples = checkpoint(features.day_ahead_examples(checkpoint(snapshot.performance()), snapshot.readings()))
     for weeks_ago in reversed(range(weeks)):
         forecast.retrain_demand_model(warehouse, examples, as_of - timedelta(weeks=weeks_ago))

@@ -1,6 +1,6 @@
 """DuckDB SQL for transport and weather side by side."""
 
-from tramlake.queries.snapshot_sql import ACTIVITY, MEASURE_LIST, MEASURES, WEATHER_MEANS, WITH_SNAPSHOT
+from tramlake.queries.snapshot_sql import ACTIVITY, MEASURES, MEASURE_LIST, WEATHER_MEANS, WITH_SNAPSHOT
 
 _MEASURE_PAIRS = f"unnest({list(MEASURES)}) AS metric_x, unnest([{MEASURE_LIST}]) AS x"
 _CORRELATION = "CASE WHEN isfinite(corr(x, y)) THEN round(corr(x, y), 4)::DECIMAL(6, 4) END"

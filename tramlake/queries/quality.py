@@ -19,7 +19,7 @@ from tramlake.plans.quality import audit_tables, report_feed_quality
 from tramlake.plans.vehicles import quarantine_reports
 from tramlake.plans.weather import quarantine_responses
 from tramlake.queries.snapshot import SNAPSHOT_TIME, Snapshot
-from tramlake.queries.vehicles import warehouse_with_usage
+from tramlake.queries.warehouses import warehouse_with_usage
 from tramlake.session import side_by_side
 from tramlake.warehouse import tables, views
 from tramlake.warehouse.store import Warehouse

@@ -24,7 +24,9 @@ CASE WHEN replace(route_id, 'BKK_', '') IN (SELECT route_id FROM routes) THEN re
 def iso_time(text: str) -> str:
     """An expression that reads ISO 8601 text as a UTC timestamp, or null."""
     zoned = f"if(regexp_matches({text}, 'T.*[Z+-]'), replace({text}, 'Z', '+00'), {text} || '+00')"
-    return f"timezone('UTC', try(strptime({zoned}, ['%Y-%m-%dT%H:%M%z', '%Y-%m-%dT%H:%M:%S%z'])))"
+    instant = f"try_strptime({zoned}, ['%Y-%m-%dT%H:%M%z', '%Y-%m-%dT%H:%M:%S%z'])"
+    # strptime would roll 30 February over into March.
+    return f"CASE WHEN try_cast(left({text}, 10) AS DATE) IS NOT NULL THEN timezone('UTC', {instant}) END"
 
 
 def catalogue_of(route_rows: str, stop_rows: str, prefix: str = "") -> str:

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tramlake.plans.weather import load_weather_types
-from tramlake.queries.catalogue import warehouse_with_catalogue, warehouse_with_routes
 from tramlake.queries.snapshot import Snapshot
+from tramlake.queries.warehouses import warehouse_with_catalogue, warehouse_with_routes
 from tramlake.session import scratch_folder, with_settings
 from tramlake.settings import WEATHER_MEASURES
 from tramlake.sources.replay import land_in_deliveries
@@ -97,7 +97,7 @@ def stream_active_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = Snapshot(spark, data_dir)
     warehouse = warehouse_with_routes(snapshot)
     _replay(fleet.stream_active_fleet, warehouse, (snapshot.positions(), "recorded_at"))
-    return warehouse.read(tables.ACTIVE_FLEET)
+    return warehouse.read(tables.ACTIVE_FLEET).drop("time_key")
 
 
 def stream_usage_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:

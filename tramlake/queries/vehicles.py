@@ -10,8 +10,8 @@ from tramlake.operators import nearest
 from tramlake.operators.usage import filter_located
 from tramlake.periods import DateRange, as_utc
 from tramlake.plans import kpis, vehicles
-from tramlake.queries.catalogue import warehouse_with_catalogue, warehouse_with_routes
 from tramlake.queries.snapshot import SNAPSHOT_TIME, Snapshot
+from tramlake.queries.warehouses import warehouse_with_catalogue, warehouse_with_routes, warehouse_with_usage
 from tramlake.session import checkpoint, scratch_folder
 from tramlake.sources.landing import read_vehicle_feed
 from tramlake.sources.replay import land
@@ -21,13 +21,6 @@ from tramlake.warehouse.store import Warehouse
 _FIGURES = ("total_trips", "unique_vehicles", "avg_delay_seconds", "total_delay_seconds")
 
 
-def warehouse_with_usage(snapshot: Snapshot) -> Warehouse:
-    """A scratch warehouse that holds the dimensions, the usage fact and hourly route performance."""
-    warehouse = warehouse_with_catalogue(snapshot)
-    vehicles.consume_staged_batch(warehouse, snapshot.positions(), batch_id=snapshot.folder)
-    return warehouse
-
-
 def stage_vehicle_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn landed feed responses into typed, staged reports, and quarantine the bad records."""
     warehouse, folder = Warehouse.scratch(spark), scratch_folder(spark, "landing")

@@ -96,4 +96,4 @@ def _refresh_route_hour_weather(warehouse: Warehouse, hours: set[int]) -> None:
     readings = warehouse.read_hours(tables.FACT_WEATHER, hours)
     trips = usage.groupBy("time_key", "route_key").agg(measures.total_trips())
     means = readings.groupBy("time_key").agg(*measures.weather_means())
-    warehouse.upsert(tables.ROUTE_HOUR_WEATHER, trips.join(means, "time_key", "left"))
+    warehouse.revise_hours(tables.ROUTE_HOUR_WEATHER, trips.join(means, "time_key", "left"), hours)

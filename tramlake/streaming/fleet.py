@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tramlake.operators.hours import checkpoint_with_hours, in_hours
+from tramlake.operators.hours import checkpoint_with_hours
 from tramlake.operators.sightings import active_fleet, hourly_sightings
 from tramlake.operators.usage import anonymous_report, resolve_route, usable_reports
 from tramlake.session import with_settings
@@ -81,7 +81,7 @@ def stream_active_fleet(
 
         starts = hours | {hour - 1 for hour in hours}
         nearby = warehouse.read_hours(tables.SIGHTINGS, starts | {hour + 1 for hour in hours})
-        warehouse.upsert(tables.ACTIVE_FLEET, in_hours(active_fleet(nearby), starts))
+        warehouse.revise_hours(tables.ACTIVE_FLEET, active_fleet(nearby), starts)
 
     positions = read_position_stream(warehouse.spark, folder)
     return start_stream(warehouse, "active_fleet", positions, refresh, every)

@@ -8,9 +8,8 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tramlake.functions.times import in_date_range, in_time_range
+from tramlake.functions.times import in_date_range, in_hours, in_time_range
 from tramlake.operators import merge
-from tramlake.operators.hours import in_hours
 from tramlake.periods import DateRange, date_of_hour
 from tramlake.session import cached, scratch_folder
 from tramlake.sources.files import Folder
@@ -34,6 +33,16 @@ def _partition_name(table: Table) -> Column:
     return F.coalesce(table.day().cast("string"), F.lit(_NO_DAY)) if table.dated_by else F.lit(_UNDATED)
 
 
+def _partitions_of_hours(table: Table, hours: Collection[int]) -> set[str]:
+    return {date_of_hour(key).isoformat() if table.dated_by else _UNDATED for key in hours}
+
+
+def _placed(table: Table, rows: DataFrame) -> DataFrame:
+    """The rows in the table's schema, with their partition column."""
+    value = table.day() if table.dated_by else F.lit(_UNDATED)
+    return conform_to_schema(rows, table).withColumn(_partition_column(table), value)
+
+
 def partition_sizes(table: Table, rows: DataFrame) -> dict[str, int]:
     """How many of the rows fall in each partition of the table. There is one entry per day."""
     return dict(rows.groupBy(_partition_name(table)).count().collect())
@@ -43,7 +52,8 @@ class Warehouse:
     """Tables at ``<root>/<layer>/<table>``, partitioned by UTC day. A table that was never written is empty.
 
     Writes go through Spark's commit protocol, so a lost executor leaves nothing behind. They touch only the
-    days of the incoming rows and return how many of those they stored. A table takes one writer at a time.
+    days concerned, and a count that they return is of the incoming rows stored. A table takes one writer at
+    a time.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -78,13 +88,9 @@ class Warehouse:
             return self._read(table, stored)
         return self._read(table, [day for day in stored if day != _NO_DAY and days.holds(day)])
 
-    def read_partitions(self, table: Table, partitions: Collection[str]) -> DataFrame:
-        return self._read(table, self.partitions(table).intersection(partitions))
-
     def read_hours(self, table: Table, hours: Collection[int]) -> DataFrame:
         """The rows with the given time keys, from the files of their days alone."""
-        days = {date_of_hour(key).isoformat() if table.dated_by else _UNDATED for key in hours}
-        return in_hours(self.read_partitions(table, days), hours)
+        return self._read_existing(table, _partitions_of_hours(table, hours)).where(in_hours(hours))
 
     def scan(self, table: Table, start: datetime, end: datetime) -> DataFrame:
         """The rows from ``start`` up to, but not including, ``end``."""
@@ -92,7 +98,7 @@ class Warehouse:
 
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add the rows, whatever is stored."""
-        return self._write(table, self._placed(table, rows), "append")
+        return self._write(table, _placed(table, rows), "append")
 
     def insert_new(self, table: Table, rows: DataFrame) -> int:
         """Add the rows whose key is not stored yet. They must hold each key once."""
@@ -100,7 +106,7 @@ class Warehouse:
             return self.append(table, rows)
         with cached(conform_to_schema(rows, table)) as incoming:
             touched = partition_sizes(table, incoming)
-            absent = merge.absent_rows(self.read_partitions(table, touched), incoming, table.key)
+            absent = merge.absent_rows(self._read_existing(table, touched), incoming, table.key)
             return self.append(table, absent) if touched else 0
 
     def upsert(self, table: Table, rows: DataFrame, update_cols: Sequence[str] | None = None) -> int:
@@ -114,8 +120,8 @@ class Warehouse:
         with cached(conform_to_schema(rows, table)) as incoming:
             touched = partition_sizes(table, incoming)
             if touched:
-                combined = combine(self.read_partitions(table, touched), incoming)
-                self._write(table, self._placed(table, combined), "overwrite")
+                combined = combine(self._read_existing(table, touched), incoming)
+                self._write(table, _placed(table, combined), "overwrite")
         return sum(touched.values())
 
     def replace(
@@ -132,13 +138,19 @@ class Warehouse:
         stored = self.read(table, days)
         kept = merge.replace_where(stored, incoming, F.lit(True) if where is None else where)
         partition = _partition_column(table)
-        with cached(self._placed(table, kept)) as result:
-            emptied = self._placed(table, stored).select(partition).distinct().subtract(
-                result.select(partition).distinct()
-            )
-            placeholders = emptied.withColumn(_PLACEHOLDER, F.lit(True))
+        with cached(_placed(table, kept)) as result:
+            before, after = (df.select(partition).distinct() for df in (_placed(table, stored), result))
+            placeholders = before.subtract(after).withColumn(_PLACEHOLDER, F.lit(True))
             self._write(table, result.unionByName(placeholders, allowMissingColumns=True), "overwrite")
 
+    def revise_hours(self, table: Table, rows: DataFrame, hours: Collection[int]) -> None:
+        """Upsert whole hours, which takes no join: ``rows`` hold every stored key of those hours."""
+        if hours:
+            stored = self._read_existing(table, _partitions_of_hours(table, hours))
+            incoming = conform_to_schema(rows, table).where(in_hours(hours))
+            revised = merge.replace_where(stored, incoming, in_hours(hours))
+            self._write(table, _placed(table, revised), "overwrite")
+
     def drop_partitions(self, table: Table, partitions: Collection[str]) -> bool:
         """Remove partitions from storage, provided that this very object created the table.
 
@@ -150,6 +162,9 @@ class Warehouse:
             Folder(self.spark, self.path(table, partition)).remove()
         return True
 
+    def _read_existing(self, table: Table, partitions: Collection[str]) -> DataFrame:
+        return self._read(table, self.partitions(table).intersection(partitions))
+
     def _read(self, table: Table, partitions: Collection[str]) -> DataFrame:
         if not partitions:
             return self.spark.range(0).selectExpr(*[f"cast(null as {t}) {n}" for n, t in table.columns.items()])
@@ -157,10 +172,6 @@ class Warehouse:
         rows = reader.parquet(*[self.path(table, partition) for partition in sorted(partitions)])
         return rows.where(F.col(_PLACEHOLDER).isNull()).drop(_PLACEHOLDER)
 
-    def _placed(self, table: Table, rows: DataFrame) -> DataFrame:
-        value = table.day() if table.dated_by else F.lit(_UNDATED)
-        return conform_to_schema(rows, table).withColumn(_partition_column(table), value)
-
     def _claim_if_new(self, table: Table) -> None:
         if not Folder(self.spark, self.path(table)).exists():
             self._created.add(table)

@@ -211,9 +211,9 @@ SIGHTINGS = Table(
 )
 ACTIVE_FLEET = Table(
     "warehouse.active_fleet",
-    "window_start timestamp, window_end timestamp, active_vehicles bigint, active_routes bigint",
+    "time_key bigint, window_start timestamp, window_end timestamp, active_vehicles bigint, active_routes bigint",
     key=("window_start",),
-    dated_by="window_start",
+    dated_by="time_key",
 )
 ROUTE_HOUR_WEATHER = Table(
     "warehouse.route_hour_weather",

@@ -210,7 +210,10 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.run is _stream and len(args.folders) != (2 if args.name == "usage-with-weather" else 1):
+        parser.error("usage-with-weather takes two landing folders, and every other stream takes one")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tramlake").setLevel(logging.INFO)
     spark = spark or build_session()
@@ -220,4 +223,5 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     if args.output:
         result.write.parquet(args.output)
     else:
-        result.show(50, truncate=False)
+        ranks = [name for name in result.columns if name.endswith("_rank")]
+        result.orderBy(*ranks, *result.columns).show(50, truncate=False)

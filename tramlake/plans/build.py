@@ -48,7 +48,8 @@ def warehouse_jobs(warehouse: Warehouse, source: Source, as_of: datetime) -> dic
 def run_jobs(warehouse: Warehouse, jobs: Mapping[str, Job], as_of: datetime) -> None:
     """Run jobs in order, logging every attempt. A failure ends the run.
 
-    Starting again with the same ``as_of`` skips the jobs that have succeeded.
+    Starting again with the same ``as_of`` skips the jobs that have succeeded. An attempt whose process was
+    killed leaves no entry, and simply runs again.
     """
     as_of = as_utc(as_of)
     log_of_day = warehouse.read(tables.JOB_LOG, DateRange.single(as_of.date()))

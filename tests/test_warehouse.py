@@ -1,3 +1,4 @@
+import dataclasses
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -63,11 +64,14 @@ def test_upsert_rewrites_only_the_days_it_touches(warehouse):
     assert files(warehouse, COUNTS, "2025-01-01") == untouched
 
 
-def test_replace_empties_a_day_that_gets_no_new_rows(warehouse):
-    warehouse.append(COUNTS, counts(*[(f"2025-01-0{day}", "a", day) for day in (1, 2, 3)], ("2025-01-03", "b", 4)))
+@pytest.mark.parametrize("period", ["day", "month"])
+def test_replace_empties_a_day_that_gets_no_new_rows(warehouse, period):
+    table = dataclasses.replace(COUNTS, partitioned_by=period)
+    warehouse.append(table, counts(*[(f"2025-01-0{day}", "a", day) for day in (1, 2, 3)], ("2025-01-03", "b", 4)))
     from_second = DateRange(first=date(2025, 1, 2))
-    warehouse.replace(COUNTS, counts(("2025-01-04", "a", 5)), from_second, where=F.col("name") == "a")
-    assert values(warehouse.read(COUNTS), "amount") == [1, 4, 5]
+    warehouse.replace(table, counts(("2025-01-04", "a", 5)), from_second, where=F.col("name") == "a")
+    assert values(warehouse.read(table), "amount") == [1, 4, 5]
+    assert values(warehouse.read(table, DateRange.single(date(2025, 1, 3))), "amount") == [4]
 
 
 def test_a_failed_rewrite_leaves_the_table_as_it_was(warehouse):

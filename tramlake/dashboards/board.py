@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from tramlake.dashboards import fleet, forecasts, impact, trends, weather
 from tramlake.operators.delays import delay_anomalies
 from tramlake.operators.usage import resolve_route
-from tramlake.periods import DateRange, as_utc
+from tramlake.periods import ALL_DAYS, DateRange, as_utc
 from tramlake.warehouse import tables, views
 from tramlake.warehouse.store import Warehouse
 
@@ -20,7 +20,7 @@ class Board:
 
     warehouse: Warehouse
     as_of: datetime
-    days: DateRange = DateRange()
+    days: DateRange = ALL_DAYS
     route_id: str | None = None
 
     def chart(self, name: str) -> DataFrame:

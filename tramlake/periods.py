@@ -60,3 +60,6 @@ class DateRange(NamedTuple):
     def end(self) -> datetime | None:
         """The first instant after the range."""
         return None if self.last in (None, date.max) else midnight(self.last + timedelta(1))
+
+
+ALL_DAYS = DateRange()

@@ -8,7 +8,8 @@ import pyarrow as pa
 
 from tramlake.periods import DateRange, as_utc
 from tramlake.warehouse import tables
-from tramlake.warehouse.store import Warehouse, partition_sizes
+from tramlake.warehouse.partitions import partition_sizes
+from tramlake.warehouse.store import Warehouse
 from tramlake.warehouse.table import Table, conform_to_schema
 
 log = logging.getLogger(__name__)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tramlake.functions.times import in_time_range
 from tramlake.operators import catalogue, kpis, usage, weather
-from tramlake.periods import DateRange
+from tramlake.periods import ALL_DAYS, DateRange
 from tramlake.sources.inputs import read_input
 
 # The default run time of the queries: when the snapshot of the input tables was taken.
@@ -25,10 +25,10 @@ class Snapshot:
     def table(self, name: str) -> DataFrame:
         return read_input(self.spark, self.folder, name)
 
-    def positions(self, days: DateRange = DateRange()) -> DataFrame:
+    def positions(self, days: DateRange = ALL_DAYS) -> DataFrame:
         return self.table("vehicle_positions").where(in_time_range("recorded_at", days.start, days.end))
 
-    def observations(self, days: DateRange = DateRange()) -> DataFrame:
+    def observations(self, days: DateRange = ALL_DAYS) -> DataFrame:
         return self.table("weather_observations").where(in_time_range("recorded_at", days.start, days.end))
 
     def routes(self) -> DataFrame:
@@ -44,13 +44,13 @@ class Snapshot:
         """Usage with only its hour and vehicle, for reports that need no more."""
         return usage.vehicle_hours(self.positions())
 
-    def usage(self, days: DateRange = DateRange()) -> DataFrame:
+    def usage(self, days: DateRange = ALL_DAYS) -> DataFrame:
         return usage.resolve_route(usage.first_per_hour(self.positions(days)), self.routes())
 
-    def performance(self, days: DateRange = DateRange()) -> DataFrame:
+    def performance(self, days: DateRange = ALL_DAYS) -> DataFrame:
         return kpis.route_hourly_performance(self.usage(days))
 
-    def readings(self, days: DateRange = DateRange()) -> DataFrame:
+    def readings(self, days: DateRange = ALL_DAYS) -> DataFrame:
         return weather.hourly_readings(self.observations(days))
 
     def described(self, observations: DataFrame) -> DataFrame:

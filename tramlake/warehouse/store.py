@@ -10,50 +10,38 @@ from pyspark.sql import functions as F
 
 from tramlake.functions.times import in_date_range, in_hours, in_time_range
 from tramlake.operators import merge
-from tramlake.periods import DateRange, date_of_hour
+from tramlake.periods import ALL_DAYS, DateRange
 from tramlake.session import cached, scratch_folder
 from tramlake.sources.files import Folder
+from tramlake.warehouse.partitions import (
+    partition_column,
+    partition_sizes,
+    partition_value,
+    partitions_of_days,
+    partitions_of_hours,
+)
 from tramlake.warehouse.table import Table, conform_to_schema
 
-# A table without a date lives in a single partition, so that its rewrites too are staged first and swapped
-# in when the job commits. Rows without a time go to the partition that Spark names for null.
-_UNDATED = "current"
-_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
-
 # Spark replaces only the partitions that it writes rows to. A partition that loses all its rows therefore
 # gets one row with this flag, which reads skip.
 _PLACEHOLDER = "_placeholder"
 
 
-def _partition_column(table: Table) -> str:
-    return "day" if table.dated_by else "snapshot"
-
-
-def _partition_name(table: Table) -> Column:
-    return F.coalesce(table.day().cast("string"), F.lit(_NO_DAY)) if table.dated_by else F.lit(_UNDATED)
-
-
-def _partitions_of_hours(table: Table, hours: Collection[int]) -> set[str]:
-    return {date_of_hour(key).isoformat() if table.dated_by else _UNDATED for key in hours}
-
-
 def _placed(table: Table, rows: DataFrame) -> DataFrame:
     """The rows in the table's schema, with their partition column."""
-    value = table.day() if table.dated_by else F.lit(_UNDATED)
-    return conform_to_schema(rows, table).withColumn(_partition_column(table), value)
+    return conform_to_schema(rows, table).withColumn(partition_column(table), partition_value(table))
 
 
-def partition_sizes(table: Table, rows: DataFrame) -> dict[str, int]:
-    """How many of the rows fall in each partition of the table. There is one entry per day."""
-    return dict(rows.groupBy(_partition_name(table)).count().collect())
+def _within(table: Table, days: DateRange) -> Column:
+    return F.lit(True) if days == ALL_DAYS else in_date_range(table.day(), days)
 
 
 class Warehouse:
-    """Tables at ``<root>/<layer>/<table>``, partitioned by UTC day. A table that was never written is empty.
+    """Tables at ``<root>/<layer>/<table>``, partitioned by UTC date. A table that was never written is empty.
 
     Writes go through Spark's commit protocol, so a lost executor leaves nothing behind. They touch only the
-    days concerned, and a count that they return is of the incoming rows stored. A table takes one writer at
-    a time.
+    partitions concerned, and a count that they return is of the incoming rows stored. A table takes one writer
+    at a time.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -73,24 +61,21 @@ class Warehouse:
 
     def path(self, table: Table, partition: str | None = None) -> str:
         folder = f"{self.root}/{table.name.replace('.', '/')}"
-        return folder if partition is None else f"{folder}/{_partition_column(table)}={partition}"
+        return folder if partition is None else f"{folder}/{partition_column(table)}={partition}"
 
     def partitions(self, table: Table) -> set[str]:
         """The names of the stored partitions; for a dated table these are ISO dates."""
-        prefix = f"{_partition_column(table)}="
+        prefix = f"{partition_column(table)}="
         entries = Folder(self.spark, self.path(table)).entries()
         return {unquote(entry.removeprefix(prefix)) for entry in entries if entry.startswith(prefix)}
 
-    def read(self, table: Table, days: DateRange | None = None) -> DataFrame:
-        """The table, or some days of it. The files of other days are not even listed."""
-        stored = self.partitions(table)
-        if days is None or days == DateRange():
-            return self._read(table, stored)
-        return self._read(table, [day for day in stored if day != _NO_DAY and days.holds(day)])
+    def read(self, table: Table, days: DateRange = ALL_DAYS) -> DataFrame:
+        """The table, or some days of it. The files of other partitions are not even listed."""
+        return self._read_around(table, days).where(_within(table, days))
 
     def read_hours(self, table: Table, hours: Collection[int]) -> DataFrame:
         """The rows with the given time keys, from the files of their days alone."""
-        return self._read_existing(table, _partitions_of_hours(table, hours)).where(in_hours(hours))
+        return self._read_existing(table, partitions_of_hours(table, hours)).where(in_hours(hours))
 
     def scan(self, table: Table, start: datetime, end: datetime) -> DataFrame:
         """The rows from ``start`` up to, but not including, ``end``."""
@@ -114,7 +99,7 @@ class Warehouse:
         return self.rewrite(table, rows, lambda stored, new: merge.upsert(stored, new, table.key, update_cols))
 
     def rewrite(self, table: Table, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> int:
-        """Store ``combine(stored, rows)`` in place of the days that the rows touch."""
+        """Store ``combine(stored, rows)`` in place of the partitions that the rows touch."""
         if not self.partitions(table):
             return self.append(table, rows)
         with cached(conform_to_schema(rows, table)) as incoming:
@@ -124,20 +109,17 @@ class Warehouse:
                 self._write(table, _placed(table, combined), "overwrite")
         return sum(touched.values())
 
-    def replace(
-        self, table: Table, rows: DataFrame, days: DateRange = DateRange(), where: Column | None = None
-    ) -> None:
+    def replace(self, table: Table, rows: DataFrame, days: DateRange = ALL_DAYS, where: Column | None = None) -> None:
         """Within ``days``, swap the stored rows that match ``where`` (all by default) for the given ones."""
-        incoming = conform_to_schema(rows, table)
-        if table.dated_by:
-            incoming = incoming.where(in_date_range(table.day(), days))
+        within = _within(table, days)
+        incoming = conform_to_schema(rows, table).where(within)
         if not self.partitions(table):
             self.append(table, incoming)
             return
 
-        stored = self.read(table, days)
-        kept = merge.replace_where(stored, incoming, F.lit(True) if where is None else where)
-        partition = _partition_column(table)
+        stored = self._read_around(table, days)
+        kept = merge.replace_where(stored, incoming, within if where is None else within & where)
+        partition = partition_column(table)
         with cached(_placed(table, kept)) as result:
             before, after = (df.select(partition).distinct() for df in (_placed(table, stored), result))
             placeholders = before.subtract(after).withColumn(_PLACEHOLDER, F.lit(True))
@@ -146,7 +128,7 @@ class Warehouse:
     def revise_hours(self, table: Table, rows: DataFrame, hours: Collection[int]) -> None:
         """Upsert whole hours, which takes no join: ``rows`` hold every stored key of those hours."""
         if hours:
-            stored = self._read_existing(table, _partitions_of_hours(table, hours))
+            stored = self._read_existing(table, partitions_of_hours(table, hours))
             incoming = conform_to_schema(rows, table).where(in_hours(hours))
             revised = merge.replace_where(stored, incoming, in_hours(hours))
             self._write(table, _placed(table, revised), "overwrite")
@@ -162,6 +144,11 @@ class Warehouse:
             Folder(self.spark, self.path(table, partition)).remove()
         return True
 
+    def _read_around(self, table: Table, days: DateRange) -> DataFrame:
+        """The whole partitions that the days fall in."""
+        stored = self.partitions(table)
+        return self._read(table, stored if days == ALL_DAYS else partitions_of_days(table, stored, days))
+
     def _read_existing(self, table: Table, partitions: Collection[str]) -> DataFrame:
         return self._read(table, self.partitions(table).intersection(partitions))
 
@@ -178,7 +165,7 @@ class Warehouse:
 
     def _write(self, table: Table, placed: DataFrame, mode: str) -> int:
         self._claim_if_new(table)
-        partition = _partition_column(table)
+        partition = partition_column(table)
         written = Observation()
         # Rebalancing gives a small day one file and splits a large day over many tasks.
         balanced = placed.hint("rebalance", partition) if table.dated_by else placed

@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,19 +23,21 @@ class Table:
         name: ``<layer>.<table>``.
         schema: DDL, with a space after each comma between columns and after no other comma.
         key: the columns that identify a row. Rows with equal keys must fall on the same day.
-        dated_by: the timestamp, date or time key whose UTC day partitions the table.
+        dated_by: the timestamp, date or time key whose UTC date partitions the table.
+        partitioned_by: 'day', or 'month' for a summary whose single days would make tiny files.
         required: the columns that must not be null.
         defaults: values for columns that a load leaves out.
         stamped: the column that defaults to the run time.
         foreign_keys: columns and the dimensions that hold a column of the same name.
         sorted_by: the order within files, which lets Parquet statistics serve as an index.
-        retention_days: how many days the table keeps; for ever if None.
+        retention_days: how many day partitions the table keeps; for ever if None.
     """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
     dated_by: str | None = None
+    partitioned_by: Literal["day", "month"] = "day"
     required: tuple[str, ...] = ()
     defaults: Mapping[str, object] = field(default_factory=dict)
     stamped: str | None = None

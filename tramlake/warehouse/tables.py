@@ -141,6 +141,7 @@ ROUTE_DAYS = Table(
     f"service_date date, route_key bigint, {_PERFORMANCE}",
     key=("service_date", "route_key"),
     dated_by="service_date",
+    partitioned_by="month",
     required=("service_date", "route_key"),
     foreign_keys={"route_key": DIM_ROUTE},
 )
@@ -160,6 +161,7 @@ KPI_DAILY = Table(
     "metric_value decimal(18,4), computed_at timestamp",
     key=("kpi_date", "location_code", "route_key", "stop_key", "metric_name"),
     dated_by="kpi_date",
+    partitioned_by="month",
     required=("kpi_date", "metric_name", "metric_value", "computed_at"),
     stamped="computed_at",
     foreign_keys={"route_key": DIM_ROUTE, "stop_key": DIM_STOP},
@@ -186,6 +188,7 @@ ROUTE_SKETCHES = Table(
     "service_date date, route_id string, reports bigint, vehicles binary, trip_ids binary",
     key=("service_date", "route_id"),
     dated_by="service_date",
+    partitioned_by="month",
 )
 
 # Tables that streams keep current.
@@ -214,6 +217,7 @@ ACTIVE_FLEET = Table(
     "time_key bigint, window_start timestamp, window_end timestamp, active_vehicles bigint, active_routes bigint",
     key=("window_start",),
     dated_by="time_key",
+    partitioned_by="month",
 )
 ROUTE_HOUR_WEATHER = Table(
     "warehouse.route_hour_weather",

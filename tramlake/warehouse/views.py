@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 
 from tramlake.operators.frames import labelled
 from tramlake.operators.lookups import look_up
-from tramlake.periods import DateRange
+from tramlake.periods import ALL_DAYS, DateRange
 from tramlake.warehouse import tables
 from tramlake.warehouse.store import Warehouse
 from tramlake.warehouse.table import Table
 
 
-def star_view(warehouse: Warehouse, fact: Table, days: DateRange | None = None) -> DataFrame:
+def star_view(warehouse: Warehouse, fact: Table, days: DateRange = ALL_DAYS) -> DataFrame:
     """A fact with the current attributes of every dimension that it refers to. A null key drops no row."""
     view = warehouse.read(fact, days)
     for key, dimension in fact.foreign_keys.items():
@@ -19,15 +19,15 @@ def star_view(warehouse: Warehouse, fact: Table, days: DateRange | None = None)
     return view
 
 
-def usage(warehouse: Warehouse, days: DateRange | None = None) -> DataFrame:
+def usage(warehouse: Warehouse, days: DateRange = ALL_DAYS) -> DataFrame:
     return star_view(warehouse, tables.FACT_USAGE, days)
 
 
-def readings(warehouse: Warehouse, days: DateRange | None = None) -> DataFrame:
+def readings(warehouse: Warehouse, days: DateRange = ALL_DAYS) -> DataFrame:
     return star_view(warehouse, tables.FACT_WEATHER, days)
 
 
-def route_hours(warehouse: Warehouse, days: DateRange | None = None) -> DataFrame:
+def route_hours(warehouse: Warehouse, days: DateRange = ALL_DAYS) -> DataFrame:
     return star_view(warehouse, tables.ROUTE_HOURS, days)
 
 

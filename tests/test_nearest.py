@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from tests.building import places
 from tests.comparing import rows
-from tramlake.operators import site_tree
+from tramlake.operators import nearest, site_tree
 from tramlake.operators.nearest import MAX_BROADCAST_SITES, nearest_stop
 from tramlake.operators.site_tree import SiteTree
 
@@ -15,7 +15,13 @@ EDGE = 999_999_999
 
 coordinates = st.integers(-4, 4) | st.integers(-EDGE, EDGE)
 spots = st.lists(st.tuples(coordinates, coordinates), min_size=1, max_size=80)
-both_methods = pytest.mark.parametrize("limit", [MAX_BROADCAST_SITES, 0], ids=["tree", "joins"])
+all_methods = pytest.mark.parametrize("limit", [MAX_BROADCAST_SITES, 40, 0], ids=["tree", "bands", "one guide"])
+
+
+@pytest.fixture
+def small_bands(monkeypatch):
+    monkeypatch.setattr(nearest, "_SITES_PER_BAND", 25)
+    monkeypatch.setattr(nearest, "_SPOTS_PER_TASK", 3)
 
 
 def brute_force(point, sites):
@@ -40,15 +46,16 @@ def test_the_tree_is_exact_when_it_has_to_work_in_pieces(monkeypatch):
     assert_tree_is_exact(ring, [(lat, lon) for lat in range(-3, 4) for lon in range(-3, 4)])
 
 
-@both_methods
-def test_matches_equal_brute_force_for_crowds_ties_and_far_points(limit):
+@all_methods
+def test_matches_equal_brute_force_for_crowds_ties_and_far_points(small_bands, limit):
     draw = random.Random(3)
 
     def around(lat, lon, spread, count):
         return [(lat + draw.randint(-spread, spread), lon + draw.randint(-spread, spread)) for _ in range(count)]
 
     crowd, city = around(47_500_000, 19_000_000, 12, 300), around(47_500_000, 19_000_000, 90_000, 300)
-    sites = {f"s{draw.random()}": spot for spot in [*crowd, *city, (-EDGE, EDGE), (-5, -5), (5, 5)]}
+    street = [(47_550_000, 19_000_000 + 1000 * block) for block in range(200)]
+    sites = {f"s{draw.random()}": spot for spot in [*crowd, *city, *street, (-EDGE, EDGE), (-5, -5), (5, 5)]}
     points = [*around(47_500_000, 19_000_000, 20, 200), *around(47_500_000, 19_000_000, 200_000, 200)]
     points += [*around(19_000_000, 47_500_000, 90_000, 50), (EDGE, -EDGE), *[(0, 0)] * 200]
 
@@ -58,13 +65,13 @@ def test_matches_equal_brute_force_for_crowds_ties_and_far_points(limit):
     assert rows(matched, "point_id", "squared_distance", "stop_id") == [*sorted(expected), ("lost", None, None)]
 
 
-@both_methods
+@all_methods
 def test_ties_go_to_the_smallest_id_by_code_point(limit):
     stops = places("stop_id", {"😀": (0, 1), "～": (1, 0)}.items())
     assert rows(nearest_stop(places("point_id", [("p", (0, 0))]), stops, limit), "stop_id") == [("～",)]
 
 
-@both_methods
+@all_methods
 def test_without_located_stops_points_stay_unmatched(limit):
     matched = nearest_stop(places("point_id", [("p", (0, 0))]), places("stop_id", [("s", (None, 1))]), limit)
     assert rows(matched, "point_id", "stop_id", "squared_distance") == [("p", None, None)]

@@ -210,6 +210,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one command, in the given session or a new one."""
     parser = _parser()
     args = parser.parse_args(argv)
     if args.run is _stream and len(args.folders) != (2 if args.name == "usage-with-weather" else 1):

@@ -30,6 +30,7 @@ def _accuracy() -> list[Column]:
 
 
 def accuracy_by_route_type(compared: DataFrame, routes: DataFrame) -> DataFrame:
+    """Errors per transport mode, over all dates and model versions."""
     pairs = with_transport_mode(_pairs(compared), routes, spread_by=["forecast_date", "hour_of_day"])
     return pairs.groupBy("transport_mode").agg(*_accuracy())
 

@@ -9,6 +9,7 @@ MICRODEGREES = 1_000_000
 
 
 def microdegrees(degrees: ColumnOrName) -> Column:
+    """A coordinate in whole millionths of a degree."""
     return (as_column(degrees).cast("decimal(9,6)") * MICRODEGREES).cast("bigint")
 
 

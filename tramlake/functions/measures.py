@@ -24,6 +24,7 @@ def hourly_vehicles() -> Column:
 
 
 def active_route_count() -> Column:
+    """Distinct routes, not counting the unknown member."""
     return F.count_distinct(F.when(is_listed_route(), F.col("route_id"))).alias("active_routes")
 
 
@@ -46,6 +47,7 @@ def reading_count() -> Column:
 
 
 def weather_means() -> list[Column]:
+    """The mean of each weather measure, under the measure's own name."""
     return [measure_mean(measure).alias(measure) for measure in WEATHER_MEASURES]
 
 

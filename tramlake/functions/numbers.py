@@ -63,6 +63,7 @@ def hundredths(measure: ColumnOrName) -> Column:
 
 
 def mean_of_hundredths(total: Column, count: Column) -> Column:
+    """A sum of :func:`hundredths` as a mean in the measure's unit; null over nothing."""
     return F.try_divide(total, count * 100)
 
 

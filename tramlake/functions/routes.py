@@ -15,6 +15,7 @@ def normalize_route_id(route_id: ColumnOrName = "route_id", token: str = AGENCY_
 
 
 def is_listed_route(route_id: ColumnOrName = "route_id") -> Column:
+    """Whether a resolved route is in the catalogue, and not the unknown member."""
     return as_column(route_id) != UNKNOWN_ROUTE
 
 

@@ -127,5 +127,6 @@ def delay_risk_scores(
 
 
 def area_under_roc(scored: DataFrame) -> float:
+    """The chance that a late hour scores above a punctual one."""
     labelled = scored.select("risk_score", F.col("high_delay").cast("double").alias("label"))
     return BinaryClassificationEvaluator(rawPredictionCol="risk_score").evaluate(labelled)

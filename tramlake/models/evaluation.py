@@ -22,6 +22,7 @@ def rmse(error: ColumnOrName) -> Column:
 
 
 def error_measures(error: ColumnOrName) -> list[Column]:
+    """Aggregates: ``mae`` and ``rmse``."""
     return [F.avg(F.abs(error)).alias("mae"), rmse(error).alias("rmse")]
 
 

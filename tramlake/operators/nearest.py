@@ -1,5 +1,9 @@
 """Exact nearest-stop matching, however far away the nearest stop is."""
 
+import math
+from collections.abc import Callable
+
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -13,10 +17,11 @@ from tramlake.session import checkpoint
 # A tree over this many distinct stop locations takes about 50 MB per Python worker.
 MAX_BROADCAST_SITES = 1_000_000
 
-# Cells are squares with a side of 2**shift microdegrees. Four of the largest cover every coordinate.
-_TOP_SHIFT = 30
-_SHIFT_STEP = 3
-_FEW_CANDIDATES = 32
+# What one task of the banded search holds, roughly.
+_SITES_PER_BAND = 100_000
+_SPOTS_PER_TASK = 250_000
+
+_MATCH = "squared_distance bigint, stop_id string"
 
 
 def with_microdegrees(df: DataFrame) -> DataFrame:
@@ -24,36 +29,30 @@ def with_microdegrees(df: DataFrame) -> DataFrame:
     return df.withColumns({"lat": microdegrees("latitude"), "lon": microdegrees("longitude")})
 
 
-def nearest_stop(
-    points: DataFrame, stops: DataFrame, max_broadcast_sites: int = MAX_BROADCAST_SITES
-) -> DataFrame:
+def nearest_stop(points: DataFrame, stops: DataFrame, max_broadcast_sites: int = MAX_BROADCAST_SITES) -> DataFrame:
     """Add ``stop_id`` and its planar ``squared_distance`` in microdegrees to every point.
 
     Ties go to the smallest stop id. Both columns are null for a point without coordinates, and when no
     stop has any. Up to ``max_broadcast_sites`` stop locations are broadcast as a search tree and the
-    points are not shuffled at all. A larger catalogue is matched by joins, with the same result.
+    points are not shuffled at all. A larger catalogue is searched in bands, with the same result.
     """
-    sites = (
-        with_microdegrees(filter_located(stops))
-        .groupBy(F.col("lat").alias("site_lat"), F.col("lon").alias("site_lon"))
-        .agg(F.min("stop_id").alias("stop_id"))
-    )
+    sites = with_microdegrees(filter_located(stops)).groupBy("lat", "lon").agg(F.min("stop_id").alias("stop_id"))
     fetched = sites.limit(max_broadcast_sites + 1).toArrow()
     if fetched.num_rows == 0:
-        matched = points.withColumn("_match", F.lit(None).cast("struct<squared_distance:bigint,stop_id:string>"))
+        matched = points.withColumn("_match", F.lit(None).cast(f"struct<{_MATCH}>"))
     elif fetched.num_rows <= max_broadcast_sites:
         matched = _match_by_tree(with_microdegrees(points), fetched)
     else:
-        matched = _match_by_joins(with_microdegrees(points), sites)
+        matched = _match_in_bands(with_microdegrees(points), checkpoint(sites), guides=fetched)
     return matched.select(*points.columns, "_match.stop_id", "_match.squared_distance")
 
 
 def _match_by_tree(points: DataFrame, sites: pa.Table) -> DataFrame:
     sites = sites.sort_by("stop_id")
-    tree = SiteTree.build(sites["site_lat"].to_numpy(), sites["site_lon"].to_numpy())
+    tree = SiteTree.build(sites["lat"].to_numpy(), sites["lon"].to_numpy())
     index = points.sparkSession.sparkContext.broadcast((vars(tree), sites["stop_id"].combine_chunks()))
 
-    @F.arrow_udf("squared_distance bigint, stop_id string")
+    @F.arrow_udf(_MATCH)
     def nearest_site(lat: pa.Array, lon: pa.Array) -> pa.Array:
         arrays, stop_ids = index.value
         site, distance = SiteTree(**arrays).nearest(lat.fill_null(0).to_numpy(), lon.fill_null(0).to_numpy())
@@ -66,60 +65,68 @@ def _match_by_tree(points: DataFrame, sites: pa.Table) -> DataFrame:
     return points.withColumn("_match", nearest_site("lat", "lon"))
 
 
-def _cell(shift: int) -> Column:
-    return F.struct(F.shiftright("lat", shift).alias("row"), F.shiftright("lon", shift).alias("column"))
+def _match_in_bands(points: DataFrame, sites: DataFrame, guides: pa.Table) -> DataFrame:
+    """Cut the sites into latitude bands, and search for each distinct spot in the bands that it can reach.
 
+    ``guides`` are some of the sites, in effect drawn by hash. They place the cuts, and the nearest one
+    limits how far a spot has to look. Which ones they are affects the work done but never the result.
+    There are no more cuts than guides, which bounds the per-band rows that are broadcast.
+    """
+    band_of = _band_function(guides, bands=math.ceil(sites.count() / _SITES_PER_BAND))
+    banded = sites.withColumn("band", band_of("lat", "lon"))
+    spots = _match_by_tree(points.select("lat", "lon").dropna().distinct(), guides)
+    searches = checkpoint(_bands_in_reach(spots, banded, band_of))
+    nearest = F.min(F.struct("squared_distance", "stop_id")).alias("_match")
+    matches = _search_bands(searches, banded).groupBy("lat", "lon").agg(nearest)
+    # Adaptive execution can split a crowded spot only if the other side is not aggregated in the same stage.
+    return points.join(checkpoint(matches), ["lat", "lon"], "left")
 
-def _closest_site(lat: Column | str, lon: Column | str) -> Column:
-    distance = squared_distance(lat, lon, "site_lat", "site_lon").alias("squared_distance")
-    return F.min(F.struct(distance, "stop_id", "site_lat", "site_lon"))
 
+def _band_function(guides: pa.Table, bands: int) -> Callable[..., Column]:
+    """Number bands of equally many sites from the south. Longitude breaks ties, so a crowded latitude is cut too."""
 
-def _match_by_joins(points: DataFrame, sites: DataFrame) -> DataFrame:
-    """Narrow down, in ever smaller cells, the sites that can be nearest to a point of the cell."""
-    spots = checkpoint(points.select("lat", "lon").dropna().distinct())
-    quadrants = spots.agg(F.collect_set(_cell(_TOP_SHIFT))).scalar()
-    candidates = sites.withColumn("quadrants", quadrants).select(*sites.columns, F.explode("quadrants").alias("cell"))
-    shift = _TOP_SHIFT
-    while shift > _SHIFT_STEP and _has_crowded_cell(candidates):
-        candidates = checkpoint(_refine(candidates, spots, shift))
-        shift -= _SHIFT_STEP
-
-    matches = (
-        spots.withColumn("cell", _cell(shift))
-        .join(candidates, "cell")
-        .groupBy("lat", "lon")
-        .agg(_closest_site("lat", "lon").alias("_match"))
-    )
-    # Adaptive execution can split a crowded spot only if the other side is not aggregated in the same stage.
-    return points.join(checkpoint(matches), ["lat", "lon"], "left")
+    def place(lat: pa.Array, lon: pa.Array) -> np.ndarray:
+        return (lat.to_numpy() << 31) + lon.to_numpy()
 
+    places = np.sort(place(guides["lat"], guides["lon"]))
+    cuts = np.unique(places[len(places) * np.arange(1, bands) // bands])
 
-def _has_crowded_cell(candidates: DataFrame) -> bool:
-    return not candidates.groupBy("cell").count().where(F.col("count") > _FEW_CANDIDATES).isEmpty()
+    @F.arrow_udf("bigint")
+    def band_of(lat: pa.Array, lon: pa.Array) -> pa.Array:
+        return pa.array(cuts.searchsorted(place(lat, lon)))
 
+    return band_of
 
-def _refine(candidates: DataFrame, spots: DataFrame, shift: int) -> DataFrame:
-    """Hand each cell's candidates down to its occupied sub-cells, of which there are at most 64.
 
-    A sub-cell's anchor is the candidate nearest to its middle. Another candidate stays only if it is
-    at least as near as the anchor at the corner that favours it most (the filtering test of Kanungo et
-    al., 2002), so no site that is nearest to some point is ever lost.
-    """
-    cells = spots.groupBy(_cell(shift).alias("parent"), _cell(shift - _SHIFT_STEP).alias("cell")).agg(
-        F.min("lat").alias("south"),
-        F.max("lat").alias("north"),
-        F.min("lon").alias("west"),
-        F.max("lon").alias("east"),
+def _bands_in_reach(spots: DataFrame, banded: DataFrame, band_of: Callable[..., Column]) -> DataFrame:
+    """Each spot once for every band whose bounding box is no further away than the spot's guide."""
+    boxes = banded.groupBy("band").agg(
+        F.min("lat").alias("south"), F.max("lat").alias("north"), F.min("lon").alias("west"), F.max("lon").alias("east")
     )
-    pairs = candidates.withColumnRenamed("cell", "parent").join(cells, "parent")
-    middle_lat = F.shiftright(F.col("south") + F.col("north"), 1)
-    middle_lon = F.shiftright(F.col("west") + F.col("east"), 1)
-    anchors = checkpoint(pairs.groupBy("cell").agg(_closest_site(middle_lat, middle_lon).alias("anchor")))
-
-    lat = F.when(F.col("site_lat") > F.col("anchor.site_lat"), F.col("north")).otherwise(F.col("south"))
-    lon = F.when(F.col("site_lon") > F.col("anchor.site_lon"), F.col("east")).otherwise(F.col("west"))
-    can_win = squared_distance(lat, lon, "site_lat", "site_lon") <= squared_distance(
-        lat, lon, "anchor.site_lat", "anchor.site_lon"
+    reach = F.col("_match.squared_distance")
+    radius = F.ceil(F.sqrt(reach)) + 1
+    by_latitude = F.sequence(band_of(F.col("lat") - radius, "lon"), band_of(F.col("lat") + radius, "lon"))
+    closest_in_box = F.greatest("south", F.least("north", "lat")), F.greatest("west", F.least("east", "lon"))
+    return (
+        spots.withColumn("band", F.explode(by_latitude))
+        .join(F.broadcast(boxes), "band")
+        .where(squared_distance("lat", "lon", *closest_in_box) <= reach)
+        .select("band", "lat", "lon")
     )
-    return pairs.join(anchors, "cell").where(can_win).select(*candidates.columns)
+
+
+def _search_bands(searches: DataFrame, banded: DataFrame) -> DataFrame:
+    """Each search's nearest site within its band. A band that many spots reach is copied to several tasks."""
+
+    def search(spots: pa.Table, sites: pa.Table) -> pa.Table:
+        sites = sites.sort_by("stop_id")
+        tree = SiteTree.build(sites["lat"].to_numpy(), sites["lon"].to_numpy())
+        site, distance = tree.nearest(spots["lat"].to_numpy(), spots["lon"].to_numpy())
+        found = {"squared_distance": distance, "stop_id": sites["stop_id"].take(site)}
+        return pa.table({"lat": spots["lat"], "lon": spots["lon"], **found})
+
+    tasks = F.broadcast(searches.groupBy("band").agg(F.ceil(F.count("*") / _SPOTS_PER_TASK).alias("tasks")))
+    dealt = searches.join(tasks, "band").withColumn("task", F.pmod(F.xxhash64("lat", "lon"), "tasks"))
+    copied = banded.join(tasks, "band").withColumn("task", F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)))
+    spot_groups, site_groups = (side.drop("tasks").groupBy("band", "task") for side in (dealt, copied))
+    return spot_groups.cogroup(site_groups).applyInArrow(search, f"lat bigint, lon bigint, {_MATCH}")

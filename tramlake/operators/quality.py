@@ -52,6 +52,7 @@ def not_null_rules(columns: Iterable[str]) -> dict[str, Column]:
 
 
 def position_rules(box: BoundingBox = SERVICE_AREA) -> dict[str, Column]:
+    """A position should be located, in the service area, with a real bearing and a clock that is not ahead."""
     return {
         "located": F.col("latitude").isNull() | F.col("longitude").isNull(),
         "bounding_box": ~inside_box(box),
@@ -61,6 +62,7 @@ def position_rules(box: BoundingBox = SERVICE_AREA) -> dict[str, Column]:
 
 
 def weather_rules(max_age: timedelta = MAX_READING_AGE) -> dict[str, Column]:
+    """An observation should have plausible measures, and be neither dated ahead nor stale on arrival."""
     return {
         "temperature": out_of_range("temperature_c"),
         "humidity": out_of_range("humidity_pct"),

@@ -43,6 +43,7 @@ def load_stop_dimension(warehouse: Warehouse, staged: DataFrame) -> int:
 
 
 def load_dimensions(warehouse: Warehouse, staged_routes: DataFrame, staged_stops: DataFrame) -> int:
+    """Upsert staged rows into both dimensions, and return how many entries they named."""
     routes = partial(load_route_dimension, warehouse, staged_routes)
     stops = partial(load_stop_dimension, warehouse, staged_stops)
     return sum(side_by_side(warehouse.spark, routes, stops))

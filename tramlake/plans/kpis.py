@@ -25,6 +25,8 @@ log = logging.getLogger(__name__)
 
 
 class Refresh(NamedTuple):
+    """How many rows a run wrote, and how many the table holds afterwards."""
+
     rows_written: int
     rows_stored: int
 

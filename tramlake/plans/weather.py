@@ -28,6 +28,7 @@ LATE_WEATHER = timedelta(days=2)
 
 
 def load_weather_types(warehouse: Warehouse, weather_types: DataFrame) -> int:
+    """Upsert the weather codes and their descriptions."""
     return warehouse.upsert(tables.DIM_WEATHER_TYPE, weather_type_dimension(weather_types))
 
 

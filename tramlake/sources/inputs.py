@@ -40,4 +40,5 @@ INPUT_SCHEMAS = {
 
 
 def read_input(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Read one input table with its declared schema."""
     return spark.read.schema(INPUT_SCHEMAS[table]).parquet(f"{folder}/{table}.parquet")

@@ -52,7 +52,7 @@ def land_in_deliveries(
 
 def land_archives(archives: DataFrame, folder: str) -> None:
     """Write each stored delivery as a zip file. A task that is run again writes the same files."""
-    target = folder.replace("s3a://", "s3://", 1)
+    target = Folder(archives.sparkSession, folder).uri().replace("s3a://", "s3://", 1)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, path = pyarrow.fs.FileSystem.from_uri(target)

@@ -20,14 +20,17 @@ def star_view(warehouse: Warehouse, fact: Table, days: DateRange = ALL_DAYS) ->
 
 
 def usage(warehouse: Warehouse, days: DateRange = ALL_DAYS) -> DataFrame:
+    """One row per vehicle and hour, with its time, route and stop attributes."""
     return star_view(warehouse, tables.FACT_USAGE, days)
 
 
 def readings(warehouse: Warehouse, days: DateRange = ALL_DAYS) -> DataFrame:
+    """One row per weather location and hour, with its time attributes and condition."""
     return star_view(warehouse, tables.FACT_WEATHER, days)
 
 
 def route_hours(warehouse: Warehouse, days: DateRange = ALL_DAYS) -> DataFrame:
+    """Hourly route performance, with its time and route attributes."""
     return star_view(warehouse, tables.ROUTE_HOURS, days)
 
 

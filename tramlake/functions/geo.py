@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 
 from tramlake.functions.columns import ColumnOrName, as_column
+from tramlake.functions.numbers import scaled_to_whole
 from tramlake.settings import BoundingBox
 
 MICRODEGREES = 1_000_000
@@ -10,7 +11,7 @@ MICRODEGREES = 1_000_000
 
 def microdegrees(degrees: ColumnOrName) -> Column:
     """A coordinate in whole millionths of a degree."""
-    return (as_column(degrees).cast("decimal(9,6)") * MICRODEGREES).cast("bigint")
+    return scaled_to_whole(degrees, MICRODEGREES)
 
 
 def squared_distance(

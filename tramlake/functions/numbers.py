@@ -57,9 +57,14 @@ def rounded_mean(integers: ColumnOrName) -> Column:
     return round_to_int(F.try_divide(F.sum(integers).cast("decimal(20,0)"), F.count(integers)))
 
 
+def scaled_to_whole(number: ColumnOrName, factor: int) -> Column:
+    """A decimal times a power of ten. A double is exact up to 15 digits, and much faster than a decimal."""
+    return F.rint(as_column(number).cast("double") * factor).cast("bigint")
+
+
 def hundredths(measure: ColumnOrName) -> Column:
     """A two-decimal measure as a whole number, which sums exactly and in any order."""
-    return (as_column(measure) * 100).cast("bigint")
+    return scaled_to_whole(measure, 100)
 
 
 def mean_of_hundredths(total: Column, count: Column) -> Column:

@@ -133,25 +133,28 @@ def latest_hourly_forecast(polls: DataFrame) -> DataFrame:
     # A field of the wrong type only nulls that field, but broken JSON gives nothing at all.
     valid = F.col("body.misfit").isNull() | is_object(parse_payload("payload"))
     times = F.when(valid, F.col("body.value.hourly.time"))
+    dated = F.transform(
+        times, lambda text, place: F.struct(parse_iso_timestamp(text).alias("ts"), place.alias("place"))
+    )
     series = parsed.select(
         "poll_id",
         "location_code",
         "received_at",
-        F.transform(times, parse_iso_timestamp).alias("instants"),
+        F.sort_array(dated).alias("instants"),
         *[F.col(f"body.value.hourly.{field}").alias(name) for name, field in _HOURLY_FIELDS.items()],
     )
     # A response that lists an instant twice speaks with its last entry, so counting rows counts responses.
-    # The comparison is null-safe because Spark would turn a plain one into a filter that parses again.
-    last_place = F.size("instants") - F.array_position("backwards", F.col("forecast_ts"))
+    listed_again = F.get("instants", F.col("rank") + 1).ts.eqNullSafe(F.col("forecast_ts"))
     entries = (
-        series.withColumn("backwards", F.reverse("instants"))
-        .select("*", F.posexplode_outer("instants").alias("place", "forecast_ts"))
-        .where((F.col("forecast_ts") > F.col("received_at")) & last_place.eqNullSafe(F.col("place")))
+        series.select("*", F.posexplode_outer("instants").alias("rank", "instant"))
+        .withColumns({"forecast_ts": F.col("instant.ts"), "place": F.col("instant.place")})
+        .where((F.col("forecast_ts") > F.col("received_at")) & ~listed_again)
     )
     values = [F.get(name, F.col("place")).alias(name) for name in WEATHER_MEASURES]
     return (
         entries.withColumn("entry", F.struct("received_at", "poll_id", *values))
-        .groupBy("location_code", "forecast_ts")
+        # The maximum of a struct is found by sorting, which the leading hash makes cheap.
+        .groupBy(F.hash("location_code", "forecast_ts"), "location_code", "forecast_ts")
         .agg(F.max("entry").alias("newest"), F.count("*").alias("versions"))
         .select(
             "location_code",

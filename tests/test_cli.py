@@ -79,6 +79,14 @@ def test_from_a_catalogue_and_a_poll_to_the_usage_fact(warehouse, tmp_path):
     assert rows(Board(warehouse, SNAPSHOT_TIME).chart("speed_by_route")) == [("7", 8, 1, 36.0)]
 
 
+def test_from_a_weather_response_to_the_current_conditions(warehouse, awkward_dir, tmp_path):
+    run(warehouse, "weather-types", awkward_dir)
+    land(polls(poll("w", {"current_weather": {"temperature": 4, "weathercode": 61}})), str(tmp_path / "polls"), "json")
+    run(warehouse, "stream", "weather", tmp_path / "polls", "--drain")
+    current = Board(warehouse, SNAPSHOT_TIME).chart("current_weather")
+    assert rows(current, "temperature_c", "description") == [(4, "Rain")]
+
+
 def test_a_query_runs_without_a_warehouse(spark, small_dir, tmp_path):
     main(["query", "rain_impact", small_dir, "--output", str(tmp_path / "result")], spark)
     assert_same_table(spark.read.parquet(str(tmp_path / "result")), run_sql(impact_sql.RAIN_IMPACT, small_dir))

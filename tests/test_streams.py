@@ -1,4 +1,4 @@
-"""Streams under late data, repeated batches and restarts."""
+"""Streams under late data, repeated batches and restarts. The payloads are made up for the tests."""
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -61,6 +61,20 @@ def test_a_stream_with_an_interval_keeps_running(warehouse, folder):
     assert warehouse.read(tables.WEATHER_OBSERVATIONS).count() == 3
 
 
+def test_the_vehicle_and_weather_streams_can_run_together(warehouse, tmp_path):
+    for feed, payload in {"vehicle": vehicle_list({}), "weather": {}}.items():
+        land(polls(poll("sound", payload), poll("cut", "{")), str(tmp_path / feed), "json")
+    running = [
+        feeds.stream_vehicles(warehouse, str(tmp_path / "vehicle"), every=None),
+        feeds.stream_weather(warehouse, str(tmp_path / "weather"), every=None),
+    ]
+    for query in running:
+        await_stream(query)
+
+    assert values(views.quarantined(warehouse), "feed") == ["vehicle", "weather"]
+    assert values(views.usage(warehouse), "hour_of_day") == values(views.readings(warehouse), "hour_of_day") == [8]
+
+
 def test_a_poll_that_is_weeks_late_revises_its_hour(warehouse, deliver):
     old_hour, new_hour = at("2024-12-01T08:00"), at("2025-01-14T08:00")
     on_time = position(1, "V1", "2024-12-01T08:30", delay_seconds=10), position(2, "V1", new_hour)

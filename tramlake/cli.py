@@ -48,6 +48,11 @@ def _catalogue(warehouse: Warehouse, args: Namespace) -> None:
     catalogue.load_gtfs_dimensions(warehouse, records)
 
 
+def _weather_types(warehouse: Warehouse, args: Namespace) -> None:
+    """Update the weather type dimension from the input table of that name."""
+    weather.load_weather_types(warehouse, read_input(warehouse.spark, args.inputs, "weather_types"))
+
+
 def _calendar(warehouse: Warehouse, args: Namespace) -> None:
     """Extend the time dimension to two days ahead."""
     hours.extend_time_dimension(warehouse, warehouse.read(tables.VEHICLE_REPORTS), args.as_of, args.holiday)
@@ -162,6 +167,7 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     add("build", _build, job).add_argument("inputs")
+    add("weather-types", _weather_types, job).add_argument("inputs")
     add("events", _events, job).add_argument("inputs")
     add("calendar", _calendar, job, holidays)
 

@@ -1,5 +1,7 @@
 """Route, stop and time dimensions."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,17 +12,19 @@ from tramlake.operators.frames import labelled
 from tramlake.plans import catalogue, hours
 from tramlake.queries.snapshot import SNAPSHOT_TIME, Snapshot
 from tramlake.queries.warehouses import warehouse_with_catalogue, warehouse_with_routes
-from tramlake.session import checkpoint, scratch_folder
+from tramlake.session import checkpoint
+from tramlake.sources.files import temporary_folder
 from tramlake.sources.gtfs import ROUTES_MEMBER, read_gtfs_archives
 from tramlake.sources.replay import land_archives
 from tramlake.warehouse import tables
 from tramlake.warehouse.store import Warehouse
 
 
-def _delivered_records(snapshot: Snapshot) -> DataFrame:
-    folder = scratch_folder(snapshot.spark, "deliveries")
-    land_archives(snapshot.table("gtfs_archives"), folder)
-    return read_gtfs_archives(snapshot.spark, folder)
+@contextmanager
+def _delivered_records(snapshot: Snapshot) -> Iterator[DataFrame]:
+    with temporary_folder(snapshot.spark, "deliveries") as folder:
+        land_archives(snapshot.table("gtfs_archives"), folder)
+        yield read_gtfs_archives(snapshot.spark, folder)
 
 
 def _entries(warehouse: Warehouse) -> DataFrame:
@@ -38,7 +42,8 @@ def _entries(warehouse: Warehouse) -> DataFrame:
 def stage_gtfs_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the zipped catalogue deliveries and list every staged route and stop record."""
     warehouse = Warehouse.scratch(spark)
-    catalogue.stage_deliveries(warehouse, _delivered_records(Snapshot(spark, data_dir)))
+    with _delivered_records(Snapshot(spark, data_dir)) as records:
+        catalogue.stage_deliveries(warehouse, records)
     staged = {member: warehouse.read(table) for member, table in catalogue.STAGING_TABLES.items()}
 
     def cell(of_route: str, of_stop: str) -> Column:
@@ -78,7 +83,8 @@ def refresh_gtfs_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = warehouse_with_catalogue(snapshot)
     bookkeeping = ("entry_key", "valid_from", "valid_to")
     before = checkpoint(_entries(warehouse).drop(*bookkeeping))
-    catalogue.load_gtfs_dimensions(warehouse, _delivered_records(snapshot))
+    with _delivered_records(snapshot) as records:
+        catalogue.load_gtfs_dimensions(warehouse, records)
     return describe_changes(before, _entries(warehouse).drop(*bookkeeping), ["dimension", "entry_id"])
 
 

@@ -14,8 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tramlake.plans.weather import load_weather_types
 from tramlake.queries.snapshot import Snapshot
 from tramlake.queries.warehouses import warehouse_with_catalogue, warehouse_with_routes
-from tramlake.session import scratch_folder, with_settings
+from tramlake.session import with_settings
 from tramlake.settings import WEATHER_MEASURES
+from tramlake.sources.files import temporary_folder
 from tramlake.sources.replay import land_in_deliveries
 from tramlake.streaming import feeds, fleet
 from tramlake.streaming.runner import await_stream
@@ -30,13 +31,13 @@ def _replay(
     file_format: str = "parquet",
 ) -> None:
     """Feed a stream its sources, each given as rows and the column that orders their arrival."""
-    folders = [scratch_folder(warehouse.spark, "landing") for _ in sources]
-    deliveries = [
-        land_in_deliveries(rows, folder, file_format, arrival)
-        for (rows, arrival), folder in zip(sources, folders)
-    ]
-    for _ in zip(*deliveries):
-        await_stream(stream(warehouse, *folders, every=None))
+    with temporary_folder(warehouse.spark, "landing") as landing:
+        folders = [f"{landing}/source-{place}" for place in range(len(sources))]
+        deliveries = [
+            land_in_deliveries(rows, folder, file_format, arrival) for (rows, arrival), folder in zip(sources, folders)
+        ]
+        for _ in zip(*deliveries):
+            await_stream(stream(warehouse, *folders, every=None))
 
 
 def _one_state_store_per_core(spark: SparkSession) -> AbstractContextManager:

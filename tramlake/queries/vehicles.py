@@ -12,7 +12,8 @@ from tramlake.periods import DateRange, as_utc
 from tramlake.plans import kpis, vehicles
 from tramlake.queries.snapshot import SNAPSHOT_TIME, Snapshot
 from tramlake.queries.warehouses import warehouse_with_catalogue, warehouse_with_routes, warehouse_with_usage
-from tramlake.session import checkpoint, scratch_folder
+from tramlake.session import checkpoint
+from tramlake.sources.files import temporary_folder
 from tramlake.sources.landing import read_vehicle_feed
 from tramlake.sources.replay import land
 from tramlake.warehouse import tables, views
@@ -23,9 +24,10 @@ _FIGURES = ("total_trips", "unique_vehicles", "avg_delay_seconds", "total_delay_
 
 def stage_vehicle_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn landed feed responses into typed, staged reports, and quarantine the bad records."""
-    warehouse, folder = Warehouse.scratch(spark), scratch_folder(spark, "landing")
-    land(Snapshot(spark, data_dir).table("vehicle_polls"), folder, "json")
-    vehicles.stage_vehicle_polls(warehouse, read_vehicle_feed(spark, folder))
+    warehouse = Warehouse.scratch(spark)
+    with temporary_folder(spark, "landing") as folder:
+        land(Snapshot(spark, data_dir).table("vehicle_polls"), folder, "json")
+        vehicles.stage_vehicle_polls(warehouse, read_vehicle_feed(spark, folder))
     return warehouse.read(tables.VEHICLE_REPORTS)
 
 

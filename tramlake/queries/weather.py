@@ -11,8 +11,8 @@ from tramlake.operators import weather_feed
 from tramlake.operators.frames import split_malformed
 from tramlake.plans import kpis, weather
 from tramlake.queries.snapshot import SNAPSHOT_TIME, Snapshot
-from tramlake.session import scratch_folder
 from tramlake.settings import WEATHER_MEASURES
+from tramlake.sources.files import temporary_folder
 from tramlake.sources.landing import read_weather_feed
 from tramlake.sources.replay import land
 from tramlake.warehouse import tables, views
@@ -21,9 +21,10 @@ from tramlake.warehouse.store import Warehouse
 
 def parse_weather_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage landed weather responses and store the sound ones as typed observations."""
-    warehouse, folder = Warehouse.scratch(spark), scratch_folder(spark, "landing")
-    land(Snapshot(spark, data_dir).table("weather_polls"), folder, "json")
-    weather.stage_weather_polls(warehouse, read_weather_feed(spark, folder))
+    warehouse = Warehouse.scratch(spark)
+    with temporary_folder(spark, "landing") as folder:
+        land(Snapshot(spark, data_dir).table("weather_polls"), folder, "json")
+        weather.stage_weather_polls(warehouse, read_weather_feed(spark, folder))
     observations = weather.accept_weather_polls(warehouse, warehouse.read(tables.WEATHER_POLLS))
     weather.store_observations(warehouse, observations)
     return warehouse.read(tables.WEATHER_OBSERVATIONS).select(

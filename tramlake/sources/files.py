@@ -1,9 +1,12 @@
 """Folder operations through Hadoop, so that they work wherever Spark can write."""
 
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
+from tramlake.session import scratch_folder
+
 
 class Folder:
     """A folder on any file system that the session is set up for."""
@@ -41,3 +44,15 @@ class Folder:
 
     def remove(self) -> bool:
         return self._files.delete(self._path, True)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """Make a new folder inside the shared one, and remove it again after the block."""
+    path = scratch_folder(spark, label)
+    folder = Folder(spark, path)
+    folder.create()
+    try:
+        yield path
+    finally:
+        folder.remove()

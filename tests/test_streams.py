@@ -1,11 +1,14 @@
 """Streams under late data, repeated batches and restarts. The payloads are made up for the tests."""
 
+from functools import partial
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.building import at, observation, observations, poll, polls, position, positions, vehicle_list
 from tests.comparing import rows, values
 from tests.failing import fail_once
+from tramlake.operators.weather_feed import parse_weather
 from tramlake.sources.landing import read_position_stream
 from tramlake.sources.replay import land
 from tramlake.streaming import feeds, fleet
@@ -61,6 +64,13 @@ def test_a_stream_with_an_interval_keeps_running(warehouse, folder):
     assert warehouse.read(tables.WEATHER_OBSERVATIONS).count() == 3
 
 
+def test_the_weather_stream_takes_other_parsing_options(warehouse, deliver):
+    response = poll("w", {"current_weather": {"temperature": 0, "windspeed": 36}})
+    strict = partial(parse_weather, zero_is_missing=False, wind_unit="km/h")
+    deliver(feeds.stream_weather, polls(response), "json", parse=strict)
+    assert rows(warehouse.read(tables.FACT_WEATHER), "temperature_c", "wind_speed_ms") == [(0, 10)]
+
+
 def test_the_vehicle_and_weather_streams_can_run_together(warehouse, tmp_path):
     for feed, payload in {"vehicle": vehicle_list({}), "weather": {}}.items():
         land(polls(poll("sound", payload), poll("cut", "{")), str(tmp_path / feed), "json")

@@ -154,3 +154,10 @@ def test_tasks_that_die_halfway_through_a_write_leave_no_trace(spark, warehouse)
     types = spark.range(40_000, numPartitions=4).selectExpr("id AS weather_key", "string(id) AS weather_code")
     assert warehouse.append(tables.DIM_WEATHER_TYPE, types.mapInArrow(dying, types.schema)) == 40_000
     assert values(warehouse.read(tables.DIM_WEATHER_TYPE), "weather_key") == list(range(40_000))
+
+
+def test_a_local_session_without_the_setting_gets_a_folder_of_its_own():
+    session = cluster_session({})
+    session.sparkContext.master = "local[2]"
+    assert Path(shared_folder(session)).is_dir()
+    assert shared_folder(session) == shared_folder(session)

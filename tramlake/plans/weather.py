@@ -1,5 +1,6 @@
 """Loading weather: staging, the raw observations and the hourly fact."""
 
+from collections.abc import Callable
 from datetime import timedelta
 from functools import partial
 
@@ -26,6 +27,9 @@ from tramlake.warehouse.store import Warehouse
 # In the hourly job, an observation that is this old on arrival stays in the raw layer.
 LATE_WEATHER = timedelta(days=2)
 
+# parse_weather, or a partial of it with other options.
+Parser = Callable[[DataFrame], DataFrame]
+
 
 def load_weather_types(warehouse: Warehouse, weather_types: DataFrame) -> int:
     """Upsert the weather codes and their descriptions."""
@@ -41,9 +45,9 @@ def quarantine_responses(warehouse: Warehouse, rejected: DataFrame) -> int:
     return quarantine(warehouse, "weather", rejected, "poll_id", "loaded_at")
 
 
-def accept_weather_polls(warehouse: Warehouse, polls: DataFrame) -> DataFrame:
+def accept_weather_polls(warehouse: Warehouse, polls: DataFrame, parse: Parser = parse_weather) -> DataFrame:
     """Parse responses once, quarantine the bad ones and return the others as observations."""
-    observations, rejected = split_malformed(checkpoint(parse_weather(polls)))
+    observations, rejected = split_malformed(checkpoint(parse(polls)))
     quarantine_responses(warehouse, rejected)
     return observations.withColumnRenamed("poll_id", "observation_id").drop("hourly_index", "raw_data")
 
@@ -73,9 +77,11 @@ def _store_and_load(warehouse: Warehouse, observations: DataFrame, admitted: Dat
     return load.rows
 
 
-def load_weather_polls(warehouse: Warehouse, polls: DataFrame, horizon: timedelta = LATE_WEATHER) -> int:
+def load_weather_polls(
+    warehouse: Warehouse, polls: DataFrame, horizon: timedelta = LATE_WEATHER, parse: Parser = parse_weather
+) -> int:
     """The hourly job: from responses to the raw layer and, unless they came too late, to the fact."""
-    observations = accept_weather_polls(warehouse, polls)
+    observations = accept_weather_polls(warehouse, polls, parse)
     return _store_and_load(warehouse, observations, admitted=drop_late(observations, horizon))
 
 

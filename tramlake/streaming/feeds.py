@@ -16,6 +16,7 @@ from tramlake.operators.frames import labelled, split_malformed
 from tramlake.operators.quality import MAX_READING_AGE
 from tramlake.operators.ranking import first_per_key
 from tramlake.operators.weather import flag_untimely
+from tramlake.operators.weather_feed import parse_weather
 from tramlake.plans import vehicles, weather
 from tramlake.plans.quarantine import quarantine
 from tramlake.session import side_by_side
@@ -31,10 +32,13 @@ def stream_vehicles(warehouse: Warehouse, folder: str, every: str | None = "10 m
     return start_stream(warehouse, "vehicle_polls", polls, partial(vehicles.load_vehicle_polls, warehouse), every)
 
 
-def stream_weather(warehouse: Warehouse, folder: str, every: str | None = "1 hour") -> StreamingQuery:
+def stream_weather(
+    warehouse: Warehouse, folder: str, every: str | None = "1 hour", parse: weather.Parser = parse_weather
+) -> StreamingQuery:
     """From landed weather responses to the raw observations and the weather fact."""
     polls = landing.read_weather_feed(warehouse.spark, folder, stream=True)
-    return start_stream(warehouse, "weather_polls", polls, partial(weather.load_weather_polls, warehouse), every)
+    load = partial(weather.load_weather_polls, warehouse, parse=parse)
+    return start_stream(warehouse, "weather_polls", polls, load, every)
 
 
 def stream_route_hourly(warehouse: Warehouse, folder: str, every: str | None = "10 minutes") -> StreamingQuery:

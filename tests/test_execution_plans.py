@@ -51,7 +51,7 @@ def test_filters_on_parsed_weather_do_not_parse_again(plan_of):
         return split_malformed(parse_weather(Snapshot(spark, data_dir).table("weather_polls")))[0]
 
     assert plan_of(accepted).count("parseJson") == 1
-    assert plan_of(weather.latest_hourly_forecast).count("from_json") == 1
+    assert plan_of(weather.latest_hourly_forecast).count("parseJson") == 1
 
 
 @pytest.mark.parametrize(

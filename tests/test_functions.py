@@ -82,14 +82,18 @@ def test_the_mean_of_equal_measures_is_exactly_that_measure():
     assert rows(readings.agg(numbers.measure_mean("wind"))) == [(0.1,)]
 
 
+def parsed(text):
+    return payloads.unseal(payloads.parse_sealed(text), text)
+
+
 def test_only_a_complete_json_object_is_an_object():
     broken = dict.fromkeys(["", "null", "[]", '"{}"', '{"a":', '{"a":1}}', "{} {}", "{'a':1}"], False)
-    assert_maps(lambda text: payloads.is_object(payloads.parse_payload(text)), {" {\n} ": True} | broken)
+    assert_maps(lambda text: payloads.is_object(parsed(text)), {" {\n} ": True} | broken)
 
 
 def test_a_null_field_is_not_an_absent_one():
     cases = {'{"a":null}': True, '{"A":1}': False}
-    assert_maps(lambda text: payloads.has_field(payloads.parse_payload(text), "a"), cases)
+    assert_maps(lambda text: payloads.has_field(parsed(text), "a"), cases)
 
 
 def test_the_agency_token_goes_wherever_it_stands():

@@ -6,18 +6,24 @@ from pyspark.sql import functions as F
 from tramlake.functions.columns import ColumnOrName
 from tramlake.functions.numbers import parse_number
 
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "misfit",
-}
 
+def _seal(text: ColumnOrName) -> Column:
+    return F.sha2(text, 256)
 
-def parse_payload(text: ColumnOrName) -> Column:
-    """JSON text as a variant, or null if it is not exactly one JSON value."""
-    # Spark stops reading after the first value. Inside brackets, trailing text is a syntax error.
-    bracketed = F.try_parse_json(F.concat(F.lit('[{"value":'), text, F.lit("}]")))
-    return F.try_variant_get(bracketed, "$[0].value", "variant")
+
+def parse_sealed(text: ColumnOrName) -> Column:
+    """The variant ``[text, "<hash of text>"]``, for :func:`unseal`.
+
+    Spark's parser stops after the first value, so a text has to be wrapped to be read to its end. It can neither
+    close nor extend this wrapper unnoticed, because it would have to spell out its own hash.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), _seal(text), F.lit('"]')))
+
+
+def unseal(sealed: ColumnOrName, text: ColumnOrName) -> Column:
+    """The text's variant, or null if it is not exactly one JSON value."""
+    intact = F.try_variant_get(sealed, "$[1]", "string") == _seal(text)
+    return F.when(intact, F.try_variant_get(sealed, "$[0]", "variant"))
 
 
 def json_field(document: ColumnOrName, path: str, data_type: str = "string") -> Column:
@@ -39,10 +45,9 @@ def json_element(document: ColumnOrName, path: str, index: ColumnOrName) -> Colu
     return F.try_variant_get(document, F.format_string(f"$.{path}[%d]", index), "string")
 
 
-def parse_struct(text: ColumnOrName, fields: str) -> Column:
-    """A struct of ``value``, as much of the JSON text as fits the fields, and ``misfit``, null if all does."""
-    enclosed = F.concat(F.lit('{"value":'), text, F.lit("}"))
-    return F.from_json(enclosed, f"value struct<{fields}>, misfit string", _STRICT_JSON)
+def as_written(text: ColumnOrName, fields: str) -> Column:
+    """Fields of a valid JSON object as a struct. Unlike a variant, it keeps the number 3.0 apart from 3."""
+    return F.from_json(text, fields)
 
 
 def current_or_hourly(current: Column, hourly: Column, zero_is_missing: bool = False) -> Column:

@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tramlake.functions.numbers import parse_decimal
-from tramlake.functions.payloads import parse_struct
+from tramlake.functions.payloads import as_written, is_object
 from tramlake.functions.times import utc_date
 from tramlake.operators.frames import literal_rows
+from tramlake.operators.polls import with_document
 from tramlake.operators.ranking import first_per_key
 from tramlake.settings import UNKNOWN_ROUTE
 
@@ -30,10 +31,11 @@ def stage_as_json(records: DataFrame) -> DataFrame:
 
 def staged_cells(staged: DataFrame, *names: str, blank_is_null: bool = False) -> DataFrame:
     """Add the named payload cells as text columns, leaving out unreadable payloads."""
-    parsed = parse_struct("payload", ", ".join(f"{name}: string" for name in names))
+    values = as_written("payload", ", ".join(f"{name} string" for name in names))
+    parsed = F.struct(is_object("document").alias("readable"), values.alias("cells"))
     # The generator keeps later filters from parsing the payload again.
-    readable = staged.select("*", F.inline_outer(F.array(parsed))).where(F.col("misfit").isNull())
-    cells = readable.select(*staged.columns, "value.*")
+    readable = with_document(staged).select(*staged.columns, F.inline_outer(F.array(parsed))).where("readable")
+    cells = readable.select(*staged.columns, "cells.*")
     return cells.replace("", None, subset=list(names)) if blank_is_null else cells
 
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from tramlake.functions.payloads import parse_sealed, unseal
 from tramlake.operators.ranking import first_per_key
 
 # The list index of a row that stands for a whole response rather than one of its records.
@@ -11,3 +12,14 @@ WHOLE_RESPONSE = -1
 def distinct_polls(polls: DataFrame) -> DataFrame:
     """Each response once, however often it was delivered."""
     return first_per_key(polls, ["poll_id"], ["received_at"])
+
+
+def with_document(rows: DataFrame) -> DataFrame:
+    """Add ``document``: the ``payload`` as a variant, or null unless it is exactly one JSON value.
+
+    Of repeated keys the last one wins. Spark offers that only as a session setting, and reads it when a query
+    runs. So it is switched on in the rows' own session and left on.
+    """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    sealed = rows.withColumn("document", parse_sealed("payload"))
+    return sealed.withColumn("document", unseal("document", "payload"))

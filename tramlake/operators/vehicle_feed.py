@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tramlake.functions.numbers import parse_decimal
-from tramlake.functions.payloads import has_field, is_object, json_field, parse_payload
+from tramlake.functions.payloads import has_field, is_object, json_field
 from tramlake.operators.frames import flag_malformed
-from tramlake.operators.polls import WHOLE_RESPONSE, distinct_polls
+from tramlake.operators.polls import WHOLE_RESPONSE, distinct_polls, with_document
 
 # Report columns and where a feed record holds them.
 _TEXT_FIELDS = {"vehicle_id": "vehicleId", "trip_id": "tripId", "route_id": "routeId"}
@@ -19,21 +19,21 @@ _NUMBER_FIELDS = {
 }
 
 
-def explode_vehicle_feed(polls: DataFrame) -> DataFrame:
+def explode_vehicle_feed(responses: DataFrame) -> DataFrame:
     """One row per ``record`` of each response's ``data.list``.
 
     A response without a list gives no rows. One that is not a JSON object gives a single row, with
     its text in ``unreadable``.
     """
-    parsed = distinct_polls(polls).withColumn("document", parse_payload("payload"))
-    responses = parsed.select(
+    lists = with_document(responses).select(
         "poll_id",
         "received_at",
+        "source_system",
         F.when(~is_object("document"), F.coalesce("payload", F.lit(""))).alias("unreadable"),
         json_field("document", "data.list", "array<variant>").alias("records"),
     )
     return (
-        responses.select("*", F.posexplode_outer("records").alias("list_index", "record"))
+        lists.select("*", F.posexplode_outer("records").alias("list_index", "record"))
         .where(F.col("list_index").isNotNull() | F.col("unreadable").isNotNull())
         .fillna({"list_index": WHOLE_RESPONSE})
         .drop("records")
@@ -73,11 +73,15 @@ def flatten_vehicles(feed: DataFrame) -> DataFrame:
         *texts,
         *numbers,
         F.col("received_at").alias("recorded_at"),
+        "source_system",
         F.coalesce("unreadable", F.to_json("record")).alias("raw_data"),
         "reason",
     )
 
 
-def parse_vehicle_polls(polls: DataFrame) -> DataFrame:
-    """Responses to flagged reports; see :func:`~tramlake.operators.frames.split_malformed`."""
-    return flatten_vehicles(explode_vehicle_feed(polls))
+def parse_vehicle_polls(polls: DataFrame, distinct: bool = False) -> DataFrame:
+    """Responses to flagged reports; see :func:`~tramlake.operators.frames.split_malformed`.
+
+    A response counts once. ``distinct`` promises that none repeats, which saves shuffling the payloads.
+    """
+    return flatten_vehicles(explode_vehicle_feed(polls if distinct else distinct_polls(polls)))

@@ -6,17 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tramlake.functions.numbers import convert_speed, parse_decimal
-from tramlake.functions.payloads import (
-    current_or_hourly,
-    is_object,
-    json_element,
-    json_field,
-    parse_payload,
-    parse_struct,
-)
+from tramlake.functions.payloads import as_written, current_or_hourly, is_object, json_element, json_field
 from tramlake.functions.times import parse_iso_timestamp, time_key
 from tramlake.operators.frames import filter_recent, flag_malformed
-from tramlake.operators.polls import distinct_polls
+from tramlake.operators.polls import distinct_polls, with_document
 from tramlake.operators.ranking import top_k
 from tramlake.settings import WEATHER_MEASURES
 
@@ -54,12 +47,16 @@ def _chosen_text(measure: str, zero_is_missing: bool) -> Column:
 def _weather_code() -> Column:
     """The code as it was written. A variant would turn 3.0 into '3', which is another code."""
     code = json_field("document", "current_weather.weathercode", "variant")
-    as_written = F.get_json_object("payload", "$.current_weather.weathercode")
-    return F.when(F.schema_of_variant(code).startswith("DECIMAL"), as_written).otherwise(code.cast("string"))
+    written = as_written("payload", "current_weather struct<weathercode: string>").current_weather.weathercode
+    return F.when(F.schema_of_variant(code).startswith("DECIMAL"), written).otherwise(code.cast("string"))
 
 
 def parse_weather(
-    polls: DataFrame, zero_is_missing: bool = True, hourly_pick: str = "first", wind_unit: str = "m/s"
+    polls: DataFrame,
+    zero_is_missing: bool = True,
+    hourly_pick: str = "first",
+    wind_unit: str = "m/s",
+    distinct: bool = False,
 ) -> DataFrame:
     """One flagged observation per response; rejected ones keep their text in ``raw_data``.
 
@@ -70,6 +67,7 @@ def parse_weather(
         zero_is_missing: whether a current temperature or wind of zero also falls back.
         hourly_pick: read the 'first' hourly element, or the one 'matching' the observation's hour.
         wind_unit: the feed's unit, 'm/s' or 'km/h'. The result is in m/s.
+        distinct: a promise that no response repeats, which saves shuffling the payloads.
     """
     stated_time = F.coalesce(
         F.nullif(_current("time"), F.lit("")), F.nullif(json_field("document", "hourly.time[0]"), F.lit(""))
@@ -81,8 +79,7 @@ def parse_weather(
     exact = {name: parse_decimal(f"{name}_text", "decimal(30,22)") for name in WEATHER_MEASURES}
     exact["wind_speed_ms"] = convert_speed(exact["wind_speed_ms"], wind_unit, "m/s")
     typed = (
-        distinct_polls(polls)
-        .withColumn("document", parse_payload("payload"))
+        with_document(polls if distinct else distinct_polls(polls))
         .withColumn("stated_time", stated_time)
         .withColumn("recorded_at", recorded_at)
         .withColumn("hourly_index", _hourly_index(hourly_pick))
@@ -129,19 +126,17 @@ def latest_payloads(polls: DataFrame, as_of: datetime, limit: int = 200, days: i
 def latest_hourly_forecast(polls: DataFrame) -> DataFrame:
     """For each location and instant, the newest forecast made ahead of it, and how many were made."""
     arrays = ", ".join(f"{field}: array<string>" for field in ("time", *_HOURLY_FIELDS.values()))
-    parsed = distinct_polls(polls).withColumn("body", parse_struct("payload", f"hourly: struct<{arrays}>"))
-    # A field of the wrong type only nulls that field, but broken JSON gives nothing at all.
-    valid = F.col("body.misfit").isNull() | is_object(parse_payload("payload"))
-    times = F.when(valid, F.col("body.value.hourly.time"))
+    hourly = json_field("document", "hourly", f"struct<{arrays}>")
+    parsed = with_document(distinct_polls(polls)).withColumn("hourly", hourly)
     dated = F.transform(
-        times, lambda text, place: F.struct(parse_iso_timestamp(text).alias("ts"), place.alias("place"))
+        "hourly.time", lambda text, place: F.struct(parse_iso_timestamp(text).alias("ts"), place.alias("place"))
     )
     series = parsed.select(
         "poll_id",
         "location_code",
         "received_at",
         F.sort_array(dated).alias("instants"),
-        *[F.col(f"body.value.hourly.{field}").alias(name) for name, field in _HOURLY_FIELDS.items()],
+        *[F.col(f"hourly.{field}").alias(name) for name, field in _HOURLY_FIELDS.items()],
     )
     # A response that lists an instant twice speaks with its last entry, so counting rows counts responses.
     listed_again = F.get("instants", F.col("rank") + 1).ts.eqNullSafe(F.col("forecast_ts"))

@@ -8,6 +8,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tramlake.functions.times import ISO_MICROSECONDS
 from tramlake.operators.frames import require_columns
+from tramlake.operators.ranking import number_rows
 
 # RFC 4180: quotes are doubled, quoted cells may span lines, and spaces belong to the cell.
 CSV_DIALECT = {
@@ -20,18 +21,22 @@ CSV_DIALECT = {
 
 
 def write_csv(df: DataFrame, folder: str) -> None:
-    """Export to a folder that does not exist yet."""
-    df.write.options(**CSV_DIALECT, timestampFormat=ISO_MICROSECONDS, timeZone="UTC").csv(folder)
+    """Export to a folder that does not exist yet. Line breaks in cells become spaces, so that files can be split."""
+    one_line = {name: F.translate(name, "\r\n", "  ") for name, kind in df.dtypes if kind == "string"}
+    df.withColumns(one_line).write.options(**CSV_DIALECT, timestampFormat=ISO_MICROSECONDS, timeZone="UTC").csv(folder)
 
 
-def read_training_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+def read_training_csv(spark: SparkSession, path: str, columns: Sequence[str], multi_line: bool = False) -> DataFrame:
     """``line_no`` and the named columns as text, from an export with any column order.
 
-    All its files must have the same header. Without ``line_no``, lines are numbered by their place.
+    All its files must have the same header. Allowing ``multi_line`` cells leaves each file to a single task.
+    Without ``line_no``, lines are numbered in the order of their cells, which no file layout can change.
     """
-    header = spark.read.options(**CSV_DIALECT).csv(path)
+    dialect = CSV_DIALECT | {"multiLine": multi_line}
+    header = spark.read.options(**dialect).csv(path)
     require_columns(header, columns)
     schema = StructType([StructField(name, StringType()) for name in header.columns])
-    lines = spark.read.schema(schema).options(**CSV_DIALECT, enforceSchema=False).csv(path)
-    line_no = F.col("line_no") if "line_no" in header.columns else F.monotonically_increasing_id()
-    return lines.select(line_no.cast("bigint").alias("line_no"), *columns)
+    lines = spark.read.schema(schema).options(**dialect, enforceSchema=False).csv(path)
+    if "line_no" not in header.columns:
+        lines = number_rows(lines.select(*columns), columns, "place").withColumn("line_no", F.col("place") - 1)
+    return lines.select(F.col("line_no").cast("bigint"), *columns)

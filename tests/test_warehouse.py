@@ -1,8 +1,10 @@
 import dataclasses
+import os
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import SparkRuntimeException
@@ -71,6 +73,7 @@ def test_replace_empties_a_day_that_gets_no_new_rows(warehouse, period):
     from_second = DateRange(first=date(2025, 1, 2))
     warehouse.replace(table, counts(("2025-01-04", "a", 5)), from_second, where=F.col("name") == "a")
     assert values(warehouse.read(table), "amount") == [1, 4, 5]
+    assert values(pq.read_table(warehouse.path(table)), "amount") == [1, 4, 5]
     assert values(warehouse.read(table, DateRange.single(date(2025, 1, 3))), "amount") == [4]
 
 
@@ -111,14 +114,24 @@ def test_retention_removes_whole_expired_days_once(aged_warehouse):
     assert aged_warehouse.read(COUNTS).count() == 1
 
 
-def test_retention_only_lists_the_days_that_an_earlier_run_wrote(spark, aged_warehouse):
-    later_run = Warehouse(spark, aged_warehouse.root)
-    later_run.append(tables.VEHICLE_POSITIONS, positions(position(9, "V", NOW)))
-    assert apply_retention(later_run, NOW) == 0
-
-    assert later_run.read(tables.VEHICLE_POSITIONS).count() == 6
-    listed = rows(later_run.read(tables.EXPIRED_DAYS), "expired_day", "row_count", "removed")
-    assert listed == [(date(2024, 10, 15), 2, False)]
+def test_retention_hides_the_days_that_an_earlier_run_wrote_and_scans_them_only_once(spark, aged_warehouse):
+    later_run, table = Warehouse(spark, aged_warehouse.root), tables.VEHICLE_POSITIONS
+    later_run.append(table, positions(position(9, "V", NOW)))
+    before = files(later_run, table)
+    assert apply_retention(later_run, NOW, [table, COUNTS]) == 1
+    assert files(later_run, table) == before
+
+    # Corrupted on purpose for the test: any further read of the expired day would fail.
+    for path, written in files(later_run, table, "2024-10-15").items():
+        path.write_bytes(b"not parquet")
+        os.utime(path, ns=(written, written))
+    reopened = Warehouse(spark, aged_warehouse.root)
+    assert apply_retention(reopened, NOW) == 0
+    assert values(reopened.read(table), "position_id") == [2, 3, 4, 9]
+    assert reopened.read(table, DateRange.single(date(2024, 10, 15))).isEmpty()
+    assert reopened.read(COUNTS).count() == 1
+    listed = rows(reopened.read(tables.EXPIRED_DAYS), "expired_day", "row_count", "removed", "folder")
+    assert listed == [(date(2024, 10, 15), 2, False, reopened.path(table, "2024-10-15"))]
 
 
 def cluster_session(settings):

@@ -112,15 +112,15 @@ def in_date_range(day: ColumnOrName, days: DateRange) -> Column:
     return inside
 
 
-def in_hours(hours: Collection[int]) -> Column:
-    """Whether a row's ``time_key`` is one of the given ones."""
+def in_hours(hours: Collection[int], key: str = "time_key") -> Column:
+    """Whether a row's time key, which ``key`` gives in SQL, is one of the given ones."""
     if not hours:
         return F.lit(False)
     span = range(min(hours), max(hours) + 1)
-    inside = F.col("time_key").between(span[0], span[-1])
+    inside = F.expr(key).between(span[0], span[-1])
     # A backfill covers nearly every hour of its span, so there the gaps make the shorter list.
     test, keys = ("IN", hours) if 2 * len(hours) < len(span) else ("NOT IN", set(span).difference(hours))
-    return inside & F.expr(f"time_key {test} ({', '.join(map(str, keys))})") if keys else inside
+    return inside & F.expr(f"{key} {test} ({', '.join(map(str, keys))})") if keys else inside
 
 
 def parse_iso_timestamp(text: ColumnOrName) -> Column:

@@ -1,5 +1,6 @@
 """Dates and instants as job parameters. Everything is UTC."""
 
+import calendar
 from collections.abc import Iterable
 from datetime import UTC, date, datetime, time, timedelta
 from typing import NamedTuple
@@ -19,6 +20,12 @@ def date_of_hour(time_key: int) -> date:
     return date(1970, 1, 1) + timedelta(time_key // 24)
 
 
+def hours_of_date(day: date) -> range:
+    """The hours of a day, counted from the epoch."""
+    first = (day - date(1970, 1, 1)).days * 24
+    return range(first, first + 24)
+
+
 class DateRange(NamedTuple):
     """Whole days, both ends included. A missing end is open."""
 
@@ -45,6 +52,18 @@ class DateRange(NamedTuple):
         firsts, lasts = zip(*ranges)
         return cls(None if None in firsts else min(firsts), None if None in lasts else max(lasts))
 
+    def widened(self, before: int = 0, after: int = 0) -> "DateRange":
+        """The range with more days at its closed ends."""
+        return DateRange(self.first and self.first - timedelta(before), self.last and self.last + timedelta(after))
+
+    def whole_weeks(self) -> "DateRange":
+        """The range from the Monday of its first week to the Sunday of its last."""
+        return self.widened(self.first.weekday() if self.first else 0, 6 - self.last.weekday() if self.last else 0)
+
+    def whole_months(self) -> "DateRange":
+        last = self.last and self.last.replace(day=calendar.monthrange(self.last.year, self.last.month)[1])
+        return DateRange(self.first and self.first.replace(day=1), last)
+
     def holds(self, iso_day: str) -> bool:
         """Whether a day, spelled as Spark spells it, lies in the range. A sign marks years beyond 0-9999."""
         if iso_day[0] in "+-":

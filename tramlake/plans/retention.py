@@ -2,13 +2,13 @@
 
 import logging
 from collections.abc import Iterable
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
-import pyarrow as pa
+from pyspark.sql import functions as F
 
-from tramlake.periods import DateRange, as_utc
+from tramlake.periods import as_utc
+from tramlake.sources.files import Folder
 from tramlake.warehouse import tables
-from tramlake.warehouse.partitions import partition_sizes
 from tramlake.warehouse.store import Warehouse
 from tramlake.warehouse.table import Table, conform_to_schema
 
@@ -18,32 +18,44 @@ log = logging.getLogger(__name__)
 def apply_retention(
     warehouse: Warehouse, as_of: datetime, expiring: Iterable[Table] = tables.STAGING + tables.RAW
 ) -> int:
-    """Expire the whole days that lie beyond each table's retention, and return how many were removed.
+    """Expire the whole days that lie beyond each table's retention, and return how many that were.
 
-    Kept days are not touched, and a table without a retention, such as a fact, never expires. Only tables
-    that this ``warehouse`` object created lose folders. Every expired day is logged with its folder, and
-    those marked as not removed are for the owner of the storage to clear.
+    No later read of the warehouse shows an expired day, even if rows still arrive for it. Kept days are not
+    touched, and a table without a retention, such as a fact, never expires. Only tables that this ``warehouse``
+    object created lose their folders too. Every expired day is logged with its folder, and those marked as not
+    removed are for the owner of the storage to clear.
     """
-    entries = []
-    for table in expiring:
-        if table.retention_days is None:
-            continue
-        expired = DateRange.before(as_utc(as_of).date() - timedelta(table.retention_days))
-        sizes = partition_sizes(table, warehouse.read(table, expired))
-        removed = warehouse.drop_partitions(table, sizes)
-        if sizes and not removed:
-            log.warning("%d expired days of %s were left in place", len(sizes), table.name)
-        entries += [
-            {
-                "table_name": table.name,
-                "expired_day": day,
-                "row_count": rows,
-                "folder": warehouse.path(table, day),
-                "removed": removed,
-            }
-            for day, rows in sizes.items()
-        ]
-    if entries:
-        days = warehouse.spark.createDataFrame(pa.Table.from_pylist(entries))
-        warehouse.upsert(tables.EXPIRED_DAYS, conform_to_schema(days, tables.EXPIRED_DAYS, as_of))
-    return sum(entry["removed"] for entry in entries)
+    today = as_utc(as_of).date()
+    limited = [table for table in expiring if table.retention_days is not None]
+    return sum(_expire(warehouse, table, today - timedelta(table.retention_days), as_of) for table in limited)
+
+
+def _expire(warehouse: Warehouse, table: Table, before: date, as_of: datetime) -> int:
+    days = 0
+    if files := _unlogged_files(warehouse, table, warehouse.expire(table, before)):
+        rows = warehouse.spark.read.schema(table.schema).parquet(*files)
+        entries = rows.groupBy(table.day().alias("expired_day")).agg(
+            F.lit(table.name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            F.lit(max(files.values())).alias("written_until_ms"),
+            F.lit(warehouse.made(table)).alias("removed"),
+        )
+        entries = entries.withColumn("folder", F.concat(F.lit(warehouse.path(table, "")), "expired_day"))
+        days = warehouse.append(tables.EXPIRED_DAYS, conform_to_schema(entries, tables.EXPIRED_DAYS, as_of))
+        log.info("Expired %d days of %s", days, table.name)
+    warehouse.drop_expired(table)
+    return days
+
+
+def _unlogged_files(warehouse: Warehouse, table: Table, days: set[str]) -> dict[str, int]:
+    """The files of expired days that no earlier run has counted, so that none is scanned twice."""
+    if not days:
+        return {}
+    logged = warehouse.read(tables.EXPIRED_DAYS).where(F.col("table_name") == table.name)
+    counted_until = dict(logged.groupBy(F.col("expired_day").cast("string")).max("written_until_ms").collect())
+    return {
+        path: written
+        for day in days
+        for path, written in Folder(warehouse.spark, warehouse.path(table, day)).file_times().items()
+        if written > counted_until.get(day, -1)
+    }

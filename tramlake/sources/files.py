@@ -28,6 +28,11 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._files.listStatus(self._path)]
 
+    def file_times(self) -> dict[str, int]:
+        """The data files directly inside, by full path, with the millisecond in which each was last written."""
+        files = self._files.globStatus(self._path.suffix("/part-*")) or []
+        return {status.getPath().toString(): status.getModificationTime() for status in files}
+
     def create(self) -> None:
         self._files.mkdirs(self._path)
 

@@ -25,10 +25,13 @@ def partition_value(table: Table) -> Column:
     return F.trunc(table.day(), "month") if table.partitioned_by == "month" else table.day()
 
 
+def partition_name(table: Table) -> Column:
+    return F.coalesce(partition_value(table).cast("string"), F.lit(_NO_DAY))
+
+
 def partition_sizes(table: Table, rows: DataFrame) -> dict[str, int]:
     """How many of the rows fall in each partition. There is at most one entry per day."""
-    name = F.coalesce(partition_value(table).cast("string"), F.lit(_NO_DAY))
-    return dict(rows.groupBy(name).count().collect())
+    return dict(rows.groupBy(partition_name(table)).count().collect())
 
 
 def _first_day(table: Table, day: date) -> date:

@@ -2,19 +2,22 @@
 
 import secrets
 from collections.abc import Callable, Collection, Sequence
-from datetime import datetime
+from datetime import date, datetime
+from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tramlake.functions.times import in_date_range, in_hours, in_time_range
+from tramlake.functions.times import HOUR_SECONDS, in_date_range, in_hours, in_time_range, key_hour
 from tramlake.operators import merge
+from tramlake.operators.frames import literal_rows
 from tramlake.periods import ALL_DAYS, DateRange
 from tramlake.session import cached, scratch_folder
 from tramlake.sources.files import Folder
 from tramlake.warehouse.partitions import (
     partition_column,
+    partition_name,
     partition_sizes,
     partition_value,
     partitions_of_days,
@@ -23,9 +26,15 @@ from tramlake.warehouse.partitions import (
 from tramlake.warehouse.table import Table, conform_to_schema
 
 # Spark replaces only the partitions that it writes rows to. A partition that loses all its rows therefore
-# gets one row with this flag, which reads skip.
+# gets one row with this flag, and that new folder is then removed. Reads skip the row if a job died in between.
 _PLACEHOLDER = "_placeholder"
 
+# An empty file with this name and a date, in a table's folder, hides the days before that date.
+_EXPIRY_MARK = "_expired_before_"
+
+# Rows of up to this many partitions are written by the tasks that hold them, without a shuffle.
+_FEW_PARTITIONS = 4
+
 
 def _placed(table: Table, rows: DataFrame) -> DataFrame:
     """The rows in the table's schema, with their partition column."""
@@ -36,6 +45,15 @@ def _within(table: Table, days: DateRange) -> Column:
     return F.lit(True) if days == ALL_DAYS else in_date_range(table.day(), days)
 
 
+def _within_hours(table: Table, hours: Collection[int]) -> Column:
+    if "time_key" in table.columns or not hours:
+        return in_hours(hours)
+    # The bounds reach the Parquet scan, which the computed key would not.
+    start, end = key_hour(F.lit(min(hours)).cast("bigint")), key_hour(F.lit(max(hours) + 1).cast("bigint"))
+    key = f"floor(unix_seconds({table.dated_by}) / {HOUR_SECONDS})"
+    return (table.instant() >= start) & (table.instant() < end) & in_hours(hours, key)
+
+
 class Warehouse:
     """Tables at ``<root>/<layer>/<table>``, partitioned by UTC date. A table that was never written is empty.
 
@@ -64,34 +82,42 @@ class Warehouse:
         return folder if partition is None else f"{folder}/{partition_column(table)}={partition}"
 
     def partitions(self, table: Table) -> set[str]:
-        """The names of the stored partitions; for a dated table these are ISO dates."""
-        prefix = f"{partition_column(table)}="
-        entries = Folder(self.spark, self.path(table)).entries()
-        return {unquote(entry.removeprefix(prefix)) for entry in entries if entry.startswith(prefix)}
+        """The names of the stored partitions that have not expired; for a dated table these are ISO dates."""
+        stored, expired = self._listing(table)
+        return stored - expired
 
     def read(self, table: Table, days: DateRange = ALL_DAYS) -> DataFrame:
         """The table, or some days of it. The files of other partitions are not even listed."""
-        return self._read_around(table, days).where(_within(table, days))
+        return self._read(table, self._partitions_around(table, days)).where(_within(table, days))
 
     def read_hours(self, table: Table, hours: Collection[int]) -> DataFrame:
         """The rows with the given time keys, from the files of their days alone."""
-        return self._read_existing(table, partitions_of_hours(table, hours)).where(in_hours(hours))
+        return self._read_existing(table, partitions_of_hours(table, hours)).where(_within_hours(table, hours))
 
     def scan(self, table: Table, start: datetime, end: datetime) -> DataFrame:
         """The rows from ``start`` up to, but not including, ``end``."""
         return self.read(table, DateRange.covering(start, end)).where(in_time_range(table.instant(), start, end))
 
-    def append(self, table: Table, rows: DataFrame) -> int:
-        """Add the rows, whatever is stored."""
-        return self._write(table, _placed(table, rows), "append")
+    def append(self, table: Table, rows: DataFrame, hours: Collection[int] = ()) -> int:
+        """Add the rows, whatever is stored. Naming their ``hours`` lets a batch of few days skip a shuffle."""
+        return self._write(table, _placed(table, rows), "append", hours)
 
-    def insert_new(self, table: Table, rows: DataFrame) -> int:
-        """Add the rows whose key is not stored yet. They must hold each key once."""
-        if not self.partitions(table):
-            return self.append(table, rows)
+    def insert_new(self, table: Table, rows: DataFrame, hours: Collection[int] = ()) -> int:
+        """Add the rows whose key is not stored yet, on an expired day either. They must hold each key once.
+
+        A caller that knows all the ``hours`` of the rows saves a pass over them, and only those hours are read.
+        """
+        stored, _ = self._listing(table)
+        if hours:
+            stored &= partitions_of_hours(table, hours)
+        if not stored:
+            return self.append(table, rows, hours)
+        if hours:
+            known = self._read(table, stored).where(_within_hours(table, hours))
+            return self.append(table, merge.absent_rows(known, conform_to_schema(rows, table), table.key), hours)
         with cached(conform_to_schema(rows, table)) as incoming:
             touched = partition_sizes(table, incoming)
-            absent = merge.absent_rows(self._read_existing(table, touched), incoming, table.key)
+            absent = merge.absent_rows(self._read(table, stored.intersection(touched)), incoming, table.key)
             return self.append(table, absent) if touched else 0
 
     def upsert(self, table: Table, rows: DataFrame, update_cols: Sequence[str] | None = None) -> int:
@@ -117,13 +143,18 @@ class Warehouse:
             self.append(table, incoming)
             return
 
-        stored = self._read_around(table, days)
-        kept = merge.replace_where(stored, incoming, within if where is None else within & where)
-        partition = partition_column(table)
-        with cached(_placed(table, kept)) as result:
-            before, after = (df.select(partition).distinct() for df in (_placed(table, stored), result))
-            placeholders = before.subtract(after).withColumn(_PLACEHOLDER, F.lit(True))
-            self._write(table, result.unionByName(placeholders, allowMissingColumns=True), "overwrite")
+        partitions = self._partitions_around(table, days)
+        kept = merge.replace_where(self._read(table, partitions), incoming, within if where is None else within & where)
+        self.replace_partitions(table, kept, partitions)
+
+    def replace_partitions(self, table: Table, rows: DataFrame, partitions: Collection[str]) -> None:
+        """Store the rows in place of their own partitions. Of the named ones, those that get no row are emptied."""
+        filled = self._write(table, _placed(table, rows), "overwrite", summary=F.collect_set(partition_name(table)))
+        if emptied := self.partitions(table).intersection(partitions).difference(filled):
+            names = literal_rows(self.spark, [{partition_column(table): name, _PLACEHOLDER: True} for name in emptied])
+            self._write(table, self._read(table, ()).unionByName(names, allowMissingColumns=True), "overwrite")
+            for name in emptied:
+                Folder(self.spark, self.path(table, name)).remove()
 
     def revise_hours(self, table: Table, rows: DataFrame, hours: Collection[int]) -> None:
         """Upsert whole hours, which takes no join: ``rows`` hold every stored key of those hours."""
@@ -131,23 +162,40 @@ class Warehouse:
             stored = self._read_existing(table, partitions_of_hours(table, hours))
             incoming = conform_to_schema(rows, table).where(in_hours(hours))
             revised = merge.replace_where(stored, incoming, in_hours(hours))
-            self._write(table, _placed(table, revised), "overwrite")
+            self._write(table, _placed(table, revised), "overwrite", hours)
+
+    def expire(self, table: Table, before: date) -> set[str]:
+        """Hide the days before a date from every later read, and return those whose folders are still there."""
+        folder = Folder(self.spark, self.path(table))
+        if folder.exists():
+            folder.write_text(f"{_EXPIRY_MARK}{before}", "")
+        return self._listing(table)[1]
+
+    def made(self, table: Table) -> bool:
+        """Whether this very object created the table. Folders that were there before are never removed."""
+        return table in self._created
+
+    def drop_expired(self, table: Table) -> None:
+        """Remove the expired days from storage, provided that this object made the table."""
+        for partition in self._listing(table)[1] if self.made(table) else ():
+            Folder(self.spark, self.path(table, partition)).remove()
 
-    def drop_partitions(self, table: Table, partitions: Collection[str]) -> bool:
-        """Remove partitions from storage, provided that this very object created the table.
+    def _listing(self, table: Table) -> tuple[set[str], set[str]]:
+        """All partitions in storage, and those of them that have expired."""
+        entries = Folder(self.spark, self.path(table)).entries()
 
-        Folders that were there before are never removed; the result tells which case it was.
-        """
-        if table not in self._created:
-            return False
-        for partition in self.partitions(table).intersection(partitions):
-            Folder(self.spark, self.path(table, partition)).remove()
-        return True
+        def after(prefix: str) -> set[str]:
+            return {unquote(entry.removeprefix(prefix)) for entry in entries if entry.startswith(prefix)}
+
+        stored = after(f"{partition_column(table)}=")
+        if marks := after(_EXPIRY_MARK):
+            return stored, partitions_of_days(table, stored, DateRange.before(date.fromisoformat(max(marks))))
+        return stored, set()
 
-    def _read_around(self, table: Table, days: DateRange) -> DataFrame:
+    def _partitions_around(self, table: Table, days: DateRange) -> set[str]:
         """The whole partitions that the days fall in."""
         stored = self.partitions(table)
-        return self._read(table, stored if days == ALL_DAYS else partitions_of_days(table, stored, days))
+        return stored if days == ALL_DAYS else partitions_of_days(table, stored, days)
 
     def _read_existing(self, table: Table, partitions: Collection[str]) -> DataFrame:
         return self._read(table, self.partitions(table).intersection(partitions))
@@ -163,14 +211,18 @@ class Warehouse:
         if not Folder(self.spark, self.path(table)).exists():
             self._created.add(table)
 
-    def _write(self, table: Table, placed: DataFrame, mode: str) -> int:
+    def _write(
+        self, table: Table, placed: DataFrame, mode: str, hours: Collection[int] = (), summary: Column | None = None
+    ) -> Any:
+        """Write the rows and return an aggregate of them, which by default is their number."""
         self._claim_if_new(table)
         partition = partition_column(table)
         written = Observation()
         # Rebalancing gives a small day one file and splits a large day over many tasks.
-        balanced = placed.hint("rebalance", partition) if table.dated_by else placed
+        scattered = not hours or len(partitions_of_hours(table, hours)) > _FEW_PARTITIONS
+        balanced = placed.hint("rebalance", partition) if table.dated_by and scattered else placed
         (
-            balanced.observe(written, F.count("*").alias("rows"))
+            balanced.observe(written, (F.count("*") if summary is None else summary).alias("summary"))
             .sortWithinPartitions(partition, *table.sorted_by)
             .write.mode(mode)
             .option("partitionOverwriteMode", "dynamic")
@@ -179,4 +231,4 @@ class Warehouse:
             .partitionBy(partition)
             .parquet(self.path(table))
         )
-        return written.get["rows"]
+        return written.get["summary"]

@@ -35,25 +35,27 @@ QUARANTINES = {
         dated_by="received_at",
         required=("source_id", "reason"),
     )
-    for feed in ("vehicle", "weather", "gtfs", "position", "observation")
+    for feed in ("vehicle", "weather", "gtfs", "position", "observation", "gated_vehicle", "gated_weather")
 }
 
-# Raw: typed history.
+# Raw: typed history. A backfilled report has a position id, and a polled one its place in a response.
 
 VEHICLE_POSITIONS = Table(
     "raw.vehicle_positions",
-    inputs.VEHICLE_POSITIONS,
-    key=("position_id",),
+    f"{inputs.VEHICLE_POSITIONS}, poll_id string, list_index int, source_system string",
+    key=("position_id", "poll_id", "list_index"),
     dated_by="recorded_at",
+    defaults={"source_system": VEHICLE_SOURCE},
     sorted_by=("recorded_at",),
     retention_days=90,
 )
 TRANSPORT_EVENTS = Table(
     "raw.transport_events",
-    "position_id bigint, event_id string, route_id string, stop_id string, trip_id string, "
-    "vehicle_id string, delay_seconds int, latitude decimal(9,6), longitude decimal(9,6), "
-    "recorded_at timestamp, source_timestamp timestamp, loaded_at timestamp, source_system string",
-    key=("position_id",),
+    "position_id bigint, poll_id string, list_index int, event_id string, route_id string, stop_id string, "
+    "trip_id string, vehicle_id string, delay_seconds int, latitude decimal(9,6), longitude decimal(9,6), "
+    "bearing decimal(5,2), speed_kmh double, recorded_at timestamp, source_timestamp timestamp, "
+    "loaded_at timestamp, source_system string",
+    key=VEHICLE_POSITIONS.key,
     dated_by="recorded_at",
     required=("event_id", "route_id", "stop_id", "recorded_at", "loaded_at", "source_system"),
     defaults={"source_system": VEHICLE_SOURCE},
@@ -145,6 +147,28 @@ ROUTE_DAYS = Table(
     required=("service_date", "route_key"),
     foreign_keys={"route_key": DIM_ROUTE},
 )
+FLEET_UTILIZATION = Table(
+    "warehouse.fact_fleet_utilization",
+    "service_date date, route_id string, vehicles bigint, vehicle_hours double, vehicle_km double, "
+    "peak_vehicles bigint, peak_at timestamp",
+    key=("service_date", "route_id"),
+    dated_by="service_date",
+    partitioned_by="month",
+)
+ROUTE_OUTLOOK = Table(
+    "warehouse.route_outlook",
+    "route_id string, hour_ts timestamp, issued_at timestamp, predicted_trips double, risk_score double",
+    key=("route_id", "hour_ts"),
+    dated_by="hour_ts",
+    required=("route_id", "hour_ts", "issued_at", "predicted_trips", "risk_score"),
+    stamped="issued_at",
+)
+DELAY_RISK = Table(
+    "warehouse.delay_risk_scores",
+    "hour_ts timestamp, route_id string, high_delay boolean, risk_score double",
+    key=("hour_ts", "route_id"),
+    dated_by="hour_ts",
+)
 PREDICTIONS = Table(
     "warehouse.fact_route_predictions",
     inputs.ROUTE_PREDICTIONS,
@@ -179,8 +203,10 @@ CORRELATIONS = Table(
 ACTIVITY_ROLLUPS = Table(
     "warehouse.activity_rollups",
     "rollup_level string, period string, member string, total_trips bigint, unique_vehicles bigint, "
-    "avg_delay_seconds double",
+    "avg_delay_seconds double, service_date date",
     key=("rollup_level", "period", "member"),
+    dated_by="service_date",
+    partitioned_by="month",
     sorted_by=("rollup_level", "period"),
 )
 ROUTE_SKETCHES = Table(
@@ -228,11 +254,10 @@ ROUTE_HOUR_WEATHER = Table(
 )
 VEHICLE_SESSIONS = Table(
     "warehouse.vehicle_sessions",
-    "vehicle_id string, session_start timestamp, session_end timestamp, reports bigint",
-    key=("vehicle_id", "session_start"),
-    dated_by="session_start",
+    "vehicle_id string, session_start timestamp, session_end timestamp, reports bigint, last_batch bigint",
+    key=("vehicle_id", "session_end"),
+    dated_by="session_end",
 )
-OPEN_SESSIONS = Table("warehouse.open_vehicle_sessions", VEHICLE_SESSIONS.schema, key=VEHICLE_SESSIONS.key)
 
 # Metadata.
 
@@ -258,15 +283,58 @@ QUALITY_RESULTS = Table(
 )
 EXPIRED_DAYS = Table(
     "metadata.expired_days",
-    "table_name string, expired_day date, row_count bigint, folder string, removed boolean, run_time timestamp",
-    key=("table_name", "expired_day"),
+    "table_name string, expired_day date, row_count bigint, folder string, removed boolean, run_time timestamp, "
+    "written_until_ms bigint",
+    key=("table_name", "expired_day", "written_until_ms"),
     stamped="run_time",
 )
+# Staging forgets a response after a week. These remember for good that it was loaded.
+LOADED_RESPONSES = {
+    feed: Table(
+        f"metadata.loaded_{feed}", "poll_id string, received_at timestamp", key=("poll_id",), dated_by="received_at"
+    )
+    for feed in ("vehicle_polls", "weather_polls")
+}
+TABLE_SIZES = Table(
+    "metadata.table_sizes",
+    "run_time timestamp, table_name string, rows_expired bigint, rows_readable bigint, oldest_date date",
+    key=("run_time", "table_name"),
+    stamped="run_time",
+)
+# The quality gate's verdict on each record and their counts, both by the hour of the fact that a record competes
+# for; and its log, by the hour of arrival.
+GATE_VERDICTS = {
+    feed: Table(
+        f"metadata.{feed}_verdicts",
+        "time_key bigint, arrival_key bigint, poll_id string, list_index int, broken array<string>",
+        key=("poll_id", "list_index"),
+        dated_by="time_key",
+    )
+    for feed in ("vehicle", "weather")
+}
+_GATE_COUNTS = "feed string, rule_name string, passed_count bigint, failed_count bigint, fact_rows bigint"
+GATE_TALLIES = {
+    feed: Table(
+        f"metadata.{feed}_tallies",
+        f"time_key bigint, arrival_key bigint, {_GATE_COUNTS}",
+        key=("time_key", "arrival_key", "rule_name"),
+        dated_by="time_key",
+        partitioned_by="month",
+    )
+    for feed in GATE_VERDICTS
+}
+GATE_LOG = Table(
+    "metadata.quality_gate_log",
+    f"time_key bigint, {_GATE_COUNTS}",
+    key=("feed", "time_key", "rule_name"),
+    dated_by="time_key",
+    partitioned_by="month",
+)
 MODEL_VERSIONS = Table(
     "metadata.model_versions",
     "model_version string, trained_at timestamp, trained_until date, training_rows bigint, "
-    "compared_with string, compared_rows bigint, challenger_rmse double, champion_rmse double, "
-    "promoted boolean, path string",
+    "max_depth int, max_bins int, compared_with string, compared_rows bigint, challenger_rmse double, "
+    "champion_rmse double, promoted boolean, path string",
     key=("model_version",),
 )
 

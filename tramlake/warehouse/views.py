@@ -1,9 +1,13 @@
 """The facts joined to their dimensions, in the shape that dashboards and models read."""
 
+from dataclasses import dataclass
+from typing import Protocol
+
 from pyspark.sql import DataFrame
 
 from tramlake.operators.frames import labelled
 from tramlake.operators.lookups import look_up
+from tramlake.operators.usage import resolve_route
 from tramlake.periods import ALL_DAYS, DateRange
 from tramlake.warehouse import tables
 from tramlake.warehouse.store import Warehouse
@@ -34,6 +38,35 @@ def route_hours(warehouse: Warehouse, days: DateRange = ALL_DAYS) -> DataFrame:
     return star_view(warehouse, tables.ROUTE_HOURS, days)
 
 
+def reports(warehouse: Warehouse, days: DateRange = ALL_DAYS) -> DataFrame:
+    """Every raw report, backfilled or polled, with the catalogue's route."""
+    return resolve_route(warehouse.read(tables.VEHICLE_POSITIONS, days), warehouse.read(tables.DIM_ROUTE))
+
+
 def quarantined(warehouse: Warehouse) -> DataFrame:
     """Everything that was set aside, with the ``feed`` that it came from."""
     return labelled({feed: warehouse.read(table) for feed, table in tables.QUARANTINES.items()}, "feed")
+
+
+class History(Protocol):
+    """What a forecast is made from: the routes, hourly route performance and hourly weather readings."""
+
+    def routes(self) -> DataFrame: ...
+
+    def performance(self, days: DateRange) -> DataFrame: ...
+
+    def readings(self, days: DateRange) -> DataFrame: ...
+
+
+@dataclass(frozen=True)
+class StoredHistory:
+    warehouse: Warehouse
+
+    def routes(self) -> DataFrame:
+        return self.warehouse.read(tables.DIM_ROUTE)
+
+    def performance(self, days: DateRange) -> DataFrame:
+        return route_hours(self.warehouse, days)
+
+    def readings(self, days: DateRange) -> DataFrame:
+        return readings(self.warehouse, days)

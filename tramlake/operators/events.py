@@ -3,34 +3,36 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tramlake.functions.numbers import convert_speed
 from tramlake.functions.routes import normalize_route_id
 from tramlake.operators.frames import flag_malformed
-from tramlake.operators.nearest import nearest_stop
-from tramlake.operators.usage import filter_located
+from tramlake.operators.nearest import StopIndex
 
 # 9999-12-31 23:59:59 UTC. A larger vehicle clock is not counting seconds.
 _LAST_EPOCH_SECOND = 253_402_300_799
 
 
-def to_transport_events(positions: DataFrame, stops: DataFrame) -> DataFrame:
-    """One flagged event per position; one without a time, place, route or stop gets a ``reason``.
+def to_transport_events(reports: DataFrame, stops: StopIndex) -> DataFrame:
+    """One flagged event per raw report; one without a time, place, route or stop gets a ``reason``.
 
     The reason does not depend on the matched stop, so rejects can be listed without matching any.
     """
     clock = F.col("last_update_time")
-    events = nearest_stop(positions, stops).withColumns(
+    backfilled = F.concat(F.lit("position-"), F.col("position_id").cast("string"))
+    events = stops.match(reports.drop("raw_data")).withColumns(
         {
-            "event_id": F.concat(F.lit("position-"), F.col("position_id").cast("string")),
+            "event_id": F.coalesce(backfilled, F.concat_ws("-", F.lit("poll"), "poll_id", "list_index")),
             "route_id": normalize_route_id(),
+            "speed_kmh": convert_speed("speed", "m/s", "km/h"),
             "source_timestamp": F.timestamp_seconds(F.when(clock.between(1, _LAST_EPOCH_SECOND), clock)),
         }
     )
     return flag_malformed(
-        events.drop("bearing", "speed", "last_update_time", "raw_data", "squared_distance"),
+        events.drop("speed", "last_update_time", "squared_distance"),
         {
             "no_time": F.col("recorded_at").isNull(),
             "no_location": F.col("latitude").isNull() | F.col("longitude").isNull(),
             "no_route": F.coalesce("route_id", F.lit("")) == "",
-            "no_stop": F.lit(filter_located(stops).isEmpty()),
+            "no_stop": F.lit(stops.is_empty),
         },
     )

@@ -6,7 +6,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tramlake.functions.geo import microdegrees, squared_distance
@@ -29,28 +29,44 @@ def with_microdegrees(df: DataFrame) -> DataFrame:
     return df.withColumns({"lat": microdegrees("latitude"), "lon": microdegrees("longitude")})
 
 
-def nearest_stop(points: DataFrame, stops: DataFrame, max_broadcast_sites: int = MAX_BROADCAST_SITES) -> DataFrame:
-    """Add ``stop_id`` and its planar ``squared_distance`` in microdegrees to every point.
+class StopIndex:
+    """A catalogue's stops, prepared once for any number of searches.
 
-    Ties go to the smallest stop id. Both columns are null for a point without coordinates, and when no
-    stop has any. Up to ``max_broadcast_sites`` stop locations are broadcast as a search tree and the
-    points are not shuffled at all. A larger catalogue is searched in bands, with the same result.
+    Up to ``max_broadcast_sites`` stop locations are broadcast as a search tree and the points are not shuffled
+    at all. A larger catalogue is searched in bands, with the same result.
     """
-    sites = with_microdegrees(filter_located(stops)).groupBy("lat", "lon").agg(F.min("stop_id").alias("stop_id"))
-    fetched = sites.limit(max_broadcast_sites + 1).toArrow()
-    if fetched.num_rows == 0:
-        matched = points.withColumn("_match", F.lit(None).cast(f"struct<{_MATCH}>"))
-    elif fetched.num_rows <= max_broadcast_sites:
-        matched = _match_by_tree(with_microdegrees(points), fetched)
-    else:
-        matched = _match_in_bands(with_microdegrees(points), checkpoint(sites), guides=fetched)
-    return matched.select(*points.columns, "_match.stop_id", "_match.squared_distance")
-
-
-def _match_by_tree(points: DataFrame, sites: pa.Table) -> DataFrame:
+
+    def __init__(self, stops: DataFrame, max_broadcast_sites: int = MAX_BROADCAST_SITES):
+        sites = with_microdegrees(filter_located(stops)).groupBy("lat", "lon").agg(F.min("stop_id").alias("stop_id"))
+        self._fetched = sites.limit(max_broadcast_sites + 1).toArrow()
+        self.is_empty = self._fetched.num_rows == 0
+        self._in_tree = F.lit(None).cast(f"struct<{_MATCH}>")
+        if not self.is_empty:
+            self._in_tree = _tree_match(stops.sparkSession, self._fetched)
+        self._all_sites = checkpoint(sites) if self._fetched.num_rows > max_broadcast_sites else None
+
+    def match(self, points: DataFrame) -> DataFrame:
+        """Add ``stop_id`` and its planar ``squared_distance`` in microdegrees to every point.
+
+        Ties go to the smallest stop id. Both columns are null for a point without coordinates, and when no
+        stop has any.
+        """
+        if self._all_sites is None:
+            matched = with_microdegrees(points).withColumn("_match", self._in_tree)
+        else:
+            matched = _match_in_bands(with_microdegrees(points), self._all_sites, self._fetched, self._in_tree)
+        return matched.select(*points.columns, "_match.stop_id", "_match.squared_distance")
+
+
+def nearest_stop(points: DataFrame, stops: DataFrame, max_broadcast_sites: int = MAX_BROADCAST_SITES) -> DataFrame:
+    """A single search; see :class:`StopIndex`."""
+    return StopIndex(stops, max_broadcast_sites).match(points)
+
+
+def _tree_match(spark: SparkSession, sites: pa.Table) -> Column:
     sites = sites.sort_by("stop_id")
     tree = SiteTree.build(sites["lat"].to_numpy(), sites["lon"].to_numpy())
-    index = points.sparkSession.sparkContext.broadcast((vars(tree), sites["stop_id"].combine_chunks()))
+    index = spark.sparkContext.broadcast((vars(tree), sites["stop_id"].combine_chunks()))
 
     @F.arrow_udf(_MATCH)
     def nearest_site(lat: pa.Array, lon: pa.Array) -> pa.Array:
@@ -62,10 +78,10 @@ def _match_by_tree(points: DataFrame, sites: pa.Table) -> DataFrame:
             mask=pc.or_(lat.is_null(), lon.is_null()),
         )
 
-    return points.withColumn("_match", nearest_site("lat", "lon"))
+    return nearest_site("lat", "lon")
 
 
-def _match_in_bands(points: DataFrame, sites: DataFrame, guides: pa.Table) -> DataFrame:
+def _match_in_bands(points: DataFrame, sites: DataFrame, guides: pa.Table, nearest_guide: Column) -> DataFrame:
     """Cut the sites into latitude bands, and search for each distinct spot in the bands that it can reach.
 
     ``guides`` are some of the sites, in effect drawn by hash. They place the cuts, and the nearest one
@@ -74,7 +90,7 @@ def _match_in_bands(points: DataFrame, sites: DataFrame, guides: pa.Table) -> Da
     """
     band_of = _band_function(guides, bands=math.ceil(sites.count() / _SITES_PER_BAND))
     banded = sites.withColumn("band", band_of("lat", "lon"))
-    spots = _match_by_tree(points.select("lat", "lon").dropna().distinct(), guides)
+    spots = points.select("lat", "lon").dropna().distinct().withColumn("_match", nearest_guide)
     searches = checkpoint(_bands_in_reach(spots, banded, band_of))
     nearest = F.min(F.struct("squared_distance", "stop_id")).alias("_match")
     matches = _search_bands(searches, banded).groupBy("lat", "lon").agg(nearest)

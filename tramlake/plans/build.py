@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tramlake.operators.frames import literal_rows
 from tramlake.periods import DateRange, as_utc
 from tramlake.plans import catalogue, hours, kpis, vehicles, weather
+from tramlake.plans.batches import consume_once
 from tramlake.sources.inputs import read_input
 from tramlake.warehouse import tables
 from tramlake.warehouse.store import Warehouse
@@ -25,10 +26,13 @@ Source = Callable[[str], DataFrame]
 def warehouse_jobs(warehouse: Warehouse, source: Source, as_of: datetime) -> dict[str, Job]:
     """The jobs of a build in dependency order."""
 
+    def load_vehicle_facts() -> int:
+        backfill = partial(vehicles.backfill_vehicles, warehouse, source("vehicle_positions"))
+        return consume_once(warehouse, f"vehicle_positions@{as_utc(as_of).isoformat()}", backfill)
+
     def load_weather_facts() -> int:
         polls, history = source("weather_polls"), source("weather_observations")
         weather.load_weather_types(warehouse, source("weather_types"))
-        weather.stage_weather_polls(warehouse, polls)
         return weather.backfill_weather(warehouse, polls, history)
 
     return {
@@ -37,9 +41,7 @@ def warehouse_jobs(warehouse: Warehouse, source: Source, as_of: datetime) -> dic
         "extend_time_dimension": lambda: hours.extend_time_dimension(
             warehouse, source("vehicle_positions"), as_of
         ),
-        "load_vehicle_facts": lambda: vehicles.consume_staged_batch(
-            warehouse, source("vehicle_positions"), f"vehicle_positions@{as_utc(as_of).isoformat()}"
-        ),
+        "load_vehicle_facts": load_vehicle_facts,
         "load_weather_facts": load_weather_facts,
         "refresh_route_kpis": lambda: kpis.catch_up_route_kpis(warehouse, as_of).rows_written,
     }

@@ -1,12 +1,15 @@
 """Loading catalogue deliveries into the route and stop dimensions. Entries are never deleted."""
 
+import threading
 from functools import partial
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tramlake.operators.catalogue import route_dimension, stage_as_json, stop_dimension
 from tramlake.operators.merge import assign_keys
+from tramlake.operators.nearest import StopIndex
 from tramlake.plans.quarantine import quarantine
 from tramlake.session import cached, side_by_side
 from tramlake.sources.gtfs import ROUTES_MEMBER, STOPS_MEMBER
@@ -15,6 +18,9 @@ from tramlake.warehouse.store import Warehouse
 
 STAGING_TABLES = {ROUTES_MEMBER: tables.GTFS_ROUTES, STOPS_MEMBER: tables.GTFS_STOPS}
 
+_INDEXING = threading.Lock()
+_STOP_INDEXES: WeakKeyDictionary[Warehouse, tuple[set[str], StopIndex]] = WeakKeyDictionary()
+
 
 def stage_deliveries(warehouse: Warehouse, records: DataFrame) -> int:
     """Stage each delivered record once, and quarantine the archives that could not be read."""
@@ -56,3 +62,13 @@ def load_gtfs_dimensions(warehouse: Warehouse, records: DataFrame) -> int:
     """
     stage_deliveries(warehouse, records)
     return load_dimensions(warehouse, warehouse.read(tables.GTFS_ROUTES), warehouse.read(tables.GTFS_STOPS))
+
+
+def stop_index(warehouse: Warehouse) -> StopIndex:
+    """The index of the stop dimension. It is built again only when the dimension's files have changed."""
+    stops = warehouse.read(tables.DIM_STOP)
+    version = set(stops.inputFiles())
+    with _INDEXING:
+        if warehouse not in _STOP_INDEXES or _STOP_INDEXES[warehouse][0] != version:
+            _STOP_INDEXES[warehouse] = version, StopIndex(stops)
+        return _STOP_INDEXES[warehouse][1]

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from tramlake.operators import quality
 from tramlake.operators.frames import labelled
 from tramlake.operators.lookups import look_up
+from tramlake.operators.usage import REPORT_ID_COLUMNS
+from tramlake.periods import ALL_DAYS, DateRange
 from tramlake.warehouse import tables
 from tramlake.warehouse.store import Warehouse
 from tramlake.warehouse.table import Table, conform_to_schema
@@ -23,13 +25,20 @@ def report_feed_quality(
     warehouse: Warehouse, positions: DataFrame, observations: DataFrame, as_of: datetime
 ) -> int:
     """Log how positions and weather observations fare under the plausibility rules."""
+    report_id = [name for name in REPORT_ID_COLUMNS if name in positions.columns]
     reports = {
-        "vehicle_positions": quality.quality_report(positions, quality.position_rules(), ["position_id"]),
+        "vehicle_positions": quality.quality_report(positions, quality.position_rules(), report_id),
         "weather_observations": quality.quality_report(observations, quality.weather_rules(), ["observation_id"]),
     }
     return _log_reports(warehouse, reports, as_of)
 
 
+def report_stored_quality(warehouse: Warehouse, as_of: datetime, days: DateRange = ALL_DAYS) -> int:
+    """The same for some days of the raw layer, which holds what was backfilled and what the live jobs took."""
+    raw = (warehouse.read(table, days) for table in (tables.VEHICLE_POSITIONS, tables.WEATHER_OBSERVATIONS))
+    return report_feed_quality(warehouse, *raw, as_of)
+
+
 def audit_tables(warehouse: Warehouse, as_of: datetime, audited: Iterable[Table] = tables.STAR_SCHEMA) -> int:
     """Log how stored tables fare under what they declare: required columns, ranges, keys and foreign keys."""
     return _log_reports(warehouse, {table.name: _audit(warehouse, table) for table in audited}, as_of)

@@ -1,6 +1,7 @@
 """Setting aside what cannot be loaded, so that a bad record never stops a job or vanishes."""
 
 import logging
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,9 @@ from tramlake.warehouse.store import Warehouse
 log = logging.getLogger(__name__)
 
 
-def quarantine(warehouse: Warehouse, feed: str, rejected: DataFrame, id_col: str, time_col: str) -> int:
+def quarantine(
+    warehouse: Warehouse, feed: str, rejected: DataFrame, id_col: str, time_col: str, hours: Collection[int] = ()
+) -> int:
     """Store rejected rows once each, with their ``reason`` and their ``raw_data`` or else their values."""
     values = F.to_json(F.struct(*rejected.drop("reason").columns))
     entries = rejected.select(
@@ -22,6 +25,6 @@ def quarantine(warehouse: Warehouse, feed: str, rejected: DataFrame, id_col: str
         "reason",
         "raw_data" if "raw_data" in rejected.columns else values.alias("raw_data"),
     )
-    if added := warehouse.insert_new(tables.QUARANTINES[feed], entries):
+    if added := warehouse.insert_new(tables.QUARANTINES[feed], entries, hours):
         log.info("Quarantined %d %s records", added, feed)
     return added

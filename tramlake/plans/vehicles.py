@@ -1,7 +1,7 @@
-"""Loading vehicle reports: staging, the event layer, the usage fact and hourly route performance."""
+"""Loading vehicle reports: staging, the raw and event layers, the usage fact and hourly route performance."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import UTC, datetime
 from functools import partial
 
@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tramlake.operators.events import to_transport_events
-from tramlake.operators.frames import literal_rows, split_malformed
+from tramlake.operators.frames import split_malformed
 from tramlake.operators.hours import attach_time_key, checkpoint_with_hours
 from tramlake.operators.kpis import route_hourly_performance
 from tramlake.operators.merge import surrogate_key
-from tramlake.operators.nearest import nearest_stop
+from tramlake.operators.polls import WHOLE_RESPONSE, distinct_polls
 from tramlake.operators.usage import drop_seen_vehicles, first_per_hour, resolve_route
 from tramlake.operators.vehicle_feed import parse_vehicle_polls
+from tramlake.plans.batches import consume_once
+from tramlake.plans.catalogue import stop_index
 from tramlake.plans.hours import Load, register_hours
 from tramlake.plans.quarantine import quarantine
 from tramlake.session import checkpoint, side_by_side
@@ -25,46 +27,59 @@ from tramlake.warehouse.table import conform_to_schema
 
 log = logging.getLogger(__name__)
 
+# Takes the sound reports of some responses and their hours further, and returns how many rows it added.
+ReportLoader = Callable[[Warehouse, DataFrame, set[int]], int]
 
-def quarantine_reports(warehouse: Warehouse, rejected: DataFrame) -> int:
-    return quarantine(warehouse, "vehicle", rejected, "poll_id", "recorded_at")
 
+def quarantine_reports(warehouse: Warehouse, rejected: DataFrame, hours: Collection[int] = ()) -> int:
+    return quarantine(warehouse, "vehicle", rejected, "poll_id", "recorded_at", hours)
 
-def _take_polls(warehouse: Warehouse, polls: DataFrame, store: Callable[[DataFrame], int]) -> int:
-    """Parse responses once, then store the sound reports and quarantine the others."""
+
+def stage_vehicle_polls(warehouse: Warehouse, polls: DataFrame) -> int:
+    """Stage the responses' sound reports, each with its record as JSON. A staged response adds nothing again."""
     reports, rejected = split_malformed(checkpoint(parse_vehicle_polls(polls)))
-    set_aside = partial(quarantine_reports, warehouse, rejected)
-    stored, _ = side_by_side(warehouse.spark, partial(store, reports), set_aside)
-    return stored
+    store = partial(warehouse.insert_new, tables.VEHICLE_REPORTS, reports)
+    return side_by_side(warehouse.spark, store, partial(quarantine_reports, warehouse, rejected))[0]
 
 
-def stage_vehicle_polls(warehouse: Warehouse, polls: DataFrame) -> int:
-    """Stage the responses' sound reports. A response that is staged already adds nothing."""
-    return _take_polls(warehouse, polls, partial(warehouse.insert_new, tables.VEHICLE_REPORTS))
+def store_reports(warehouse: Warehouse, reports: DataFrame, hours: Collection[int] = ()) -> int:
+    """Add the reports that the raw layer lacks, with their coordinates, bearing and speed."""
+    return warehouse.insert_new(tables.VEHICLE_POSITIONS, reports, hours)
 
 
-def load_transport_events(warehouse: Warehouse, positions: DataFrame, stops: DataFrame, as_of: datetime) -> int:
-    """Add positions to the event layer, and quarantine those that lack a required value."""
-    events, incomplete = split_malformed(to_transport_events(positions, stops))
-    quarantine(warehouse, "position", incomplete.drop("stop_id"), "position_id", "recorded_at")
-    conformed = conform_to_schema(events, tables.TRANSPORT_EVENTS, as_of)
-    return warehouse.insert_new(tables.TRANSPORT_EVENTS, conformed)
+def load_transport_events(
+    warehouse: Warehouse, reports: DataFrame, hours: Collection[int] = (), as_of: datetime | None = None
+) -> int:
+    """Add backfilled or polled reports to the event layer, and quarantine those that lack a required value."""
+    raw = conform_to_schema(reports, tables.VEHICLE_POSITIONS)
+    events, incomplete = split_malformed(to_transport_events(raw, stop_index(warehouse)))
+    source = F.coalesce(F.col("position_id").cast("string"), "poll_id")
+    incomplete = incomplete.drop("stop_id").withColumn("source", source).fillna({"list_index": WHOLE_RESPONSE})
+    conformed = conform_to_schema(events, tables.TRANSPORT_EVENTS, as_of or datetime.now(UTC))
+    return side_by_side(
+        warehouse.spark,
+        partial(warehouse.insert_new, tables.TRANSPORT_EVENTS, conformed, hours),
+        partial(quarantine, warehouse, "position", incomplete, "source", "recorded_at", hours),
+    )[0]
 
 
-def append_usage(warehouse: Warehouse, reports: DataFrame, order: Sequence[str] | None = None) -> Load:
-    """Add each vehicle-hour that the fact lacks, with its route and nearest stop. Stored rows win."""
-    slim = reports.drop("bearing", "speed", "last_update_time", "raw_data")
-    batch, hours = checkpoint_with_hours(attach_time_key(first_per_hour(slim, order)))
-    if not hours:
-        return Load(0, hours)
+def _first_reports(reports: DataFrame, order: Sequence[str] | None = None) -> DataFrame:
+    slim = reports.drop("bearing", "speed", "last_update_time", "raw_data", "source_system")
+    return attach_time_key(first_per_hour(slim, order))
+
 
+def _append_unseen(warehouse: Warehouse, batch: DataFrame, hours: set[int]) -> int:
     register_hours(warehouse, hours)
     unseen = drop_seen_vehicles(batch, warehouse.read_hours(tables.FACT_USAGE, hours))
     routed = resolve_route(unseen, warehouse.read(tables.DIM_ROUTE))
-    facts = nearest_stop(routed, warehouse.read(tables.DIM_STOP)).withColumns(
-        {"route_key": surrogate_key("route_id"), "stop_key": surrogate_key("stop_id")}
-    )
-    return Load(warehouse.append(tables.FACT_USAGE, facts), hours)
+    keys = {"route_key": surrogate_key("route_id"), "stop_key": surrogate_key("stop_id")}
+    return warehouse.append(tables.FACT_USAGE, stop_index(warehouse).match(routed).withColumns(keys), hours)
+
+
+def append_usage(warehouse: Warehouse, reports: DataFrame, order: Sequence[str] | None = None) -> Load:
+    """Add each vehicle-hour that the fact lacks, with its route and nearest stop. Stored rows win."""
+    batch, hours = checkpoint_with_hours(_first_reports(reports, order))
+    return Load(_append_unseen(warehouse, batch, hours) if hours else 0, hours)
 
 
 def refresh_route_hours(warehouse: Warehouse, hours: set[int]) -> None:
@@ -85,17 +100,42 @@ def load_vehicle_facts(warehouse: Warehouse, reports: DataFrame, order: Sequence
     return load.rows
 
 
+def backfill_vehicles(warehouse: Warehouse, positions: DataFrame) -> int:
+    """Load typed positions into the raw layer and the facts, and return the usage rows added."""
+    to_facts, to_raw = (partial(load, warehouse, positions) for load in (load_vehicle_facts, store_reports))
+    return side_by_side(warehouse.spark, to_facts, to_raw)[0]
+
+
 def consume_staged_batch(warehouse: Warehouse, reports: DataFrame, batch_id: str) -> int:
-    """Load a named batch unless it was consumed before. It counts as consumed only once it is loaded."""
-    if not warehouse.read(tables.CONSUMED_BATCHES).where(F.col("batch_id") == batch_id).isEmpty():
-        log.info("Batch %s was consumed before", batch_id)
-        return 0
-    added = load_vehicle_facts(warehouse, reports)
-    receipt = {"batch_id": batch_id, "consumed_at": datetime.now(UTC)}
-    warehouse.append(tables.CONSUMED_BATCHES, literal_rows(warehouse.spark, [receipt]))
+    """Load a named batch into the facts unless it was consumed before."""
+    return consume_once(warehouse, batch_id, partial(load_vehicle_facts, warehouse, reports))
+
+
+def load_polled_facts(warehouse: Warehouse, reports: DataFrame, hours: set[int]) -> int:
+    """Like :func:`load_vehicle_facts`, for reports that are computed already and whose hours are known."""
+    added = _append_unseen(warehouse, _first_reports(reports), hours)
+    refresh_route_hours(warehouse, hours)
     return added
 
 
-def load_vehicle_polls(warehouse: Warehouse, polls: DataFrame) -> int:
-    """The ten-minute job: from feed responses to the usage fact and hourly route performance."""
-    return _take_polls(warehouse, polls, partial(load_vehicle_facts, warehouse))
+def load_vehicle_polls(
+    warehouse: Warehouse, polls: DataFrame, loaders: Sequence[ReportLoader] = (load_polled_facts,)
+) -> int:
+    """The ten-minute job: stage the responses, quarantine bad records and keep the others in the raw layer.
+
+    Beside that the ``loaders`` take the reports further, by default to the usage fact and hourly route
+    performance. Returns what the first of them added.
+    """
+    responses, hours = checkpoint_with_hours(attach_time_key(distinct_polls(polls), "received_at"))
+    if not hours:
+        return 0
+    # The staged response holds every record, so only rejected ones need their own text.
+    own_text = F.when(F.col("reason").isNotNull(), F.col("raw_data"))
+    parsed = parse_vehicle_polls(responses, distinct=True).withColumn("raw_data", own_text)
+    reports, rejected = split_malformed(checkpoint(parsed))
+    return side_by_side(
+        warehouse.spark,
+        *[partial(load, warehouse, reports, hours) for load in (*loaders, store_reports)],
+        partial(warehouse.insert_new, tables.VEHICLE_POLLS, responses, hours),
+        partial(quarantine_reports, warehouse, rejected, hours),
+    )[0]

@@ -28,7 +28,7 @@ from tramlake.warehouse.store import Warehouse
 LATE_WEATHER = timedelta(days=2)
 
 # parse_weather, or a partial of it with other options.
-Parser = Callable[[DataFrame], DataFrame]
+Parser = Callable[..., DataFrame]
 
 
 def load_weather_types(warehouse: Warehouse, weather_types: DataFrame) -> int:
@@ -36,9 +36,11 @@ def load_weather_types(warehouse: Warehouse, weather_types: DataFrame) -> int:
     return warehouse.upsert(tables.DIM_WEATHER_TYPE, weather_type_dimension(weather_types))
 
 
-def stage_weather_polls(warehouse: Warehouse, polls: DataFrame) -> int:
-    """Keep each response once, as it came."""
-    return warehouse.insert_new(tables.WEATHER_POLLS, distinct_polls(polls))
+def stage_weather_polls(warehouse: Warehouse, polls: DataFrame) -> DataFrame:
+    """Keep each response once, as it came. Returns the distinct responses, whether they were new or not."""
+    responses, hours = checkpoint_with_hours(attach_time_key(distinct_polls(polls), "received_at"))
+    warehouse.insert_new(tables.WEATHER_POLLS, responses, hours)
+    return responses
 
 
 def quarantine_responses(warehouse: Warehouse, rejected: DataFrame) -> int:
@@ -46,8 +48,8 @@ def quarantine_responses(warehouse: Warehouse, rejected: DataFrame) -> int:
 
 
 def accept_weather_polls(warehouse: Warehouse, polls: DataFrame, parse: Parser = parse_weather) -> DataFrame:
-    """Parse responses once, quarantine the bad ones and return the others as observations."""
-    observations, rejected = split_malformed(checkpoint(parse(polls)))
+    """Stage responses and parse them once, quarantine the bad ones and return the others as observations."""
+    observations, rejected = split_malformed(checkpoint(parse(stage_weather_polls(warehouse, polls), distinct=True)))
     quarantine_responses(warehouse, rejected)
     return observations.withColumnRenamed("poll_id", "observation_id").drop("hourly_index", "raw_data")
 
@@ -70,9 +72,10 @@ def upsert_readings(warehouse: Warehouse, observations: DataFrame) -> Load:
     return Load(warehouse.rewrite(tables.FACT_WEATHER, facts, keep_newest), hours)
 
 
-def _store_and_load(warehouse: Warehouse, observations: DataFrame, admitted: DataFrame) -> int:
+def load_observations(warehouse: Warehouse, observations: DataFrame, admitted: DataFrame | None = None) -> int:
+    """Keep observations in the raw layer, and merge them, or only the ``admitted`` ones, into the fact."""
     to_raw = partial(store_observations, warehouse, observations)
-    to_fact = partial(upsert_readings, warehouse, admitted)
+    to_fact = partial(upsert_readings, warehouse, observations if admitted is None else admitted)
     _, load = side_by_side(warehouse.spark, to_raw, to_fact)
     return load.rows
 
@@ -80,12 +83,11 @@ def _store_and_load(warehouse: Warehouse, observations: DataFrame, admitted: Dat
 def load_weather_polls(
     warehouse: Warehouse, polls: DataFrame, horizon: timedelta = LATE_WEATHER, parse: Parser = parse_weather
 ) -> int:
-    """The hourly job: from responses to the raw layer and, unless they came too late, to the fact."""
+    """The hourly job: from responses to staging, the raw layer and, unless they came too late, to the fact."""
     observations = accept_weather_polls(warehouse, polls, parse)
-    return _store_and_load(warehouse, observations, admitted=drop_late(observations, horizon))
+    return load_observations(warehouse, observations, admitted=drop_late(observations, horizon))
 
 
 def backfill_weather(warehouse: Warehouse, polls: DataFrame, history: DataFrame) -> int:
     """Load responses together with typed observations, whatever their age."""
-    observations = union_all([history, accept_weather_polls(warehouse, polls)])
-    return _store_and_load(warehouse, observations, admitted=observations)
+    return load_observations(warehouse, union_all([history, accept_weather_polls(warehouse, polls)]))

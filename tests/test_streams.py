@@ -5,14 +5,25 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.building import at, observation, observations, poll, polls, position, positions, vehicle_list
+from tests.building import (
+    at,
+    observation,
+    observations,
+    poll,
+    polls,
+    position,
+    positions,
+    staged,
+    staged_row,
+    vehicle_list,
+)
 from tests.comparing import rows, values
 from tests.failing import fail_once
 from tramlake.operators.weather_feed import parse_weather
-from tramlake.sources.landing import read_position_stream
+from tramlake.plans import catalogue
 from tramlake.sources.replay import land
 from tramlake.streaming import feeds, fleet
-from tramlake.streaming.runner import await_stream, start_stream
+from tramlake.streaming.runner import UNTIL_DRAINED, Pace
 from tramlake.warehouse import tables, views
 
 NOON = at("2025-01-14T12:00")
@@ -29,8 +40,8 @@ def deliver(warehouse, folder):
 
     def land_and_drain(stream, batch, file_format="parquet", **options):
         land(batch, folder, file_format)
-        query = stream(warehouse, folder, every=None, **options)
-        await_stream(query)
+        query = stream(warehouse, folder, UNTIL_DRAINED, **options)
+        query.awaitTermination()
         return query
 
     return land_and_drain
@@ -45,7 +56,8 @@ def test_a_batch_that_failed_after_its_writes_is_not_counted_twice(warehouse, de
     deliver(feeds.stream_vehicles, polls(first, second), "json")
 
     assert rows(warehouse.read(tables.ROUTE_HOURS), "total_trips", "unique_vehicles") == [(3, 2)]
-    assert views.quarantined(warehouse).count() == 1
+    assert warehouse.read(tables.QUARANTINES["vehicle"]).count() == 1
+    assert [warehouse.read(table).count() for table in (tables.VEHICLE_POLLS, tables.VEHICLE_POSITIONS)] == [2, 4]
 
 
 def test_a_stream_with_an_interval_keeps_running(warehouse, folder):
@@ -53,7 +65,7 @@ def test_a_stream_with_an_interval_keeps_running(warehouse, folder):
         return polls(poll(poll_id, {"current_weather": {"time": time, "temperature": temperature}}))
 
     land(reading("newer", "2025-01-14T08:15", 2), folder, "json")
-    query = feeds.stream_weather(warehouse, folder, every="1 second")
+    query = feeds.stream_weather(warehouse, folder, Pace("1 second"))
     try:
         query.processAllAvailable()
         land(reading("older", "2025-01-14T08:00", 1).union(reading("stale", "2025-01-12T08:20", 3)), folder, "json")
@@ -75,13 +87,13 @@ def test_the_vehicle_and_weather_streams_can_run_together(warehouse, tmp_path):
     for feed, payload in {"vehicle": vehicle_list({}), "weather": {}}.items():
         land(polls(poll("sound", payload), poll("cut", "{")), str(tmp_path / feed), "json")
     running = [
-        feeds.stream_vehicles(warehouse, str(tmp_path / "vehicle"), every=None),
-        feeds.stream_weather(warehouse, str(tmp_path / "weather"), every=None),
+        feeds.stream_vehicles(warehouse, str(tmp_path / "vehicle"), UNTIL_DRAINED),
+        feeds.stream_weather(warehouse, str(tmp_path / "weather"), UNTIL_DRAINED),
     ]
     for query in running:
-        await_stream(query)
+        query.awaitTermination()
 
-    assert values(views.quarantined(warehouse), "feed") == ["vehicle", "weather"]
+    assert values(views.quarantined(warehouse), "feed") == ["position", "vehicle", "weather"]
     assert values(views.usage(warehouse), "hour_of_day") == values(views.readings(warehouse), "hour_of_day") == [8]
 
 
@@ -115,7 +127,7 @@ def test_weather_reaches_its_route_hours_whether_it_comes_before_or_after(wareho
     for reports, readings in deliveries:
         land(positions(*reports), folders[0], "parquet")
         land(observations(*readings), folders[1], "parquet")
-        await_stream(feeds.stream_usage_with_weather(warehouse, *folders, every=None))
+        feeds.stream_usage_with_weather(warehouse, *folders, UNTIL_DRAINED).awaitTermination()
 
     combined = rows(views.star_view(warehouse, tables.ROUTE_HOUR_WEATHER), "hour_of_day", "temperature_c")
     assert combined == [(8, 2.0), (9, 1.0)]
@@ -130,35 +142,92 @@ def test_a_late_sighting_revises_the_windows_on_both_sides_of_midnight(warehouse
     assert [vehicles for _, vehicles in windows] == [1, 1, 1, 1, 2, 2, 1, 1, 1, 2, 1, 1, 1, 1, 1]
 
 
-def test_a_vehicle_hour_is_emitted_once_and_forgotten_when_it_has_closed(spark, deliver):
-    emitted = []
+def test_a_vehicle_hour_is_emitted_once_however_late_or_early_and_without_state(warehouse, deliver):
+    stream, year_ahead = fleet.stream_first_per_hour, position(9, "V9", "2026-01-14T08:00")
+    fail_once(warehouse, "append", tables.FIRST_REPORTS, after_writing=True)
+    with pytest.raises(StreamingQueryException, match="Outage"):
+        twice = position(1, "V1", "2025-01-14T08:20"), position(2, "V1", "2025-01-14T08:10")
+        deliver(stream, positions(*twice, position(8, None, NOON), year_ahead))
+    deliver(stream, positions(position(3, "V1", "2025-01-14T08:00"), position(4, "V1", NOON)))
+    query = deliver(stream, positions(position(5, "V2", "2024-12-01T08:00"), position(6, None, NOON)))
+    assert values(warehouse.read(tables.FIRST_REPORTS), "position_id") == [2, 4, 5, 6, 8, 9]
+    assert not query.lastProgress.stateOperators
+
+
+def reports(*times):
+    return positions(*[position(0, "V1", time) for time in times])
+
 
-    def stream(warehouse, folder, every):
-        reports = fleet.first_reports(read_position_stream(spark, folder), lateness="1 hour")
-        return start_stream(
-            warehouse, "test", reports, lambda batch: emitted.extend(values(batch, "position_id")), every, "update"
-        )
+def sessions(warehouse):
+    stored = rows(warehouse.read(tables.VEHICLE_SESSIONS), "session_start", "session_end", "reports")
+    return [(f"{start:%y-%m-%d %H:%M}", f"{end:%H:%M}", count) for start, end, count in stored]
 
-    deliver(stream, positions(position(1, "V1", "2025-01-14T08:20"), position(2, "V1", "2025-01-14T08:10")))
-    query = deliver(stream, positions(position(3, "V1", "2025-01-14T08:00"), position(4, "V1", NOON)))
-    assert emitted == [2, 4]
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+
+@pytest.mark.parametrize("after_writing", [False, True])
+def test_a_report_weeks_late_joins_two_stored_sessions_once(warehouse, deliver, after_writing):
+    stream = fleet.stream_vehicle_sessions
+    deliver(stream, reports("2024-12-01T23:45", "2024-12-02T00:45", "2026-01-14T08:00"))
+    deliver(stream, reports("2025-01-14T20:00", "2025-01-14T20:30:01"))
+    fail_once(warehouse, "replace_partitions", tables.VEHICLE_SESSIONS, after_writing)
+    with pytest.raises(StreamingQueryException, match="Outage"):
+        deliver(stream, reports("2024-12-02T00:15", "2024-12-02T00:15"))
+    deliver(stream, reports("2024-12-02T00:20"))
+
+    assert sessions(warehouse) == [
+        ("24-12-01 23:45", "00:45", 5),
+        ("25-01-14 20:00", "20:00", 1),
+        ("25-01-14 20:30", "20:30", 1),
+        ("26-01-14 08:00", "08:00", 1),
+    ]
 
 
-def test_a_late_report_joins_two_open_sessions(warehouse, deliver):
-    def reports(*times):
-        return positions(*[position(0, "V1", f"2025-01-14T{time}") for time in times])
+def load_stop(warehouse, stop_id, latitude):
+    row = staged_row(stop_id, "2025-01-01", stop_id=stop_id, stop_lat=str(latitude), stop_lon="19")
+    catalogue.load_stop_dimension(warehouse, staged(row))
 
-    for batch in (reports("08:00", "09:00"), reports("08:30"), reports("20:00", "20:30:01")):
-        deliver(fleet.stream_vehicle_sessions, batch, lateness="2 hours")
-    fleet.publish_open_sessions(warehouse)
 
-    closed = ("V1", at("2025-01-14T08:00"), at("2025-01-14T09:00"), 3)
-    assert rows(warehouse.read(tables.VEHICLE_SESSIONS)) == [closed]
-    assert values(warehouse.read(tables.OPEN_SESSIONS), "reports") == [1, 1]
+def located(vehicle_id, **others):
+    return {"vehicleId": vehicle_id, "routeId": "BKK_7", "location": {"lat": 47.5, "lon": 19}, **others}
 
 
-def test_rows_behind_the_watermark_do_not_go_unnoticed(deliver):
-    deliver(fleet.stream_first_per_hour, positions(position(1, "V1", NOON)))
-    with pytest.raises(RuntimeError, match="allowed lateness"):
-        deliver(fleet.stream_first_per_hour, positions(position(2, "V2", "2024-12-01T08:00")))
+def test_a_backlog_drains_in_bounded_batches_with_one_stop_index_per_catalogue(warehouse, folder, monkeypatch):
+    built, build = [], catalogue.StopIndex
+    monkeypatch.setattr(catalogue, "StopIndex", lambda stops: built.append(stops) or build(stops))
+    load_stop(warehouse, "far", 47)
+    for minute in range(3):
+        response = poll(f"p{minute}", vehicle_list(located("V"), located(f"V{minute}")), f"2025-01-14T08:0{minute}")
+        land(polls(response).coalesce(1), folder, "json")
+    query = feeds.stream_vehicles(warehouse, folder, Pace(None, batch_bytes=1))
+    query.awaitTermination()
+    assert [progress.numInputRows for progress in query.recentProgress] == [1, 1, 1] and len(built) == 1
+
+    load_stop(warehouse, "near", 47.5)
+    land(polls(poll("p3", vehicle_list(located("V3")), "2025-01-14T08:30")), folder, "json")
+    feeds.stream_vehicles(warehouse, folder, UNTIL_DRAINED).awaitTermination()
+    assert len(built) == 2
+    assert rows(views.usage(warehouse), "vehicle_id", "poll_id", "stop_id") == [
+        ("V", "p0", "far"), ("V0", "p0", "far"), ("V1", "p1", "far"), ("V2", "p2", "far"), ("V3", "p3", "near"),
+    ]
+    assert warehouse.read(tables.TRANSPORT_EVENTS).count() == 7
+
+
+def test_the_gate_keeps_failing_records_out_and_counts_a_repeated_batch_once(warehouse, tmp_path):
+    def deliver(name, arrival, reports, temperatures):
+        readings = [{"current_weather": {"time": "2025-01-14T08:00", "temperature": value}} for value in temperatures]
+        land(polls(poll(name, vehicle_list(*reports), arrival)), str(tmp_path / "vehicles"), "json")
+        land(polls(*[poll(f"{name}{n}", r, arrival) for n, r in enumerate(readings)]), str(tmp_path / "weather"), "json")
+        folders = str(tmp_path / "vehicles"), str(tmp_path / "weather")
+        feeds.stream_quality_gate(warehouse, *folders, UNTIL_DRAINED).awaitTermination()
+
+    deliver("a", "2025-01-14T08:10", [{"vehicleId": "V1", "bearing": 400}, located("V1")], [5])
+    fail_once(warehouse, "revise_hours", tables.GATE_LOG)
+    with pytest.raises(StreamingQueryException, match="Outage"):
+        deliver("b", "2025-01-14T09:10", [located("V1")], [6, 99])
+    deliver("b", "2025-01-14T09:10", [located("V1")], [])
+
+    admitted = warehouse.read(tables.GATE_LOG).where("rule_name = 'admitted'")
+    counts = [row[2:] for row in rows(admitted, "feed", "time_key", "passed_count", "failed_count", "fact_rows")]
+    assert counts == [(1, 1, 1), (1, 0, 1), (1, 0, 0), (1, 1, 1)]
+    assert values(warehouse.read(tables.FACT_WEATHER), "temperature_c") == [6]
+    assert rows(warehouse.read(tables.FACT_USAGE), "poll_id", "list_index") == [("a", 1), ("b", 0)]
+    assert values(views.quarantined(warehouse), "reason") == ["bounding_box,bearing", "temperature"]

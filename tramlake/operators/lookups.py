@@ -13,10 +13,14 @@ def salt(*columns: str) -> Column:
     return F.pmod(F.xxhash64(*columns), SALTS).cast("int")
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's estimate of a frame's size. This reads no rows."""
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def fits_broadcast(df: DataFrame) -> bool:
-    """Whether Spark's size estimate is within the session's broadcast threshold. This reads no rows."""
-    threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    """Whether that estimate is within the session's broadcast threshold."""
+    return estimated_bytes(df) <= df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def look_up(rows: DataFrame, dimension: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:

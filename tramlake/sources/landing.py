@@ -16,15 +16,19 @@ WEATHER_SOURCE = "WEATHER_FEED"
 # The JSON parser's default would turn away a payload of over 20 MB.
 _LONGEST_PAYLOAD = 2**31 - 1
 
+# How much of a backlog one batch of a stream takes. The rest waits for the next, oldest file first.
+BATCH_BYTES = 4 << 30
 
-def _reader(spark: SparkSession, schema: str, stream: bool) -> DataFrameReader | DataStreamReader:
-    return (spark.readStream if stream else spark.read).schema(schema).option("recursiveFileLookup", True)
 
+def _reader(spark: SparkSession, stream: bool, batch_bytes: int | None) -> DataFrameReader | DataStreamReader:
+    bound = {"maxBytesPerTrigger": batch_bytes} if stream and batch_bytes else {}
+    return (spark.readStream if stream else spark.read).options(recursiveFileLookup=True, **bound)
 
-def _read_responses(spark: SparkSession, folder: str, schema: str, stream: bool) -> DataFrame:
+
+def _read_responses(reader: DataFrameReader | DataStreamReader, folder: str, schema: str) -> DataFrame:
     """Read envelopes and fill their gaps. A damaged line becomes a response of its own, to be quarantined."""
     lines = (
-        _reader(spark, f"{schema}, damaged_line string", stream)
+        reader.schema(f"{schema}, damaged_line string")
         .options(columnNameOfCorruptRecord="damaged_line", timeZone="UTC", maxStringLen=_LONGEST_PAYLOAD)
         .json(folder)
     )
@@ -38,25 +42,31 @@ def _read_responses(spark: SparkSession, folder: str, schema: str, stream: bool)
     ).drop("damaged_line")
 
 
-def read_vehicle_feed(spark: SparkSession, folder: str, stream: bool = False) -> DataFrame:
+def read_vehicle_feed(
+    spark: SparkSession, folder: str, stream: bool = False, batch_bytes: int | None = BATCH_BYTES
+) -> DataFrame:
     """One row per landed vehicle feed response."""
-    responses = _read_responses(spark, folder, inputs.VEHICLE_POLLS, stream)
+    responses = _read_responses(_reader(spark, stream, batch_bytes), folder, inputs.VEHICLE_POLLS)
     return responses.fillna({"source_system": VEHICLE_SOURCE})
 
 
 def read_weather_feed(
-    spark: SparkSession, folder: str, stream: bool = False, default_location: str = "DEFAULT"
+    spark: SparkSession,
+    folder: str,
+    stream: bool = False,
+    batch_bytes: int | None = BATCH_BYTES,
+    default_location: str = "DEFAULT",
 ) -> DataFrame:
     """One row per landed weather response."""
-    responses = _read_responses(spark, folder, inputs.WEATHER_POLLS, stream)
+    responses = _read_responses(_reader(spark, stream, batch_bytes), folder, inputs.WEATHER_POLLS)
     return responses.fillna({"source_system": WEATHER_SOURCE, "location_code": default_location})
 
 
-def read_position_stream(spark: SparkSession, folder: str) -> DataFrame:
+def read_position_stream(spark: SparkSession, folder: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
     """A stream of typed positions that land as Parquet files."""
-    return _reader(spark, inputs.VEHICLE_POSITIONS, stream=True).parquet(folder)
+    return _reader(spark, True, batch_bytes).schema(inputs.VEHICLE_POSITIONS).parquet(folder)
 
 
-def read_observation_stream(spark: SparkSession, folder: str) -> DataFrame:
+def read_observation_stream(spark: SparkSession, folder: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
     """A stream of typed weather observations that land as Parquet files."""
-    return _reader(spark, inputs.WEATHER_OBSERVATIONS, stream=True).parquet(folder)
+    return _reader(spark, True, batch_bytes).schema(inputs.WEATHER_OBSERVATIONS).parquet(folder)

@@ -38,8 +38,8 @@ def land_in_deliveries(
     """
     spark, order = rows.sparkSession, F.col(arrival).cast("double")
     shares = [step / count for step in range(1, count)]
-    cuts = rows.agg(F.percentile_approx(order, shares, 100)).first()[0] or []
-    delivery = sum((F.when(order > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
+    cuts = rows.agg(F.percentile_approx(order, shares, 30 * count)).first()[0] or []
+    delivery = F.size(F.filter(F.lit(cuts).cast("array<double>"), lambda cut: order > cut))
     prepared = scratch_folder(spark, "deliveries")
     _writer(rows.withColumn("delivery", delivery), file_format).partitionBy("delivery").save(prepared)
 

@@ -1,9 +1,9 @@
-"""Streams that load the facts.
+"""Streams that load the feeds into the warehouse's layers.
 
-What they have seen is in the stored tables, of which each batch reads only its own days. They need no
-watermark, so a row is taken however late it is.
+Those that read the same feed write the same tables, so a warehouse runs only one of them at a time.
 """
 
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 from functools import partial
 
@@ -17,46 +17,75 @@ from tramlake.operators.quality import MAX_READING_AGE
 from tramlake.operators.ranking import first_per_key
 from tramlake.operators.weather import flag_untimely
 from tramlake.operators.weather_feed import parse_weather
-from tramlake.plans import vehicles, weather
+from tramlake.plans import gate, vehicles, weather
 from tramlake.plans.quarantine import quarantine
 from tramlake.session import side_by_side
 from tramlake.sources import landing
-from tramlake.streaming.runner import start_stream
+from tramlake.streaming.runner import HOURLY, TEN_MINUTES, Pace, start_stream
 from tramlake.warehouse import tables
 from tramlake.warehouse.store import Warehouse
 
 
-def stream_vehicles(warehouse: Warehouse, folder: str, every: str | None = "10 minutes") -> StreamingQuery:
-    """From landed vehicle responses to the usage fact and hourly route performance."""
-    polls = landing.read_vehicle_feed(warehouse.spark, folder, stream=True)
-    return start_stream(warehouse, "vehicle_polls", polls, partial(vehicles.load_vehicle_polls, warehouse), every)
+def stream_vehicles(
+    warehouse: Warehouse,
+    folder: str,
+    pace: Pace = TEN_MINUTES,
+    loaders: Sequence[vehicles.ReportLoader] = (vehicles.load_polled_facts, vehicles.load_transport_events),
+) -> StreamingQuery:
+    """From landed vehicle responses through staging and the raw layer to the facts and the event layer."""
+    polls = landing.read_vehicle_feed(warehouse.spark, folder, True, pace.batch_bytes)
+    return start_stream(
+        warehouse, "vehicle_polls", polls, lambda batch, _: vehicles.load_vehicle_polls(warehouse, batch, loaders), pace
+    )
 
 
 def stream_weather(
-    warehouse: Warehouse, folder: str, every: str | None = "1 hour", parse: weather.Parser = parse_weather
+    warehouse: Warehouse, folder: str, pace: Pace = HOURLY, parse: weather.Parser = parse_weather
 ) -> StreamingQuery:
-    """From landed weather responses to the raw observations and the weather fact."""
-    polls = landing.read_weather_feed(warehouse.spark, folder, stream=True)
+    """From landed weather responses through staging and the raw observations to the weather fact."""
+    polls = landing.read_weather_feed(warehouse.spark, folder, True, pace.batch_bytes)
     load = partial(weather.load_weather_polls, warehouse, parse=parse)
-    return start_stream(warehouse, "weather_polls", polls, load, every)
+    return start_stream(warehouse, "weather_polls", polls, lambda batch, _: load(batch), pace)
+
+
+def _start_combined(
+    warehouse: Warehouse, name: str, store: Callable[..., object], pace: Pace, **sources: DataFrame
+) -> StreamingQuery:
+    """Feed several sources to one query, so that what it stores has a single writer."""
+
+    def split(batch: DataFrame, _number: int) -> None:
+        store(**{key: batch.where(F.col("source") == key).select(*rows.columns) for key, rows in sources.items()})
+
+    return start_stream(warehouse, name, labelled(sources, "source"), split, pace)
+
+
+def stream_quality_gate(
+    warehouse: Warehouse, vehicle_folder: str, weather_folder: str, pace: Pace = TEN_MINUTES
+) -> StreamingQuery:
+    """Load both feeds, keep implausible records out of the facts, and log the outcome hour by hour."""
+    sources = {
+        "vehicle_polls": landing.read_vehicle_feed(warehouse.spark, vehicle_folder, True, pace.batch_bytes),
+        "weather_polls": landing.read_weather_feed(warehouse.spark, weather_folder, True, pace.batch_bytes),
+    }
+    return _start_combined(warehouse, "quality_gate", partial(gate.load_through_gate, warehouse), pace, **sources)
 
 
-def stream_route_hourly(warehouse: Warehouse, folder: str, every: str | None = "10 minutes") -> StreamingQuery:
+def stream_route_hourly(warehouse: Warehouse, folder: str, pace: Pace = TEN_MINUTES) -> StreamingQuery:
     """From landed positions to hourly route performance, revising past hours when polls come late.
 
     A vehicle's hour goes to the report that arrives first, so a stored row never has to be taken back.
     """
-    positions = landing.read_position_stream(warehouse.spark, folder)
+    positions = landing.read_position_stream(warehouse.spark, folder, pace.batch_bytes)
     load = partial(vehicles.load_vehicle_facts, warehouse, order=["position_id"])
-    return start_stream(warehouse, "route_hourly", positions, load, every)
+    return start_stream(warehouse, "route_hourly", positions, lambda batch, _: load(batch), pace)
 
 
 def stream_timely_readings(
-    warehouse: Warehouse, folder: str, every: str | None = "1 hour", max_age: timedelta = MAX_READING_AGE
+    warehouse: Warehouse, folder: str, pace: Pace = HOURLY, max_age: timedelta = MAX_READING_AGE
 ) -> StreamingQuery:
     """Admit the first timely arrival of each reading, and quarantine late and future-dated observations."""
 
-    def admit(observations: DataFrame) -> None:
+    def admit(observations: DataFrame, _number: int) -> None:
         timely, untimely = split_malformed(flag_untimely(observations, max_age))
         first_arrivals = first_per_key(timely, tables.TIMELY_READINGS.key, ["loaded_at", "observation_id"])
         side_by_side(
@@ -65,26 +94,20 @@ def stream_timely_readings(
             partial(quarantine, warehouse, "observation", untimely.distinct(), "observation_id", "loaded_at"),
         )
 
-    observations = landing.read_observation_stream(warehouse.spark, folder)
-    return start_stream(warehouse, "timely_readings", observations, admit, every)
+    observations = landing.read_observation_stream(warehouse.spark, folder, pace.batch_bytes)
+    return start_stream(warehouse, "timely_readings", observations, admit, pace)
 
 
 def stream_usage_with_weather(
-    warehouse: Warehouse, position_folder: str, observation_folder: str, every: str | None = "10 minutes"
+    warehouse: Warehouse, position_folder: str, observation_folder: str, pace: Pace = TEN_MINUTES
 ) -> StreamingQuery:
-    """Load both facts, and keep each route-hour's trips beside its weather, whichever arrives first.
-
-    Both sources feed one query, so the combined table has a single writer.
-    """
+    """Load both facts, and keep each route-hour's trips beside its weather, whichever arrives first."""
     sources = {
-        "positions": landing.read_position_stream(warehouse.spark, position_folder),
-        "observations": landing.read_observation_stream(warehouse.spark, observation_folder),
+        "positions": landing.read_position_stream(warehouse.spark, position_folder, pace.batch_bytes),
+        "observations": landing.read_observation_stream(warehouse.spark, observation_folder, pace.batch_bytes),
     }
 
-    def combine(batch: DataFrame) -> None:
-        positions, observations = (
-            batch.where(F.col("source") == name).select(*source.columns) for name, source in sources.items()
-        )
+    def combine(positions: DataFrame, observations: DataFrame) -> None:
         usage_load, weather_load = side_by_side(
             warehouse.spark,
             partial(vehicles.append_usage, warehouse, positions),
@@ -92,7 +115,7 @@ def stream_usage_with_weather(
         )
         _refresh_route_hour_weather(warehouse, usage_load.hours | weather_load.hours)
 
-    return start_stream(warehouse, "usage_with_weather", labelled(sources, "source"), combine, every)
+    return _start_combined(warehouse, "usage_with_weather", combine, pace, **sources)
 
 
 def _refresh_route_hour_weather(warehouse: Warehouse, hours: set[int]) -> None:

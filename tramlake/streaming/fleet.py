@@ -1,123 +1,77 @@
 """Streams that follow the fleet through a folder of landed positions."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tramlake.operators.hours import checkpoint_with_hours
+from tramlake.operators.hours import attach_time_key, checkpoint_with_hours
+from tramlake.operators.sessions import merge_sessions, session_pieces
 from tramlake.operators.sightings import active_fleet, hourly_sightings
-from tramlake.operators.usage import anonymous_report, resolve_route, usable_reports
-from tramlake.session import with_settings
-from tramlake.sources.files import Folder
+from tramlake.operators.usage import drop_seen_vehicles, first_per_hour, resolve_route
+from tramlake.periods import DateRange, date_of_hour
+from tramlake.session import checkpoint
 from tramlake.sources.landing import read_position_stream
-from tramlake.streaming.runner import start_stream, stream_checkpoint
+from tramlake.streaming.runner import TEN_MINUTES, Pace, start_stream
 from tramlake.warehouse import tables
+from tramlake.warehouse.partitions import partition_name
 from tramlake.warehouse.store import Warehouse
 
-# How long state is kept for polls that are still on their way. The feed's come hours late at worst.
-LATENESS = "2 days"
 
-_STATE_SETTINGS = {
-    # A batch that catches up on a long backlog holds more state than the default store's heap could.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    # Without this, all reports of a very chatty vehicle would be shuffled to one task.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-}
+def stream_first_per_hour(warehouse: Warehouse, folder: str, pace: Pace = TEN_MINUTES) -> StreamingQuery:
+    """Append each vehicle once per clock hour: its earliest report of the first batch that has any.
 
+    Nothing is remembered between batches. A past hour is looked up in the table only if a report comes for it.
+    """
+    table = tables.FIRST_REPORTS
 
-def first_reports(positions: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """In update mode, emit each vehicle once per clock hour: its earliest report of the first batch with any.
+    def emit(positions: DataFrame, _number: int) -> None:
+        firsts, hours = checkpoint_with_hours(attach_time_key(first_per_hour(positions).select(*table.columns)))
+        emitted = attach_time_key(warehouse.read_hours(table, hours))
+        warehouse.append(table, drop_seen_vehicles(firsts, emitted), hours)
 
-    ``dropDuplicates`` would keep an arbitrary report of a batch, and shuffle all of them. An hour's state
-    is dropped once the hour has been closed for ``lateness``.
-    """
-    keys = (F.window("recorded_at", "1 hour"), "vehicle_id", anonymous_report(positions))
-    report = F.struct("batch_time", F.unix_micros("recorded_at").alias("micros"), "position_id", "route_id")
-    return (
-        usable_reports(positions)
-        .withColumn("batch_time", F.current_timestamp())
-        .withWatermark("recorded_at", lateness)
-        .groupBy(*keys)
-        .agg(F.min(report).alias("first"), F.max("batch_time").alias("last_batch_time"))
-        .where(F.col("first.batch_time") == F.col("last_batch_time"))
-        .select(
-            "first.position_id",
-            "vehicle_id",
-            F.col("window.start").alias("hour_ts"),
-            F.timestamp_micros("first.micros").alias("recorded_at"),
-            "first.route_id",
-        )
-    )
-
-
-def stream_first_per_hour(
-    warehouse: Warehouse, folder: str, every: str | None = "10 minutes", lateness: str = LATENESS
-) -> StreamingQuery:
-    """Append each vehicle's first report of every hour to a stored table."""
-    emitted = first_reports(read_position_stream(warehouse.spark, folder), lateness)
-    store = partial(warehouse.insert_new, tables.FIRST_REPORTS)
-    with with_settings(warehouse.spark, _STATE_SETTINGS):
-        return start_stream(warehouse, "first_per_hour", emitted, store, every, output_mode="update")
-
-
-def stream_active_fleet(
-    warehouse: Warehouse, folder: str, every: str | None = "10 minutes"
-) -> StreamingQuery:
+    positions = read_position_stream(warehouse.spark, folder, pace.batch_bytes)
+    return start_stream(warehouse, "first_reports", positions, emit, pace)
+
+
+def stream_active_fleet(warehouse: Warehouse, folder: str, pace: Pace = TEN_MINUTES) -> StreamingQuery:
     """Keep the sliding counts of active vehicles and routes current, however late a poll is.
 
     An exact distinct count in stream state would hold a window's whole fleet in one row. Instead each
     batch stores who was seen when, and recounts the windows that overlap its hours.
     """
 
-    def refresh(positions: DataFrame) -> None:
+    def refresh(positions: DataFrame, _number: int) -> None:
         routes = warehouse.read(tables.DIM_ROUTE)
         sightings, hours = checkpoint_with_hours(resolve_route(hourly_sightings(positions), routes))
         # A repeated batch appends its sightings again, which no distinct count can notice.
-        warehouse.append(tables.SIGHTINGS, sightings)
+        warehouse.append(tables.SIGHTINGS, sightings, hours)
 
         starts = hours | {hour - 1 for hour in hours}
         nearby = warehouse.read_hours(tables.SIGHTINGS, starts | {hour + 1 for hour in hours})
         warehouse.revise_hours(tables.ACTIVE_FLEET, active_fleet(nearby), starts)
 
-    positions = read_position_stream(warehouse.spark, folder)
-    return start_stream(warehouse, "active_fleet", positions, refresh, every)
-
-
-def vehicle_sessions(positions: DataFrame, gap: str = "30 minutes", lateness: str = LATENESS) -> DataFrame:
-    """Each vehicle's stretches of service without a silence longer than ``gap``, from a batch or a stream."""
-    return (
-        positions.where((F.col("vehicle_id") != "") & F.col("recorded_at").isNotNull())
-        .withWatermark("recorded_at", lateness)
-        .groupBy("vehicle_id", F.session_window("recorded_at", gap))
-        .agg(F.max("recorded_at").alias("session_end"), F.count("*").alias("reports"))
-        .select("vehicle_id", F.col("session_window.start").alias("session_start"), "session_end", "reports")
-    )
-
-
-def stream_vehicle_sessions(
-    warehouse: Warehouse, folder: str, every: str | None = "10 minutes", lateness: str = LATENESS
-) -> StreamingQuery:
-    """Store each session once, when no report can extend it any more."""
-    sessions = vehicle_sessions(read_position_stream(warehouse.spark, folder), lateness=lateness)
-    store = partial(warehouse.insert_new, tables.VEHICLE_SESSIONS)
-    with with_settings(warehouse.spark, _STATE_SETTINGS):
-        return start_stream(warehouse, "vehicle_sessions", sessions, store, every)
-
-
-def publish_open_sessions(warehouse: Warehouse) -> None:
-    """Replace the table of open sessions by those in the stream's state after its last batch."""
-    progress = stream_checkpoint(warehouse, "vehicle_sessions")
-    if not Folder(warehouse.spark, f"{progress}/commits").entries():
-        return
-    state = warehouse.spark.read.format("statestore").load(progress)
-    still_open = state.select(
-        "value.vehicle_id",
-        F.col("value.session_window.start").alias("session_start"),
-        F.col("value.max").alias("session_end"),
-        F.col("value.count").alias("reports"),
-    )
-    warehouse.replace(tables.OPEN_SESSIONS, still_open)
+    positions = read_position_stream(warehouse.spark, folder, pace.batch_bytes)
+    return start_stream(warehouse, "active_fleet", positions, refresh, pace)
+
+
+def stream_vehicle_sessions(warehouse: Warehouse, folder: str, pace: Pace = TEN_MINUTES) -> StreamingQuery:
+    """Keep one row per session, open ones included. A late report extends or joins the stored sessions.
+
+    The table is partitioned by a session's end, so a punctual batch reads only the last day or two however long
+    sessions last. Only the days that gain or lose a session are rewritten.
+    """
+    table = tables.VEHICLE_SESSIONS
+
+    def merge(positions: DataFrame, number: int) -> None:
+        pieces, hours = checkpoint_with_hours(attach_time_key(session_pieces(positions), "session_start"))
+        if not hours:
+            return
+        in_reach = warehouse.read(table, DateRange(first=date_of_hour(min(hours) - 1)))
+        sessions = checkpoint(merge_sessions(in_reach, pieces, number))
+        ends = F.array_append(F.col("former_ends").cast("array<string>"), partition_name(table))
+        changed = sessions.where(F.col("last_batch") == number).select(F.explode(ends)).distinct()
+        days = [day for (day,) in changed.collect()]
+        warehouse.replace_partitions(table, sessions.where(partition_name(table).isin(days)), days)
+
+    positions = read_position_stream(warehouse.spark, folder, pace.batch_bytes)
+    return start_stream(warehouse, "sessions", positions, merge, pace)

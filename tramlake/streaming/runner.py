@@ -1,54 +1,43 @@
-"""Starting streams and waiting for them."""
+"""Starting streams.
+
+None of them keeps state in Spark or has a watermark. What they have seen is in the stored tables, of which each
+batch reads only its own days, so a row is taken however late or early it is.
+"""
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tramlake.session import with_settings
+from tramlake.sources.landing import BATCH_BYTES
 from tramlake.warehouse.store import Warehouse
 
 
-def stream_checkpoint(warehouse: Warehouse, name: str) -> str:
-    """A stream's progress is kept with the tables that it describes."""
-    return f"{warehouse.root}/checkpoints/{name}"
+class Pace(NamedTuple):
+    """A stream runs ``every`` interval, or else until drained, and a batch takes about ``batch_bytes`` at most."""
+
+    every: str | None
+    batch_bytes: int | None = BATCH_BYTES
+
+
+TEN_MINUTES = Pace("10 minutes")
+HOURLY = Pace("1 hour")
+UNTIL_DRAINED = Pace(None)
 
 
 def start_stream(
-    warehouse: Warehouse,
-    name: str,
-    rows: DataFrame,
-    store_batch: Callable[[DataFrame], object],
-    every: str | None,
-    output_mode: str = "append",
+    warehouse: Warehouse, name: str, rows: DataFrame, store_batch: Callable[[DataFrame, int], object], pace: Pace
 ) -> StreamingQuery:
-    """Start or resume a stream that runs at an interval such as '10 minutes', or else until drained.
+    """Start or resume a stream, whose progress is kept with the tables that it describes.
 
-    After a stop Spark hands over the unfinished batch again, so ``store_batch`` must be safe to repeat.
+    After a stop Spark hands over the unfinished batch again, under the same number, so ``store_batch`` must be
+    safe to repeat.
     """
-
-    def store(batch: DataFrame, _batch_id: int) -> None:
-        # Spark turns adaptive execution off for a stream with state. By now the batch is planned, and the
-        # writes need it back to size their files.
-        with with_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-            store_batch(batch)
-
-    trigger = {"processingTime": every} if every else {"availableNow": True}
+    trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     return (
-        rows.writeStream.foreachBatch(store)
-        .outputMode(output_mode)
-        .option("checkpointLocation", stream_checkpoint(warehouse, name))
+        rows.writeStream.foreachBatch(store_batch)
+        .option("checkpointLocation", f"{warehouse.root}/checkpoints/{name}")
         .trigger(**trigger)
         .start()
     )
-
-
-def await_stream(query: StreamingQuery, check_seconds: int = 60) -> None:
-    """Wait until a stream ends. Rows behind its watermark stop it with an error instead of going unnoticed."""
-    ended = False
-    while not ended:
-        ended = query.awaitTermination(check_seconds)
-        operators = (state for progress in query.recentProgress for state in progress.stateOperators)
-        if any(state.numRowsDroppedByWatermark for state in operators):
-            query.stop()
-            raise RuntimeError("Rows arrived after the allowed lateness; replay the landed files with a longer one")

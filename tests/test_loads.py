@@ -4,10 +4,22 @@ from datetime import date
 
 import pytest
 
-from tests.building import at, frame, observation, observations, poll, polls, position, positions, vehicle_list
+from tests.building import (
+    at,
+    frame,
+    observation,
+    observations,
+    poll,
+    polls,
+    position,
+    positions,
+    vehicle_list,
+    write_inputs,
+)
 from tests.comparing import assert_same_table, rows, run_sql, values
 from tests.failing import Outage, fail_once
-from tramlake.plans import build, catalogue, hours, kpis, quality, summaries, vehicles, weather
+from tramlake.periods import DateRange
+from tramlake.plans import build, catalogue, hours, kpis, operate, quality, summaries, vehicles, weather
 from tramlake.queries import vehicles_sql, weather_sql
 from tramlake.queries.snapshot import Snapshot
 from tramlake.warehouse import tables, views
@@ -55,7 +67,7 @@ def test_the_same_poll_is_staged_loaded_and_quarantined_only_once(warehouse):
 
 def test_events_that_lack_a_required_value_are_set_aside(warehouse):
     batch = positions(position(1, "V", None), position(2, "V", NOW, route_id="BKK_"), position(3, "V", NOW))
-    assert vehicles.load_transport_events(warehouse, batch, warehouse.read(tables.DIM_STOP), NOW) == 0
+    assert vehicles.load_transport_events(warehouse, batch, as_of=NOW) == 0
     reasons = rows(views.quarantined(warehouse), "source_id", "reason")
     assert reasons == [("1", "no_time"), ("2", "no_route"), ("3", "no_stop")]
 
@@ -136,5 +148,40 @@ def test_a_resumed_build_equals_an_undisturbed_one(spark, warehouse, awkward_dir
 
     attempts = rows(warehouse.read(tables.JOB_LOG), "step_no", "attempt", "status")
     assert attempts[3:] == [(4, 1, "success"), (5, 1, "failed"), (5, 2, "success"), (6, 1, "success")]
-    for table in (*tables.STAR_SCHEMA, tables.WEATHER_OBSERVATIONS, tables.QUARANTINES["weather"]):
+    for table in (*tables.STAR_SCHEMA, *tables.RAW, tables.QUARANTINES["weather"]):
         assert_same_table(warehouse.read(table), undisturbed.read(table))
+
+
+def test_flagging_holidays_changes_nothing_else_and_is_repeatable(warehouse):
+    hours.extend_time_dimension(warehouse, positions(), NOW, holidays=[date(2025, 1, 9)])
+    before = rows(warehouse.read(tables.DIM_TIME).drop("is_holiday"))
+    for _ in range(2):
+        hours.flag_holidays(warehouse, [date(2025, 1, 10)])
+        assert rows(warehouse.read(tables.DIM_TIME).drop("is_holiday")) == before
+        flagged = values(warehouse.read(tables.DIM_TIME).where("is_holiday"), "calendar_date")
+        assert flagged == [date(2025, 1, 9)] * 24 + [date(2025, 1, 10)] * 24
+
+
+def test_one_day_of_utilization_includes_the_legs_that_end_after_midnight(warehouse):
+    times = {"V1": ["13T23:40", "14T00:10", "14T00:20"], "V2": ["13T23:10", "13T23:40", "14T00:10:00.000001"]}
+    reports = [(vehicle, f"2025-01-{time}") for vehicle, own in times.items() for time in own]
+    vehicles.store_reports(warehouse, positions(*[position(n, *report) for n, report in enumerate(reports)]))
+    kpis.refresh_fleet_utilization(warehouse, NOW, DateRange.single(date(2025, 1, 13)))
+    one_after_the_other = (date(2025, 1, 13), "UNKNOWN", 2, 1.0, 0.0, 1, at("2025-01-13T23:10"))
+    assert rows(warehouse.read(tables.FLEET_UTILIZATION)) == [one_after_the_other]
+
+
+def test_a_later_run_takes_a_late_response_but_nothing_that_was_loaded_or_has_expired(spark, warehouse, tmp_path):
+    def run(day, **arrivals):
+        responses = [poll(name, vehicle_list({}), f"2025-01-{own:02d}") for name, own in arrivals.items()]
+        operate.operate(spark, write_inputs(tmp_path, vehicle_polls=responses), warehouse.root, at(f"2025-01-{day}"))
+
+    run(13, old=1, aging=6, ahead=14)
+    for _ in range(2):
+        run(14, old=1, aging=6, ahead=14, late=1)
+
+    sizes = rows(warehouse.read(tables.TABLE_SIZES), "table_name", "run_time", "rows_expired", "rows_readable")
+    assert [row[2:] for row in sizes if row[0] == "staged_vehicle_polls"] == [(1, 1), (2, 1)]
+    assert [row[2:] for row in sizes if row[0] == "raw_reports"] == [(0, 2), (0, 4)]
+    loads = warehouse.read(tables.JOB_LOG).where("job_name = 'load_responses'")
+    assert rows(loads, "status", "records_processed") == [("success", 2)] * 2

@@ -1,12 +1,14 @@
-"""Planar geometry on whole millionths of a degree, where every distance is an exact integer."""
+"""Geometry, mostly planar on whole millionths of a degree, where every distance is an exact integer."""
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from tramlake.functions.columns import ColumnOrName, as_column
 from tramlake.functions.numbers import scaled_to_whole
 from tramlake.settings import BoundingBox
 
 MICRODEGREES = 1_000_000
+EARTH_RADIUS_KM = 6371
 
 
 def microdegrees(degrees: ColumnOrName) -> Column:
@@ -23,6 +25,18 @@ def squared_distance(
     return north * north + east * east
 
 
+def great_circle_km(lat1: ColumnOrName, lon1: ColumnOrName, lat2: ColumnOrName, lon2: ColumnOrName) -> Column:
+    """The distance over a spherical Earth between two points in microdegrees, by the haversine formula."""
+
+    def angle(microdegrees: Column) -> Column:
+        return F.radians(microdegrees / MICRODEGREES)
+
+    lat1, lon1, lat2, lon2 = map(as_column, (lat1, lon1, lat2, lon2))
+    north, east = F.sin(angle(lat2 - lat1) / 2), F.sin(angle(lon2 - lon1) / 2)
+    haversine = north * north + F.cos(angle(lat1)) * F.cos(angle(lat2)) * east * east
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.when(haversine > 1, 1.0).otherwise(haversine)))
+
+
 def inside_box(
     box: BoundingBox, latitude: ColumnOrName = "latitude", longitude: ColumnOrName = "longitude"
 ) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from tramlake.operators.hours import describe_hours, observed_hours, time_spine
 from tramlake.operators.merge import insert_if_absent
+from tramlake.periods import hours_of_date
 from tramlake.warehouse import tables
 from tramlake.warehouse.store import Warehouse
 
@@ -23,13 +24,23 @@ class Load(NamedTuple):
     hours: set[int]
 
 
+def _keys(warehouse: Warehouse, hours: set[int]) -> DataFrame:
+    return warehouse.spark.createDataFrame(pa.table({"time_key": pa.array(sorted(hours), pa.int64())})).coalesce(1)
+
+
 def register_hours(warehouse: Warehouse, hours: set[int]) -> None:
     """Add the time keys that the dimension lacks. Loads that run side by side take turns."""
     with _REGISTERING:
         known = warehouse.read_hours(tables.DIM_TIME, hours).select("time_key").collect()
         if missing := hours.difference(key for (key,) in known):
-            keys = warehouse.spark.createDataFrame(pa.table({"time_key": sorted(missing)}))
-            warehouse.append(tables.DIM_TIME, describe_hours(keys.coalesce(1)))
+            warehouse.append(tables.DIM_TIME, describe_hours(_keys(warehouse, missing)))
+
+
+def flag_holidays(warehouse: Warehouse, holidays: Collection[date]) -> int:
+    """Set ``is_holiday`` on all hours of the dates and change nothing else. Hours that are missing are added."""
+    keys = _keys(warehouse, {key for day in holidays for key in hours_of_date(day)})
+    with _REGISTERING:
+        return warehouse.upsert(tables.DIM_TIME, describe_hours(keys, holidays), update_cols=["is_holiday"])
 
 
 def extend_time_dimension(

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tramlake.functions.times import in_time_range
+from tramlake.functions.times import in_date_range, in_time_range
 from tramlake.operators.kpis import (
     ACTIVITY_KPI_NAMES,
     WEATHER_KPI_NAMES,
@@ -15,9 +15,12 @@ from tramlake.operators.kpis import (
     route_daily_performance,
     weather_daily_kpis,
 )
+from tramlake.operators.sessions import SESSION_GAP
+from tramlake.operators.utilization import route_utilization, vehicle_legs
 from tramlake.operators.weather import hourly_readings
 from tramlake.periods import DateRange, as_utc
-from tramlake.warehouse import tables
+from tramlake.session import checkpoint
+from tramlake.warehouse import tables, views
 from tramlake.warehouse.store import Warehouse
 from tramlake.warehouse.table import conform_to_schema
 
@@ -74,3 +77,15 @@ def refresh_route_kpis(warehouse: Warehouse, as_of: datetime, days: DateRange |
 def catch_up_route_kpis(warehouse: Warehouse, as_of: datetime) -> Refresh:
     """Refresh every day that has ended by ``as_of``."""
     return refresh_route_kpis(warehouse, as_of, DateRange.before(as_utc(as_of).date()))
+
+
+def refresh_fleet_utilization(warehouse: Warehouse, as_of: datetime, days: DateRange | None = None) -> int:
+    """Upsert each route's daily use of the fleet from the raw reports, for yesterday unless ``days`` are given.
+
+    The start of the day after is read too, because a leg that begins before midnight may end there.
+    """
+    days = days or _yesterday(as_of)
+    in_reach = in_time_range("recorded_at", None, days.end and days.end + SESSION_GAP)
+    legs = vehicle_legs(views.reports(warehouse, days.widened(after=1)).where(in_reach))
+    own_legs = checkpoint(legs.where(in_date_range("service_date", days)))
+    return warehouse.upsert(tables.FLEET_UTILIZATION, route_utilization(own_legs))

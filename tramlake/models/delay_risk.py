@@ -31,21 +31,24 @@ _NUMERIC_FEATURES = (*_ROUTE_RECORD, "is_weekend", "wetness", "temperature_c", "
 _PRIOR_OBSERVATIONS = 10
 
 
+def with_conditions(route_hours: DataFrame) -> DataFrame:
+    """Add the time and weather features to route-hours that hold the observed or the expected weather."""
+    return route_hours.fillna(WEATHER_DEFAULTS).withColumns(
+        {
+            "hour_of_day": hour_of_day("hour_ts"),
+            "is_weekend": is_weekend(utc_date("hour_ts")),
+            "wetness": F.log1p(F.greatest("precipitation_mm", F.lit(0.0))),
+        }
+    )
+
+
 def delay_examples(performance: DataFrame, readings: DataFrame, threshold: int = HIGH_DELAY_SECONDS) -> DataFrame:
     """Listed route-hours that report a delay, with the ``high_delay`` label, the time and the weather."""
-    return (
+    return with_conditions(
         performance.where(is_listed_route() & F.col("avg_delay_seconds").isNotNull())
         .select("hour_ts", "route_id", "avg_delay_seconds")
+        .withColumn("high_delay", F.col("avg_delay_seconds") > threshold)
         .join(hourly_weather(readings), "hour_ts", "left")
-        .fillna(WEATHER_DEFAULTS)
-        .withColumns(
-            {
-                "high_delay": F.col("avg_delay_seconds") > threshold,
-                "hour_of_day": hour_of_day("hour_ts"),
-                "is_weekend": is_weekend(utc_date("hour_ts")),
-                "wetness": F.log1p(F.greatest("precipitation_mm", F.lit(0.0))),
-            }
-        )
     )
 
 
@@ -107,22 +110,23 @@ class DelayRiskModel:
         return cls(PipelineModel.load(f"{path}/classifier"), spark.read.parquet(f"{path}/route_records"))
 
 
+def train_and_score(training: DataFrame, reports: DataFrame, route_hours: DataFrame, model_path: str) -> DataFrame:
+    """Save a new model and add the ``risk_score`` that it gives once reloaded; one half with nothing to learn from."""
+    if training.isEmpty():
+        return route_hours.withColumn("risk_score", F.lit(0.5))
+    DelayRiskModel.train(training, reports).save(model_path)
+    return DelayRiskModel.load(training.sparkSession, model_path).score(route_hours)
+
+
 def delay_risk_scores(
     performance: DataFrame, readings: DataFrame, reports: DataFrame, cutoff: date, model_path: str
 ) -> DataFrame:
-    """Train on what happened before ``cutoff``, save the model and score every later route-hour with it.
-
-    With nothing to learn from, every score is one half.
-    """
+    """Train on what happened before ``cutoff``, save the model and score every later route-hour with it."""
     examples = checkpoint(delay_examples(performance, readings))
     earlier = F.col("hour_ts") < midnight(cutoff)
-    training, later = examples.where(earlier), examples.where(~earlier)
-    if training.isEmpty():
-        scored = later.withColumn("risk_score", F.lit(0.5))
-    else:
-        DelayRiskModel.train(training, reports.where(F.col("recorded_at") < midnight(cutoff))).save(model_path)
-        scored = DelayRiskModel.load(examples.sparkSession, model_path).score(later)
-        log.info("Delay risk from %s on: area under the ROC curve %.3f", cutoff, area_under_roc(scored))
+    known_reports = reports.where(F.col("recorded_at") < midnight(cutoff))
+    scored = train_and_score(examples.where(earlier), known_reports, examples.where(~earlier), model_path)
+    log.info("Delay risk from %s on: area under the ROC curve %.3f", cutoff, area_under_roc(scored))
     return scored.select("hour_ts", "route_id", "high_delay", "risk_score")
 
 

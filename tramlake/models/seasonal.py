@@ -1,34 +1,33 @@
 """A week-ahead forecast from each route's daily and weekly rhythm."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tramlake.functions.routes import is_listed_route
 from tramlake.functions.times import hour_of_day, is_weekend, key_hour, time_key, utc_date
-from tramlake.periods import midnight
+from tramlake.periods import as_utc, midnight
 
 WEEK_HOURS = 168
 
 
-def seasonal_forecast(
-    performance: DataFrame, first_day: date, half_life_days: float = 14, daily_weight: float = 2
+def weekly_rhythms(
+    performance: DataFrame, until: datetime, half_life_days: float = 14, daily_weight: float = 2
 ) -> DataFrame:
-    """``predicted_trips`` for the 168 hours from ``first_day``, for each listed route with earlier trips.
+    """The model: ``predicted_trips`` per ``slot`` of the week, for each listed route with trips before an hour.
 
     The estimate is a route's mean at that hour of the week, in which older weeks count less. A few weeks
     are a small sample, so it is drawn towards the mean at that hour on all weekdays, or all weekend days,
     which counts as much as ``daily_weight`` recent weeks. An hour in which only other routes ran counts
     as zero trips; an hour in which none did is an outage and does not count.
     """
-    start = time_key(F.lit(midnight(first_day)))
-    hours_ahead = time_key("hour_ts") - start
+    hours_ahead = time_key("hour_ts") - time_key(F.lit(as_utc(until)))
     history = performance.where(is_listed_route() & (hours_ahead < 0)).select(
         "route_id",
         "hour_ts",
         "total_trips",
-        F.pmod(hours_ahead, WEEK_HOURS).alias("slot"),
+        F.pmod(time_key("hour_ts"), WEEK_HOURS).alias("slot"),
         F.pow(2.0, hours_ahead / (24 * half_life_days)).alias("weight"),
     )
     exposure = (
@@ -42,10 +41,22 @@ def seasonal_forecast(
         .join(trips, ["route_id", "slot"], "left")
         .join(exposure, "slot", "left")
         .fillna(0)
-        .withColumn("hour_ts", key_hour(start + F.col("slot")))
+        .withColumn("hour_ts", key_hour("slot"))
     )
 
     alike = Window.partitionBy("route_id", is_weekend(utc_date("hour_ts")), hour_of_day("hour_ts"))
     daily_mean = F.coalesce(F.try_divide(F.sum("trips").over(alike), F.sum("weeks").over(alike)), F.lit(0.0))
     estimate = F.try_divide(F.col("trips") + daily_weight * daily_mean, F.col("weeks") + daily_weight)
-    return week.select("hour_ts", "route_id", F.coalesce(estimate, F.lit(0.0)).alias("predicted_trips"))
+    return week.select("route_id", "slot", F.coalesce(estimate, F.lit(0.0)).alias("predicted_trips"))
+
+
+def week_ahead(rhythms: DataFrame, start: datetime) -> DataFrame:
+    """Each route's ``predicted_trips`` for the 168 hours from the one that holds ``start``."""
+    first = time_key(F.lit(as_utc(start)))
+    hour = key_hour(first + F.pmod(F.col("slot") - first, WEEK_HOURS))
+    return rhythms.select(hour.alias("hour_ts"), "route_id", "predicted_trips")
+
+
+def seasonal_forecast(performance: DataFrame, first_day: date) -> DataFrame:
+    """The week from ``first_day``, as the hours before it suggest."""
+    return week_ahead(weekly_rhythms(performance, midnight(first_day)), midnight(first_day))

@@ -1,31 +1,42 @@
 """All charts over a stored warehouse, under one date filter and one route filter."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
-from datetime import date, datetime
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field, replace
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tramlake.dashboards import fleet, forecasts, impact, trends, weather
-from tramlake.operators.delays import delay_anomalies
-from tramlake.operators.usage import resolve_route
+from tramlake.dashboards import fleet, forecasts, holidays, impact, trends, weather
+from tramlake.functions.times import in_date_range, utc_date
+from tramlake.operators import delays, sketches
+from tramlake.operators.kpis import ACTIVITY_KPI_NAMES
 from tramlake.periods import ALL_DAYS, DateRange, as_utc
 from tramlake.warehouse import tables, views
+from tramlake.warehouse.partitions import partitions_of_days
 from tramlake.warehouse.store import Warehouse
+from tramlake.warehouse.table import Table
 
 
 @dataclass(frozen=True)
 class Board:
-    """The filtered frames that charts read. Only the files of the chosen days are opened."""
+    """The filtered frames that charts read. Only the files of the chosen days and their look-back are opened.
+
+    A date filter chooses which rows of a chart are shown. It never shortens a baseline, a week or a month.
+    """
 
     warehouse: Warehouse
     as_of: datetime
     days: DateRange = ALL_DAYS
     route_id: str | None = None
+    periods: Mapping[str, DateRange] = field(default_factory=dict)
 
     def chart(self, name: str) -> DataFrame:
         return CHARTS[name](self)
 
+    def over(self, days: DateRange) -> "Board":
+        return replace(self, days=days)
+
     def today(self) -> date:
         return as_utc(self.as_of).date()
 
@@ -38,47 +49,110 @@ class Board:
     def readings(self) -> DataFrame:
         return views.readings(self.warehouse, self.days)
 
+    def view(self, table: Table) -> DataFrame:
+        """A table that has a route, with its dimensions."""
+        return self.of_route(views.star_view(self.warehouse, table, self.days))
+
     def usage(self) -> DataFrame:
-        return self._of_route(views.usage(self.warehouse, self.days))
+        return self.view(tables.FACT_USAGE)
 
     def performance(self) -> DataFrame:
-        return self._of_route(views.route_hours(self.warehouse, self.days))
+        return self.view(tables.ROUTE_HOURS)
 
-    def staged_reports(self) -> DataFrame:
-        reports = self.warehouse.read(tables.VEHICLE_REPORTS, self.days)
-        return self._of_route(resolve_route(reports, self.routes()))
-
-    def predictions(self) -> DataFrame:
-        return self._of_route(self.warehouse.read(tables.PREDICTIONS, self.days))
+    def reports(self) -> DataFrame:
+        return self.of_route(views.reports(self.warehouse, self.days))
 
     def compared(self) -> DataFrame:
-        return forecasts.predicted_vs_actual(self.predictions(), self.performance())
+        return forecasts.predicted_vs_actual(self.view(tables.PREDICTIONS), self.performance())
 
-    def _of_route(self, view: DataFrame) -> DataFrame:
+    def of_route(self, view: DataFrame) -> DataFrame:
         return view if self.route_id is None else fleet.route_drill_down(view, self.route_id)
 
 
+def _active_vehicles(board: Board) -> DataFrame:
+    """Reads the newest stored day, and twice as many days each time that those hold no usage up to now."""
+    last = min(board.today(), board.days.last or date.max)
+    stored = board.warehouse.partitions(tables.FACT_USAGE)
+    days = sorted(partitions_of_days(tables.FACT_USAGE, stored, DateRange(board.days.first or date.min, last)))
+    count = 1
+    while True:
+        usage = board.over(DateRange(date.fromisoformat(days[-count:][0]) if days else last, last)).usage()
+        if count >= len(days) or not usage.where(F.col("hour_ts") <= as_utc(board.as_of)).isEmpty():
+            return fleet.active_vehicles(usage, board.as_of)
+        count *= 2
+
+
+def _delay_anomalies(board: Board) -> DataFrame:
+    performance = board.over(board.days.widened(before=delays.BASELINE_DAYS)).performance()
+    return delays.delay_anomalies(performance).where(in_date_range(utc_date("hour_ts"), board.days))
+
+
+def _weekly_trend(board: Board) -> DataFrame:
+    weeks = board.days.whole_weeks()
+    return trends.weekly_trend(board.over(weeks.widened(before=7)).usage()).where(in_date_range("week_start", weeks))
+
+
+def _monthly_comparison(board: Board) -> DataFrame:
+    months = board.days.whole_months()
+    usage = board.over(months.widened(before=1).whole_months()).usage()
+    return trends.monthly_comparison(usage).where(in_date_range("month_start", months))
+
+
+def _holiday_service_impact(board: Board) -> DataFrame:
+    # Whether a day had service depends on all routes, so the route filter comes last as well.
+    network = replace(board, route_id=None, days=board.days.widened(before=7 * holidays.ORDINARY_WEEKS))
+    impacts = holidays.holiday_service_impact(network.performance())
+    return board.of_route(impacts.where(in_date_range("holiday_date", board.days)))
+
+
+def _compare_periods(board: Board) -> DataFrame:
+    """The board's periods; by default the last seven finished days and the seven before them."""
+    week_ago = board.today() - timedelta(7)
+    periods = board.periods or {
+        "last_week": DateRange.before(board.today(), 7),
+        "week_before": DateRange.before(week_ago, 7),
+    }
+    return trends.compare_periods(board.over(DateRange.spanning(periods.values())).usage(), periods)
+
+
+def _rollups(board: Board) -> DataFrame:
+    """Under a date filter the totals over all dates are left out, and under a route filter those over all routes."""
+    rollups = board.warehouse.read(tables.ACTIVITY_ROLLUPS, board.days).drop("service_date")
+    route = F.when(F.col("rollup_level").endswith("route"), F.col("member"))
+    return board.of_route(rollups.withColumn("route_id", route)).drop("route_id")
+
+
+def _correlations(board: Board) -> DataFrame:
+    """The last run's results for the route or else the network. They cover all dates, whatever the filter."""
+    newest_day = max(board.warehouse.partitions(tables.CORRELATIONS), default=board.today().isoformat())
+    results = board.warehouse.read(tables.CORRELATIONS, DateRange.single(date.fromisoformat(newest_day)))
+    newest = results.where(F.col("computed_at") == results.agg(F.max("computed_at")).scalar())
+    return newest.where(F.col("route_id").eqNullSafe(board.route_id)).drop("route_id", "computed_at")
+
+
 CHARTS: dict[str, Callable[[Board], DataFrame]] = {
     "current_weather": lambda b: weather.current_weather(b.readings(), b.as_of),
     "weather_trends": lambda b: weather.weather_trends(b.readings()),
     "weather_distribution": lambda b: weather.weather_distribution(b.readings()),
     "wind_by_hour": lambda b: weather.wind_by_hour(b.readings()),
     "humidity_vs_temperature": lambda b: weather.humidity_vs_temperature(b.readings()),
-    "active_vehicles": lambda b: fleet.active_vehicles(b.usage(), b.as_of),
-    "active_routes": lambda b: fleet.active_routes(b.usage(), b.today()),
+    "active_vehicles": _active_vehicles,
+    "active_routes": lambda b: fleet.active_routes(b.over(DateRange.single(b.today())).usage(), b.today()),
     "vehicles_by_hour": lambda b: fleet.vehicles_by_hour(b.usage()),
     "top_routes": lambda b: fleet.top_routes(b.usage(), b.routes()),
     "busiest_stops": lambda b: fleet.busiest_stops(b.usage(), b.stops()),
     "route_type_distribution": lambda b: fleet.route_type_distribution(b.usage(), b.routes()),
-    "speed_by_route": lambda b: fleet.speed_by_route(b.staged_reports()),
+    "speed_by_route": lambda b: fleet.speed_by_route(b.reports()),
     "delay_by_route": lambda b: fleet.delay_by_route(b.usage()),
-    "delay_anomalies": lambda b: delay_anomalies(b.performance()),
+    "delay_anomalies": _delay_anomalies,
     "route_days": lambda b: fleet.route_days(b.usage()),
     "hourly_activity": lambda b: trends.hourly_activity(b.usage()),
     "daily_trend": lambda b: trends.daily_trend(b.usage()),
     "weekday_vs_weekend": lambda b: trends.weekday_vs_weekend(b.usage()),
-    "weekly_trend": lambda b: trends.weekly_trend(b.usage()),
-    "monthly_comparison": lambda b: trends.monthly_comparison(b.usage()),
+    "weekly_trend": _weekly_trend,
+    "monthly_comparison": _monthly_comparison,
+    "compare_periods": _compare_periods,
+    "holiday_service_impact": _holiday_service_impact,
     "hourly_heatmap": lambda b: trends.hourly_heatmap(b.usage()),
     "usage_vs_temperature": lambda b: impact.usage_vs_temperature(b.usage(), b.readings()),
     "rain_impact": lambda b: impact.rain_impact(b.usage(), b.readings()),
@@ -86,5 +160,14 @@ CHARTS: dict[str, Callable[[Board], DataFrame]] = {
     "predicted_vs_actual": Board.compared,
     "accuracy_by_route_type": lambda b: forecasts.accuracy_by_route_type(b.compared(), b.routes()),
     "accuracy_trend": lambda b: forecasts.accuracy_trend(b.compared()),
-    "route_forecast_totals": lambda b: forecasts.route_forecast_totals(b.predictions(), b.routes()),
+    "route_forecast_totals": lambda b: forecasts.route_forecast_totals(b.view(tables.PREDICTIONS), b.routes()),
+    "dashboard_rollups": _rollups,
+    "weather_correlation": _correlations,
+    "approx_distinct_vehicles": lambda b: sketches.monthly_estimates(b.view(tables.ROUTE_SKETCHES)),
+    "route_kpis": lambda b: b.view(tables.ROUTE_DAYS).select("service_date", "route_id", *ACTIVITY_KPI_NAMES),
+    "daily_kpis": lambda b: b.view(tables.KPI_DAILY).select(
+        "kpi_date", "location_code", "route_id", "stop_id", "metric_name", "metric_value"
+    ),
+    "fleet_utilization": lambda b: b.view(tables.FLEET_UTILIZATION),
+    "route_outlook": lambda b: b.view(tables.ROUTE_OUTLOOK),
 }

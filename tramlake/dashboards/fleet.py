@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tramlake.functions import measures
-from tramlake.functions.numbers import convert_speed, measure_mean
 from tramlake.functions.routes import is_listed_route, transport_mode
 from tramlake.functions.times import hour_of_day, utc_date
 from tramlake.operators.lookups import look_up
@@ -85,10 +84,7 @@ def speed_by_route(reports: DataFrame) -> DataFrame:
     return (
         reports.where(F.col("speed").isNotNull() & F.col("recorded_at").isNotNull())
         .groupBy("route_id", hour_of_day("recorded_at").alias("hour_of_day"))
-        .agg(
-            F.count("*").alias("reports"),
-            convert_speed(measure_mean("speed"), "m/s", "km/h").alias("avg_speed_kmh"),
-        )
+        .agg(F.count("*").alias("reports"), measures.mean_speed())
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
-from tramlake.functions.numbers import measure_mean
+from tramlake.functions.numbers import convert_speed, measure_mean
 from tramlake.functions.routes import is_listed_route
 from tramlake.functions.times import hour_of_day, utc_date
 from tramlake.settings import WEATHER_MEASURES
@@ -42,6 +42,10 @@ def mean_delay() -> Column:
     return F.avg("delay_seconds").alias("avg_delay_seconds")
 
 
+def mean_speed() -> Column:
+    return convert_speed(measure_mean("speed"), "m/s", "km/h").alias("avg_speed_kmh")
+
+
 def reading_count() -> Column:
     return F.count("*").alias("readings")
 

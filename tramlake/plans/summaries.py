@@ -1,14 +1,19 @@
 """Precomputed tables that dashboards read instead of the facts."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tramlake.dashboards.fleet import activity_rollups
+from tramlake.functions.times import day_start
 from tramlake.operators.correlation import route_weather_correlation, weather_correlation
+from tramlake.operators.frames import labelled, union_all
 from tramlake.operators.sketches import daily_sketches
-from tramlake.operators.usage import resolve_route
-from tramlake.operators.weather import align_usage_weather
+from tramlake.operators.weather import weather_by_period
+from tramlake.periods import ALL_DAYS, DateRange
+from tramlake.session import side_by_side
 from tramlake.warehouse import tables, views
 from tramlake.warehouse.store import Warehouse
 from tramlake.warehouse.table import conform_to_schema
@@ -16,7 +21,8 @@ from tramlake.warehouse.table import conform_to_schema
 
 def refresh_rollups(warehouse: Warehouse, usage: DataFrame, routes: DataFrame) -> None:
     """Replace the activity rollups. Distinct counts do not add up, so ``usage`` must be the whole history."""
-    warehouse.replace(tables.ACTIVITY_ROLLUPS, activity_rollups(usage, routes))
+    rollups = activity_rollups(usage, routes).withColumn("service_date", F.col("period").try_cast("date"))
+    warehouse.replace(tables.ACTIVITY_ROLLUPS, rollups)
 
 
 def refresh_sketches(warehouse: Warehouse, reports: DataFrame) -> int:
@@ -29,11 +35,29 @@ def store_correlations(warehouse: Warehouse, results: DataFrame, as_of: datetime
     return warehouse.upsert(tables.CORRELATIONS, conform_to_schema(results, tables.CORRELATIONS, as_of))
 
 
-def refresh_summaries(warehouse: Warehouse, as_of: datetime) -> None:
-    """The nightly job: rollups and correlations from the stored facts, sketches from the staged reports."""
-    usage, readings = views.usage(warehouse), views.readings(warehouse)
-    routes = warehouse.read(tables.DIM_ROUTE)
-    refresh_rollups(warehouse, usage, routes)
-    refresh_sketches(warehouse, resolve_route(warehouse.read(tables.VEHICLE_REPORTS), routes))
-    store_correlations(warehouse, weather_correlation(align_usage_weather(usage, readings)), as_of)
-    store_correlations(warehouse, route_weather_correlation(views.route_hours(warehouse), readings), as_of)
+def _network_activity(warehouse: Warehouse) -> DataFrame:
+    """Trips and vehicles per hour and per day, from the summaries. Within an hour, routes share no vehicle."""
+    counts = ("total_trips", "unique_vehicles")
+    hours = views.route_hours(warehouse).groupBy(F.col("hour_ts").alias("period_start"))
+    days = warehouse.read(tables.ACTIVITY_ROLLUPS).where(F.col("rollup_level") == "date")
+    return labelled(
+        {
+            "hourly": hours.agg(*[F.sum(name).alias(name) for name in counts]),
+            "daily": days.select(day_start("service_date").alias("period_start"), *counts),
+        },
+        "grain",
+    )
+
+
+def refresh_summaries(warehouse: Warehouse, as_of: datetime, sketch_days: DateRange = ALL_DAYS) -> None:
+    """The nightly job: rollups from one scan of the usage fact, sketches from the raw reports, and correlations."""
+    side_by_side(
+        warehouse.spark,
+        partial(refresh_rollups, warehouse, views.usage(warehouse), warehouse.read(tables.DIM_ROUTE)),
+        partial(refresh_sketches, warehouse, views.reports(warehouse, sketch_days)),
+    )
+    readings = views.readings(warehouse)
+    aligned = _network_activity(warehouse).join(weather_by_period(readings), ["grain", "period_start"])
+    by_route = route_weather_correlation(views.route_hours(warehouse), readings)
+    results = weather_correlation(aligned), by_route.withColumn("metric_y", F.lit("total_trips"))
+    store_correlations(warehouse, union_all(results), as_of)

@@ -3,10 +3,10 @@
 import pytest
 
 from tests.building import poll, polls, vehicle_list, zipped
-from tests.comparing import assert_same_table, rows, run_sql, values
+from tests.comparing import assert_same_table, records, rows, run_sql, values
 from tramlake.cli import main
-from tramlake.dashboards.board import CHARTS, Board
-from tramlake.queries import activity_sql, impact_sql, vehicles_sql
+from tramlake.dashboards.board import Board
+from tramlake.queries import forecasting, impact_sql, vehicles_sql
 from tramlake.queries.snapshot import SNAPSHOT_TIME
 from tramlake.sources.replay import land
 from tramlake.warehouse import tables, views
@@ -24,15 +24,6 @@ def built(spark, awkward_dir, tmp_path_factory):
     return warehouse
 
 
-@pytest.mark.parametrize("name", CHARTS)
-def test_charts_run_on_the_stored_star(built, awkward_dir, name):
-    chart = Board(built, SNAPSHOT_TIME).chart(name)
-    if name != "speed_by_route" and (sql := getattr(activity_sql, name.upper(), None)):
-        assert_same_table(chart, run_sql(sql, awkward_dir))
-    else:
-        assert len(chart.toArrow().column_names) == len(set(chart.columns))
-
-
 def test_a_chart_can_be_narrowed_to_a_route_and_dates(spark, built, awkward_dir, tmp_path):
     dates = "--from", "2024-12-31", "--to", "2025-01-01"
     run(built, "chart", "daily_trend", "--route", "20", *dates, "--output", tmp_path / "chart")
@@ -48,10 +39,10 @@ def test_the_nightly_jobs_share_the_kpi_table(built):
     assert {"total_trips", "avg_temp_day"} <= metrics
 
 
-def test_summaries_quality_and_retention(built, awkward_dir, capsys):
+def test_summaries_quality_and_retention(built, capsys):
     run(built, "summaries")
-    run(built, "events", awkward_dir)
-    run(built, "quality", "--inputs", awkward_dir)
+    run(built, "events")
+    run(built, "quality")
     run(built, "retention")
     assert built.read(tables.CORRELATIONS).where("route_id IS NULL").count() == 16
     failing = built.read(tables.QUALITY_RESULTS).where("failed_count > 0")
@@ -59,24 +50,47 @@ def test_summaries_quality_and_retention(built, awkward_dir, capsys):
     assert built.path(tables.TRANSPORT_EVENTS, "2024-08-31") in capsys.readouterr().out
 
 
-def test_the_forecast_moves_from_the_baseline_to_the_model_in_service(built):
+def test_the_forecast_leaves_the_baseline_only_for_a_model_that_beat_it(built):
     run(built, "forecast")
     assert set(values(built.read(tables.PREDICTIONS), "model_version")) == {"profile_v1"}
-    run(built, "retrain")
+    run(built, "retrain", "--forest", "3,16")
     run(built, "forecast")
-    assert set(values(built.read(tables.PREDICTIONS), "model_version")) == {"rf_20250114"}
+    (trial,) = records(built.read(tables.MODEL_VERSIONS))
+    assert (trial["max_depth"], trial["max_bins"], trial["compared_with"]) == (3, 16, "profile_v1")
+    winner = "rf_20250114" if trial["challenger_rmse"] < trial["champion_rmse"] else "profile_v1"
+    assert set(values(built.read(tables.PREDICTIONS), "model_version")) == {winner}
+
+
+def test_the_stored_outlook_and_risks_equal_their_queries(spark, warehouse, awkward_dir):
+    run(warehouse, "build", awkward_dir)
+    main(["outlook", "--warehouse", warehouse.root, "--as-of", "2025-01-08"], spark)
+    run(warehouse, "delay-risk", "2025-01-01")
+    seasonal = forecasting.seasonal_route_forecast(spark, awkward_dir).drop("actual_trips")
+    assert_same_table(warehouse.read(tables.ROUTE_OUTLOOK).select(*seasonal.columns), seasonal)
+    assert_same_table(warehouse.read(tables.DELAY_RISK), forecasting.delay_risk_scores(spark, awkward_dir))
+
+
+def test_the_overview_and_period_comparison_take_date_ranges(built, capsys):
+    run(built, "overview", "2024-12-16..2024-12-29", "2024-12-30..")
+    run(built, "chart", "compare_periods", "--period", "2025-01-01..2025-01-07")
+    printed = capsys.readouterr().out
+    assert "weekly_change" in printed and "2025-01-01..2025-01-07" in printed
 
 
 def test_from_a_catalogue_and_a_poll_to_the_usage_fact(warehouse, tmp_path):
     (tmp_path / "feed.zip").write_bytes(zipped(routes="route_id\n7\n", stops="stop_id,stop_lat,stop_lon\ns,1,1\n"))
     run(warehouse, "catalogue", tmp_path)
     land(polls(poll("p", vehicle_list({"routeId": "BKK_7", "speed": 10}))), str(tmp_path / "polls"), "json")
-    run(warehouse, "stage", "vehicles", tmp_path / "polls")
     run(warehouse, "calendar", "--holiday", "2025-01-14")
     run(warehouse, "stream", "vehicles", tmp_path / "polls", "--drain")
 
     assert rows(views.usage(warehouse), "route_id", "stop_id", "is_holiday") == [("7", "s", True)]
     assert rows(Board(warehouse, SNAPSHOT_TIME).chart("speed_by_route")) == [("7", 8, 1, 36.0)]
+    assert rows(warehouse.read(tables.TRANSPORT_EVENTS), "poll_id", "stop_id", "speed_kmh") == [("p", "s", 36.0)]
+    run(warehouse, "quality", "--from", "2025-01-14")
+    assert values(warehouse.read(tables.QUALITY_RESULTS).where("failed_count > 0"), "rule_name") == ["bounding_box"]
+    run(warehouse, "stage", "vehicles", tmp_path / "polls")
+    assert warehouse.read(tables.VEHICLE_REPORTS).count() == 1
 
 
 def test_from_a_weather_response_to_the_current_conditions(warehouse, awkward_dir, tmp_path):

@@ -4,23 +4,25 @@ import math
 from datetime import date, timedelta
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tests.building import at, frame
 from tests.comparing import assert_same_table, records, rows, run_sql, values
 from tramlake.models import backtest, delay_risk, features
-from tramlake.models.demand import DemandModel, train_demand_model
+from tramlake.models.demand import SMALLEST_FOREST, DemandModel, train_demand_model
 from tramlake.models.evaluation import split_train_test
 from tramlake.models.seasonal import seasonal_forecast
 from tramlake.periods import midnight
 from tramlake.plans import forecast
-from tramlake.queries import forecasting, forecasting_sql, vehicles_sql
+from tramlake.queries import forecasting, forecasting_sql, operations, vehicles_sql
 from tramlake.queries.snapshot import Snapshot
 from tramlake.sources.exports import read_training_csv
 from tramlake.warehouse import tables
 
 ROUTE_HOUR = ["route_id", "hour_of_day"]
+PERFORMANCE = vehicles_sql.ROUTE_HOURLY_PERFORMANCE
 
 
 def mean_squared_error(estimate, actual):
@@ -41,6 +43,31 @@ def test_the_split_is_even_and_independent_of_layout(spark):
         assert abs(len(set(half).intersection(held_out)) - 2500) <= 2 * math.sqrt(10_000)
 
 
+def test_the_export_is_split_into_every_line_once_with_a_quarter_held_out(spark, sample_dir):
+    split = rows(forecasting.split_demand_export(spark, sample_dir))
+    assert [(line,) for line, _ in split] == rows(run_sql("SELECT line_no FROM demand_export", sample_dir))
+    assert abs(sum(is_test for _, is_test in split) - len(split) / 4) <= 2 * math.sqrt(len(split))
+
+
+def test_lines_without_numbers_get_the_same_ones_in_any_file_layout(spark, tmp_path):
+    layouts = {"whole": ["3\n1\n2\n1"], "parts": ["1\n2", "1", "3"]}
+    for layout, parts in layouts.items():
+        (tmp_path / layout).mkdir()
+        for number, part in enumerate(parts):
+            (tmp_path / layout / f"{number}.csv").write_text(f"total_trips\n{part}\n")
+        assert rows(read_training_csv(spark, str(tmp_path / layout), ["total_trips"])) == list(enumerate("1123"))
+
+
+def test_one_hot_route_does_not_spoil_the_forecasts_of_thousands_of_small_ones(spark):
+    vehicles = "if(id % 2000 = 777, 5000 + id % 900, 1 + pmod(hash(id), 1 + id % 2000 % 85))"
+    examples = spark.range(48_000).selectExpr("string(id % 2000) AS route_id", f"double({vehicles}) AS unique_vehicles")
+    examples = examples.withColumn("total_trips", F.col("unique_vehicles"))
+    model = train_demand_model(examples, ["route_code", "unique_vehicles"], num_trees=20)
+    small = model.score(examples.where("route_id <> '777'")).toPandas()
+    assert model.size > SMALLEST_FOREST
+    assert (small.prediction - small.total_trips).abs().max() < 15
+
+
 def test_an_export_may_order_its_columns_freely_but_must_have_them_all(spark, tmp_path):
     (tmp_path / "export.csv").write_text('total_trips,note,is_holiday\n"1,234",,0\n7,x,1\n')
     lines = read_training_csv(spark, str(tmp_path), ["is_holiday", "total_trips"])
@@ -111,7 +138,11 @@ def test_day_ahead_features_ignore_their_own_date(spark, awkward_dir):
 
 
 def test_risk_scores_rank_late_hours_above_punctual_ones(spark, sample_dir):
-    scored = forecasting.delay_risk_scores(spark, sample_dir).toPandas()
+    result = forecasting.delay_risk_scores(spark, sample_dir)
+    labels = f"""SELECT hour_ts, route_id, avg_delay_seconds > 120 AS high_delay FROM ({PERFORMANCE})
+        WHERE route_id <> 'UNKNOWN' AND high_delay IS NOT NULL AND hour_ts >= '2025-01-01'"""
+    assert_same_table(result.drop("risk_score"), run_sql(labels, sample_dir))
+    scored = result.toPandas()
     late, punctual = scored[scored.high_delay].risk_score, scored[~scored.high_delay].risk_score
     assert scored.risk_score.between(0, 1).all()
     assert np.greater.outer(late.values, punctual.values).mean() >= 0.7
@@ -131,8 +162,31 @@ def test_later_speeds_and_delays_do_not_affect_risk_scores(spark, awkward_dir, t
 
 
 def test_the_seasonal_forecast_beats_each_routes_flat_rate(spark, sample_dir):
-    week = forecasting.seasonal_route_forecast(spark, sample_dir).toPandas()
-    history = run_sql(vehicles_sql.ROUTE_HOURLY_PERFORMANCE, sample_dir).to_pandas()
+    result = forecasting.seasonal_route_forecast(spark, sample_dir)
+    actuals = f"""SELECT hour_ts, route_id, coalesce(total_trips, 0) AS actual_trips
+        FROM (
+            SELECT DISTINCT route_id, unnest(range(DATE '2025-01-08', DATE '2025-01-15', INTERVAL 1 HOUR)) AS hour_ts
+            FROM ({PERFORMANCE}) WHERE route_id <> 'UNKNOWN' AND hour_ts < '2025-01-08'
+        ) LEFT JOIN ({PERFORMANCE}) USING (hour_ts, route_id)"""
+    assert_same_table(result.drop("predicted_trips"), run_sql(actuals, sample_dir))
+    assert_beats_the_flat_rate(result.toPandas(), run_sql(PERFORMANCE, sample_dir).to_pandas())
+
+
+def test_the_outlook_is_revised_by_the_later_run_and_beats_simple_guesses(spark, sample_dir):
+    published = operations.publish_route_outlook(spark, sample_dir)
+    outlook, history = pd.DataFrame(records(published)), run_sql(PERFORMANCE, sample_dir).to_pandas()
+    assert not outlook.duplicated(["route_id", "hour_ts"]).any() and outlook.hour_ts.nunique() == 96 + 168
+    assert ((outlook.issued_at == "2025-01-12") == (outlook.hour_ts >= "2025-01-12")).all()
+    assert outlook.risk_score.between(0, 1).all()
+
+    week = outlook[outlook.hour_ts < "2025-01-15"].merge(history, "left")
+    late, punctual = (week.query(f"avg_delay_seconds {side} 120").risk_score.values for side in (">", "<="))
+    assert np.greater.outer(late, punctual).mean() > 0.7
+    from_the_start = week[week.route_id.isin(week[week.hour_ts == "2025-01-08"].route_id)]
+    assert_beats_the_flat_rate(from_the_start.assign(actual_trips=week.total_trips.fillna(0)), history)
+
+
+def assert_beats_the_flat_rate(week, history):
     recent = history[history.hour_ts.between("2024-12-11", "2025-01-07 23:00")]
     flat_rate = week.route_id.map(recent.groupby("route_id").total_trips.sum() / 672).fillna(0)
     assert set(week.groupby("route_id").size()) == {168}
@@ -149,13 +203,25 @@ def test_the_seasonal_forecast_reads_neither_outages_nor_the_future_as_demand():
     assert week[at("2025-01-13T09:00")] == week[at("2025-01-12T08:00")] == 0
 
 
-def test_a_new_version_serves_only_if_it_forecasts_better(warehouse):
-    weekly_trips = [10, 30, 30, 5, 5]
-    days = [date(2024, 12, 2) + timedelta(age) for age in range(35)]
+def weekly_examples(weekly_trips):
+    days = [date(2024, 12, 2) + timedelta(age) for age in range(7 * len(weekly_trips))]
     labelled = [(day, "7", hour, weekly_trips[n // 7]) for n, day in enumerate(days) for hour in range(3)]
     examples = frame("forecast_date date, route_id string, hour_of_day int, total_trips int", labelled)
-    examples = examples.withColumns(dict.fromkeys(features.ROUTE_FEATURES[2:], F.lit(0)))
-    warehouse.append(tables.PREDICTIONS, frame(tables.PREDICTIONS.schema, [(days[8], "7", 0, 99, "rf_v1")]))
+    return examples.withColumns(dict.fromkeys(features.ROUTE_FEATURES[2:], F.lit(0)))
+
+
+def test_a_forest_is_not_promoted_if_it_loses_to_the_profile_or_was_never_tried(warehouse):
+    examples = weekly_examples([10, 30]).withColumn("unique_vehicles", F.col("total_trips"))
+    for run in ("2024-12-16", "2025-03-01"):
+        forecast.retrain_demand_model(warehouse, examples, at(run), size=SMALLEST_FOREST)
+    trials = rows(warehouse.read(tables.MODEL_VERSIONS), "model_version", "compared_with", "compared_rows", "promoted")
+    assert trials == [("rf_20241216", "profile_v1", 21, False), ("rf_20250301", "profile_v1", 0, False)]
+    assert forecast.serving_version(warehouse) is None
+
+
+def test_a_new_version_serves_only_if_it_forecasts_better(warehouse, awkward_dir):
+    examples = weekly_examples([10, 30, 30, 5, 5]).withColumn("unique_vehicles", F.lit(200))
+    warehouse.append(tables.PREDICTIONS, frame(tables.PREDICTIONS.schema, [("2024-12-10", "7", 0, 99, "rf_v1")]))
 
     for run in ("2024-12-16", "2024-12-23", "2024-12-23", "2024-12-30"):
         forecast.retrain_demand_model(warehouse, examples, at(run))
@@ -167,6 +233,8 @@ def test_a_new_version_serves_only_if_it_forecasts_better(warehouse):
         ("rf_20241230", "rf_20241223", False),
     ]
     assert forecast.serving_version(warehouse).model_version == "rf_20241223"
+    published = forecast.forecast_next_day(warehouse, at("2025-01-14"), history=Snapshot(warehouse.spark, awkward_dir))
+    assert set(values(published, "model_version")) == {"rf_20241223"}
 
 
 def test_retraining_reports_the_version_in_service(spark, awkward_dir):

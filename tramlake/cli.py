@@ -8,23 +8,40 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tramlake.dashboards.board import CHARTS, Board
+from tramlake.dashboards.overview import compare_filters
 from tramlake.models import features
+from tramlake.models.demand import ForestSize
 from tramlake.periods import DateRange, as_utc
-from tramlake.plans import build, catalogue, forecast, hours, kpis, quality, retention, summaries, vehicles, weather
+from tramlake.plans import (
+    build,
+    catalogue,
+    forecast,
+    hours,
+    kpis,
+    operate,
+    outlook,
+    quality,
+    retention,
+    summaries,
+    vehicles,
+    weather,
+)
 from tramlake.queries.registry import all_queries
-from tramlake.session import build_session
+from tramlake.session import build_session, checkpoint
 from tramlake.sources import gtfs, landing
 from tramlake.sources.inputs import read_input
 from tramlake.streaming import feeds, fleet
-from tramlake.streaming.runner import await_stream
+from tramlake.streaming.runner import Pace
 from tramlake.warehouse import tables, views
 from tramlake.warehouse.store import Warehouse
 
 STREAMS = {
     "vehicles": feeds.stream_vehicles,
     "weather": feeds.stream_weather,
+    "quality-gate": feeds.stream_quality_gate,
     "route-hours": feeds.stream_route_hourly,
     "timely-readings": feeds.stream_timely_readings,
     "usage-with-weather": feeds.stream_usage_with_weather,
@@ -32,6 +49,7 @@ STREAMS = {
     "active-fleet": fleet.stream_active_fleet,
     "sessions": fleet.stream_vehicle_sessions,
 }
+_TWO_FOLDER_STREAMS = ("quality-gate", "usage-with-weather")
 
 
 def _build(warehouse: Warehouse, args: Namespace) -> None:
@@ -39,6 +57,12 @@ def _build(warehouse: Warehouse, args: Namespace) -> None:
     build.build_warehouse(warehouse, args.inputs, args.as_of)
 
 
+def _operate(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Load what is new in the input tables through all layers, apply retention and report the tables' sizes."""
+    operate.operate(warehouse.spark, args.inputs, warehouse.root, args.as_of)
+    return warehouse.read(tables.TABLE_SIZES).where(F.col("run_time") == args.as_of)
+
+
 def _catalogue(warehouse: Warehouse, args: Namespace) -> None:
     """Update the route and stop dimensions from a folder of GTFS zips, or from one unpacked delivery."""
     if args.unpacked:
@@ -54,8 +78,9 @@ def _weather_types(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def _calendar(warehouse: Warehouse, args: Namespace) -> None:
-    """Extend the time dimension to two days ahead."""
-    hours.extend_time_dimension(warehouse, warehouse.read(tables.VEHICLE_REPORTS), args.as_of, args.holiday)
+    """Extend the time dimension to two days ahead, and flag every --holiday in it."""
+    hours.extend_time_dimension(warehouse, warehouse.read(tables.VEHICLE_REPORTS), args.as_of)
+    hours.flag_holidays(warehouse, args.holiday)
 
 
 def _stage(warehouse: Warehouse, args: Namespace) -> None:
@@ -67,27 +92,23 @@ def _stage(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def _events(warehouse: Warehouse, args: Namespace) -> None:
-    """Add the input positions to the transport event layer."""
-    positions = read_input(warehouse.spark, args.inputs, "vehicle_positions")
-    vehicles.load_transport_events(warehouse, positions, warehouse.read(tables.DIM_STOP), args.as_of)
+    """Add the raw reports that the transport event layer lacks, such as backfilled ones."""
+    vehicles.load_transport_events(warehouse, warehouse.read(tables.VEHICLE_POSITIONS, _days(args)), as_of=args.as_of)
 
 
 def _stream(warehouse: Warehouse, args: Namespace) -> None:
     """Run a stream at its usual interval, or with --drain until its landing folders are consumed."""
-    trigger = {"every": None} if args.drain else {}
-    await_stream(STREAMS[args.name](warehouse, *args.folders, **trigger))
-
-
-def _open_sessions(warehouse: Warehouse, args: Namespace) -> None:
-    """Store the vehicle sessions that the session stream still holds open."""
-    fleet.publish_open_sessions(warehouse)
+    stream = STREAMS[args.name]
+    usual = inspect.signature(stream).parameters["pace"].default
+    stream(warehouse, *args.folders, Pace(None if args.drain else usual.every, args.batch_bytes)).awaitTermination()
 
 
 def _route_kpis(warehouse: Warehouse, args: Namespace) -> None:
-    """Refresh the daily route and stop KPIs of yesterday, of --date, or of all finished days."""
+    """Refresh the daily route and stop KPIs and fleet utilization of yesterday, of --date, or of all finished days."""
     days = DateRange.before(args.as_of.date()) if args.catch_up else args.date and DateRange.single(args.date)
     kpis.refresh_route_kpis(warehouse, args.as_of, days)
     kpis.refresh_activity_kpis(warehouse, args.as_of, days)
+    kpis.refresh_fleet_utilization(warehouse, args.as_of, days)
 
 
 def _weather_kpis(warehouse: Warehouse, args: Namespace) -> None:
@@ -96,21 +117,23 @@ def _weather_kpis(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def _summaries(warehouse: Warehouse, args: Namespace) -> None:
-    """Refresh the rollups, sketches and correlations that dashboards read."""
-    summaries.refresh_summaries(warehouse, args.as_of)
+    """Refresh the rollups, sketches and correlations that dashboards read; dates limit the sketches."""
+    summaries.refresh_summaries(warehouse, args.as_of, _days(args))
 
 
 def _quality(warehouse: Warehouse, args: Namespace) -> None:
-    """Log an audit of the stored star schema and, with --inputs, the plausibility of the input tables."""
+    """Log an audit of the star schema, and the plausibility of the raw layer or else of --inputs."""
     quality.audit_tables(warehouse, args.as_of)
     if args.inputs:
         positions = read_input(warehouse.spark, args.inputs, "vehicle_positions")
         observations = read_input(warehouse.spark, args.inputs, "weather_observations")
         quality.report_feed_quality(warehouse, positions, observations, args.as_of)
+    else:
+        quality.report_stored_quality(warehouse, args.as_of, _days(args))
 
 
 def _retention(warehouse: Warehouse, args: Namespace) -> DataFrame:
-    """Log and list the expired days of the staging and raw layers, with their folders."""
+    """Expire old days of the staging and raw layers, and list them with their folders."""
     retention.apply_retention(warehouse, args.as_of)
     return warehouse.read(tables.EXPIRED_DAYS)
 
@@ -118,16 +141,17 @@ def _retention(warehouse: Warehouse, args: Namespace) -> DataFrame:
 def _train(warehouse: Warehouse, args: Namespace) -> None:
     """Train and save a demand model on the stored history, or on a CSV export."""
     if args.csv:
-        forecast.train_on_export(warehouse, args.csv)
+        forecast.train_on_export(warehouse, args.csv, args.forest)
     else:
         history = views.route_hours(warehouse), views.readings(warehouse)
-        forecast.train_on_history(warehouse, features.observed_examples(*history, args.holiday))
+        forecast.train_on_history(warehouse, features.observed_examples(*history, args.holiday), args.forest)
 
 
 def _retrain(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Train a new demand model, put it into service if it forecasts better, and list all versions."""
     history = views.route_hours(warehouse), views.readings(warehouse)
-    forecast.retrain_demand_model(warehouse, features.day_ahead_examples(*history, args.holiday), args.as_of)
+    examples = checkpoint(features.day_ahead_examples(*history, args.holiday))
+    forecast.retrain_demand_model(warehouse, examples, args.as_of, size=args.forest)
     return warehouse.read(tables.MODEL_VERSIONS)
 
 
@@ -136,9 +160,25 @@ def _forecast(warehouse: Warehouse, args: Namespace) -> None:
     forecast.forecast_next_day(warehouse, args.as_of, args.date, args.model, args.holiday)
 
 
+def _outlook(warehouse: Warehouse, args: Namespace) -> None:
+    """Publish every route's expected trips and delay risk for the coming week."""
+    outlook.publish_route_outlook(warehouse, args.as_of)
+
+
+def _delay_risk(warehouse: Warehouse, args: Namespace) -> None:
+    """Train the delay risk model on the days before a date, and store how it scores the hours since."""
+    outlook.review_delay_risk(warehouse, args.cutoff)
+
+
+def _overview(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Show the headline figures of two date ranges side by side."""
+    return compare_filters(Board(warehouse, args.as_of, route_id=args.route), args.earlier, args.later)
+
+
 def _chart(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Compute a dashboard chart from the warehouse."""
-    return Board(warehouse, args.as_of, DateRange(args.first, args.last), args.route).chart(args.name)
+    periods = {text: _date_range(text) for text in args.period}
+    return Board(warehouse, args.as_of, _days(args), args.route, periods).chart(args.name)
 
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -150,12 +190,28 @@ def _utc_time(text: str) -> datetime:
     return as_utc(datetime.fromisoformat(text))
 
 
+def _days(args: Namespace) -> DateRange:
+    return DateRange(args.first, args.last)
+
+
+def _date_range(text: str) -> DateRange:
+    first, last = (date.fromisoformat(end) if end else None for end in text.split(".."))
+    return DateRange(first, last)
+
+
+def _forest_size(text: str) -> ForestSize:
+    return ForestSize(*map(int, text.split(",")))
+
+
 def _parser() -> argparse.ArgumentParser:
-    job, result, holidays = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    job, result, holidays, dates, forest = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     job.add_argument("--warehouse", required=True, help="the warehouse's root folder")
     job.add_argument("--as-of", type=_utc_time, default=datetime.now(UTC), help="the run time; now by default")
     result.add_argument("--output", help="a new folder for the whole result, instead of printing its start")
     holidays.add_argument("--holiday", type=date.fromisoformat, action="append", default=[])
+    dates.add_argument("--from", dest="first", type=date.fromisoformat)
+    dates.add_argument("--to", dest="last", type=date.fromisoformat)
+    forest.add_argument("--forest", type=_forest_size, metavar="DEPTH,BINS", help="chosen by validation if left out")
 
     parser = argparse.ArgumentParser(prog="tramlake", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -168,7 +224,8 @@ def _parser() -> argparse.ArgumentParser:
 
     add("build", _build, job).add_argument("inputs")
     add("weather-types", _weather_types, job).add_argument("inputs")
-    add("events", _events, job).add_argument("inputs")
+    add("operate", _operate, job, result).add_argument("inputs")
+    add("events", _events, job, dates)
     add("calendar", _calendar, job, holidays)
 
     command = add("catalogue", _catalogue, job)
@@ -181,9 +238,9 @@ def _parser() -> argparse.ArgumentParser:
 
     command = add("stream", _stream, job)
     command.add_argument("name", choices=STREAMS)
-    command.add_argument("folders", nargs="+", help="for usage-with-weather: positions, then observations")
+    command.add_argument("folders", nargs="+", help="where a stream takes two: vehicles, then weather")
     command.add_argument("--drain", action="store_true")
-    add("open-sessions", _open_sessions, job)
+    command.add_argument("--batch-bytes", type=int, default=landing.BATCH_BYTES)
 
     days = add("route-kpis", _route_kpis, job).add_mutually_exclusive_group()
     days.add_argument("--date", type=date.fromisoformat)
@@ -193,21 +250,27 @@ def _parser() -> argparse.ArgumentParser:
     days.add_argument("--days-back", type=int, default=7)
     days.add_argument("--backfill", action="store_true")
 
-    add("summaries", _summaries, job)
-    add("quality", _quality, job).add_argument("--inputs")
+    add("summaries", _summaries, job, dates)
+    add("quality", _quality, job, dates).add_argument("--inputs")
     add("retention", _retention, job, result)
-    add("train", _train, job, holidays).add_argument("--csv")
-    add("retrain", _retrain, job, holidays, result)
+    add("train", _train, job, holidays, forest).add_argument("--csv")
+    add("retrain", _retrain, job, holidays, forest, result)
+    add("outlook", _outlook, job)
+    add("delay-risk", _delay_risk, job).add_argument("cutoff", type=date.fromisoformat)
 
     command = add("forecast", _forecast, job, holidays)
     command.add_argument("--date", type=date.fromisoformat)
     command.add_argument("--model", help="a saved model's folder; by default the model in service")
 
-    command = add("chart", _chart, job, result)
+    command = add("chart", _chart, job, dates, result)
     command.add_argument("name", choices=CHARTS)
     command.add_argument("--route")
-    command.add_argument("--from", dest="first", type=date.fromisoformat)
-    command.add_argument("--to", dest="last", type=date.fromisoformat)
+    command.add_argument("--period", action="append", default=[], metavar="FIRST..LAST", help="for compare_periods")
+
+    command = add("overview", _overview, job, result)
+    command.add_argument("earlier", type=_date_range, metavar="FIRST..LAST")
+    command.add_argument("later", type=_date_range, metavar="FIRST..LAST")
+    command.add_argument("--route")
 
     command = add("query", _query, result)
     command.add_argument("name", choices=all_queries(), metavar="name", help=", ".join(all_queries()))
@@ -219,8 +282,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Run one command, in the given session or a new one."""
     parser = _parser()
     args = parser.parse_args(argv)
-    if args.run is _stream and len(args.folders) != (2 if args.name == "usage-with-weather" else 1):
-        parser.error("usage-with-weather takes two landing folders, and every other stream takes one")
+    if args.run is _stream and len(args.folders) != (2 if args.name in _TWO_FOLDER_STREAMS else 1):
+        parser.error(f"{' and '.join(_TWO_FOLDER_STREAMS)} take two landing folders, and every other stream takes one")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tramlake").setLevel(logging.INFO)
     spark = spark or build_session()

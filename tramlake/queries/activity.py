@@ -89,7 +89,7 @@ def dashboard_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precompute activity by date, mode and route, with subtotals."""
     snapshot, warehouse = Snapshot(spark, data_dir), Warehouse.scratch(spark)
     summaries.refresh_rollups(warehouse, snapshot.usage(), snapshot.routes())
-    return warehouse.read(tables.ACTIVITY_ROLLUPS)
+    return warehouse.read(tables.ACTIVITY_ROLLUPS).drop("service_date")
 
 
 def hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,10 +37,6 @@ def _recent_readings(snapshot: Snapshot, target: date) -> DataFrame:
     return snapshot.readings(DateRange.before(target, features.WEATHER_HISTORY_DAYS))
 
 
-def _feature_rows(snapshot: Snapshot, performance: DataFrame, target: date) -> DataFrame:
-    return features.features_for_date(snapshot.routes(), performance, _recent_readings(snapshot, target), target)
-
-
 def clean_demand_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the exported training set as CSV and make every feature and the label numeric."""
     columns = [*features.EXPORT_FEATURES, features.LABEL]
@@ -90,7 +86,8 @@ def weather_profile(spark: SparkSession, data_dir: str, target: date = NEXT_DAY)
 def forecast_features(spark: SparkSession, data_dir: str, target: date = NEXT_DAY) -> DataFrame:
     """Assemble and number the target date's feature rows."""
     snapshot = Snapshot(spark, data_dir)
-    rows = _feature_rows(snapshot, _recent_performance(snapshot, target), target)
+    history = _recent_performance(snapshot, target), _recent_readings(snapshot, target)
+    rows = features.features_for_date(snapshot.routes(), *history, target)
     key = ["route_id", "hour_of_day", "forecast_date"]
     return features.ordered_features(rows).select(*key, "row_no", *rows.drop(*key).columns)
 
@@ -100,12 +97,9 @@ def forecast_next_day(spark: SparkSession, data_dir: str, target: date = NEXT_DA
     snapshot = Snapshot(spark, data_dir)
     warehouse = warehouse_with_predictions(snapshot)
     key, day = list(tables.PREDICTIONS.key), DateRange.single(target)
-    performance = checkpoint(snapshot.performance())
-    model_path = forecast.train_on_history(warehouse, features.observed_examples(performance, snapshot.readings()))
-    if model_path is None:
-        return warehouse.read(tables.PREDICTIONS, day).withColumn("rescored", F.lit(False))
-
-    published = forecast.publish_forecast(warehouse, _feature_rows(snapshot, performance, target), model_path)
+    examples = features.observed_examples(snapshot.performance(), snapshot.readings())
+    model_path = forecast.train_on_history(warehouse, examples)
+    published = forecast.forecast_next_day(warehouse, SNAPSHOT_TIME, target, model_path, history=snapshot)
     rescored = published.select(*key, F.lit(True).alias("rescored"))
     return warehouse.read(tables.PREDICTIONS, day).join(rescored, key, "left").fillna(False)
 

@@ -5,11 +5,22 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tramlake.queries import activity, catalogue, forecasting, impact, places, quality, streams, vehicles, weather
+from tramlake.queries import (
+    activity,
+    catalogue,
+    forecasting,
+    impact,
+    operations,
+    places,
+    quality,
+    streams,
+    vehicles,
+    weather,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (catalogue, vehicles, weather, quality, activity, impact, places, forecasting, streams)
+_MODULES = (catalogue, vehicles, weather, quality, activity, impact, places, forecasting, streams, operations)
 
 
 def all_queries() -> dict[str, Query]:

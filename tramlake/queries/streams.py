@@ -4,22 +4,27 @@ The input lands in several deliveries. After each one the job starts from its ch
 and stops, just as it does when it is scheduled rather than left running.
 """
 
+import math
 from collections.abc import Callable
-from contextlib import AbstractContextManager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tramlake.functions.times import key_hour
+from tramlake.operators.lookups import estimated_bytes
+from tramlake.plans import vehicles
+from tramlake.plans.catalogue import load_stop_dimension
 from tramlake.plans.weather import load_weather_types
 from tramlake.queries.snapshot import Snapshot
 from tramlake.queries.warehouses import warehouse_with_catalogue, warehouse_with_routes
-from tramlake.session import with_settings
 from tramlake.settings import WEATHER_MEASURES
 from tramlake.sources.files import temporary_folder
+from tramlake.sources.landing import BATCH_BYTES
 from tramlake.sources.replay import land_in_deliveries
 from tramlake.streaming import feeds, fleet
-from tramlake.streaming.runner import await_stream
+from tramlake.streaming.runner import Pace
 from tramlake.warehouse import tables, views
 from tramlake.warehouse.store import Warehouse
 
@@ -33,16 +38,14 @@ def _replay(
     """Feed a stream its sources, each given as rows and the column that orders their arrival."""
     with temporary_folder(warehouse.spark, "landing") as landing:
         folders = [f"{landing}/source-{place}" for place in range(len(sources))]
+        count = max(3, math.ceil(sum(estimated_bytes(rows) for rows, _ in sources) / BATCH_BYTES))
         deliveries = [
-            land_in_deliveries(rows, folder, file_format, arrival) for (rows, arrival), folder in zip(sources, folders)
+            land_in_deliveries(rows, folder, file_format, arrival, count)
+            for (rows, arrival), folder in zip(sources, folders)
         ]
+        # The files of one delivery are in no order of arrival, so they have to make up one batch.
         for _ in zip(*deliveries):
-            await_stream(stream(warehouse, *folders, every=None))
-
-
-def _one_state_store_per_core(spark: SparkSession) -> AbstractContextManager:
-    """Every state partition is a store to open and commit in each batch, and Spark never merges them."""
-    return with_settings(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)})
+            stream(warehouse, *folders, Pace(every=None, batch_bytes=None)).awaitTermination()
 
 
 def _route_counts(warehouse: Warehouse) -> DataFrame:
@@ -54,10 +57,31 @@ def stream_vehicle_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = Snapshot(spark, data_dir)
     warehouse = warehouse_with_catalogue(snapshot)
     polls = snapshot.table("vehicle_polls"), "received_at"
-    _replay(feeds.stream_vehicles, warehouse, polls, file_format="json")
+    _replay(partial(feeds.stream_vehicles, loaders=[vehicles.load_polled_facts]), warehouse, polls, file_format="json")
     return _route_counts(warehouse)
 
 
+def stream_transport_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream every polled report through staging into the event layer, with its position, bearing and speed."""
+    snapshot, warehouse = Snapshot(spark, data_dir), Warehouse.scratch(spark)
+    load_stop_dimension(warehouse, snapshot.table("gtfs_stops_raw"))
+    to_events = partial(feeds.stream_vehicles, loaders=[vehicles.load_transport_events])
+    _replay(to_events, warehouse, (snapshot.table("vehicle_polls"), "received_at"), file_format="json")
+    return warehouse.read(tables.TRANSPORT_EVENTS).drop("position_id", "delay_seconds", "loaded_at")
+
+
+def stream_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream both feeds through the plausibility rules, and return what passed and failed in each hour."""
+    snapshot = Snapshot(spark, data_dir)
+    warehouse = warehouse_with_catalogue(snapshot)
+    load_weather_types(warehouse, snapshot.table("weather_types"))
+    polls = [(snapshot.table(feed), "received_at") for feed in ("vehicle_polls", "weather_polls")]
+    _replay(feeds.stream_quality_gate, warehouse, *polls, file_format="json")
+    return warehouse.read(tables.GATE_LOG).select(
+        "feed", key_hour("time_key").alias("hour_ts"), "rule_name", "passed_count", "failed_count", "fact_rows"
+    )
+
+
 def stream_weather_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream weather responses into the weather fact."""
     snapshot, warehouse = Snapshot(spark, data_dir), Warehouse.scratch(spark)
@@ -73,8 +97,7 @@ def stream_weather_polls(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_first_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit each vehicle once per clock hour from a stream of positions."""
     positions, warehouse = Snapshot(spark, data_dir).positions(), Warehouse.scratch(spark)
-    with _one_state_store_per_core(spark):
-        _replay(fleet.stream_first_per_hour, warehouse, (positions, "recorded_at"))
+    _replay(fleet.stream_first_per_hour, warehouse, (positions, "recorded_at"))
     return warehouse.read(tables.FIRST_REPORTS)
 
 
@@ -113,9 +136,7 @@ def stream_usage_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_vehicle_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each vehicle's unbroken stretches of service, those still open included."""
+    """Track each vehicle's unbroken stretches of service from positions in their order of arrival."""
     positions, warehouse = Snapshot(spark, data_dir).positions(), Warehouse.scratch(spark)
-    with _one_state_store_per_core(spark):
-        _replay(fleet.stream_vehicle_sessions, warehouse, (positions, "recorded_at"))
-    fleet.publish_open_sessions(warehouse)
-    return warehouse.read(tables.VEHICLE_SESSIONS).unionByName(warehouse.read(tables.OPEN_SESSIONS))
+    _replay(fleet.stream_vehicle_sessions, warehouse, (positions, "position_id"))
+    return warehouse.read(tables.VEHICLE_SESSIONS).drop("last_batch")

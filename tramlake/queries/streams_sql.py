@@ -2,11 +2,68 @@
 
 from tramlake.queries.snapshot_sql import ACTIVITY, LISTED_ROUTES, MEASURE_LIST, WITH_SNAPSHOT
 from tramlake.queries.vehicles_sql import FEED_RECORDS
-from tramlake.queries.weather_sql import TIMELY_POLLED_FACTS
+from tramlake.queries.weather_sql import TIMELY_POLLED_FACTS, WEATHER_RESPONSES
 
 STREAM_VEHICLE_POLLS = f"""{WITH_SNAPSHOT}, {FEED_RECORDS}
 SELECT hour_ts, route_id, {ACTIVITY} FROM poll_usage GROUP BY ALL"""
 
+STREAM_TRANSPORT_EVENTS = f"""{WITH_SNAPSHOT}, {FEED_RECORDS}
+SELECT poll_id, list_index, 'poll-' || poll_id || '-' || list_index AS event_id,
+    replace(route_id, 'BKK_', '') AS route_id,
+    (
+        SELECT min(struct_pack(distance := north * north + east * east, stop_id := stop_id)).stop_id
+        FROM (
+            SELECT stop_id, y - (latitude * 1000000)::BIGINT AS north, x - (longitude * 1000000)::BIGINT AS east
+            FROM sites
+        )
+    ) AS stop_id,
+    trip_id, vehicle_id, latitude, longitude, bearing, (speed * 3.6)::DOUBLE AS speed_kmh, recorded_at,
+    CASE WHEN last_update_time BETWEEN 1 AND 253402300799 THEN make_timestamp(last_update_time * 1000000) END
+        AS source_timestamp,
+    source_system
+FROM feed_records JOIN vehicle_responses USING (poll_id, recorded_at)
+WHERE reason IS NULL AND latitude + longitude IS NOT NULL AND replace(route_id, 'BKK_', '') <> ''
+    AND EXISTS (FROM sites)"""
+
+STREAM_QUALITY_GATE = f"""{WITH_SNAPSHOT}, {FEED_RECORDS}, {WEATHER_RESPONSES},
+judged_reports AS (
+    SELECT *, [
+        latitude + longitude IS NULL,
+        (latitude < 47 OR latitude > 48 OR longitude < 18.5 OR longitude > 19.5) IS TRUE,
+        (bearing < 0 OR bearing > 360) IS TRUE,
+        (last_update_time::HUGEINT * 1000000 > epoch_us(recorded_at)) IS TRUE
+    ] AS faults, list_contains(faults, true) AS faulty
+    FROM feed_records WHERE reason IS NULL
+),
+judged_weather AS (
+    SELECT *, [
+        (abs(temperature_c) > 50) IS TRUE, (humidity_pct < 0 OR humidity_pct > 100) IS TRUE,
+        (wind_speed_ms < 0 OR wind_speed_ms > 50) IS TRUE, recorded_at > loaded_at,
+        loaded_at - recorded_at > INTERVAL 2 HOUR
+    ] AS faults, list_contains(faults, true) AS faulty
+    FROM accepted_weather
+),
+judged AS (
+    SELECT 'vehicle' AS feed, date_trunc('hour', recorded_at) AS hour_ts,
+        ['located', 'bounding_box', 'bearing', 'not_future', 'admitted'] AS rules, faults, faulty,
+        vehicle_id IS NULL OR row_number() OVER (
+            PARTITION BY faulty, vehicle_id, hour_ts ORDER BY recorded_at, poll_id, list_index
+        ) = 1 AS wins
+    FROM judged_reports
+    UNION ALL
+    SELECT 'weather', date_trunc('hour', loaded_at),
+        ['temperature', 'humidity', 'wind', 'not_future', 'fresh', 'admitted'], faults, faulty,
+        row_number() OVER (
+            PARTITION BY faulty, location_code, date_trunc('hour', recorded_at)
+            ORDER BY recorded_at DESC, loaded_at DESC, poll_id DESC
+        ) = 1
+    FROM judged_weather
+)
+SELECT feed, hour_ts, rule_name, count(*) FILTER (NOT failed) AS passed_count, count(*) FILTER (failed) AS failed_count,
+    CASE WHEN rule_name = 'admitted' THEN count(*) FILTER (wins AND NOT failed) END AS fact_rows
+FROM (SELECT *, unnest(rules) AS rule_name, unnest(list_append(faults, faulty)) AS failed FROM judged)
+GROUP BY feed, hour_ts, rule_name"""
+
 STREAM_WEATHER_POLLS = TIMELY_POLLED_FACTS
 
 STREAM_FIRST_PER_HOUR = f"""{WITH_SNAPSHOT}

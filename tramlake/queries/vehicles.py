@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from tramlake.functions.times import hour_of_day
 from tramlake.operators import nearest
 from tramlake.operators.usage import filter_located
-from tramlake.periods import DateRange, as_utc
-from tramlake.plans import kpis, vehicles
+from tramlake.periods import ALL_DAYS, DateRange, as_utc
+from tramlake.plans import catalogue, kpis, vehicles
 from tramlake.queries.snapshot import SNAPSHOT_TIME, Snapshot
 from tramlake.queries.warehouses import warehouse_with_catalogue, warehouse_with_routes, warehouse_with_usage
-from tramlake.session import checkpoint
 from tramlake.sources.files import temporary_folder
 from tramlake.sources.landing import read_vehicle_feed
 from tramlake.sources.replay import land
@@ -85,8 +84,9 @@ def merge_polls_into_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_transport_events(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Build the cleaned event layer, in which every row has a route, a stop and a time."""
     snapshot, warehouse = Snapshot(spark, data_dir), Warehouse.scratch(spark)
-    vehicles.load_transport_events(warehouse, snapshot.positions(), checkpoint(snapshot.stops()), as_of)
-    return warehouse.read(tables.TRANSPORT_EVENTS)
+    catalogue.load_stop_dimension(warehouse, snapshot.table("gtfs_stops_raw"))
+    vehicles.load_transport_events(warehouse, snapshot.positions(), as_of=as_of)
+    return warehouse.read(tables.TRANSPORT_EVENTS).drop("poll_id", "list_index", "bearing", "speed_kmh")
 
 
 def nearest_stop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,6 +121,16 @@ def refresh_activity_kpis(spark: SparkSession, data_dir: str, as_of: datetime =
     return stored.select("kpi_date", "route_id", "stop_id", "metric_name", "metric_value")
 
 
+def refresh_fleet_utilization(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """Store each route's daily vehicle-hours, kilometres and peak fleet, then run the nightly refresh of yesterday."""
+    snapshot = Snapshot(spark, data_dir)
+    warehouse = warehouse_with_routes(snapshot)
+    vehicles.store_reports(warehouse, snapshot.positions().drop("raw_data"))
+    kpis.refresh_fleet_utilization(warehouse, as_of, ALL_DAYS)
+    kpis.refresh_fleet_utilization(warehouse, as_of)
+    return warehouse.read(tables.FLEET_UTILIZATION)
+
+
 def scan_time_range(
     spark: SparkSession,
     data_dir: str,

@@ -9,7 +9,8 @@ def _field(path: str, default: str) -> str:
 
 FEED_RECORDS = f"""
 vehicle_responses AS (
-    SELECT DISTINCT poll_id, timezone('UTC', received_at) AS recorded_at, try_cast(payload AS JSON) AS document
+    SELECT DISTINCT poll_id, source_system, timezone('UTC', received_at) AS recorded_at,
+        try_cast(payload AS JSON) AS document
     FROM vehicle_polls
 ),
 feed_texts AS (
@@ -101,6 +102,38 @@ FROM (
     INTO NAME metric_name VALUE metric_value
 )"""
 
+REFRESH_FLEET_UTILIZATION = f"""{WITH_SNAPSHOT},
+tracked AS (
+    SELECT *, radians(latitude) AS y FROM routed_positions
+    WHERE recorded_at IS NOT NULL AND vehicle_id <> ''
+        AND latitude BETWEEN 47 AND 48 AND longitude BETWEEN 18.5 AND 19.5
+    QUALIFY position_id = min(position_id) OVER (PARTITION BY vehicle_id, recorded_at)
+),
+legs AS (
+    SELECT recorded_at::DATE AS service_date, route_id, vehicle_id, recorded_at AS began,
+        lead(recorded_at) OVER track AS ended,
+        2 * 6371 * asin(sqrt(
+            sin(radians(lead(latitude) OVER track - latitude) / 2) ** 2
+            + cos(y) * cos(lead(y) OVER track) * sin(radians(lead(longitude) OVER track - longitude) / 2) ** 2
+        )) AS km
+    FROM tracked WINDOW track AS (PARTITION BY vehicle_id ORDER BY recorded_at)
+    QUALIFY ended - began <= INTERVAL 30 MINUTE
+),
+under_way AS (
+    SELECT service_date, route_id, instant, count(*) AS running
+    FROM (SELECT DISTINCT service_date, route_id, began AS instant FROM legs) JOIN legs USING (service_date, route_id)
+    WHERE began <= instant AND instant < ended GROUP BY ALL
+)
+FROM (
+    SELECT service_date, route_id, count(DISTINCT vehicle_id) AS vehicles,
+        sum(epoch_us(ended) - epoch_us(began)) / 3600e6 AS vehicle_hours, sum(km) AS vehicle_km
+    FROM legs GROUP BY ALL
+) JOIN (
+    SELECT service_date, route_id, max(running) AS peak_vehicles,
+        first(instant ORDER BY running DESC, instant) AS peak_at
+    FROM under_way GROUP BY ALL
+) USING (service_date, route_id)"""
+
 SCAN_TIME_RANGE = f"""{WITH_SNAPSHOT}
 SELECT position_id, vehicle_id, route_id, latitude, longitude, delay_seconds, recorded_at
 FROM positions WHERE recorded_at >= '2024-12-23 06:00:00' AND recorded_at < '2025-01-06'"""

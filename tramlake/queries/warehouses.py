@@ -1,7 +1,10 @@
 """Scratch warehouses, loaded as far as a query needs them to be."""
 
-from tramlake.plans import catalogue, vehicles
+from functools import partial
+
+from tramlake.plans import catalogue, vehicles, weather
 from tramlake.queries.snapshot import Snapshot
+from tramlake.session import side_by_side
 from tramlake.warehouse import tables
 from tramlake.warehouse.store import Warehouse
 
@@ -26,6 +29,17 @@ def warehouse_with_usage(snapshot: Snapshot) -> Warehouse:
     return warehouse
 
 
+def warehouse_with_history(snapshot: Snapshot) -> Warehouse:
+    """With the routes, and with positions and weather observations in the raw layer and the facts."""
+    warehouse = warehouse_with_routes(snapshot)
+    side_by_side(
+        snapshot.spark,
+        partial(vehicles.backfill_vehicles, warehouse, snapshot.positions().drop("raw_data")),
+        partial(weather.load_observations, warehouse, snapshot.observations()),
+    )
+    return warehouse
+
+
 def warehouse_with_predictions(snapshot: Snapshot) -> Warehouse:
     warehouse = Warehouse.scratch(snapshot.spark)
     warehouse.append(tables.PREDICTIONS, snapshot.table("route_predictions"))

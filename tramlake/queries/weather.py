@@ -24,8 +24,7 @@ def parse_weather_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     with temporary_folder(spark, "landing") as folder:
         land(Snapshot(spark, data_dir).table("weather_polls"), folder, "json")
-        weather.stage_weather_polls(warehouse, read_weather_feed(spark, folder))
-    observations = weather.accept_weather_polls(warehouse, warehouse.read(tables.WEATHER_POLLS))
+        observations = weather.accept_weather_polls(warehouse, read_weather_feed(spark, folder))
     weather.store_observations(warehouse, observations)
     return warehouse.read(tables.WEATHER_OBSERVATIONS).select(
         F.col("observation_id").alias("poll_id"),

@@ -46,9 +46,13 @@ TWINS = {
 
 @pytest.fixture(scope="module")
 def board(spark, sample_dir, tmp_path_factory):
+    def source(table):
+        # The SQL twins know the weather only from the typed observations.
+        return read_input(spark, sample_dir, table).where(str(table != "weather_polls"))
+
     warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("board")))
-    build.build_warehouse(warehouse, sample_dir, SNAPSHOT_TIME)
-    warehouse.append(tables.PREDICTIONS, read_input(spark, sample_dir, "route_predictions"))
+    build.build_from_source(warehouse, source, SNAPSHOT_TIME)
+    warehouse.append(tables.PREDICTIONS, source("route_predictions"))
     hours.flag_holidays(warehouse, operations.HOLIDAYS)
     summaries.refresh_summaries(warehouse, SNAPSHOT_TIME)
     kpis.refresh_activity_kpis(warehouse, SNAPSHOT_TIME, DateRange.before(SNAPSHOT_TIME.date()))

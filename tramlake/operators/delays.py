@@ -8,11 +8,13 @@ from tramlake.functions.routes import is_listed_route
 from tramlake.operators.hours import attach_time_key
 from tramlake.settings import ALL_ROUTES
 
+BASELINE_DAYS = 7
+
 _PERCENTILES = {"p50_delay": 0.5, "p90_delay": 0.9, "p99_delay": 0.99}
 
 
 def delay_anomalies(
-    performance: DataFrame, baseline_hours: int = 168, min_hours: int = 6, threshold: int = 3
+    performance: DataFrame, baseline_hours: int = 24 * BASELINE_DAYS, min_hours: int = 6, threshold: int = 3
 ) -> DataFrame:
     """Route-hours whose delay is more than ``threshold`` standard deviations from the route's recent hours.
 

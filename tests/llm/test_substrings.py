@@ -62,6 +62,17 @@ def test_a_common_passage_makes_no_document_the_reference_of_all():
     assert len(sources) == 299 and max(map(sources.count, sources)) <= 2
 
 
+def test_several_passes_link_every_repeated_window_to_an_earlier_holder():
+    choices = random.Random(2)
+    texts = [choices.choices("abc", k=30) for _ in range(80)]
+    links = reference_links(documents(map(" ".join, texts)).repartition(5), 6, 1, bucket_bytes=200, fan_out=3)
+    windows = {(key, at): run for key, words in enumerate(texts) for at, run in enumerate(runs_of(words, 6))}
+    first = {run: key for (key, _), run in reversed(windows.items())}
+    found = rows(links)
+    assert [link[:2] for link in found] == [place for place, run in windows.items() if first[run] < place[0]]
+    assert all(link[2] < link[0] and windows[link[:2]] == windows[link[2:]] for link in found)
+
+
 def test_the_query_equals_brute_force(spark, sample_dir):
     expected = by_brute_force(stored(sample_dir, "documents", "doc_id", "text"), 13)
     assert rows(queries.repeated_passages(spark, sample_dir)) == sorted((*row[:3], sha256(row[3])) for row in expected)

@@ -1,18 +1,22 @@
 """A distributed index that tells which blocks of earlier documents a block shares a window of words with.
 
 A posting is a window's fingerprint, its document and its block. There is one for nearly every word of the
-corpus, so they cross the shuffle as compressed arrays of about eight bytes each, not as rows.
+corpus, so they cross the shuffle as compressed arrays of about eight bytes each, not as rows. To keep those arrays
+long, no pass cuts one into more than ``FAN_OUT`` parts: up to 17 GB of text take one pass, and 70 TB take two.
 """
 
 import math
-import zlib
 from collections.abc import Iterator
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tramlake.llm.arrays import changes, ranges, run_starts
 from tramlake.llm.frames import slices
@@ -20,8 +24,17 @@ from tramlake.llm.words import BETWEEN_SPACES, hash_rows, split_words, windows
 
 # The text behind one slice of a scan, and behind one bucket of fingerprints: about 700,000 postings.
 BUCKET_BYTES = 4 << 20
+FAN_OUT = 4096
 
 _LINK = ("doc_id", "block", "source_id", "source_block")
+_PACKED = pa.schema({"bucket": pa.int32(), "postings": pa.binary(), "links": pa.binary()})
+
+
+class _Layout(NamedTuple):
+    """The buckets of a pass: ``ranges`` of fingerprints, each spread over as many ``lanes`` as keep them small."""
+
+    ranges: int
+    lanes: int
 
 
 def _pack(table: np.ndarray) -> bytes:
@@ -58,35 +71,65 @@ def _link_to_earlier(postings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     distinct = new_document | changes(postings[2])
     own_first = run_starts(new_document)
     later = distinct & ~new_window[own_first]
-    links = np.vstack([postings[1:, later], postings[1:, own_first[later] - 1]])
+    links = np.vstack([postings[:, later], postings[1:, own_first[later] - 1]])
     return links, postings.compress(distinct & ~later, axis=1)
 
 
-def reference_links(docs: DataFrame, window: int, block_words: int, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+def _deal(links: np.ndarray, postings: np.ndarray, layout: _Layout, origin: int) -> pa.RecordBatch:
+    """Pack links and postings by bucket. Both go by their fingerprint, so a repeated task sends each to the same."""
+    rows = []
+    for name, table in (("links", links[:, np.argsort(links[0])]), ("postings", postings)):
+        bucket = (((table[0] >> 32) + (1 << 31)) * layout.ranges >> 32) * layout.lanes + origin % layout.lanes
+        firsts = np.flatnonzero(changes(bucket))
+        rows += [{"bucket": bucket[at], name: _pack(part)} for at, part in zip(firsts, np.hsplit(table, firsts[1:]))]
+    return pa.RecordBatch.from_pylist(rows, _PACKED)
+
+
+def _settle(bucket: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    links, earliest = _link_to_earlier(_unpack(bucket["postings"], 3))
+    return np.hstack([links, _unpack(bucket["links"], len(links))]), earliest
+
+
+def _links(bucket: pa.Table) -> pa.Table:
+    return pa.table(dict(zip(_LINK, _settle(bucket)[0][1:])))
+
+
+def _by_bucket(dealt: DataFrame) -> GroupedData:
+    """Buckets are equally large, so dealing them out in turn gives evener tasks than hashing their numbers."""
+    partitions = int(dealt.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return dealt.repartitionById(partitions, F.col("bucket")).groupBy("bucket")
+
+
+def _deal_again(dealt: DataFrame, layout: _Layout) -> DataFrame:
+    def deal(key: tuple[pa.Scalar, ...], bucket: pa.Table) -> pa.Table:
+        return pa.table(_deal(*_settle(bucket), layout, key[0].as_py()))
+
+    return _by_bucket(dealt).applyInArrow(deal, dealt.schema)
+
+
+def _layouts(buckets: int, fan_out: int) -> list[_Layout]:
+    passes = max(1, math.ceil(math.log(buckets, fan_out)))
+    parts = math.ceil(buckets ** (1 / passes))
+    return [_Layout(parts**done, parts ** (passes - done)) for done in range(1, passes + 1)]
+
+
+def reference_links(
+    docs: DataFrame, window: int, block_words: int, bucket_bytes: int = BUCKET_BYTES, fan_out: int = FAN_OUT
+) -> DataFrame:
     """``(doc_id, block, source_id, source_block)``, so that every repeated window of a block is in a source.
 
-    Block ``b`` holds the windows that start at words ``b * block_words`` and up. A scan links what it can within
-    each slice and passes on only the earliest holder of a fingerprint, so a window that a third of all documents
-    share weighs on its bucket once per slice.
+    Block ``b`` holds the windows that start at words ``b * block_words`` and up. Each slice of the scan and each
+    bucket links what it can and passes on only the earliest holder of a fingerprint. So even a window that a third
+    of all documents share adds only a few thousand postings to any bucket.
     """
-    buckets = math.ceil((docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / bucket_bytes)
-    packed = pa.schema({"bucket": pa.int64(), "postings": pa.binary(), "links": pa.binary()})
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    first, *later = _layouts(math.ceil(size / bucket_bytes), fan_out)
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task = TaskContext.get().partitionId()
         for batch in batches:
             for part in slices(batch, "text", bucket_bytes):
-                links, earliest = _link_to_earlier(_postings(part, window, block_words))
-                bucket = ((earliest[0] >> 32) + (1 << 31)) * buckets >> 32
-                firsts = np.flatnonzero(changes(bucket))
-                shares = zip(bucket[firsts], np.split(earliest, firsts[1:], axis=1))
-                rows = [{"bucket": number, "postings": _pack(share)} for number, share in shares]
-                if links.size:
-                    rows.append({"bucket": zlib.crc32(links.tobytes()) % buckets, "links": _pack(links)})
-                yield pa.RecordBatch.from_pylist(rows, packed)
-
-    def link(bucket: pa.Table) -> pa.Table:
-        links, _ = _link_to_earlier(_unpack(bucket["postings"], 3))
-        return pa.table(dict(zip(_LINK, np.hstack([links, _unpack(bucket["links"], len(_LINK))]))))
-
-    dealt = docs.mapInArrow(deal, "bucket bigint, postings binary, links binary")
-    return dealt.groupBy("bucket").applyInArrow(link, ", ".join(f"{name} bigint" for name in _LINK)).distinct()
+                yield _deal(*_link_to_earlier(_postings(part, window, block_words)), first, task)
+
+    dealt = reduce(_deal_again, later, docs.mapInArrow(scan, from_arrow_schema(_PACKED)))
+    return _by_bucket(dealt).applyInArrow(_links, ", ".join(f"{name} bigint" for name in _LINK)).distinct()

@@ -136,7 +136,9 @@ def _link_tiles(dealt: DataFrame, method: OrderMinHash) -> DataFrame:
                     label[label == label[other]] = label[one]
         return pa.table(dict(zip(("node", "other"), np.array(links, np.int64).reshape(-1, 2).T)))
 
-    return dealt.groupBy("family", "low", "high").applyInArrow(link, "node bigint, other bigint")
+    # Left to itself, Spark would reuse a partitioning by family and give all of a family's tiles to one task.
+    pair = ("family", "low", "high")
+    return dealt.repartition(*pair).groupBy(*pair).applyInArrow(link, "node bigint, other bigint")
 
 
 def _remaining_links(

@@ -13,10 +13,10 @@ import numpy as np
 from tramlake.llm.optimiser import Adam
 
 
-def _softsign(values: np.ndarray) -> np.ndarray:
-    scale = np.abs(values)
-    scale += 1
-    return np.divide(values, scale, out=scale)
+def _softsign(values: np.ndarray, out: np.ndarray) -> None:
+    np.abs(values, out=out)
+    out += 1
+    np.divide(values, out, out=out)
 
 
 def _softsign_slope(result: np.ndarray) -> np.ndarray:
@@ -43,20 +43,25 @@ class Tagger(NamedTuple):
     transitions: np.ndarray
 
     def _steps(self, symbols: np.ndarray) -> Iterator[_Step]:
+        """Each step overwrites the arrays of the one before, which keeps them in the processor's cache."""
         width, size, batch = len(self.embeddings), self.readout.shape[2], symbols.shape[1]
-        hidden = cell = np.zeros((2, size, batch), self.cells.dtype)
+        inputs = np.ones((2, width + 1 + size, batch), self.cells.dtype)
+        sums, gates = np.empty((2, 2, 4, size, batch), self.cells.dtype)
+        cell, cell_before, squashed, hidden = np.zeros((4, 2, size, batch), self.cells.dtype)
+        content, admit, retain, reveal = gates.swapaxes(0, 1)
         for pair in zip(symbols, symbols[::-1]):
-            inputs = np.empty((2, width + 1 + size, batch), self.cells.dtype)
             for direction, symbol in enumerate(pair):
                 self.embeddings.take(symbol, axis=1, out=inputs[direction, :width], mode="clip")
-            inputs[:, width], inputs[:, width + 1 :] = 1, hidden
-            gates = _softsign(self.cells @ inputs).reshape(2, 4, size, batch)
+            inputs[:, width + 1 :] = hidden
+            np.matmul(self.cells, inputs, out=sums.reshape(2, 4 * size, batch))
+            _softsign(sums, out=gates)
             gates[:, 1:] += 1
             gates[:, 1:] *= 0.5
-            cell_before, cell = cell, gates[:, 0] * gates[:, 1]
-            cell += gates[:, 2] * cell_before
-            squashed = _softsign(cell)
-            hidden = gates[:, 3] * squashed
+            cell, cell_before = cell_before, cell
+            np.multiply(retain, cell_before, out=cell)
+            cell += np.multiply(admit, content, out=squashed)
+            _softsign(cell, out=squashed)
+            np.multiply(reveal, squashed, out=hidden)
             yield _Step(inputs, gates, cell_before, squashed, hidden)
 
     def _emissions(self, steps: Iterable[_Step], shape: tuple[int, int]) -> np.ndarray:
@@ -108,7 +113,7 @@ class Tagger(NamedTuple):
 
     def gradients(self, symbols: np.ndarray, tags: np.ndarray) -> list[np.ndarray]:
         """The gradient of minus the log-likelihood of ``tags`` for each field, by backpropagation through time."""
-        steps = list(self._steps(symbols))
+        steps = [_Step(*map(np.copy, step)) for step in self._steps(symbols)]
         by_emission, by_transition = self._crf_gradients(self._emissions(steps, symbols.shape), tags)
         by_score = np.stack([by_emission, by_emission[::-1]], axis=1)
         inputs, gates, cell_before, squashed, hidden = map(np.stack, zip(*steps))

@@ -1,5 +1,6 @@
 import itertools
 import random
+import string
 from collections import Counter
 
 import numpy as np
@@ -19,7 +20,8 @@ SEQUENCES = st.lists(st.integers(0, 2), max_size=30)
 
 
 def by_brute_force(docs):
-    split = {key: (text or "").lower().encode().split() for key, text in docs}
+    marks = string.punctuation.encode()
+    split = {key: [word.strip(marks) for word in (text or "").lower().encode().split()] for key, text in docs}
     kmers = {key: Counter(runs_of(own, 5) or [tuple(own)]) for key, own in split.items()}
 
     def similar(one, other):
@@ -69,7 +71,7 @@ def test_classes_equal_brute_force_over_chains_crowds_and_odd_texts(tile_bytes):
     crowd = [words("passage", 60) + words(key, choices.randint(3, 40)) for key in range(60)]
     swapped = words("halves", 200)[100:] + words("halves", 200)[:100]
     texts = [" ".join(own) for own in (*chain, *family, *crowd, words("halves", 200), swapped)]
-    texts += [*ODD_TEXTS, "a b", "A  b", "a c", "la " * 50, "la " * 52, "la " * 90, *texts[20:23] * 5]
+    texts += [*ODD_TEXTS, "a b", "A,  (b)", "a c", "la " * 50, "la " * 52, "la " * 90, *texts[20:23] * 5]
     choices.shuffle(texts)
     docs = documents(texts, class_id=["old"] * len(texts))
     result = near_duplicate_classes(docs, tile_bytes=tile_bytes)

@@ -11,6 +11,7 @@ a bucket is never turned into its pairs:
 """
 
 import hashlib
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,7 +33,8 @@ _LEAST_WEIGHT = 2048
 
 def _word_hashes(texts: pa.Array) -> list[np.ndarray]:
     words = split_words(pc.utf8_lower(texts), BETWEEN_SPACES)
-    return np.split(words.hashes().astype(np.uint32), words.first[1:-1])
+    words = words._replace(values=pc.ascii_trim(words.values, string.punctuation))
+    return np.split(words.hashes(), words.first[1:-1])
 
 
 def _unpack(words: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
@@ -42,7 +44,7 @@ def _unpack(words: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
 def _sketches(texts: DataFrame, method: OrderMinHash) -> DataFrame:
     def sketch(batch: pa.Array) -> tuple:
         hashed = _word_hashes(batch)
-        digests = [hashlib.blake2b(text, digest_size=16).digest() for text in batch.cast(pa.binary()).to_pylist()]
+        digests = [hashlib.blake2b(words, digest_size=16).digest() for words in hashed]
         return digests, list(method.sketch(hashed))
 
     return add_columns(texts, whole_text(), sketch, "digest binary, signatures array<bigint>").drop("text")
@@ -50,7 +52,7 @@ def _sketches(texts: DataFrame, method: OrderMinHash) -> DataFrame:
 
 def _with_words(texts: DataFrame) -> DataFrame:
     def pack(batch: pa.Array) -> list:
-        return [[words.tobytes() for words in _word_hashes(batch)]]
+        return [[words.astype(np.uint32).tobytes() for words in _word_hashes(batch)]]
 
     return add_columns(texts, whole_text(), pack, "words binary").drop("text")
 
@@ -177,10 +179,10 @@ def near_duplicate_classes(
 ) -> DataFrame:
     """Add ``class_id``, the smallest ``doc_id`` that links lead to, and ``kept`` for the document with that id.
 
-    Words lie between white space and are compared in lower case. Two texts are linked when the Jaccard
-    similarity of their occurrence-labelled k-mers and their edit similarity both reach ``method.threshold``.
-    Texts of fewer than ``k`` words must be equal, and null and blank texts all are. Rows that share an id are one
-    document, which has the links of all its texts. A row without an id has no class and is kept.
+    Words lie between white space; their case and the ASCII punctuation around them do not count. Two texts are
+    linked when the Jaccard similarity of their occurrence-labelled k-mers and their edit similarity both reach
+    ``method.threshold``. Texts of fewer than ``k`` words must be equal, and null and blank texts all are. Rows that
+    share an id are one document, which has the links of all its texts. A row without an id has no class and is kept.
     """
     with workspace(docs.sparkSession, "near-duplicates") as store:
         classes = keep(_classes(docs, method, tile_bytes, store).toDF("doc_id", "class_id"), "duplicate-classes")

@@ -163,13 +163,14 @@ def test_later_speeds_and_delays_do_not_affect_risk_scores(spark, awkward_dir, t
 
 def test_the_seasonal_forecast_beats_each_routes_flat_rate(spark, sample_dir):
     result = forecasting.seasonal_route_forecast(spark, sample_dir)
-    actuals = f"""SELECT hour_ts, route_id, coalesce(total_trips, 0) AS actual_trips
+    history = run_sql(PERFORMANCE, sample_dir)
+    actuals = """SELECT hour_ts, route_id, coalesce(total_trips, 0) AS actual_trips
         FROM (
             SELECT DISTINCT route_id, unnest(range(DATE '2025-01-08', DATE '2025-01-15', INTERVAL 1 HOUR)) AS hour_ts
-            FROM ({PERFORMANCE}) WHERE route_id <> 'UNKNOWN' AND hour_ts < '2025-01-08'
-        ) LEFT JOIN ({PERFORMANCE}) USING (hour_ts, route_id)"""
-    assert_same_table(result.drop("predicted_trips"), run_sql(actuals, sample_dir))
-    assert_beats_the_flat_rate(result.toPandas(), run_sql(PERFORMANCE, sample_dir).to_pandas())
+            FROM history WHERE route_id <> 'UNKNOWN' AND hour_ts < '2025-01-08'
+        ) LEFT JOIN history USING (hour_ts, route_id)"""
+    assert_same_table(result.drop("predicted_trips"), run_sql(actuals, sample_dir, history=history))
+    assert_beats_the_flat_rate(result.toPandas(), history.to_pandas())
 
 
 def test_the_outlook_is_revised_by_the_later_run_and_beats_simple_guesses(spark, sample_dir):

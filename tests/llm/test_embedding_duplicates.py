@@ -64,7 +64,7 @@ def test_a_tight_crowd_is_one_pair_of_nodes():
     assert [(a.tolist(), b.tolist()) for a, b in close_nodes(tree, tree, 0.95)] == [([0], [0])]
 
 
-@pytest.mark.parametrize(("length", "block_vectors"), [(4, 40), (24, 8192)])
+@pytest.mark.parametrize(("length", "block_vectors"), [(4, 15), (24, 8192)])
 def test_classes_equal_brute_force_in_one_block_or_many(spark, length, block_vectors):
     vectors = clustered(1, 600, length) * np.random.default_rng(2).choice([0.5, 1, 3], (600, 1))
     result = embedding_classes(spark.createDataFrame(embedding_table(vectors.tolist())), block_vectors=block_vectors)

@@ -2,7 +2,7 @@
 
 The top level of the tree is a net of centres that cuts the vectors into cells, and a large cell is cut further
 into blocks of bounded size. Pairs of cells are pruned by their covering radii. Each block gets its own cover
-tree, and one task traverses the trees of each remaining pair of blocks.
+tree, and the remaining pairs of trees are traversed in square tiles, so that a shuffled tree serves many pairs.
 
 How much is pruned depends on the data. Vectors that spread evenly over many dimensions leave nothing to prune, for
 this or any exact method; the work then grows with the square of their number, still in bounded tasks.
@@ -10,6 +10,7 @@ this or any exact method; the work then grows with the square of their number, s
 
 import io
 import math
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,8 @@ MIN_COSINE = 0.95
 BLOCK_VECTORS = 8192
 MAX_CELLS = 1024
 CENTRE_SAMPLE = 4096
+# The most numbers on one side of a tile, which is 32 MB. Long vectors make for smaller blocks.
+_TILE_NUMBERS = 1 << 22
 
 
 def _usable(vector: Column) -> Column:
@@ -68,10 +71,11 @@ def _with_cells(vectors: DataFrame, centres: dict[int, np.ndarray]) -> DataFrame
     return add_columns(vectors, F.col("embedding"), nearest, "length int, cell bigint, angle double")
 
 
-def _plan_cells(placed: DataFrame, centres: dict[int, np.ndarray], min_cosine: float, block_vectors: int) -> DataFrame:
+def _plan_cells(placed: DataFrame, centres: dict[int, np.ndarray], min_cosine: float, block_vectors: int) -> pa.Table:
     """Each cell with its range of block numbers, and the ranges of the cells that it may have links with."""
+    per_block = F.least(F.lit(block_vectors), F.ceil(_TILE_NUMBERS / F.col("length")))
     sizes = placed.groupBy("length", "cell").agg(
-        F.ceil(F.count("*") / block_vectors).alias("blocks"), F.max("angle").alias("radius")
+        F.ceil(F.count("*") / per_block).alias("blocks"), F.max("angle").alias("radius")
     )
     cells = sizes.toArrow().sort_by([("length", "ascending"), ("cell", "ascending")])
     length, cell, blocks, radius = (column.to_numpy() for column in cells.columns)
@@ -84,70 +88,109 @@ def _plan_cells(placed: DataFrame, centres: dict[int, np.ndarray], min_cosine: f
             others = others[apart - radius[others] - radius[at] <= math.acos(min_cosine) + SLACK]
         partners.append(list(zip(first[others].tolist(), (first + blocks - 1)[others].tolist())))
     partners = pa.array(partners, pa.list_(pa.struct({"low": pa.int64(), "high": pa.int64()})))
-    plan = cells.drop_columns("radius").append_column("first", pa.array(first)).append_column("partners", partners)
-    return placed.sparkSession.createDataFrame(plan)
+    return cells.drop_columns("radius").append_column("first", pa.array(first)).append_column("partners", partners)
 
 
-def _build_block(block: pa.Table) -> pa.Table:
-    ((_, units),) = _units_by_length(block["embedding"].combine_chunks()).values()
-    tree = build_tree(units)
-    rows = np.stack([block[name].to_numpy()[tree.order] for name in ("key", "vec_id", "copies")])
-    packed = io.BytesIO()
-    np.savez(packed, rows=rows, **tree._asdict())
-    return pa.table({"block": block["block"][:1], "tree": [packed.getvalue()]})
+class _Block(NamedTuple):
+    """A cover tree, and for each of its points the row's ``key``, its smallest id and how many copies it stands for."""
 
+    tree: CoverTree
+    key: np.ndarray
+    vec_id: np.ndarray
+    copies: np.ndarray
 
-def _load_block(packed: bytes) -> tuple[CoverTree, np.ndarray]:
-    arrays = dict(np.load(io.BytesIO(packed)))
-    rows = arrays.pop("rows")
-    return CoverTree(**arrays), rows
 
+def _build_block(rows: pa.Table) -> pa.Table:
+    ((_, units),) = _units_by_length(rows["embedding"].combine_chunks()).values()
+    tree, packed = build_tree(units), io.BytesIO()
+    np.savez(packed, **tree._asdict(), **{name: rows[name].to_numpy()[tree.order] for name in _Block._fields[1:]})
+    return pa.table({"block": rows["block"][:1], "tree": [packed.getvalue()]})
 
-def _traverse(blocks: list[bytes], min_cosine: float) -> pa.Table:
-    """For one block or a pair: each linked vector's number of close vectors, and one that it is connected to.
 
-    Whole subtrees are counted and connected at once, so a crowd of near copies is never listed pair by pair.
-    """
-    (left, left_rows), (right, right_rows) = _load_block(blocks[0]), _load_block(blocks[-1])
-    left_weights, right_weights = left.subtree_sums(left_rows[2]), right.subtree_sums(right_rows[2])
-    left_close, right_close = np.zeros_like(left_weights), np.zeros_like(right_weights)
-    shift = len(left.points)
-    root = np.arange(shift + len(right.points))
-    for a, b in close_nodes(left, right, min_cosine):
-        np.add.at(left_close, a, right_weights[b])
-        np.add.at(right_close, b, left_weights[a])
-        unite(root, left.start[a], shift + right.start[b])
-
-    close = np.zeros(len(root), np.int64)
-    for tree, per_node, offset in ((left, left_close, 0), (right, right_close, shift)):
-        node, point = ranges(offset + tree.start, np.where(per_node > 0, tree.size, 0))
-        np.add.at(close, point, per_node[node])
-        unite(root, point, offset + tree.start[node])
-    linked = np.flatnonzero(close)
-    if len(blocks) == 1:
-        close[shift:] = 0
-    key, vec_id, _ = np.hstack([left_rows, right_rows])
-    return pa.table({"key": key, "vec_id": vec_id, "close": close, "root_id": vec_id[root]}).take(linked)
+def _load_block(packed: pa.BinaryScalar) -> _Block:
+    arrays = np.load(io.BytesIO(packed.as_py()))
+    return _Block(CoverTree(*map(arrays.get, CoverTree._fields)), *map(arrays.get, _Block._fields[1:]))
+
+
+class _Tile:
+    """The points of some blocks, with how many vectors are close to each and a forest of what is connected."""
+
+    def __init__(self, blocks: dict[int, _Block]):
+        self.blocks = blocks
+        sizes = [len(block.key) for block in blocks.values()]
+        self.offsets = dict(zip(blocks, np.cumsum(sizes) - sizes))
+        self.close, self.root = np.zeros(sum(sizes), np.int64), np.arange(sum(sizes))
+
+    def traverse(self, one: int, other: int, min_cosine: float) -> None:
+        """Whole subtrees are counted and connected at once, so a crowd of near copies is never listed pair by pair."""
+        left, right = self.blocks[one], self.blocks[other]
+        left_weights, right_weights = left.tree.subtree_sums(left.copies), right.tree.subtree_sums(right.copies)
+        left_close, right_close = np.zeros_like(left_weights), np.zeros_like(right_weights)
+        for a, b in close_nodes(left.tree, right.tree, min_cosine):
+            np.add.at(left_close, a, right_weights[b])
+            np.add.at(right_close, b, left_weights[a])
+            unite(self.root, self.offsets[one] + left.tree.start[a], self.offsets[other] + right.tree.start[b])
+        self._hand_down(one, left_close, counted=True)
+        # A block that meets itself has every pair in both orders, so one side counts them all.
+        self._hand_down(other, right_close, counted=one != other)
+
+    def _hand_down(self, block: int, per_node: np.ndarray, counted: bool) -> None:
+        tree = self.blocks[block].tree
+        centre = self.offsets[block] + tree.start
+        node, point = ranges(centre, np.where(per_node > 0, tree.size, 0))
+        unite(self.root, point, centre[node])
+        if counted:
+            np.add.at(self.close, point, per_node[node])
+
+    def linked(self) -> pa.Table:
+        key, vec_id = np.hstack([(block.key, block.vec_id) for block in self.blocks.values()])
+        points = pa.table({"key": key, "vec_id": vec_id, "close": self.close, "root_id": vec_id[self.root]})
+        return points.filter(self.close > 0)
+
+
+def _tile_side(cells: pa.Table, block_vectors: int, cores: int) -> int:
+    """As many blocks as fit, unless that would leave too few tiles to keep the cores busy."""
+    fitting = _TILE_NUMBERS // (block_vectors * max(cells["length"].to_pylist(), default=1))
+    return max(1, min(fitting, sum(cells["blocks"].to_pylist()) // math.isqrt(8 * cores)))
+
+
+def _tile_members(cells: DataFrame, side: int) -> DataFrame:
+    """The blocks that each ``tile`` needs, each with the ``partners`` that it is the lower one of a pair with."""
+    own_blocks = F.sequence("first", F.col("first") + F.col("blocks") - 1)
+    reach = cells.select(F.explode(own_blocks).alias("left"), "partners").repartition("left")
+    pairs = reach.select("left", F.inline("partners")).withColumn("right", F.explode(F.sequence("low", "high")))
+    tile = F.array(*[F.floor(F.col(end) / side) for end in ("left", "right")])
+    return (
+        pairs.where(F.col("left") <= F.col("right"))
+        .withColumn("block", F.explode(F.array("left", "right")))
+        .groupBy(tile.alias("tile"), "block")
+        .agg(F.collect_set(F.when(F.col("block") == F.col("left"), F.col("right"))).alias("partners"))
+    )
 
 
 def _close_vectors(vectors: DataFrame, min_cosine: float, block_vectors: int, store: Store) -> DataFrame:
+    """Per tile and vector: how many vectors there are ``close`` to it, itself included, and one it is connected to."""
+    spark = vectors.sparkSession
     centres = _centres(vectors, block_vectors)
     placed = store(_with_cells(vectors, centres))
-    cells = _plan_cells(placed, centres, min_cosine, block_vectors)
+    plan = _plan_cells(placed, centres, min_cosine, block_vectors)
+    cells = spark.createDataFrame(plan)
 
     block = F.col("first") + F.pmod(F.xxhash64("key"), "blocks")
     blocks = placed.join(F.broadcast(cells.drop("partners")), ["length", "cell"]).withColumn("block", block)
     trees = store(blocks.groupBy("block").applyInArrow(_build_block, "block bigint, tree binary"))
 
-    own_blocks = F.sequence("first", F.col("first") + F.col("blocks") - 1)
-    reach = cells.select(F.explode(own_blocks).alias("left"), "partners").repartition("left")
-    pairs = reach.select("left", F.inline("partners")).withColumn("right", F.explode(F.sequence("low", "high")))
-    members = F.explode(F.array_distinct(F.array("left", "right"))).alias("block")
-    dealt = pairs.where(F.col("left") <= F.col("right")).select("left", "right", members).join(trees, "block")
-    return dealt.groupBy("left", "right").applyInArrow(
-        lambda pair: _traverse(pair.sort_by("block")["tree"].to_pylist(), min_cosine),
-        "key bigint, vec_id bigint, close bigint, root_id bigint",
-    )
+    def traverse(members: pa.Table) -> pa.Table:
+        numbers = members["block"].to_pylist()
+        tile = _Tile(dict(zip(numbers, map(_load_block, members["tree"]))))
+        for one, partners in zip(numbers, members["partners"].to_pylist()):
+            for other in partners:
+                tile.traverse(one, other, min_cosine)
+        return tile.linked()
+
+    side = _tile_side(plan, block_vectors, spark.sparkContext.defaultParallelism)
+    tiles = _tile_members(cells, side).join(trees, "block").groupBy("tile")
+    return tiles.applyInArrow(traverse, "key bigint, vec_id bigint, close bigint, root_id bigint")
 
 
 def embedding_classes(

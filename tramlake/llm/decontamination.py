@@ -1,7 +1,6 @@
 """Finding passages of benchmark items in training documents, by Wu-Manber multi-pattern search."""
 
 import functools
-import math
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +16,7 @@ from tramlake.llm.wu_manber import WuManber
 
 WINDOW_WORDS = 10
 INDEX_BYTES = 4 << 20
+_SLOTS = 1 << 16
 
 
 class _PatternSet:
@@ -80,6 +80,18 @@ def _runs(hit: np.ndarray, row: np.ndarray, first: np.ndarray) -> pa.ListArray:
     return lists_by_row(row[starts], spans, len(first) - 1)
 
 
+def _parts(items: DataFrame, index_bytes: int) -> list[DataFrame]:
+    """Cut the items into ranges of hash slots by their measured size. Only a single slot can exceed the bound."""
+    slot = F.pmod(F.xxhash64("item_id", "text"), _SLOTS)
+    starts, filled = [0], 0
+    for number, size in sorted(items.groupBy(slot).agg(F.sum(F.octet_length("text") + 1)).collect()):
+        if filled and filled + size > index_bytes:
+            starts.append(number)
+            filled = 0
+        filled += size
+    return [items.where(slot.between(start, end - 1)) for start, end in zip(starts, [*starts[1:], _SLOTS])]
+
+
 def _scan(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
     item_ids, texts = (column.combine_chunks() for column in items.toArrow().columns)
     index = share(docs.sparkSession, BenchmarkIndex(item_ids, texts, window))
@@ -121,15 +133,14 @@ def find_contamination(
     item is one pattern. Case in A to Z and ASCII punctuation do not count. Null and empty texts have no words on
     either side. A repeated item counts once, and one without an id hits words but is not listed.
 
-    An index covers about ``index_bytes`` of benchmark text and is broadcast, so the corpus is not shuffled. A
+    An index covers up to ``index_bytes`` of benchmark text and is broadcast, so the corpus is not shuffled. A
     larger benchmark is searched in as many passes as it needs, whose spans may overlap.
     """
     items = benchmark.select(F.col("item_id").cast("string"), whole_text().alias("text")).distinct()
-    count = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / index_bytes)
-    parts = [items.where(F.pmod(F.xxhash64("item_id", "text"), count) == part) for part in range(count)]
-    scanned = _scan(docs, parts[0], window)
-    if count > 1:
-        scanned = _add_further_hits(scanned, docs, parts[1:], window)
+    first, *further = _parts(items, index_bytes)
+    scanned = _scan(docs, first, window)
+    if further:
+        scanned = _add_further_hits(scanned, docs, further, window)
     ordered = scanned.withColumns(
         {
             "hit_spans": F.sort_array("hit_spans"),

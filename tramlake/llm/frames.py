@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tramlake.functions.columns import ColumnOrName
+
 SLICE_SIZE = 1 << 20
 
 # From Arrow arrays to result columns of the same length.
@@ -77,10 +79,13 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def join_back(rows: DataFrame, key: Column, results: DataFrame) -> DataFrame:
+def join_back(rows: DataFrame, key: ColumnOrName, results: DataFrame) -> DataFrame:
     """Left join ``results``, whose first column holds each ``key`` once, and add its other columns."""
-    name, added = unused_name(rows, "_key"), results.columns[1:]
-    return rows.withColumn(name, key).drop(*added).join(results.toDF(name, *added), name, "left").drop(name)
+    added = results.columns[1:]
+    if isinstance(key, str):
+        return rows.drop(*added).join(results.toDF(key, *added), key, "left")
+    name = unused_name(rows, "_key")
+    return join_back(rows.withColumn(name, key), name, results).drop(name)
 
 
 def keeping_columns(rows: DataFrame, used: Collection[str], step: Callable[[DataFrame], DataFrame]) -> DataFrame:

@@ -86,7 +86,7 @@ def fit_dictionaries(labelled: DataFrame, excerpts: int = 512, excerpt_chars: in
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - excerpt_chars, F.lit(0)) + 1) + 1
     excerpt = F.make_valid_utf8(F.substring("text", start.cast("int"), excerpt_chars))
-    passages = labelled.select("lang", excerpt.alias("excerpt"))
+    passages = labelled.select(F.col("lang").cast("string"), excerpt.alias("excerpt"))
     samples = defaultdict(list)
     for row in sorted(sample_per_group(passages, "lang", "excerpt", excerpts).collect(), key=lambda row: row.rank):
         if any(map(str.isalpha, row.excerpt or "")):

@@ -186,7 +186,7 @@ def near_duplicate_classes(
     """
     with workspace(docs.sparkSession, "near-duplicates") as store:
         classes = keep(_classes(docs, method, tile_bytes, store).toDF("doc_id", "class_id"), "duplicate-classes")
-    labelled = join_back(docs, F.col("doc_id"), classes).withColumn("class_id", F.coalesce("class_id", "doc_id"))
+    labelled = join_back(docs, "doc_id", classes).withColumn("class_id", F.coalesce("class_id", "doc_id"))
     return labelled.withColumn("kept", F.col("class_id").eqNullSafe(F.col("doc_id")))
 
 

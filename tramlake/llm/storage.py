@@ -11,12 +11,19 @@ from tramlake.sources.files import temporary_folder
 
 Store = Callable[[DataFrame], DataFrame]
 
-# Once a table is written nothing reads the shuffles behind it again, so Spark may free their disk at once.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WRITE_SETTINGS = {
+    # Once a table is written nothing reads the shuffles behind it again, so Spark may free their disk at once.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Where one key may own a third of the rows, the operators aggregate first, store the aggregate and join it back.
+    # Both sides of that join are then plain shuffles, so adaptive execution splits the hot key over many tasks.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 
 
 def _write(rows: DataFrame, path: str) -> DataFrame:
-    with with_settings(rows.sparkSession, _FREE_SHUFFLES):
+    with with_settings(rows.sparkSession, _WRITE_SETTINGS):
         rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -6,8 +6,7 @@ import numpy as np
 
 from tramlake.llm.optimiser import Adam
 
-_L1, _L2 = 0.05, 0.2
-_HIDDEN_SHARE = 0.3
+_L1, _L2 = 0.1, 0.2
 
 
 class Bags(NamedTuple):
@@ -51,21 +50,22 @@ class NoisyOr(NamedTuple):
         return -np.expm1(-self.hazards(bags, logits)), sigmoid(logits)
 
 
-def fit_noisy_or(bags: Bags, labels: np.ndarray, features: int, steps: int = 400, seed: int = 0) -> NoisyOr:
-    """Maximise the likelihood of the bags' labels. Weights cannot be negative and pay an elastic-net penalty.
+def fit_noisy_or(bags: Bags, labels: np.ndarray, expected: np.ndarray, steps: int = 400) -> NoisyOr:
+    """Maximise the likelihood of the bags' labels, with sparse weights that cannot be negative.
 
-    Each step hides some instances at random. Otherwise one clear instance would explain its bag, and features that
-    mostly come together with it would never be learned.
+    Weights are drawn towards the ``expected`` ones. Otherwise one clear instance would explain its bag, and a
+    feature that mostly comes together with others would count for nothing on its own.
     """
-    model = NoisyOr(np.full(features, 0.5), np.array([-4.0, 0.0]), np.array([-4.0]))
-    optimiser, choices = Adam(model, rate=0.15, steps=steps), np.random.default_rng(seed)
+    model = NoisyOr(np.full(len(expected), 0.5), np.array([-4.0, 0.0]), np.array([-4.0]))
+    optimiser = Adam(model, rate=0.15, steps=steps)
     log_sizes = np.log(bags.sizes[bags.bag])
     for _ in range(steps):
-        logits = np.where(choices.random(len(bags.bag)) < _HIDDEN_SHARE, -np.inf, model.logits(bags))
+        logits = model.logits(bags)
         hazards = model.hazards(bags, logits)
         by_hazard = np.where(labels, np.exp(-hazards) / np.expm1(-hazards), 1)
         by_logit = by_hazard[bags.bag] * sigmoid(logits)
-        by_weight = np.bincount(bags.feature, by_logit[bags.instance], features) + _L1 + _L2 * model.weights
+        penalty = _L1 + _L2 * (model.weights - expected)
+        by_weight = np.bincount(bags.feature, by_logit[bags.instance], len(expected)) + penalty
         by_prior = np.array([by_logit.sum(), by_logit @ log_sizes])
         optimiser.step([by_weight, by_prior, by_hazard.sum() * sigmoid(model.leak)])
         np.maximum(model.weights, 0, out=model.weights)

@@ -20,6 +20,8 @@ MAX_CUES = 2_000
 MAX_CUE_HITS = 1_000_000
 _MIN_LIFT = 3
 _MIN_TOXIC_DOCUMENTS = 2
+# A log-likelihood ratio that chance does not reach, even among millions of stems.
+_CLEAR_EVIDENCE = 20
 
 
 class ToxicityModel(NamedTuple):
@@ -58,8 +60,8 @@ def _count_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([stems, *counts], names=["stem", "toxic", "clean"])
 
 
-def _choose_cues(examples: DataFrame, most: int) -> pa.StringArray:
-    """The stems that are far commoner in toxic documents, ranked by their log-likelihood ratio."""
+def _choose_cues(examples: DataFrame, most: int) -> pa.Table:
+    """The stems that are far commoner in toxic documents, with their log-likelihood ratio as ``evidence``."""
     toxic, clean = F.col("toxic"), F.col("clean")
     toxic_docs, clean_docs = examples.agg(F.count_if(toxic) + 1, F.count_if(~toxic) + 1).first()
     counts = examples.mapInArrow(_count_stems, "stem string, toxic bigint, clean bigint")
@@ -70,8 +72,8 @@ def _choose_cues(examples: DataFrame, most: int) -> pa.StringArray:
         return F.coalesce(count * F.log(count / expected), F.lit(0))
 
     telling = counts.where((toxic >= _MIN_TOXIC_DOCUMENTS) & (toxic / toxic_docs >= _MIN_LIFT * clean / clean_docs))
-    best = telling.orderBy((surprise(toxic, toxic_docs) + surprise(clean, clean_docs)).desc(), "stem").limit(most)
-    return pa.array(sorted(row.stem for row in best.collect()), pa.string())
+    weighed = telling.select("stem", (surprise(toxic, toxic_docs) + surprise(clean, clean_docs)).alias("evidence"))
+    return weighed.orderBy(F.desc("evidence"), "stem").limit(most).toArrow()
 
 
 def _with_cue_hits(examples: DataFrame, cues: pa.StringArray) -> DataFrame:
@@ -110,9 +112,10 @@ def fit_toxicity(
     """
     with workspace(docs.sparkSession, "toxicity") as store:
         examples = store(_labelled_sample(docs, labels, max_labels).distinct())
-        cues = _choose_cues(examples, max_cues)
+        cues, evidence = (column.combine_chunks() for column in _choose_cues(examples, max_cues).columns)
         bags, toxic = _collect_bags(store(_with_cue_hits(examples, cues)), max_cue_hits)
-    return ToxicityModel(cues, fit_noisy_or(bags, toxic, len(cues)))
+    expected_weights = 2 * np.log1p(evidence.to_numpy() / _CLEAR_EVIDENCE)
+    return ToxicityModel(cues, fit_noisy_or(bags, toxic, expected_weights))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -1,6 +1,7 @@
 """Every key, token and password here is made up for the tests."""
 
 import re
+from operator import itemgetter
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -44,9 +45,8 @@ def test_many_owners_make_an_example_but_many_copies_of_one_owner_do_not():
     texts, repositories, owners = zip(*holdings)
     scanned = scan_secrets(documents(texts, repo=repositories, who=owners, secrets=owners), "repo", "who")
 
-    findings = {row["text"]: row["secrets"] for row in records(scanned)}
-    judged = {text: [(s["kind"], s["repositories"], s["owners"], s["verdict"]) for s in findings[text]] for text in texts}
-    assert judged == {
+    summary = itemgetter("kind", "repositories", "owners", "verdict")
+    assert {row["text"]: list(map(summary, row["secrets"])) for row in records(scanned)} == {
         tutorial: [("assign", 12, 4, "example")],
         private: [("assign", 15, 1, "live"), ("random", 15, 1, "live")],
         "api_key=your_key_here": [("assign", 1, 1, "placeholder")],

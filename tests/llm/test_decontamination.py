@@ -58,7 +58,7 @@ def test_odd_rows_equal_brute_force(index_bytes):
     choices = random.Random(3)
 
     def babble(count):
-        return "".join(choices.choice(["a", "B", "é", "É", "7"]) + choices.choice([" ", ", ", "_"]) for _ in range(count))
+        return "".join(choices.choice("aBéÉ7") + choices.choice([" ", ", ", "_"]) for _ in range(count))
 
     items = [(key, babble(key % 5 + 3)) for key in range(14)]
     items += [items[2], (None, "ÜNÏ ünï 字"), (None, "nul"), (20, None), (21, "?!"), (22, "w" * 7), (100, "🙂")]

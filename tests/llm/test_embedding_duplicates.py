@@ -19,7 +19,7 @@ RESULT = ("vec_id", "n_links", "component_id", "kept")
 def clustered(seed, count, length):
     choices = np.random.default_rng(seed)
     spread = choices.choice([0, 1e-9, 0.02, 0.2, 1], (count, 1))
-    points = choices.normal(size=(6, length))[choices.integers(0, 6, count)] + spread * choices.normal(size=(count, length))
+    points = choices.choice(choices.normal(size=(6, length)), count) + spread * choices.normal(size=(count, length))
     return points / np.linalg.norm(points, axis=1, keepdims=True)
 
 

@@ -82,7 +82,8 @@ def test_one_row_of_each_class_stays_even_if_ids_repeat_or_are_missing():
     text, other = " ".join(words(1, 50)), " ".join(words(2, 50))
     docs = documents([text, text, text, text, text, other], [3, 3, 8, None, None, None], rank=[1] * 6)
     labelled = near_duplicate_classes(docs)
-    assert rows(labelled, "doc_id", "class_id", "kept") == [(None, None, True)] * 3 + [(3, 3, True)] * 2 + [(8, 3, False)]
+    expected = [(None, None, True)] * 3 + [(3, 3, True)] * 2 + [(8, 3, False)]
+    assert rows(labelled, "doc_id", "class_id", "kept") == expected
     assert rows(one_per_class(labelled), "doc_id", "rank") == [(None, 1), (None, 1), (3, 1)]
 
 

@@ -17,6 +17,7 @@ from tramlake.llm.pii_patterns import KINDS, Span, all_standard_spans
 from tramlake.llm.pii_training import fit_tagger, weak_labels
 from tramlake.llm.sequence_tagger import Tagger, random_tagger
 
+FRAGMENTS = [*"a_.@-+ ()é1", "255", "256", "0001", "1.2.3", "b.c", "4111111111111111", "555 0100"]
 UNUSUAL = [
     ("email", "kari [at] senval [dot] com"),
     ("email", "tumo(at)joik(dot)net"),
@@ -49,7 +50,8 @@ def by_plain_patterns(text):
 @pytest.fixture(scope="module")
 def tagger():
     known = ["", "", "mail ri.ka@example.org now ", "call +1 (202) 555-0100 or ", "host 198.51.100.7 "]
-    return fit_tagger(weak_labels(documents(f"{prose(key, 20)} {known[key % 5]}{prose(-key, 20)}" for key in range(1500))))
+    docs = documents(f"{prose(key, 20)} {known[key % 5]}{prose(-key, 20)}" for key in range(1500))
+    return fit_tagger(weak_labels(docs))
 
 
 def small_tagger():
@@ -90,7 +92,7 @@ def test_gradients_equal_finite_differences():
 
 
 @settings(deadline=None, max_examples=500)
-@given(st.lists(st.sampled_from([*"a_.@-+ ()é1", "255", "256", "0001", "1.2.3", "b.c", "4111111111111111", "555 0100"])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_standard_spans_equal_the_plain_patterns(parts):
     text = "".join(parts)
     assert sorted(all_standard_spans(pa.array([text]))[0]) == sorted(by_plain_patterns(text))
@@ -122,7 +124,7 @@ def test_reconciling_prefers_the_best_total_to_the_best_span():
 
 
 def test_redaction_covers_both_kinds_of_span_and_leaves_odd_texts(tagger):
-    texts = [*ODD_TEXTS, "🙂 ka a@example.org rimo (202) 555-0143 sen", "🙂 ka a@example.org rimo (202) 555-0143 sen"]
+    texts = [*ODD_TEXTS, *["🙂 ka a@example.org rimo (202) 555-0143 sen"] * 2]
     found = find_personal_data(documents(texts, personal_spans=range(len(texts))), tagger)
     expected = [*ODD_TEXTS, *["🙂 ka [PERSONAL] rimo [PERSONAL] sen"] * 2]
     assert rows(redact_personal_data(found), "doc_id", "text") == list(enumerate(expected))

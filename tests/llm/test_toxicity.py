@@ -15,7 +15,8 @@ LABELS = "doc_id bigint, toxic int"
 
 
 def corpus_with_insults():
-    texts = [prose(key, 45) + (f" {INSULTS[key % 3]}. " if key % 4 == 0 else " ") + prose(-key, 45) for key in range(120)]
+    middles = [f" {INSULTS[key % 3]}. " if key % 4 == 0 else " " for key in range(120)]
+    texts = [prose(key, 45) + middle + prose(-key, 45) for key, middle in enumerate(middles)]
     labels = [(key, int(key % 4 == 0)) for key in range(120)]
     return documents([*texts, None]), frame(LABELS, [*labels, (0, 0), (1, None), (None, 1), (120, 0), (999, 1)])
 

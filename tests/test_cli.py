@@ -35,7 +35,8 @@ def test_a_chart_can_be_narrowed_to_a_route_and_dates(spark, built, awkward_dir,
 def test_the_nightly_jobs_share_the_kpi_table(built):
     run(built, "route-kpis", "--date", "2025-01-08")
     run(built, "weather-kpis")
-    metrics = set(values(built.read(tables.KPI_DAILY).where("kpi_date = '2025-01-08'"), "metric_name"))
+    stored = built.spark.read.parquet(f"{built.root}/warehouse/kpi_daily")
+    metrics = set(values(stored.where("kpi_date = '2025-01-08'"), "metric_name"))
     assert {"total_trips", "avg_temp_day"} <= metrics
 
 

@@ -91,18 +91,19 @@ def test_stored_hours_keep_their_attributes(warehouse):
 
 
 def test_a_weather_refresh_withdraws_corrected_metrics_and_keeps_route_kpis(warehouse):
+    table = tables.KPI_DAILY["weather"]
     of_route = {"kpi_date": "2025-01-13", "route_key": 5, "metric_name": "avg_temp_day", "metric_value": 9}
-    warehouse.append(tables.KPI_DAILY, frame(tables.KPI_DAILY.schema, [of_route]))
+    warehouse.append(table, frame(table.schema, [of_route]))
     history = observations(
         observation("a", "2025-01-12T08:00", "2025-01-12T08:05", temperature_c=4),
         observation("withdrawn", "2025-01-12T08:00", "2025-01-14T09:00"),
         observation("late", "2025-01-13T08:00", "2025-01-14T09:00", temperature_c=2),
     )
     kpis.refresh_weather_kpis(warehouse, at("2025-01-14T02:00"), observations=history)
-    assert values(warehouse.read(tables.KPI_DAILY), "metric_value") == [4, 9]
+    assert values(warehouse.read(table), "metric_value") == [4, 9]
     for _ in range(2):
         kpis.refresh_weather_kpis(warehouse, at("2025-01-15T02:00"), observations=history)
-        assert values(warehouse.read(tables.KPI_DAILY), "metric_value") == [2, 9]
+        assert values(warehouse.read(table), "metric_value") == [2, 9]
 
 
 def test_route_kpis_default_to_yesterday(warehouse):

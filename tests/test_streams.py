@@ -214,9 +214,9 @@ def test_a_backlog_drains_in_bounded_batches_with_one_stop_index_per_catalogue(w
 def test_the_gate_keeps_failing_records_out_and_counts_a_repeated_batch_once(warehouse, tmp_path):
     def deliver(name, arrival, reports, temperatures):
         readings = [{"current_weather": {"time": "2025-01-14T08:00", "temperature": value}} for value in temperatures]
-        land(polls(poll(name, vehicle_list(*reports), arrival)), str(tmp_path / "vehicles"), "json")
-        land(polls(*[poll(f"{name}{n}", r, arrival) for n, r in enumerate(readings)]), str(tmp_path / "weather"), "json")
         folders = str(tmp_path / "vehicles"), str(tmp_path / "weather")
+        land(polls(poll(name, vehicle_list(*reports), arrival)), folders[0], "json")
+        land(polls(*[poll(f"{name}{n}", reading, arrival) for n, reading in enumerate(readings)]), folders[1], "json")
         feeds.stream_quality_gate(warehouse, *folders, UNTIL_DRAINED).awaitTermination()
 
     deliver("a", "2025-01-14T08:10", [{"vehicleId": "V1", "bearing": 400}, located("V1")], [5])

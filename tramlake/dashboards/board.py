@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tramlake.dashboards import fleet, forecasts, holidays, impact, trends, weather
 from tramlake.functions.times import in_date_range, utc_date
 from tramlake.operators import delays, sketches
+from tramlake.operators.frames import union_all
 from tramlake.operators.kpis import ACTIVITY_KPI_NAMES
 from tramlake.periods import ALL_DAYS, DateRange, as_utc
 from tramlake.warehouse import tables, views
@@ -165,7 +166,7 @@ CHARTS: dict[str, Callable[[Board], DataFrame]] = {
     "weather_correlation": _correlations,
     "approx_distinct_vehicles": lambda b: sketches.monthly_estimates(b.view(tables.ROUTE_SKETCHES)),
     "route_kpis": lambda b: b.view(tables.ROUTE_DAYS).select("service_date", "route_id", *ACTIVITY_KPI_NAMES),
-    "daily_kpis": lambda b: b.view(tables.KPI_DAILY).select(
+    "daily_kpis": lambda b: union_all(map(b.view, tables.KPI_DAILY.values())).select(
         "kpi_date", "location_code", "route_id", "stop_id", "metric_name", "metric_value"
     ),
     "fleet_utilization": lambda b: b.view(tables.FLEET_UTILIZATION),

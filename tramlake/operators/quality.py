@@ -7,7 +7,7 @@ for the rows that break it; a condition that is null, as it is for a null value,
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tramlake.functions import measures
@@ -16,6 +16,7 @@ from tramlake.functions.geo import inside_box
 from tramlake.functions.routes import is_listed_route
 from tramlake.functions.times import ISO_MICROSECONDS, utc_date
 from tramlake.operators.weather import is_future_reading, is_stale_reading
+from tramlake.session import checkpoint
 from tramlake.settings import SERVICE_AREA, BoundingBox
 
 Rules = Mapping[str, Column]
@@ -135,17 +136,22 @@ def check_unique(df: DataFrame, keys: Sequence[ColumnOrName]) -> DataFrame:
 
 
 def quality_report(df: DataFrame, rules: Rules, sample_order: Sequence[str], sample_size: int = 5) -> DataFrame:
-    """Per rule: how many rows pass and fail, and the first few failing rows as a JSON array."""
+    """Per rule: how many rows pass and fail, and the first few failing rows as a JSON array.
+
+    ``df`` is scanned once, right away; only its failing rows are kept for the report.
+    """
+    seen = Observation()
+    failing = checkpoint(df.observe(seen, F.count("*").alias("rows")).where(_breaks_any(rules)))
     tallies = [
         F.struct(F.lit(name).alias("rule_name"), F.count_if(broken).alias("failed_count"))
         for name, broken in rules.items()
     ]
-    counts = df.agg(F.count("*").alias("row_count"), F.array(*tallies).alias("tallies"))
+    counts = failing.agg(F.lit(seen.get["rows"]).alias("row_count"), F.array(*tallies).alias("tallies"))
 
     # Each task keeps only its own first few rows of a rule before the shuffle.
     place = F.row_number().over(Window.partitionBy("_rule").orderBy(*sample_order))
     samples = (
-        list_violations(df, rules, "_rule")
+        list_violations(failing, rules, "_rule")
         .withColumn("_place", place)
         .where(F.col("_place") <= sample_size)
         .groupBy(F.col("_rule").alias("rule_name"))

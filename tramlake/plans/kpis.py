@@ -8,13 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tramlake.functions.times import in_date_range, in_time_range
-from tramlake.operators.kpis import (
-    ACTIVITY_KPI_NAMES,
-    WEATHER_KPI_NAMES,
-    activity_daily_kpis,
-    route_daily_performance,
-    weather_daily_kpis,
-)
+from tramlake.operators.kpis import WEATHER_KPI_NAMES, activity_daily_kpis, route_daily_performance, weather_daily_kpis
 from tramlake.operators.sessions import SESSION_GAP
 from tramlake.operators.utilization import route_utilization, vehicle_legs
 from tramlake.operators.weather import hourly_readings
@@ -51,18 +45,19 @@ def refresh_weather_kpis(
     if observations is None:
         observations = warehouse.read(tables.FACT_WEATHER, days)
     known = observations.where((F.col("loaded_at") <= as_of) & in_time_range("recorded_at", days.start, None))
-    kpis = conform_to_schema(weather_daily_kpis(hourly_readings(known)), tables.KPI_DAILY, as_of)
+    table = tables.KPI_DAILY["weather"]
+    kpis = conform_to_schema(weather_daily_kpis(hourly_readings(known)), table, as_of)
     network_wide = F.col("route_key").isNull() & F.col("stop_key").isNull()
     is_weather = F.col("metric_name").isin(*WEATHER_KPI_NAMES)
-    warehouse.replace(tables.KPI_DAILY, kpis, days, where=network_wide & is_weather)
+    warehouse.replace(table, kpis, days, where=network_wide & is_weather)
 
 
 def refresh_activity_kpis(warehouse: Warehouse, as_of: datetime, days: DateRange | None = None) -> None:
     """Replace the route and stop KPIs from the usage fact, for yesterday unless ``days`` are given."""
     days = days or _yesterday(as_of)
     daily = activity_daily_kpis(warehouse.read(tables.FACT_USAGE, days))
-    kpis = conform_to_schema(daily, tables.KPI_DAILY, as_of)
-    warehouse.replace(tables.KPI_DAILY, kpis, days, where=F.col("metric_name").isin(*ACTIVITY_KPI_NAMES))
+    table = tables.KPI_DAILY["activity"]
+    warehouse.replace(table, conform_to_schema(daily, table, as_of), days)
 
 
 def refresh_route_kpis(warehouse: Warehouse, as_of: datetime, days: DateRange | None = None) -> Refresh:

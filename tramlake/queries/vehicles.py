@@ -117,7 +117,7 @@ def refresh_activity_kpis(spark: SparkSession, data_dir: str, as_of: datetime =
     warehouse = warehouse_with_catalogue(snapshot)
     vehicles.append_usage(warehouse, snapshot.positions())
     kpis.refresh_activity_kpis(warehouse, as_of, DateRange.before(as_utc(as_of).date()))
-    stored = views.star_view(warehouse, tables.KPI_DAILY)
+    stored = views.star_view(warehouse, tables.KPI_DAILY["activity"])
     return stored.select("kpi_date", "route_id", "stop_id", "metric_name", "metric_value")
 
 

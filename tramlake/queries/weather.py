@@ -76,7 +76,7 @@ def refresh_weather_kpis(
     kpis.refresh_weather_kpis(warehouse, backfill_at, days_back=None, observations=observations)
     for as_of in refreshes_at:
         kpis.refresh_weather_kpis(warehouse, as_of, observations=observations)
-    return warehouse.read(tables.KPI_DAILY).drop("route_key", "stop_key")
+    return warehouse.read(tables.KPI_DAILY["weather"]).drop("route_key", "stop_key")
 
 
 def current_conditions(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:

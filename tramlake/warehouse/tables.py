@@ -179,17 +179,21 @@ PREDICTIONS = Table(
 
 # Summaries.
 
-KPI_DAILY = Table(
-    "warehouse.kpi_daily",
-    "kpi_date date, location_code string, route_key bigint, stop_key bigint, metric_name string, "
-    "metric_value decimal(18,4), computed_at timestamp",
-    key=("kpi_date", "location_code", "route_key", "stop_key", "metric_name"),
-    dated_by="kpi_date",
-    partitioned_by="month",
-    required=("kpi_date", "metric_name", "metric_value", "computed_at"),
-    stamped="computed_at",
-    foreign_keys={"route_key": DIM_ROUTE, "stop_key": DIM_STOP},
-)
+# One long-form table, partitioned by metric family and then by month, so that a job rewrites only its own family.
+KPI_DAILY = {
+    family: Table(
+        f"warehouse.kpi_daily.family={family}",
+        "kpi_date date, location_code string, route_key bigint, stop_key bigint, metric_name string, "
+        "metric_value decimal(18,4), computed_at timestamp",
+        key=("kpi_date", "location_code", "route_key", "stop_key", "metric_name"),
+        dated_by="kpi_date",
+        partitioned_by="month",
+        required=("kpi_date", "metric_name", "metric_value", "computed_at"),
+        stamped="computed_at",
+        foreign_keys={"route_key": DIM_ROUTE, "stop_key": DIM_STOP},
+    )
+    for family in ("weather", "activity")
+}
 CORRELATIONS = Table(
     "warehouse.correlation_results",
     "grain string, route_id string, metric_x string, metric_y string, pairs bigint, pearson_r decimal(6,4), "

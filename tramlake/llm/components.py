@@ -38,9 +38,10 @@ def connected_components(
 ) -> DataFrame:
     """``(node, component)`` for both ends of every link: the smallest node that it is connected to.
 
-    Each task resolves a bounded share of the links. Where a node was seen by several tasks their roots are
-    linked, and that smaller graph is solved the same way. Links are laid out by an end picked at random, so
-    a chain shrinks by a constant factor in each pass, and by range, so the links of a hub are spread over tasks.
+    Each task resolves about ``links_per_task`` links. Where a node was seen by several tasks their roots are
+    linked, and that smaller graph is solved the same way, until one task's share is all that is left. Links are
+    laid out by an end picked at random, so a chain shrinks by a constant factor in each pass, and by range, so the
+    links of a hub are spread over tasks.
     """
     links = store(links.toDF("node", "other"))
     tasks = math.ceil(links.count() / links_per_task)

@@ -1,4 +1,5 @@
 import os
+import sys
 from pathlib import Path
 
 import pytest
@@ -7,6 +8,11 @@ from tests.awkward_tables import write_awkward_tables
 from tramlake.session import build_session
 from tramlake.warehouse.store import Warehouse
 
+# The tests run thousands of tiny jobs, whose time goes into compiling code and into Hadoop starting chmod.
+_JAVA_OPTIONS = ["-XX:+UseParallelGC", "-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=512m"]
+if sys.platform == "linux":
+    _JAVA_OPTIONS.append("-Djdk.lang.Process.launchMechanism=VFORK")
+
 
 @pytest.fixture(scope="session", autouse=True)
 def spark():
@@ -17,6 +23,7 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": " ".join(_JAVA_OPTIONS),
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
         },
     )

@@ -1,22 +1,14 @@
 """What all corpus operators share: clashing columns, empty tables and broken text."""
 
-import inspect
-
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.comparing import records, rows
 from tests.llm.corpus import documents, write_corpus
-from tramlake.llm import queries
+from tramlake.llm.__main__ import QUERIES, main
 from tramlake.llm.frames import add_columns, each, join_back, sample_per_group, whole_text
 
-QUERIES = [
-    function
-    for name, function in inspect.getmembers(queries, inspect.isfunction)
-    if function.__module__ == queries.__name__ and not name.startswith("_")
-]
-
 
 def test_results_replace_their_namesakes_and_every_other_column_passes():
     odd_names = {"SIZE": ["old"], "a.b": [1], "argument_0": [[2]], "column_0": [3.5], "_key": [True]}
@@ -50,6 +42,7 @@ def test_a_sample_is_bounded_distinct_and_independent_of_layout(spark):
     assert sample == rows(sample_per_group(numbers.repartition(5), "kind", "value", 10))
 
 
-@pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
-def test_empty_tables_give_an_empty_result(spark, tmp_path, query):
-    assert query(spark, write_corpus(tmp_path)).collect() == []
+@pytest.mark.parametrize("name", QUERIES)
+def test_empty_tables_give_an_empty_result(spark, tmp_path, name):
+    main([name, write_corpus(tmp_path), str(tmp_path / "result")], spark)
+    assert spark.read.parquet(str(tmp_path / "result")).collect() == []

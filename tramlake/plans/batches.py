@@ -7,9 +7,10 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tramlake.functions.times import in_time_range
 from tramlake.operators.frames import literal_rows
 from tramlake.operators.hours import attach_time_key, checkpoint_with_hours
-from tramlake.periods import DateRange
+from tramlake.periods import DateRange, date_of_hour
 from tramlake.warehouse import tables
 from tramlake.warehouse.store import Warehouse
 
@@ -36,5 +37,6 @@ def load_new_responses(warehouse: Warehouse, feed: str, polls: DataFrame, load:
     new, hours = checkpoint_with_hours(attach_time_key(unseen, "received_at"))
     if not hours:
         return 0
-    load(polls.join(new, "poll_id", "left_semi"))
+    span = DateRange(date_of_hour(min(hours)), date_of_hour(max(hours)))
+    load(polls.where(in_time_range("received_at", span.start, span.end)).join(new, "poll_id", "left_semi"))
     return warehouse.append(ledger, new, hours)

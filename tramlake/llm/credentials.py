@@ -2,14 +2,15 @@
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tramlake.functions.columns import ColumnOrName, as_column
 from tramlake.llm.credential_patterns import ANY_CANDIDATE, BASE_KINDS, find_candidates
-from tramlake.llm.frames import add_columns, join_back, row_key, whole_text
+from tramlake.llm.frames import add_columns, each, join_back, row_key, unused_name, whole_text
 from tramlake.llm.redaction import redact
 from tramlake.llm.storage import keep, workspace
+from tramlake.session import checkpoint
 
 MIN_EXAMPLE_OWNERS = 3
 MIN_EXAMPLE_REPOSITORIES = 10
@@ -21,9 +22,8 @@ _CANDIDATES = (
 )
 
 
-def _candidates(texts: pa.Array) -> list:
-    matching = pc.match_substring_regex(texts, ANY_CANDIDATE).to_pylist()
-    return [[find_candidates(text.as_py()) if matches else [] for text, matches in zip(texts, matching)]]
+def _may_hold_secrets(texts: pa.Array) -> list[pa.Array]:
+    return [pc.match_substring_regex(texts, ANY_CANDIDATE)]
 
 
 def ownership(occurrences: DataFrame) -> DataFrame:
@@ -43,6 +43,23 @@ def ownership(occurrences: DataFrame) -> DataFrame:
     )
 
 
+def _occurrences(docs: DataFrame, repository: Column, owner: Column) -> DataFrame:
+    keyed = docs.select(row_key().alias("key"), repository.alias("repository"), owner.alias("owner"), "text")
+    found = add_columns(keyed, whole_text(), each(lambda text: (find_candidates(text),)), _CANDIDATES)
+    listed = found.select("key", "repository", "owner", F.posexplode("candidates").alias("position", "candidate"))
+    return listed.select("key", "repository", "owner", "position", "candidate.*")
+
+
+def _findings(counted: DataFrame, widely_copied: Column) -> DataFrame:
+    verdict = F.when(widely_copied, "example").when(F.col("looks_live"), "live").otherwise("placeholder")
+    reported = counted.withColumn("verdict", verdict).where(F.col("kind").isin(*BASE_KINDS) | (verdict == "live"))
+    finding = F.struct(
+        "start", "end", "kind", "value_start", "value_end", "value_hash", "repositories", "owners", "verdict"
+    )
+    in_order = F.sort_array(F.collect_set(F.struct("position", finding.alias("finding")))).finding
+    return reported.groupBy("key").agg(in_order.alias("secrets"))
+
+
 def scan_secrets(
     docs: DataFrame,
     repository: ColumnOrName,
@@ -55,26 +72,20 @@ def scan_secrets(
     A value is an ``example`` if at least ``min_owners`` owners and ``min_repositories`` repositories hold it.
     Otherwise it is ``live``, or a ``placeholder`` if it reads like one. Matches of the base patterns are listed
     whatever their verdict, and looser matches only when live. Null and empty texts have no findings, and a
-    repeated row counts once. Only hashes of the values are shuffled or stored.
+    repeated row counts once. The corpus is scanned twice, and only documents with a candidate are shuffled.
     """
-    keyed = docs.select(
-        row_key().alias("key"), as_column(repository).alias("repository"), as_column(owner).alias("owner"), "text"
-    )
-    found = add_columns(keyed, whole_text(), _candidates, _CANDIDATES)
-    found = found.select("key", "repository", "owner", F.posexplode("candidates").alias("position", "candidate"))
+    suspect = unused_name(docs, "suspect")
+    screened = add_columns(docs, whole_text(), _may_hold_secrets, f"{suspect} boolean")
+    suspects = checkpoint(screened.where(F.col(suspect)))
     widely_copied = (F.col("owners") >= min_owners) & (F.col("repositories") >= min_repositories)
-    verdict = F.when(widely_copied, "example").when(F.col("looks_live"), "live").otherwise("placeholder")
-    finding = F.struct(
-        "start", "end", "kind", "value_start", "value_end", "value_hash", "repositories", "owners", "verdict"
-    )
-    in_order = F.sort_array(F.collect_set(F.struct("position", finding.alias("finding")))).finding
-
     with workspace(docs.sparkSession, "candidates") as store:
-        occurrences = store(found.select("key", "repository", "owner", "position", "candidate.*"))
-        judged = occurrences.join(store(ownership(occurrences)), "value_hash").withColumn("verdict", verdict)
-        reported = judged.where(F.col("kind").isin(*BASE_KINDS) | (F.col("verdict") == "live"))
-        findings = keep(reported.groupBy("key").agg(in_order.alias("secrets")), "secrets")
-    return join_back(docs, row_key(), findings).withColumn("secrets", F.coalesce("secrets", F.array()))
+        occurrences = store(_occurrences(suspects, as_column(repository), as_column(owner)))
+        counted = occurrences.join(store(ownership(occurrences)), "value_hash")
+        findings = keep(_findings(counted, widely_copied), "secrets")
+
+    others = screened.where(~F.col(suspect)).drop("secrets").withColumn("secrets", F.lit(None))
+    scanned = join_back(suspects, row_key(), findings).union(others)
+    return scanned.withColumn("secrets", F.coalesce("secrets", F.array())).drop(suspect)
 
 
 def redact_live_secrets(scanned: DataFrame, marker: str = MARKER) -> DataFrame:

@@ -13,7 +13,7 @@ from tests.comparing import rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, span_report, stored
 from tramlake.llm import queries
 from tramlake.llm.pii import WINDOW, best_disjoint, find_personal_data, redact_personal_data, tag_texts
-from tramlake.llm.pii_patterns import KINDS, Span, all_standard_spans
+from tramlake.llm.pii_patterns import KIND_SPANS, KINDS, Span, all_standard_spans
 from tramlake.llm.pii_training import fit_tagger, weak_labels
 from tramlake.llm.sequence_tagger import Tagger, random_tagger
 
@@ -112,6 +112,17 @@ def test_the_tagger_adds_unusual_spellings_wherever_the_windows_are_cut(tagger,
     assert np.mean([found == [(start, start + len(value), kind)] for start, found in zip(starts, spans)]) >= 0.9
 
 
+def test_the_tagger_learns_from_given_spans_and_ignores_incomplete_ones(spark):
+    def labelled(key):
+        before = prose(key, 6 + key % 5)
+        return f"{before} 020/555/0143 {prose(-key, 8)}", [(len(before) + 1, len(before) + 13, "phone")]
+
+    incomplete = [(None, None), ("text", [None, (None, 3, "ip"), (0, 2, "name")])]
+    examples = spark.createDataFrame([*map(labelled, range(100)), *incomplete], f"text string, spans {KIND_SPANS}")
+    texts, spans = zip(*map(labelled, range(100, 120)))
+    assert tag_texts(fit_tagger(examples, steps=150), pa.array(texts))[1] == list(spans)
+
+
 def test_look_alikes_are_left_alone(tagger):
     harmless = ["2024-01-15 10:30:00", "4111111111111112", "999.168.100.200", "1,234,567.89", "v1.2.3", "1736899200"]
     assert not any(tag_texts(tagger, pa.array([f"{prose(1, 30)} {value} {prose(2, 3000)}" for value in harmless]))[1])

@@ -87,7 +87,8 @@ def _tagged_passages(text: str, spans: Sequence[dict] | None) -> tuple[list[byte
     """A text in pieces that hold each symbol followed by its tag."""
     tagged = np.stack([to_symbols(text.encode()), np.zeros(len(text), np.uint8)], axis=1)
     for span in spans or ():
-        tagged[span["start"] : span["end"], 1] = KINDS.index(span["kind"]) + 1
+        if span and span["kind"] in KINDS and None not in span.values():
+            tagged[span["start"] : span["end"], 1] = KINDS.index(span["kind"]) + 1
     return ([tagged[at : at + 2 * PASSAGE_CHARS].tobytes() for at in range(0, len(text), 2 * PASSAGE_CHARS)],)
 
 
@@ -106,7 +107,7 @@ def _batches(tagged: np.ndarray, choices: np.random.Generator) -> Iterator[tuple
 def fit_tagger(
     labelled: DataFrame, max_passages: int = MAX_PASSAGES, hidden_size: int = 10, steps: int = 700, seed: int = 0
 ) -> Tagger:
-    """Train on ``text`` and its ``spans`` of ``(start, end, kind)``; nulls are empty.
+    """Train on ``text`` and its ``spans`` of ``(start, end, kind)``. Nulls and unknown kinds label nothing.
 
     The sample is bounded: texts are cut into passages of a few hundred characters, and at most ``max_passages``
     different ones are collected, chosen by hash. The same rows and seed give the same tagger.

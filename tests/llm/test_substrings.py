@@ -12,6 +12,8 @@ from tramlake.llm import queries
 from tramlake.llm.block_index import reference_links
 from tramlake.llm.lempel_ziv import Reference
 from tramlake.llm.substrings import remove_repeated_passages
+from tramlake.llm.tables import read_table
+from tramlake.session import with_settings
 
 WORDS = st.lists(st.sampled_from([b"a", b"b", b"c"]), max_size=25)
 
@@ -73,6 +75,14 @@ def test_several_passes_link_every_repeated_window_to_an_earlier_holder():
     assert all(link[2] < link[0] and windows[link[:2]] == windows[link[2:]] for link in found)
 
 
+def test_both_joins_share_one_shuffle_of_the_corpus(spark, small_dir, capsys):
+    with with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        cleaned = remove_repeated_passages(read_table(spark, small_dir, "documents"))
+        cleaned.collect()
+        cleaned.explain()
+    assert re.search(r"ReusedExchange \[doc_id#\d+L, text#", capsys.readouterr().out)
+
+
 def test_the_query_equals_brute_force(spark, sample_dir):
     expected = by_brute_force(stored(sample_dir, "documents", "doc_id", "text"), 13)
     assert rows(queries.repeated_passages(spark, sample_dir)) == sorted((*row[:3], sha256(row[3])) for row in expected)

@@ -5,40 +5,34 @@ picks the blocks that have a long factor to offer, and the document is parsed ag
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tramlake.llm.arrays import SPANS, gaps, merge_spans
 from tramlake.llm.block_index import BUCKET_BYTES, reference_links
-from tramlake.llm.frames import add_columns, each, join_back, slices, unused_name, whole_text
+from tramlake.llm.frames import add_columns, each, join_back, unused_name, whole_text
 from tramlake.llm.lempel_ziv import Reference
-from tramlake.llm.storage import keep, workspace
+from tramlake.llm.storage import keep
 
 WINDOW_WORDS = 13
 BLOCK_WORDS = 128
 
 
-def _reference_blocks(texts: DataFrame, links: DataFrame, window: int, block_words: int) -> DataFrame:
+def _reference_blocks(docs: DataFrame, links: DataFrame, window: int, block_words: int) -> DataFrame:
     """For each document that has links, its blocks paired with the words of their sources."""
-    cut_out = pa.schema({"source_id": pa.int64(), "source_block": pa.int64(), "words": pa.binary()})
-
-    def blocks_of(source: dict) -> Iterator[dict]:
-        words = source["text"].split()
-        for block in source["wanted"]:
-            passage = words[block * block_words : (block + 1) * block_words + window - 1]
-            yield {"source_id": source["doc_id"], "source_block": block, "words": b" ".join(passage)}
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text"):
-                yield pa.RecordBatch.from_pylist([row for doc in part.to_pylist() for row in blocks_of(doc)], cut_out)
-
-    wanted = links.groupBy(F.col("source_id").alias("doc_id")).agg(F.collect_set("source_block").alias("wanted"))
-    sources = texts.withColumn("text", F.col("text").cast("binary")).join(wanted, "doc_id")
-    blocks = sources.mapInArrow(cut, "source_id bigint, source_block bigint, words binary")
+
+    def cut(text: str, blocks: list[int] | None) -> tuple:
+        starts = {block: block * block_words for block in blocks or ()}
+        words = text.encode().split() if starts else []
+        return ([(block, b" ".join(words[at : at + block_words + window - 1])) for block, at in starts.items()],)
+
+    # This join takes all columns of all documents, just like the final one, so both share one shuffle of the corpus.
+    wanted = unused_name(docs, "wanted")
+    sources = join_back(docs, "doc_id", links.groupBy("source_id").agg(F.collect_set("source_block").alias(wanted)))
+    schema = f"{wanted} array<struct<source_block:bigint,words:binary>>"
+    cut_out = add_columns(sources, whole_text(), each(cut), schema, F.col(wanted))
+    blocks = cut_out.select(F.col("doc_id").alias("source_id"), F.inline(wanted))
     paired = links.join(blocks, ["source_id", "source_block"])
     return paired.groupBy("doc_id").agg(F.collect_list(F.struct("block", "words")))
 
@@ -74,11 +68,10 @@ def remove_repeated_passages(
     doc_id = F.col("doc_id").cast("bigint")
     texts = docs.where(doc_id.isNotNull()).select(doc_id, whole_text().alias("text"))
     references = unused_name(docs, "references")
-    with workspace(docs.sparkSession, "passages") as store:
-        links = store(reference_links(texts, window, block_words, bucket_bytes))
-        blocks = keep(_reference_blocks(texts, links, window, block_words).toDF("doc_id", references), "references")
+    links = keep(reference_links(texts, window, block_words, bucket_bytes), "reference-links")
+    blocks = _reference_blocks(docs, links, window, block_words).toDF("doc_id", references)
 
     parse = each(lambda text, sources: _remove_factors(text, sources, window, block_words))
     schema = f"n_words bigint, n_removed bigint, duplicate_spans {SPANS}, kept_text string"
-    parsed = add_columns(join_back(docs, doc_id, blocks), whole_text(), parse, schema, F.col(references))
+    parsed = add_columns(join_back(docs, "doc_id", blocks), whole_text(), parse, schema, F.col(references))
     return parsed.drop(references)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tramlake.llm.arrays import changes, ranges, run_starts
-from tramlake.llm.frames import slices
+from tramlake.llm.frames import slices, use_small_batches
 from tramlake.llm.words import BETWEEN_SPACES, hash_rows, split_words, windows
 
 # The text behind one slice of a scan, and behind one bucket of fingerprints: about 700,000 postings.
@@ -122,6 +122,7 @@ def reference_links(
     bucket links what it can and passes on only the earliest holder of a fingerprint. So even a window that a third
     of all documents share adds only a few thousand postings to any bucket.
     """
+    use_small_batches(docs.sparkSession)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     first, *later = _layouts(math.ceil(size / bucket_bytes), fan_out)
 

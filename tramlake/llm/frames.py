@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from tramlake.functions.columns import ColumnOrName
 
 SLICE_SIZE = 1 << 20
+_BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
 
 # From Arrow arrays to result columns of the same length.
 Compute = Callable[..., Iterable]
@@ -44,11 +45,22 @@ def slices(batch: pa.RecordBatch, column: str, size: int = SLICE_SIZE) -> Iterat
     return map(batch.slice, firsts, counts)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, send Python less text at a time than Spark's default of 64 MB.
+
+    Each task holds a batch several times over outside the JVM's heap. Spark reads the setting when a query runs,
+    so it stays in place.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_SIZE)
+
+
 def add_columns(rows: DataFrame, value: Column, compute: Compute, schema: str, *further: Column) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` gives for one bounded slice of ``value`` at a time.
 
     Any ``further`` columns are handed to it after ``value``.
     """
+    use_small_batches(rows.sparkSession)
     added = StructType.fromDDL(schema)
     types = to_arrow_schema(added).types
     own = {f"column_{at}": name for at, name in enumerate(rows.columns)}
@@ -61,6 +73,8 @@ def add_columns(rows: DataFrame, value: Column, compute: Compute, schema: str, *
                 results = zip(compute(*part.columns[len(kept) :]), types, strict=True)
                 columns = part.columns[: len(kept)] + [pa.array(column, kind) for column, kind in results]
                 yield pa.record_batch(columns, names=kept + added.names)
+        # A worker outlives its task, and would otherwise keep its peak memory while it idles.
+        pa.default_memory_pool().release_unused()
 
     passed = rows.select("*", value, *further).toDF(*own, *arguments).select(*kept, *arguments)
     extended = passed.mapInArrow(extend, StructType(passed.schema.fields[: len(kept)] + added.fields))

@@ -63,6 +63,12 @@ def test_odd_rows_keep_their_own_findings():
     assert counts == [(None, 1), *[(key, 0) for key in range(len(ODD_TEXTS))], (50, 0), (50, 1), (50, 1)]
 
 
+def test_redaction_scans_the_other_documents_once_and_passes_them_by(capsys):
+    scanned = scan_secrets(documents(["passwd=abc123xy", "nothing"], source=["a", "b"]), "doc_id", "source")
+    redact_live_secrets(scanned).explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 2
+
+
 def test_the_query_equals_the_plain_patterns(spark, sample_dir):
     docs = sorted(stored(sample_dir, "documents", "doc_id", "text"))
     expected = [(key, *span_report(by_plain_patterns(text), BASE_KINDS)) for key, text in docs]

@@ -91,4 +91,7 @@ def scan_secrets(
 def redact_live_secrets(scanned: DataFrame, marker: str = MARKER) -> DataFrame:
     """Blank out the live values in ``text``. Names such as ``token =``, examples and placeholders stay."""
     live = F.filter("secrets", lambda secret: secret.verdict == "live")
-    return redact(scanned, F.transform(live, lambda secret: F.struct(secret.value_start, secret.value_end)), marker)
+    values = F.transform(live, lambda secret: F.struct(secret.value_start, secret.value_end))
+    # Sending every document through would chain a second Python worker to each task of the scan.
+    found = F.size("secrets") > 0
+    return scanned.where(~found).unionByName(redact(scanned.where(found), values, marker))

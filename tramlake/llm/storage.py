@@ -7,10 +7,13 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from tramlake.session import scratch_folder, with_settings
-from tramlake.sources.files import temporary_folder
+from tramlake.sources.files import Folder, temporary_folder
 
 Store = Callable[[DataFrame], DataFrame]
 
+# Marks a table as complete. Hadoop's own marker cannot serve, because a cluster may switch it off.
+_FINISHED = "_FINISHED"
+
 _WRITE_SETTINGS = {
     # Once a table is written nothing reads the shuffles behind it again, so Spark may free their disk at once.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -33,6 +36,20 @@ def keep(rows: DataFrame, label: str) -> DataFrame:
     return _write(rows, scratch_folder(rows.sparkSession, label))
 
 
+def write_once(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The table that an earlier call finished in ``folder``, or else ``compute()``, written there and read back.
+
+    Each attempt gets a new subfolder, so a half-written one is neither read nor overwritten.
+    """
+    for attempt in sorted(Folder(spark, folder).entries()):
+        if _FINISHED in Folder(spark, f"{folder}/{attempt}").entries():
+            return spark.read.parquet(f"{folder}/{attempt}")
+    path = f"{folder}/attempt-{uuid.uuid4().hex}"
+    written = _write(compute(), path)
+    Folder(spark, path).write_text(_FINISHED, "")
+    return written
+
+
 @contextmanager
 def workspace(spark: SparkSession, label: str) -> Iterator[Store]:
     """A function that writes a frame and reads it back. Its tables are removed after the block."""

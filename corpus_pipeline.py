@@ -5,6 +5,10 @@ the stage before it kept. All but the last return the columns that they were giv
 table stays empty throughout.
 """
 
+import argparse
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +18,9 @@ from tramlake.llm.decontamination import find_contamination
 from tramlake.llm.frames import keeping_columns, whole_text
 from tramlake.llm.language import fit_dictionaries, identify_language
 from tramlake.llm.near_duplicates import near_duplicate_classes, one_per_class
-from tramlake.llm.storage import keep, workspace
+from tramlake.llm.storage import keep, workspace, write_once
 from tramlake.llm.tables import read_table, read_vocabulary
+from tramlake.session import build_session
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -89,3 +94,28 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in cleaning:
             docs = store(stage(spark, docs, sf_dir))
         return keep(last_stage(spark, docs, sf_dir), last_name)
+
+
+def run_resumably(spark: SparkSession, sf_dir: str, folder: str) -> dict[str, DataFrame]:
+    """Like :func:`run`, but every stage's result stays in ``folder`` and is returned under the stage's name.
+
+    Calling it again after a failure starts at the first unfinished stage. Finished ones are not compared with the
+    input, so other tables need another folder.
+    """
+    docs, results = read_table(spark, sf_dir, "documents"), {}
+    for name, stage in STAGES:
+        docs = results[name] = write_once(spark, f"{folder}/{name}", partial(stage, spark, docs, sf_dir))
+    return results
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training tokens, or resume doing so.")
+    parser.add_argument("tables", help="the folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="the folder for the result of each stage; name it again to resume")
+    args = parser.parse_args(argv)
+    for name, kept in run_resumably(spark or build_session(), args.tables, args.output).items():
+        print(f"{name}: {kept.count()} documents")
+
+
+if __name__ == "__main__":
+    main()

@@ -51,6 +51,28 @@ def test_a_run_ends_in_tokens_that_decode_to_the_cleaned_texts(spark, folder):
     assert all(row["decodes_to_text"] and row["n_tokens"] == len(row["token_ids"]) > 0 for row in result)
 
 
+def test_a_failed_run_resumes_at_the_stage_that_failed(spark, folder, tmp_path, monkeypatch, capsys):
+    started = []
+
+    def keep_even(spark, docs, sf_dir):
+        started.append("even")
+        return docs.where("doc_id % 2 = 0")
+
+    def keep_early_but_fail_once(spark, docs, sf_dir):
+        started.append("early")
+        return docs.where("doc_id < 10" if started.count("early") > 1 else "raise_error('cluster lost') IS NULL")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("even", keep_even), ("early", keep_early_but_fail_once)])
+    with pytest.raises(Exception, match="cluster lost"):
+        corpus_pipeline.main([folder, str(tmp_path)], spark)
+    documents(["left by a killed job"]).write.parquet(str(tmp_path / "early" / "attempt-0"))
+
+    for _ in range(2):
+        corpus_pipeline.main([folder, str(tmp_path)], spark)
+        assert capsys.readouterr().out.splitlines()[-2:] == ["even: 18 documents", "early: 6 documents"]
+    assert started == ["even", "early", "early"]
+
+
 def test_without_any_language_label_only_letterless_texts_go(spark, folder):
     unlabelled = documents(["some text", "123", None]).withColumn("lang", F.lit(None).cast("string"))
     assert values(corpus_pipeline.keep_identified_languages(spark, unlabelled, folder), "doc_id") == [0]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.building import at, frame
 from tests.comparing import assert_same_table, records, rows, run_sql, values
-from tramlake.models import backtest, delay_risk, features
+from tramlake.models import backtest, delay_risk, demand, features
 from tramlake.models.demand import SMALLEST_FOREST, DemandModel, train_demand_model
 from tramlake.models.evaluation import split_train_test
 from tramlake.models.seasonal import seasonal_forecast
@@ -68,6 +68,21 @@ def test_one_hot_route_does_not_spoil_the_forecasts_of_thousands_of_small_ones(s
     assert (small.prediction - small.total_trips).abs().max() < 15
 
 
+def test_training_gives_every_core_equally_many_bounded_partitions(spark, monkeypatch):
+    cores, fit, sizes = spark.sparkContext.defaultParallelism, demand._fit, []
+
+    def noting_sizes(vectors, *settings):
+        sizes.extend(values(vectors.groupBy(F.spark_partition_id()).count(), "count"))
+        return fit(vectors, *settings)
+
+    monkeypatch.setattr(demand, "ROWS_PER_PARTITION", 100)
+    monkeypatch.setattr(demand, "_fit", noting_sizes)
+    examples = spark.range(100 * cores + 1, numPartitions=1).selectExpr("id AS x", "id AS total_trips")
+    train_demand_model(examples, ["x"], num_trees=2, size=SMALLEST_FOREST)
+    assert len(sizes) == 2 * cores
+    assert sum(sizes) == 100 * cores + 1 and max(sizes) <= 100
+
+
 def test_an_export_may_order_its_columns_freely_but_must_have_them_all(spark, tmp_path):
     (tmp_path / "export.csv").write_text('total_trips,note,is_holiday\n"1,234",,0\n7,x,1\n')
     lines = read_training_csv(spark, str(tmp_path), ["is_holiday", "total_trips"])

@@ -7,7 +7,7 @@ import pytest
 from tests.building import at, staged, staged_row, zipped
 from tests.comparing import records, rows, values
 from tramlake.operators.catalogue import route_dimension
-from tramlake.plans.catalogue import load_gtfs_dimensions, load_route_dimension
+from tramlake.plans.catalogue import load_gtfs_dimensions, load_route_dimension, load_stop_dimension
 from tramlake.sources.gtfs import read_gtfs_archives, read_gtfs_folder
 from tramlake.warehouse import tables, views
 
@@ -76,6 +76,22 @@ def test_a_reloaded_route_changes_only_its_name_and_type(warehouse):
     assert after == before | {"route_name": "New", "route_type": None}
 
 
+@pytest.mark.parametrize("load", [load_route_dimension, load_stop_dimension])
+def test_merging_into_a_stored_dimension_does_not_go_back_to_staging(spark, warehouse, tmp_path, monkeypatch, load):
+    folder, upsert, files_read = str(tmp_path / "staged"), warehouse.upsert, []
+
+    def noting_files(table, entries, **options):
+        files_read.extend(entries.inputFiles())
+        return upsert(table, entries, **options)
+
+    loads = staged(*[staged_row(str(n), "2024-10-01", route_id=f"r{n % 3}", stop_id=f"s{n % 3}") for n in range(6)])
+    loads.write.parquet(folder)
+    named = load(warehouse, loads)
+    monkeypatch.setattr(warehouse, "upsert", noting_files)
+    assert load(warehouse, spark.read.parquet(folder)) == named
+    assert files_read and not any(folder in path for path in files_read)
+
+
 @pytest.mark.parametrize(("blank_is_null", "name"), [(False, ""), (True, "Spare")])
 def test_a_staged_unknown_route_replaces_the_added_one(blank_is_null, name):
     cells = {"route_id": "UNKNOWN", "route_long_name": "", "route_short_name": "Spare", "agency_id": "A"}

@@ -1,4 +1,8 @@
-"""Loading catalogue deliveries into the route and stop dimensions. Entries are never deleted."""
+"""Loading catalogue deliveries into the route and stop dimensions. Entries are never deleted.
+
+An upsert reads its rows several times, and staging holds every load ever made. So a load first reduces the staged
+rows to a checkpoint of their entries.
+"""
 
 import threading
 from functools import partial
@@ -11,7 +15,7 @@ from tramlake.operators.catalogue import route_dimension, stage_as_json, stop_di
 from tramlake.operators.merge import assign_keys
 from tramlake.operators.nearest import StopIndex
 from tramlake.plans.quarantine import quarantine
-from tramlake.session import cached, side_by_side
+from tramlake.session import cached, checkpoint, side_by_side
 from tramlake.sources.gtfs import ROUTES_MEMBER, STOPS_MEMBER
 from tramlake.warehouse import tables
 from tramlake.warehouse.store import Warehouse
@@ -38,13 +42,15 @@ def stage_deliveries(warehouse: Warehouse, records: DataFrame) -> int:
 
 def load_route_dimension(warehouse: Warehouse, staged: DataFrame) -> int:
     """Add new routes. A known route changes only its name and type."""
-    routes = assign_keys(route_dimension(staged), "route_id", "route_key", warehouse.read(tables.DIM_ROUTE))
+    entries = checkpoint(route_dimension(staged))
+    routes = assign_keys(entries, "route_id", "route_key", warehouse.read(tables.DIM_ROUTE))
     return warehouse.upsert(tables.DIM_ROUTE, routes, update_cols=["route_name", "route_type"])
 
 
 def load_stop_dimension(warehouse: Warehouse, staged: DataFrame) -> int:
     """Add new stops. A known stop changes its name, coordinates and zone."""
-    stops = assign_keys(stop_dimension(staged), "stop_id", "stop_key", warehouse.read(tables.DIM_STOP))
+    entries = checkpoint(stop_dimension(staged))
+    stops = assign_keys(entries, "stop_id", "stop_key", warehouse.read(tables.DIM_STOP))
     return warehouse.upsert(tables.DIM_STOP, stops)
 
 

Shuffle reports once when computing fleet utilization

Symptom: refresh_fleet_utilization wrote and read 501 MB of shuffle for 61 MB of input.
Evidence: Reports were shuffled to drop repeats (100 MB) and again to pair them into legs (153 MB), and the peak carried both ends of the legs through three more shuffles (86 MB), though most ends cancel out.
Fix: Deal reports out once by vehicle and time slice, and in that one sort drop repeats, pair them and mark where legs meet, so that only changes in the number of vehicles go on to the peak.
Effect: at 1 GB of input CPU 1094 -> 818 s, shuffle 5.41 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.10 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 470 -> 336 MB; at 6 GB of input CPU 4157 -> 3278 s, shuffle 33.96 -> 17.16 GB, spill 0.00 -> 0.00 GB, read 6.67 -> 6.67 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 606 -> 369 MB; with hot keys, at 1 GB of input CPU 883 -> 944 s, shuffle 5.47 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.09 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 470 -> 336 MB.

@@ -11,16 +11,22 @@ from tramlake.session import checkpoint
 
 
 def first_per_key(
-    df: DataFrame, keys: Sequence[ColumnOrName], order: Sequence[ColumnOrName], per_hour_of: str | None = None
+    df: DataFrame,
+    keys: Sequence[ColumnOrName],
+    order: Sequence[ColumnOrName],
+    per_hour_of: str | None = None,
+    in_key_order: bool = False,
 ) -> DataFrame:
     """The first row in the given order of each key, or of each key and hour of a time column.
 
     Spark applies the limit of one before the shuffle too, so even a key that holds most of the table
     sends one row per input partition. The leading hash lets both sorts compare a single number, and with
     the hour in its upper half, rows that arrive in time order are nearly sorted already.
+    ``in_key_order`` sorts by the keys themselves, so that a later window over them needs no sort of its own.
     """
     lead = F.hash(*keys) if per_hour_of is None else F.shiftleft(time_key(per_hour_of), 32) + F.hash(*keys)
-    place = F.row_number().over(Window.partitionBy(lead, *keys).orderBy(*order))
+    groups = Window.partitionBy(*keys) if in_key_order else Window.partitionBy(lead, *keys)
+    place = F.row_number().over(groups.orderBy(*order))
     return df.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 

@@ -16,6 +16,7 @@ _MICROS = 1_000_000
 _GAPS_PER_SLICE = 8
 _PEAK_SLICE_MICROS = 600 * _MICROS
 _ROUTE_DAY = ("service_date", "route_id")
+_TRACK = ("vehicle_id", "slice")
 
 
 def vehicle_legs(reports: DataFrame, gap: timedelta = SESSION_GAP, box: BoundingBox = SERVICE_AREA) -> DataFrame:
@@ -23,36 +24,60 @@ def vehicle_legs(reports: DataFrame, gap: timedelta = SESSION_GAP, box: Bounding
 
     Only reports inside the service area count, and of those with the same time the one with the lowest id. A leg
     has the date and route of its first report, and its ``start`` and ``end`` in epoch microseconds. A vehicle's
-    history is cut into slices of a few hours, each of which also sees the first ``gap`` of the next.
+    history is cut into slices of a few hours, each of which also sees the first ``gap`` of the next. Where two legs
+    of one slice, date and route meet, the first ``is_continued`` and the second ``continues``.
     """
     longest = gap // timedelta(microseconds=1)
     usable = reports.where((F.col("vehicle_id") != "") & F.col("recorded_at").isNotNull() & inside_box(box))
-    by_id = [F.asc_nulls_last("position_id"), "poll_id", "list_index"]
-    kept = with_microdegrees(first_per_key(usable, ["vehicle_id", "recorded_at"], by_id))
-
     start, length = F.unix_micros("recorded_at"), longest * _GAPS_PER_SLICE
     own, earlier = ((start - lag) - F.pmod(start - lag, length) for lag in (0, longest))
-    sliced = kept.withColumns({"start": start, "own": own, "slice": F.explode(F.array_distinct(F.array(own, earlier)))})
-    following = F.lead(F.struct("start", "lat", "lon")).over(Window.partitionBy("vehicle_id", "slice").orderBy("start"))
-    return (
-        sliced.withColumn("next", following)
-        .where((F.col("slice") == F.col("own")) & (F.col("next.start") - F.col("start") <= longest))
+    sliced = usable.withColumns({"start": start, "slice": F.explode(F.array_distinct(F.array(own, earlier)))})
+
+    # Reports with the same time fall in the same slices, so one shuffle and one sort serve all the windows below.
+    by_id = [F.asc_nulls_last("position_id"), "poll_id", "list_index"]
+    kept = first_per_key(sliced.repartition(*_TRACK), [*_TRACK, "start"], by_id, in_key_order=True)
+    track = Window.partitionBy(*_TRACK).orderBy("start")
+    following = {f"next_{name}": F.lead(name).over(track) for name in ("start", "lat", "lon")}
+    legs = (
+        with_microdegrees(kept)
+        .withColumns(following)
+        .where((F.col("start") - F.col("slice") < length) & (F.col("next_start") - F.col("start") <= longest))
         .select(
-            utc_date("recorded_at").alias("service_date"),
+            utc_date(F.timestamp_micros("start")).alias("service_date"),
             "route_id",
-            "vehicle_id",
+            *_TRACK,
             "start",
-            F.col("next.start").alias("end"),
-            great_circle_km("lat", "lon", "next.lat", "next.lon").alias("km"),
+            F.col("next_start").alias("end"),
+            great_circle_km("lat", "lon", "next_lat", "next_lon").alias("km"),
         )
     )
+    begins, ends = (F.struct(*_ROUTE_DAY, F.col(edge).alias("at")) for edge in ("start", "end"))
+    meetings = {
+        "continues": F.lag(ends).over(track).eqNullSafe(begins),
+        "is_continued": F.lead(begins).over(track).eqNullSafe(ends),
+    }
+    return legs.withColumns(meetings).drop("slice")
 
 
 def _peaks(legs: DataFrame) -> DataFrame:
-    """The most legs under way at once, and when first. The running count is summed in ten-minute slices."""
-    edges = [F.struct(F.col(edge).alias("at"), F.lit(step).alias("step")) for edge, step in (("start", 1), ("end", -1))]
-    steps = legs.select(*_ROUTE_DAY, F.inline(F.array(*edges))).groupBy(*_ROUTE_DAY, "at")
-    steps = steps.agg(F.sum("step").alias("step")).withColumn("slice", F.col("at") - F.pmod("at", _PEAK_SLICE_MICROS))
+    """The most legs under way at once, and when first. The running count is summed in ten-minute slices.
+
+    A peak is first reached where the count rises, so instants that leave it unchanged are dropped. Most are those at
+    which one leg continues another, and they go before any shuffle.
+    """
+    edges = [
+        F.struct(F.col(edge).alias("at"), F.when(F.col(meets), 0).otherwise(step).alias("step"))
+        for edge, meets, step in (("start", "continues", 1), ("end", "is_continued", -1))
+    ]
+    changes = F.col("step") != 0
+    steps = (
+        legs.select(*_ROUTE_DAY, F.inline(F.array(*edges)))
+        .where(changes)
+        .groupBy(*_ROUTE_DAY, "at")
+        .agg(F.sum("step").alias("step"))
+        .where(changes)
+        .withColumn("slice", F.col("at") - F.pmod("at", _PEAK_SLICE_MICROS))
+    )
 
     rise = F.sum("step").over(Window.partitionBy(*_ROUTE_DAY, "slice").orderBy("at"))
     slices = (

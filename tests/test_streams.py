@@ -19,10 +19,12 @@ from tests.building import (
 )
 from tests.comparing import rows, values
 from tests.failing import fail_once
+from tramlake.operators.frames import labelled
 from tramlake.operators.weather_feed import parse_weather
 from tramlake.plans import catalogue
 from tramlake.sources.replay import land
 from tramlake.streaming import feeds, fleet
+from tramlake.streaming.batches import split_by_label
 from tramlake.streaming.runner import UNTIL_DRAINED, Pace
 from tramlake.warehouse import tables, views
 
@@ -133,6 +135,40 @@ def test_weather_reaches_its_route_hours_whether_it_comes_before_or_after(wareho
     assert combined == [(8, 2.0), (9, 1.0)]
 
 
+def test_a_combined_batch_is_read_once_and_keeps_its_odd_rows(warehouse, tmp_path, capsys):
+    folders = str(tmp_path / "positions"), str(tmp_path / "observations")
+    report, reading = position(1, "V1", NOON), observation("a", NOON, NOON, temperature_c=1)
+    anonymous = position(2, None, NOON), position(3, None, NOON, route_id=None)
+    unusable = position(4, "V2", None), position(5, "V3", NOON, latitude=None)
+    nowhere = observation("b", NOON, NOON, location_code=None, temperature_c=4)
+    blank = observation("c", NOON, NOON, location_code="SOUTH"), observation("d", None, NOON)
+    land(positions(report, report, *anonymous, *unusable), folders[0], "parquet")
+    land(observations(reading, reading, nowhere, *blank), folders[1], "parquet")
+    query = feeds.stream_usage_with_weather(warehouse, *folders, UNTIL_DRAINED)
+    query.awaitTermination()
+
+    assert rows(warehouse.read(tables.ROUTE_HOUR_WEATHER), "total_trips", "temperature_c") == [(3, 2.5)]
+    assert [source.numInputRows for source in query.lastProgress.sources] == [6, 5]
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "vehicle_id" in plan and "raw_data" not in plan
+
+    alone = positions(position(6, "V4", NOON)), observations(observation("e", NOON, NOON, temperature_c=2))
+    for folder, delivery, combined in zip(folders, alone, [(4, 2.5), (4, 3.0)]):
+        land(delivery, folder, "parquet")
+        feeds.stream_usage_with_weather(warehouse, *folders, UNTIL_DRAINED).awaitTermination()
+        assert rows(warehouse.read(tables.ROUTE_HOUR_WEATHER), "total_trips", "temperature_c") == [combined]
+
+
+def test_a_batch_is_split_rightly_when_a_source_is_missing_or_partitions_are_mixed(spark, folder):
+    land(spark.range(3, numPartitions=1), folder, "parquet")
+    numbers = spark.read.parquet(folder)
+    batch = labelled({"b": numbers, "c": numbers.where("id > 0")}, "source")
+    for own in (batch, batch.repartition(2)):
+        split = split_by_label(own, "source", ["a", "b", "c"])
+        assert [values(part, "id") for part in split.values()] == [[], [0, 1, 2], [1, 2]]
+
+
 def test_a_late_sighting_revises_the_windows_on_both_sides_of_midnight(warehouse, deliver):
     on_time = position(1, "V1", "2025-01-13T23:35"), position(2, "V3", "2025-01-14T01:05")
     deliver(fleet.stream_active_fleet, positions(*on_time))

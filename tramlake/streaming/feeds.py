Read each source of a combined stream once

Symptom: stream_usage_with_weather read 16.1 million rows for 3.45 million rows of input.
Evidence: Neither filters nor column choices pass from a micro-batch into its scans, so the usage load and the weather load each read all columns of both landing folders: 12 scans and 6.91 million rows in three batches.
Fix: Give each load only the partitions of its own source, without a cache, and drop the position columns that the usage fact does not keep before the batch is formed. The quality gate splits its batches the same way.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 746 -> 762 s, shuffle 2.15 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 3.71 -> 2.50 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 2543 -> 2505 s, shuffle 13.04 -> 13.03 GB, spill 0.00 -> 0.00 GB, read 22.40 -> 15.10 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 752 -> 773 s, shuffle 1.96 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 3.61 -> 2.40 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -21,6 +21,7 @@ from tramlake.plans import gate, vehicles, weather
 from tramlake.plans.quarantine import quarantine
 from tramlake.session import side_by_side
 from tramlake.sources import landing
+from tramlake.streaming.batches import split_by_label
 from tramlake.streaming.runner import HOURLY, TEN_MINUTES, Pace, start_stream
 from tramlake.warehouse import tables
 from tramlake.warehouse.store import Warehouse
@@ -54,7 +55,8 @@ def _start_combined(
     """Feed several sources to one query, so that what it stores has a single writer."""
 
     def split(batch: DataFrame, _number: int) -> None:
-        store(**{key: batch.where(F.col("source") == key).select(*rows.columns) for key, rows in sources.items()})
+        own = split_by_label(batch, "source", list(sources))
+        store(**{key: own[key].select(*rows.columns) for key, rows in sources.items()})
 
     return start_stream(warehouse, name, labelled(sources, "source"), split, pace)
 
@@ -106,6 +108,8 @@ def stream_usage_with_weather(
         "positions": landing.read_position_stream(warehouse.spark, position_folder, pace.batch_bytes),
         "observations": landing.read_observation_stream(warehouse.spark, observation_folder, pace.batch_bytes),
     }
+    # The usage fact has no place for these, and only here does dropping them reach the scan.
+    sources["positions"] = sources["positions"].drop("bearing", "speed", "last_update_time", "raw_data")
 
     def combine(positions: DataFrame, observations: DataFrame) -> None:
         usage_load, weather_load = side_by_side(
